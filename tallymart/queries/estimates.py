@@ -1,7 +1,6 @@
 """Sketches and models over a data set. Their results are estimates, with the accuracy stated for each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymart.functions.times import date_literal, day_of
 from tallymart.models import anomalies, blocking, forecast, segments

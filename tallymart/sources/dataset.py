@@ -1,4 +1,7 @@
-"""A data set: one folder with a Parquet snapshot, ``<name>.parquet``, of each feed and warehouse table."""
+"""A data set: one folder with a Parquet snapshot, ``<name>.parquet``, of each feed and warehouse table.
+
+A warehouse's location will do as well for the tables that it has, so reports can run on live data.
+"""
 
 from dataclasses import dataclass
 
@@ -17,6 +20,7 @@ from tallymart.schemas import (
     RecordKind,
     ddl,
 )
+from tallymart.sources.files import Folder
 from tallymart.sources.topic import ArchivedTopic
 
 _LINE_COLUMNS = {"line_no": "bigint", "line_text": "string"}
@@ -40,10 +44,11 @@ class Dataset:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        table_folder = f"{str(self.folder).rstrip('/')}/{name}"
+        return table_folder if Folder(self.spark, table_folder).exists() else f"{table_folder}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SNAPSHOTS[name])).parquet(self.path(name))
+        return self.spark.read.schema(ddl(SNAPSHOTS[name])).parquet(self.path(name)).select(*SNAPSHOTS[name])
 
     def read_staging(self, kind: RecordKind, days: Days | None = None) -> DataFrame:
         rows = self.read(f"staging_{kind.name}")
@@ -80,4 +85,5 @@ class Dataset:
     @property
     def rate_lines(self) -> DataFrame:
         """The lines of the rate history. There is one such file, which gets the ``file_no`` 0."""
-        return self.read("rate_csv_lines").withColumn("file_no", F.lit(0).cast("bigint"))
+        # A literal would be folded away, leaving the join with the file's header without a key.
+        return self.read("rate_csv_lines").withColumn("file_no", F.col("line_no") * 0)

@@ -26,6 +26,7 @@ RAW = {
         day_column="load_day",
         day_source="loaded_at",
         sort_keys=("id",),
+        spread_keys=("load_day", "id"),
         tracks_loads=True,
     )
     for kind in RECORD_KINDS
