@@ -4,6 +4,9 @@ Left to itself, ``from_json`` accepts single quotes and ``NaN``, ignores whateve
 value, and passes fractions through a double. Messages about money can afford none of that.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,16 @@ _NAME_END = r'"(?<=\w")\s*+:\s*+'
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
 
 
+def may_hide_ascii(text: Column) -> Column:
+    """Whether JSON text has an escape of the kind that could stand for a plain letter or digit."""
+    return text.contains("\\u00")
+
+
+def may_mention(text: Column, *words: str) -> Column:
+    """False only if no string in the JSON text can equal one of ``words``. Far cheaper than parsing."""
+    return reduce(or_, (text.contains(f'"{word}"') for word in words)) | may_hide_ascii(text)
+
+
 def quote_fractions(text: Column) -> Column:
     """Put quotes around numbers with a point or an exponent, so that they are read digit for digit."""
     return F.regexp_replace(text, f"({_NAME_END})({_FRACTION})", '$1"$2"')

@@ -29,7 +29,11 @@ def day_range(first: Day, last: Day | None = None) -> list[date]:
 
 def on_days(day: Column, days: Days) -> Column:
     """Whether ``day`` is among ``days``, where ``None`` stands for the rows that have no day."""
-    listed = day.isin([F.lit(known.isoformat()).cast("date") for known in days if known is not None])
+    dates = sorted(set(days) - {None})
+    if dates and (dates[-1] - dates[0]).days < len(dates):
+        listed = day.between(date_literal(dates[0]), date_literal(dates[-1]))
+    else:
+        listed = day.isin([date_literal(known) for known in dates])
     return listed | day.isNull() if None in days else listed
 
 
@@ -39,7 +43,7 @@ def each_day(first: Day, last: Day) -> Column:
 
 
 def date_literal(day: Day) -> Column:
-    return F.lit(as_date(day).isoformat()).cast("date")
+    return F.expr(f"DATE '{as_date(day)}'")
 
 
 def time_literal(time: datetime | None) -> Column:

@@ -41,17 +41,20 @@ def train(operations: DataFrame, model_path: str) -> None:
     Operations with equal features are merged into one weighted example first, so the optimiser's many
     passes run over a table whose size hardly depends on the number of operations.
     """
-    cases = operations.withColumns(_derived_features()).groupBy(*FEATURES, "is_blocked").agg(F.count("*").alias("weight"))
+    cases = operations.withColumns(_derived_features()).groupBy(*FEATURES, "is_blocked").count()
     # Half an example of each outcome keeps the fit defined when the history lacks one of them.
-    either_outcome = operations.sparkSession.range(2).select((F.col("id") == 1).alias("is_blocked"), F.lit(0.5).alias("weight"))
-    examples = in_fixed_layout(union_all([cases, either_outcome]).withColumn("label", F.col("is_blocked").cast("double")))
+    either_outcome = operations.sparkSession.sql("VALUES (false, 0.5D), (true, 0.5D) AS prior (is_blocked, count)")
+    label = F.col("is_blocked").cast("double")
+    examples = in_fixed_layout(union_all([cases, either_outcome]).withColumn("label", label))
     regression = LogisticRegression(
-        weightCol="weight",
-        regParam=PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
+        weightCol="count",
+        regParam=PRIOR_PRECISION / examples.agg(F.sum("count")).first()[0],
         standardization=False,
         tol=1e-5,
     )
-    hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=CATEGORIES, numFeatures=HASHED_FEATURES, outputCol="features")
+    hasher = FeatureHasher(
+        inputCols=FEATURES, categoricalCols=CATEGORIES, numFeatures=HASHED_FEATURES, outputCol="features"
+    )
     Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 
 

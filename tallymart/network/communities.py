@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.network.edges import Edges, as_edges, both_ways, reusing, undirected
-from tallymart.network.groups import named_by_smallest
+from tallymart.network.groups import with_group_names
 from tallymart.network.merging import Merge, final_labels
 from tallymart.operators.frames import union_all
 from tallymart.operators.payments import payments
@@ -19,7 +19,7 @@ from tallymart.runtime import broadcast_if_counted_small, broadcast_if_small, ma
 
 MIN_HUB_PARTNERS = 30
 SWEEPS_PER_LEVEL = 4
-MIN_SHRINK = 0.2
+MIN_GAIN = 0.05
 
 
 def find_communities(transactions: DataFrame) -> DataFrame:
@@ -35,24 +35,16 @@ def find_communities(transactions: DataFrame) -> DataFrame:
     ordinary = links.join(hubs.toDF("src"), "src", "left_anti").join(hubs.toDF("dst"), "dst", "left_anti")
     found = louvain(ordinary.where(F.col("src") != F.col("dst")))
 
-    with_hubs = both_ways(links).join(hubs.select(F.col("node").alias("dst"), F.lit(True).alias("is_hub")), "dst", "left")
-    main_hub = F.max(F.when(F.col("is_hub"), F.struct("weight", "dst")))["dst"]
-    labels = (
-        with_hubs.groupBy(F.col("src").alias("node"))
-        .agg(main_hub.alias("main_hub"))
-        .join(hubs.withColumn("own", F.col("node")), "node", "left")
-        .join(found, "node", "left")
-        .select("node", F.coalesce("own", "label", "main_hub", "node").alias("label"))
-    )
-    members = materialize(named_by_smallest(labels).withColumnRenamed("smallest", "label"))
+    label = F.coalesce(F.when(F.col("is_hub"), F.col("node")), "label", "main_hub", "node")
+    labels = materialize(_hub_ties(links, hubs).join(found, "node", "left").withColumn("label", label))
     return (
-        members.join(_internal_shares(links, Merge(members, members.count())), "node", "left")
-        .join(hubs.withColumn("is_hub", F.lit(True)), "node", "left")
+        with_group_names(labels)
+        .join(_internal_shares(links, Merge(labels, labels.count())), "node", "left")
         .select(
             F.col("node").alias("account_number"),
-            F.col("label").alias("community_id"),
+            F.col("smallest").alias("community_id"),
             F.col("size").alias("community_size"),
-            F.isnotnull("is_hub").alias("is_hub"),
+            "is_hub",
             "internal_share",
         )
     )
@@ -61,27 +53,35 @@ def find_communities(transactions: DataFrame) -> DataFrame:
 def louvain(links: DataFrame) -> DataFrame:
     """A community ``label`` for each ``node`` of undirected ``links`` (``src``, ``dst``, ``weight``).
 
-    Levels are added until one no longer shrinks the network by ``MIN_SHRINK``. Hashes stand in for
-    chance, so the same links always give the same communities.
+    Levels are added until one brings less than ``MIN_GAIN`` of all weight inside communities. Hashes
+    stand in for chance, so the same links always give the same communities.
     """
-    links = materialize_as_table(links)
-    nodes = materialize(both_ways(links).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
+    links = materialize(both_ways(links))
+    nodes = materialize(_outside_weights(links).withColumnRenamed("outside", "degree"))
     n_nodes, total_degree = nodes.agg(F.count("*"), F.sum("degree")).first()
-    merges = [] if n_nodes else [Merge(nodes.withColumn("label", F.col("node")), 0)]
-    while n_nodes:
-        state = nodes.withColumn("label", F.col("node"))
-        degrees = broadcast_if_counted_small(nodes.toDF("dst", "degree"), n_nodes)
-        with reusing(materialize(both_ways(links).join(degrees, "dst"))) as edges:
-            for sweep in range(SWEEPS_PER_LEVEL):
-                state = materialize(_sweep(edges, state, n_nodes, total_degree, len(merges), sweep))
-        merges.append(Merge(state, n_nodes))
-        links = materialize_as_table(_weighted(undirected(merges[-1].contract(links))))
-        merged = state.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
-        nodes = materialize_as_table(merged.join(both_ways(links).select(F.col("src").alias("node")).distinct(), "node"))
-        n_before, n_nodes = n_nodes, nodes.count()
-        if n_nodes > (1 - MIN_SHRINK) * n_before:
-            break
-    return final_labels(merges)
+    if not n_nodes:
+        return nodes.select("node", F.col("node").alias("label"))
+
+    merges, outside = [], total_degree
+    while True:
+        merges.append(_move_nodes(links, nodes, n_nodes, total_degree, level=len(merges)))
+        links = materialize_as_table(_weighted(merges[-1].contract(links)))
+        merged = merges[-1].labels.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
+        nodes = materialize_as_table(merged.join(_outside_weights(links), "node"))
+        outside_before = outside
+        n_nodes, outside = nodes.agg(F.count("*"), F.sum("outside")).first()
+        if not n_nodes or outside_before - outside < MIN_GAIN * total_degree:
+            return final_labels(merges)
+
+
+def _move_nodes(links: DataFrame, nodes: DataFrame, n_nodes: int, total_degree: int, level: int) -> Merge:
+    """One level: every node starts as its own community, and all get their turns to move."""
+    degrees = broadcast_if_counted_small(nodes.select(F.col("node").alias("dst"), "degree"), n_nodes)
+    state = nodes.select("node", "degree", F.col("node").alias("label"))
+    with reusing(materialize(links.join(degrees, "dst"))) as edges:
+        for sweep in range(SWEEPS_PER_LEVEL):
+            state = materialize(_sweep(edges, state, n_nodes, total_degree, level, sweep))
+    return Merge(state, n_nodes)
 
 
 def _sweep(edges: Edges, state: DataFrame, n_nodes: int, total_degree: int, level: int, sweep: int) -> DataFrame:
@@ -92,7 +92,7 @@ def _sweep(edges: Edges, state: DataFrame, n_nodes: int, total_degree: int, leve
     """
 
     def moves(node: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(level), F.lit(sweep // 2), node), F.lit(2)) == sweep % 2
+        return F.pmod(F.xxhash64(F.lit(f"{level}.{sweep // 2}"), node), F.lit(2)) == sweep % 2
 
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = state.join(broadcast_if_counted_small(volumes, n_nodes), "label")
@@ -124,6 +124,23 @@ def _hubs(links: DataFrame) -> DataFrame:
     return partners.where(F.col("count") > most_partners).select("node")
 
 
+def _hub_ties(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Every ``node``, whether it ``is_hub``, and the ``main_hub`` that it has most payments with."""
+    flagged = hubs.withColumn("flag", F.lit(True))
+    return (
+        both_ways(links)
+        .join(flagged.toDF("dst", "to_hub"), "dst", "left")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.max(F.when(F.col("to_hub"), F.struct("weight", "dst")))["dst"].alias("main_hub"))
+        .join(flagged, "node", "left")
+        .select("node", "main_hub", F.isnotnull("flag").alias("is_hub"))
+    )
+
+
+def _outside_weights(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outside"))
+
+
 def _internal_shares(links: DataFrame, communities: Merge) -> DataFrame:
     sides = (
         links.where(F.col("src") != F.col("dst"))

@@ -43,11 +43,15 @@ class Edges:
         in which a hub's edges are split into shards and the hub's row is sent to each of them.
         """
         if runtime.fits_broadcast(n_accounts):
-            return self._edges.join(F.broadcast(accounts), "src")
+            return self._in_place.join(F.broadcast(accounts), "src")
         shards = F.explode(F.sequence(F.lit(0), F.coalesce("n_shards", F.lit(1)) - 1))
         per_shard = accounts.join(self._hubs, "src", "left").withColumn("shard", shards).drop("n_shards")
         return self._sharded.join(per_shard, ["src", "shard"]).drop("shard")
 
+    @cached_property
+    def _in_place(self) -> DataFrame:
+        return self._cleanup.enter_context(runtime.cached(self._edges))
+
     @cached_property
     def _hubs(self) -> DataFrame:
         n_shards = F.ceil(F.count("*") / SHARD_EDGES).alias("n_shards")
@@ -63,5 +67,6 @@ class Edges:
 
 @contextmanager
 def reusing(edges: DataFrame) -> Iterator[Edges]:
+    """Keep materialized ``edges`` cached for the length of the block."""
     with ExitStack() as cleanup:
         yield Edges(edges, cleanup)

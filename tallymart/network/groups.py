@@ -8,39 +8,41 @@ from tallymart.network.merging import Merge, final_labels
 from tallymart.operators.payments import payments
 from tallymart.runtime import broadcast_if_small, materialize, materialize_as_table
 
+STEPS_PER_RANKING = 3
+
 
 def linked_groups(transactions: DataFrame) -> DataFrame:
     """Each paying or paid account with the smallest account number and the size of its group."""
-    members = named_by_smallest(connected_components(as_edges(payments(transactions))))
-    return members.toDF("account_number", "group_id", "group_size")
+    labels = materialize(connected_components(as_edges(payments(transactions))))
+    return with_group_names(labels).select("node", "smallest", "size").toDF("account_number", "group_id", "group_size")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of ``edges`` a ``label`` that it shares with exactly the nodes it is linked to.
 
-    In each step every node merges into the neighbour, or itself, that a fresh hash ranks first. The
-    network shrinks by a constant factor whatever its shape, so even a long chain needs only a
-    logarithmic number of ever cheaper steps.
+    In each step every node merges into the neighbour, or itself, that a hash ranks first. A fresh ranking
+    shrinks the network by a constant factor whatever its shape, so even a long chain needs only a
+    logarithmic number of ever cheaper steps. Keeping it for a few steps lets a group that has grown large,
+    and so holds a top rank, absorb all its neighbours at once.
     """
     links = materialize(undirected(edges).distinct())
     merges = []
     while not merges or not links.isEmpty():
-        labels = materialize(_first_ranked_neighbours(links, step=len(merges)))
+        labels = materialize(_first_ranked_neighbours(links, ranking=len(merges) // STEPS_PER_RANKING))
         merges.append(Merge(labels, labels.count()))
         links = materialize_as_table(undirected(merges[-1].contract(links)).distinct())
     return final_labels(merges)
 
 
-def named_by_smallest(labels: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``smallest`` node that has the same label, and the ``size`` of that group."""
-    labels = materialize(labels)
+def with_group_names(labels: DataFrame) -> DataFrame:
+    """Add the ``smallest`` node that has the same ``label``, and the ``size`` of that group."""
     groups = labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    return labels.join(broadcast_if_small(groups), "label").select("node", "smallest", "size")
+    return labels.join(broadcast_if_small(groups), "label")
 
 
-def _first_ranked_neighbours(links: DataFrame, step: int) -> DataFrame:
-    # For a given step, xxhash64 maps 64-bit numbers one to one, so no two nodes tie.
-    own_rank, rank = F.xxhash64(F.lit(step), "src"), F.xxhash64(F.lit(step), "dst")
+def _first_ranked_neighbours(links: DataFrame, ranking: int) -> DataFrame:
+    # Within a ranking, xxhash64 maps 64-bit numbers one to one, so no two nodes tie.
+    own_rank, rank = (F.xxhash64(F.lit(f"ranking {ranking}"), end) for end in ("src", "dst"))
     better = F.when(rank < own_rank, F.col("dst")).otherwise(F.col("src"))
     first_ranked = F.min_by(better, F.least(own_rank, rank))
     return both_ways(links).groupBy(F.col("src").alias("node")).agg(first_ranked.alias("label"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.csv_text import split_cells, unquote
 from tallymart.operators.frames import with_computed
-from tallymart.operators.records import bad_records, good_records, misfits, type_fields
+from tallymart.operators.records import bad_records, good_records, misfits, text_column, type_fields
 from tallymart.runtime import broadcast_if_small
 from tallymart.schemas import RecordKind
 
@@ -37,9 +37,9 @@ def check_lines(lines: DataFrame, kind: RecordKind, file_column: str) -> DataFra
     bound = lines.where(F.col("line_text") != "").join(broadcast_if_small(layouts), file_column)
 
     cells = with_computed(bound, {"cells": split_cells(F.col("line_text"))})
-    picked = {name: F.coalesce(F.get("cells", f"place.{name}"), F.lit("")) for name in kind.field_names}
-    text = F.struct(*(unquote(F.col(name)).alias(name) for name in kind.field_names))
-    typed = type_fields(cells.withColumns(picked).withColumn("text", text), kind.fields)
+    picked = {text_column(name): F.coalesce(F.get("cells", f"place.{name}"), F.lit("")) for name in kind.field_names}
+    texts = {column: unquote(F.col(column)) for column in picked}
+    typed = type_fields(cells.withColumns(picked).withColumns(texts), kind.fields)
 
     bad_fields = misfits(kind)
     bad_field = F.coalesce(*bad_fields)

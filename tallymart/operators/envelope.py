@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.json_text import framed_object, may_be_respelled, parse_framed, quote_fractions
 from tallymart.operators.frames import with_computed
+from tallymart.operators.records import text_column
 from tallymart.schemas import RATE, TEXT, Field
 
 
@@ -21,13 +22,14 @@ def with_message_type(rows: DataFrame, json_column: str) -> DataFrame:
 def open_envelope(rows: DataFrame, json_column: str, fields: Sequence[Field]) -> DataFrame:
     """As ``with_message_type``, and also add the record that the message carries.
 
-    ``payload_shape`` is ``object``, ``absent`` or ``other``. ``text`` is a struct with the text of each
-    of ``fields``, taken from the payload object if there is one and otherwise from the top level.
+    ``payload_shape`` is ``object``, ``absent`` or ``other``. Each of ``fields`` gets a column with its
+    text, taken from the payload object if there is one and otherwise from the top level.
 
     The usual message is parsed once. A second parse is spent only where a fraction's digits matter, and
     where there is no payload object: only a map can tell a null payload from an absent one.
     """
-    payload_schema = ", ".join(f"{field.name}: string" for field in fields)
+    names = [field.name for field in fields]
+    payload_schema = ", ".join(f"{name}: string" for name in names)
     nested_schema = f"struct<object_type: string, payload: struct<{payload_schema}>>"
     message, nested, flat = F.col(json_column), F.col("nested"), F.col("flat")
     exact_message = quote_fractions(message)
@@ -45,13 +47,12 @@ def open_envelope(rows: DataFrame, json_column: str, fields: Sequence[Field]) ->
         .withColumns(second_parses)
         .withColumns({"nested": F.coalesce(framed_object(F.col("exact")), nested), "flat": framed_object(flat)})
     )
-    top_level_fields = F.struct(*(flat[field.name].alias(field.name) for field in fields))
     columns = {
         "is_json": has_payload | flat.isNotNull(),
         "message_type": F.when(has_payload, nested["object_type"]).otherwise(flat["object_type"]),
         "payload_shape": F.when(has_payload, "object")
         .when(F.map_contains_key(flat, "payload"), "other")
         .otherwise("absent"),
-        "text": F.coalesce(payload, top_level_fields),
+        **{text_column(name): F.coalesce(f"nested.payload.{name}", f"flat.{name}") for name in names},
     }
     return with_computed(parsed, columns).drop("nested", *second_parses)

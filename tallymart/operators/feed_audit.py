@@ -98,28 +98,36 @@ def _in_blocks(messages: DataFrame, block_offsets: int) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every field name and kind of value that producers send, at the top level and in the payload."""
-    members = "map<string, variant>"
-    known = with_message_type(messages, "message").where(F.col("message_type").isin(OBJECT_TYPES))
-    levels = F.array(
-        F.struct(F.lit("top").alias("field_level"), F.try_variant_get("value", "$", members).alias("members")),
-        F.struct(F.lit("payload").alias("field_level"), F.try_variant_get("value", "$.payload", members).alias("members")),
-    )
     is_declared = (F.col("field_level") == "top") & F.col("field_name").isin(ENVELOPE_FIELDS)
     for kind in RECORD_KINDS:
         in_payload = (F.col("field_level") == "payload") & (F.col("object_type") == kind.object_type)
         is_declared |= in_payload & F.col("field_name").isin(kind.field_names)
+    field = ["object_type", "field_level", "field_name"]
     return (
-        with_computed(known, {"value": F.try_parse_json("message")})
-        .select(F.col("message_type").alias("object_type"), "received_at", F.inline(levels))
-        .select("object_type", "received_at", "field_level", F.explode("members").alias("field_name", "member"))
-        .groupBy("object_type", "field_level", "field_name", F.left(F.schema_of_variant("member"), F.lit(3)).alias("type"))
+        _members(messages)
+        .groupBy(*field, F.left(F.schema_of_variant("member"), F.lit(3)).alias("type"))
         .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-        .groupBy("object_type", "field_level", "field_name", _json_kind(F.col("type")).alias("value_kind"))
+        .groupBy(*field, _json_kind(F.col("type")).alias("value_kind"))
         .agg(F.sum("n").alias("n_messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .withColumn("is_declared", is_declared)
     )
 
 
+def _members(messages: DataFrame) -> DataFrame:
+    """One row per name in a known message or in its payload, with the value as a variant, ``member``."""
+    known = with_message_type(messages, "message").where(F.col("message_type").isin(OBJECT_TYPES))
+    levels = (
+        F.struct(F.lit(level), F.try_variant_get("value", path, "map<string, variant>").alias("members"))
+        for level, path in (("top", "$"), ("payload", "$.payload"))
+    )
+    return (
+        with_computed(known, {"value": F.try_parse_json("message")})
+        .withColumnRenamed("message_type", "object_type")
+        .select("object_type", "received_at", F.inline(F.array(*levels)).alias("field_level", "members"))
+        .select("object_type", "received_at", "field_level", F.explode("members").alias("field_name", "member"))
+    )
+
+
 def _json_kind(type_initials: Column) -> Column:
     """JSON's name for a kind of value, from the first three letters of the type Spark gives it."""
     return (

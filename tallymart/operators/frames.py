@@ -6,15 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BUCKETS = 16_384
+
 
 def with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add or replace costly columns, making sure that each is evaluated once per row.
+    """Add costly columns, making sure that each is evaluated once per row.
 
     After ``withColumns``, Catalyst copies an expression into every later filter that uses it, which
     would parse a message many times. It does not look inside a generator, here one of a single row.
     """
     packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(packed)))
+    return rows.select("*", F.inline(F.array(packed)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +50,19 @@ def first_per_key(rows: DataFrame, key: str, order: Iterable[Column]) -> DataFra
     return top_per_group(rows, [key], order, 1, "position").drop("position")
 
 
+def crowded_keys(rows: DataFrame, key: str, crowd: int) -> Column | None:
+    """A condition that holds for every key with far more than its share of ``rows``, or None if none has.
+
+    Rows are counted per hash bucket of the key, which costs one narrow scan and next to no shuffle. A
+    bucket is crowded with more than ``crowd`` rows and four times the mean; all keys in it then count.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(crowd, 4 * sum(sizes.values()) / _BUCKETS)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else None
+
+
 def cumulative_histogram(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Count each group's rows per distinct ``value``, as the basis of exact percentiles.
 

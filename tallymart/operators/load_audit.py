@@ -6,11 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.json_text import may_mention
 from tallymart.functions.money import total_or_zero
 from tallymart.functions.times import Day, as_date, date_literal, day_of, day_range, each_day, whole_seconds
 from tallymart.operators.csv_records import parse_csv
 from tallymart.operators.frames import cumulative_histogram, exact_percentile, labelled, union_all
-from tallymart.operators.payments import SENDER, dated_payments, payments
+from tallymart.operators.payments import DONE, SENDER, dated_payments, payments
 from tallymart.operators.raw_records import check_raw, parse_raw
 from tallymart.operators.records import filter_days
 from tallymart.schemas import TRANSACTIONS, RecordKind
@@ -103,8 +104,9 @@ def ingest_lag(raw: Mapping[RecordKind, DataFrame]) -> DataFrame:
 def late_arrivals(raw_transactions: DataFrame) -> DataFrame:
     """The mart rows that payments stored after their day had ended would change, and by how much."""
     is_late = F.col("is_late")
+    maybe_done = raw_transactions.where(may_mention(F.col("raw_json"), DONE))
     return (
-        payments(parse_raw(raw_transactions, TRANSACTIONS, "loaded_at"))
+        payments(parse_raw(maybe_done, TRANSACTIONS, "loaded_at"))
         .withColumn("is_late", F.coalesce(day_of("loaded_at") > F.col("date_update"), F.lit(False)))
         .groupBy("date_update", "currency_code", SENDER)
         .agg(

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.json_text import may_mention
 from tallymart.operators.envelope import open_envelope, with_message_type
+from tallymart.operators.payments import DONE, is_payment, payments
 from tallymart.operators.records import good_records, misfits, text_of, type_fields
-from tallymart.schemas import RECORD_KINDS, RecordKind
+from tallymart.schemas import RATES, RECORD_KINDS, TRANSACTIONS, RecordKind
 
 POSITION = ("partition_no", "offset_no")
 OBJECT_TYPES = [kind.object_type for kind in RECORD_KINDS]
@@ -47,27 +49,45 @@ def check_messages(messages: DataFrame, kinds: Sequence[RecordKind] = RECORD_KIN
         absent = [F.when(text_of(name).isNull(), F.lit(name)) for name in kind.key_fields]
         missing_keys.append(F.when(applies, F.coalesce(*absent)))
         bad_values.append(F.when(applies, F.coalesce(*misfits(kind))))
-    missing_key, bad_value = F.coalesce(*missing_keys), F.coalesce(*bad_values)
+    faults = {"missing_key": F.coalesce(*missing_keys), "bad_value": F.coalesce(*bad_values)}
 
     reason = (
         F.when(~F.col("is_json"), "invalid_json")
         .when(~is_known, "unknown_type")
         .when(~has_payload, "no_payload")
-        .when(missing_key.isNotNull(), "missing_key")
-        .when(bad_value.isNotNull(), "bad_value")
+        .when(F.isnotnull("missing_key"), "missing_key")
+        .when(F.isnotnull("bad_value"), "bad_value")
     )
-    return typed.select(
+    return typed.withColumns(faults).select(
         *messages.columns,
         message_type.alias("object_type"),
         *fields,
         reason.alias("reason"),
-        F.coalesce(missing_key, bad_value).alias("bad_field"),
+        F.coalesce(*faults).alias("bad_field"),
     )
 
 
+def mentioning(messages: DataFrame, *words: str) -> DataFrame:
+    """Skip the messages that cannot have any of ``words`` as a value, before they are parsed."""
+    return messages.where(may_mention(F.col("message"), *words))
+
+
 def good_messages(messages: DataFrame, kind: RecordKind, *keep: str) -> DataFrame:
     """The loadable messages of one kind as staging rows, after the message columns named in ``keep``."""
-    return good_records(check_messages(messages, [kind]), kind, *keep)
+    return good_records(check_messages(mentioning(messages, kind.object_type), [kind]), kind, *keep)
+
+
+def payment_messages(messages: DataFrame) -> DataFrame:
+    """The loadable messages that report a completed transaction between real accounts, as staging rows."""
+    return payments(good_messages(mentioning(messages, DONE), TRANSACTIONS))
+
+
+def payments_and_quotes(messages: DataFrame, target: int) -> DataFrame:
+    """The checked messages that decide turnover: payments, and rates into the currency ``target``."""
+    checked = check_messages(mentioning(messages, DONE, RATES.object_type))
+    is_rate = F.col("object_type") == RATES.object_type
+    is_wanted = F.when(is_rate, F.col("currency_code_with") == target).otherwise(is_payment())
+    return checked.where(F.isnull("reason") & is_wanted).drop("message", "reason", "bad_field")
 
 
 def dead_letters(checked: DataFrame) -> DataFrame:
@@ -78,5 +98,7 @@ def dead_letters(checked: DataFrame) -> DataFrame:
 def batch_counts(checked: DataFrame) -> DataFrame:
     """One row: the messages ``received``, the loadable ones of each kind, and those ``refused``."""
     is_good = F.isnull("reason")
-    loadable = (F.count_if(is_good & (F.col("object_type") == kind.object_type)).alias(kind.name) for kind in RECORD_KINDS)
+    loadable = (
+        F.count_if(is_good & (F.col("object_type") == kind.object_type)).alias(kind.name) for kind in RECORD_KINDS
+    )
     return checked.agg(F.count("*").alias("received"), *loadable, F.count_if(~is_good).alias("refused"))

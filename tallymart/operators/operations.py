@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import day_of, time_slot
-from tallymart.operators.frames import cumulative_histogram, exact_percentile, first_per_key
+from tallymart.operators.frames import crowded_keys, cumulative_histogram, exact_percentile, first_per_key, union_all
 from tallymart.operators.payments import BLOCKED, DONE, identified, is_done, timed
+from tallymart.runtime import materialize
 
 # The usual course of an operation, which orders reports that carry the same time.
 STATUS_ORDER = ("queued", "processing", DONE, BLOCKED, "reversed")
 
-HISTORY_SLOT_SECONDS = 600
+HISTORY_COLUMNS = ["operation_id", "version_no", "status", "valid_from", "valid_to"]
+MIN_CROWD = 100_000
+SLOT_SECONDS = 300
 
 _SLOT = ["operation_id", "slot"]
 
@@ -28,44 +31,47 @@ def latest_reports(transactions: DataFrame) -> DataFrame:
     return first_per_key(reports, "operation_id", order)
 
 
-def status_history(transactions: DataFrame, slot_seconds: int = HISTORY_SLOT_SECONDS) -> DataFrame:
+def status_history(transactions: DataFrame, crowd: int = MIN_CROWD, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Number each operation's changes of status, with the time from and until which each was valid.
 
-    One faulty id may carry a large share of all reports, so no task is given a whole operation. Runs
-    of equal status are found within time slots, and only a summary of each slot is ordered across the
-    operation, to join runs over slot borders and to continue the numbering.
+    An ordinary operation is ordered by one task. A faulty id may carry a large share of all reports,
+    though, and ids with more than ``crowd`` of them are cut into time slots instead.
     """
-    runs = _runs_within_slots(status_reports(transactions).distinct(), slot_seconds)
-    continues = F.coalesce("continues", F.lit(False))
-    version_no = F.coalesce("versions_before", F.lit(0)) + F.col("run_no") - continues.cast("int")
-    return (
-        runs.join(_links_between_slots(runs), _SLOT, "left")
-        .where((F.col("run_no") > 1) | ~continues)
-        .select(
-            "operation_id",
-            version_no.cast("int").alias("version_no"),
-            "status",
-            "valid_from",
-            F.coalesce("valid_to", "next_change").alias("valid_to"),
-        )
-    )
+    reports = status_reports(transactions)
+    is_crowded = crowded_keys(reports, "operation_id", crowd)
+    if is_crowded is None:
+        return _runs(reports, ["operation_id"]).select(*HISTORY_COLUMNS)
+    parts = (_runs(reports.where(~is_crowded), ["operation_id"]), _in_slots(reports.where(is_crowded), slot_seconds))
+    return union_all(part.select(*HISTORY_COLUMNS) for part in parts)
 
 
-def _runs_within_slots(reports: DataFrame, slot_seconds: int) -> DataFrame:
+def _runs(reports: DataFrame, keys: list[str]) -> DataFrame:
+    """The first report of each run of equal status, numbered and ended within its group of ``keys``."""
     course = F.nullif(F.array_position(F.lit(list(STATUS_ORDER)), F.col("status")), F.lit(0))
-    in_order = Window.partitionBy(*_SLOT).orderBy("valid_from", F.asc_nulls_last("course"), "status")
+    in_order = Window.partitionBy(*keys).orderBy("valid_from", F.asc_nulls_last("course"), "status")
     return (
-        reports.withColumns({"slot": time_slot("transaction_dt", slot_seconds), "course": course})
+        reports.withColumn("course", course)
         .withColumnRenamed("transaction_dt", "valid_from")
         .withColumn("status_before", F.lag("status").over(in_order))
         .where(~F.col("status").eqNullSafe(F.col("status_before")))
-        .withColumns({"run_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
+        .withColumns({"version_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
+    )
+
+
+def _in_slots(reports: DataFrame, slot_seconds: int) -> DataFrame:
+    """Find the runs within time slots, and order only a summary of each slot across the operation."""
+    runs = _runs(materialize(reports.distinct()).withColumn("slot", time_slot("transaction_dt", slot_seconds)), _SLOT)
+    continues = F.col("continues")
+    version_no = F.coalesce("versions_before", F.lit(0)) + F.col("version_no") - continues.cast("int")
+    return (
+        runs.join(_links_between_slots(runs), _SLOT)
+        .where((F.col("version_no") > 1) | ~continues)
+        .withColumns({"version_no": version_no.cast("int"), "valid_to": F.coalesce("valid_to", "next_change")})
     )
 
 
 def _links_between_slots(runs: DataFrame) -> DataFrame:
-    """For slots that have neighbours: whether the first run ``continues`` the one before it, how many
-    versions came before, and when the ``next_change`` after the slot is."""
+    """Per slot: whether its first run ``continues`` an earlier one, the versions before, the next change."""
     whole_slot = Window.partitionBy(*_SLOT)
     forward = Window.partitionBy("operation_id").orderBy("slot")
     backward = Window.partitionBy("operation_id").orderBy(F.desc("slot"))
@@ -73,9 +79,8 @@ def _links_between_slots(runs: DataFrame) -> DataFrame:
     continues = F.col("continues")
     first_change = F.when(continues, F.col("valid_to")).otherwise(F.col("valid_from"))
     return (
-        runs.withColumns(
-            {"n_runs": F.max("run_no").over(whole_slot), "last_status": F.max_by("status", "run_no").over(whole_slot)}
-        )
+        runs.withColumn("n_runs", F.max("version_no").over(whole_slot))
+        .withColumn("last_status", F.max_by("status", "version_no").over(whole_slot))
         .where(F.isnull("status_before"))
         .withColumn("continues", F.col("status").eqNullSafe(F.lag("last_status").over(forward)))
         .select(
@@ -84,7 +89,6 @@ def _links_between_slots(runs: DataFrame) -> DataFrame:
             F.sum(F.col("n_runs") - continues.cast("int")).over(forward.rowsBetween(*passed)).alias("versions_before"),
             F.min(first_change).over(backward.rowsBetween(*passed)).alias("next_change"),
         )
-        .where(F.isnotnull("versions_before") | F.isnotnull("next_change"))
     )
 
 

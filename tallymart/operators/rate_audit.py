@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import total_or_zero
@@ -10,7 +10,7 @@ from tallymart.functions.times import day_of
 from tallymart.operators.frames import union_all
 from tallymart.operators.metrics import DAY_AND_CURRENCY
 from tallymart.operators.payments import dated_payments
-from tallymart.operators.rates import closing_quotes, target_rates, usable_quotes
+from tallymart.operators.rates import PAIR, closing_quotes, target_rates, usable_quotes
 from tallymart.runtime import materialize
 from tallymart.schemas import REPORTING_CURRENCY
 
@@ -48,7 +48,7 @@ def inconsistent_triangles(rates: DataFrame, tolerance_percent: int = 1) -> Data
 
     The joins run over one row per day and currency pair, however many quotes there are.
     """
-    closing = closing_quotes(usable_quotes(rates)).select("rate_date", "currency_code", "currency_code_with", "rate")
+    closing = closing_quotes(usable_quotes(rates)).select("rate_date", *PAIR, "rate")
     legs = ("ab", "bc", "ca")
     ab, bc, ca = (closing.toDF("rate_date", f"currency_{leg[0]}", f"currency_{leg[1]}", leg) for leg in legs)
     a, b, c = (F.col(f"currency_{corner}") for corner in "abc")
@@ -76,34 +76,36 @@ def cross_rates(rates: DataFrame, target: int = REPORTING_CURRENCY) -> DataFrame
     steps = materialize(_conversion_steps(rates))
     currencies = steps.select("rate_date", "currency_code").distinct()
     is_target = F.col("currency_code") == target
-    start = F.struct(
-        F.lit(0).alias("n_steps"), F.lit(target).alias("via"), F.lit(str(target)).alias("path"), F.lit(1.0).alias("rate")
-    )
-    chains = currencies.withColumn("chain", F.when(is_target, start))
-    longer = F.struct(
-        (F.col("chain.n_steps") + 1).alias("n_steps"),
-        "via",
-        F.concat_ws(">", F.col("currency_code").cast("string"), "chain.path").alias("path"),
-        (F.col("step_rate") * F.col("chain.rate")).alias("rate"),
+    chains = currencies.withColumn("chain", F.when(is_target, _chain(*map(F.lit, (0, target, str(target), 1.0)))))
+    longer = _chain(
+        F.col("chain.n_steps") + 1,
+        F.col("via"),
+        F.concat_ws(">", F.col("currency_code").cast("string"), "chain.path"),
+        F.col("step_rate") * F.col("chain.rate"),
     )
     for n_steps in itertools.count():
         frontier = chains.where(F.col("chain.n_steps") == n_steps).withColumnRenamed("currency_code", "via")
         if frontier.isEmpty():
             break
-        extended = steps.join(frontier, ["rate_date", "via"]).select("rate_date", "currency_code", longer.alias("chain"))
+        extended = steps.join(frontier, ["rate_date", "via"]).withColumn("chain", longer)
         best = union_all([chains, extended]).groupBy("rate_date", "currency_code").agg(F.min("chain").alias("chain"))
         chains = materialize(best)
     return chains.where(~is_target).select("rate_date", "currency_code", "chain.path", "chain.n_steps", "chain.rate")
 
 
+def _chain(n_steps: Column, via: Column, path: Column, rate: Column) -> Column:
+    """A chain of conversions, with its fields in the order that makes the best chain the smallest."""
+    return F.struct(n_steps.alias("n_steps"), via.alias("via"), path.alias("path"), rate.alias("rate"))
+
+
 def _conversion_steps(rates: DataFrame) -> DataFrame:
     """Per day: the ``step_rate`` from ``currency_code`` into ``via``, quoted or else inverted."""
     closing = closing_quotes(usable_quotes(rates))
-    source, into, rate = F.col("currency_code"), F.col("currency_code_with"), F.col("rate").cast("double")
-    quoted = closing.select("rate_date", source, into.alias("via"), rate.alias("quoted"))
-    inverted = closing.select("rate_date", into.alias("currency_code"), source.alias("via"), (1 / rate).alias("inverted"))
+    quoted = closing.select("rate_date", *PAIR, F.col("rate").cast("double"))
+    forward = quoted.toDF("rate_date", "currency_code", "via", "own_rate")
+    backward = quoted.toDF("rate_date", "via", "currency_code", "opposite_rate")
     return (
-        union_all([quoted, inverted])
+        union_all([forward, backward])
         .groupBy("rate_date", "currency_code", "via")
-        .agg(F.coalesce(F.max("quoted"), F.max("inverted")).alias("step_rate"))
+        .agg(F.coalesce(F.max("own_rate"), 1 / F.max("opposite_rate")).alias("step_rate"))
     )

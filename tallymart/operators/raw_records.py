@@ -6,13 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.functions.json_text import may_hide_ascii
 from tallymart.operators.envelope import open_envelope, with_message_type
 from tallymart.operators.frames import with_computed
 from tallymart.operators.records import bad_records, good_records, misfits, text_of, type_fields
 from tallymart.schemas import RecordKind
 
-_ESCAPED_ASCII = r"\\u00[0-7]"
-
 
 def scan_raw(raw: DataFrame, kind: RecordKind) -> DataFrame:
     """The raw rows that hold valid JSON of ``kind``. The type inside decides, not the stored column."""
@@ -34,12 +33,12 @@ def check_raw(raw: DataFrame, kind: RecordKind) -> DataFrame:
         .when(F.col("payload_shape") == "other", "bad_payload")
         .when(text_of(kind.time_field).isNull(), "no_time")
     )
-    bad_value = F.coalesce(*misfits(kind))
-    return typed.select(
-        *raw.columns,
-        *kind.field_names,
-        unreadable.when(bad_value.isNotNull(), "bad_value").alias("reason"),
-        F.when(unreadable.isNull(), bad_value).alias("bad_field"),
+    bad_field = F.when(F.isnull("unreadable"), F.coalesce(*misfits(kind)))
+    reason = F.when(F.isnotnull("bad_field"), "bad_value").otherwise(F.col("unreadable"))
+    return (
+        typed.withColumn("unreadable", unreadable)
+        .withColumn("bad_field", bad_field)
+        .select(*raw.columns, *kind.field_names, reason.alias("reason"), "bad_field")
     )
 
 
@@ -51,7 +50,7 @@ def parse_raw(raw: DataFrame, kind: RecordKind, *keep: str) -> DataFrame:
 def raw_rejects(checked: DataFrame, kind: RecordKind) -> DataFrame:
     """The rows that ``check_raw`` refused, as the quarantine table holds them."""
     source_table = F.lit(f"raw_{kind.name}").alias("source_table")
-    return bad_records(checked).select(source_table, "id", "reason", "bad_field", "raw_json")
+    return bad_records(checked).select(source_table, "id", "reason", "bad_field", "raw_json", "loaded_at")
 
 
 def skip_other_days(raw: DataFrame, kind: RecordKind, days: Collection[date]) -> DataFrame:
@@ -63,5 +62,4 @@ def skip_other_days(raw: DataFrame, kind: RecordKind, days: Collection[date]) ->
     pattern = rf'"{kind.time_field}"\s*:\s*"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})'
     dated = with_computed(raw, {"dates": F.regexp_extract_all("raw_json", F.lit(pattern), 1)})
     elsewhere = (F.array_max("dates") < min(days).isoformat()) | (F.array_min("dates") > max(days).isoformat())
-    escaped = F.col("raw_json").contains("\\u00") & F.col("raw_json").rlike(_ESCAPED_ASCII)
-    return dated.where(~F.coalesce(elsewhere, F.lit(False)) | escaped).drop("dates")
+    return dated.where(~F.coalesce(elsewhere, F.lit(False)) | may_hide_ascii(F.col("raw_json"))).drop("dates")

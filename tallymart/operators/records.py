@@ -16,20 +16,23 @@ from tallymart.schemas import TRANSACTIONS, Field, RecordKind
 
 
 def type_fields(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """Add a typed column for each field of the struct column ``text``."""
+    """Add a typed column for each field, from the column that ``text_column`` names."""
     return with_computed(rows, {field.name: to_staging_type(text_of(field.name), field) for field in fields})
 
 
+def text_column(name: str) -> str:
+    """The name of the column that holds a field as it was written, before typing."""
+    return f"{name}_text"
+
+
 def text_of(name: str) -> Column:
-    """A field as it was written, before typing."""
-    return F.col(f"text.{name}")
+    return F.col(text_column(name))
 
 
 def misfits(kind: RecordKind) -> list[Column]:
     """Per field in staging order: its name if it has a value that does not fit, else null."""
-    return [
-        F.when(text_of(name).isNotNull() & F.isnull(name), F.lit(name)) for name in kind.field_names
-    ]
+    tests = (f"IF({name} IS NULL AND {text_column(name)} IS NOT NULL, '{name}', NULL)" for name in kind.field_names)
+    return list(map(F.expr, tests))
 
 
 def conform_staging(records: DataFrame, kind: RecordKind, *keep: str) -> DataFrame:

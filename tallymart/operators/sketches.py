@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, which merge on the map side and shuffle next to nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.metrics import DAY_AND_CURRENCY
@@ -14,6 +14,9 @@ KLL_SIZE = 4096
 # Tracking this many items keeps every count within 0.03 percent of the number of rows.
 TRACKED_ACCOUNTS = 10_000
 
+# The sketches of a million tasks are merged in this many lanes first, not all by one task.
+MERGE_LANES = 512
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -47,8 +50,11 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     return (
         payments(transactions)
         .where(F.isnotnull("amount"))
-        .groupBy("currency_code", "transaction_type")
+        .transform(_in_lanes)
+        .groupBy("currency_code", "transaction_type", "lane")
         .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint("amount", KLL_SIZE).alias("sketch"))
+        .groupBy("currency_code", "transaction_type")
+        .agg(F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
         .withColumns({name: estimates[nth] for nth, name in enumerate(QUANTILES)})
         .drop("sketch")
     )
@@ -61,14 +67,27 @@ def heavy_accounts(transactions: DataFrame, min_share: float = 0.005) -> DataFra
     """
     cut = 0.9 * min_share
     most_that_pass = int(1 / cut) + 2
-
-    def summary(side: str, account: str) -> Column:
-        leaders = F.call_function("approx_top_k", account, F.lit(most_that_pass), F.lit(TRACKED_ACCOUNTS))
-        return F.struct(F.lit(side).alias("side"), leaders.alias("leaders"), F.count(account).alias("side_rows"))
-
+    sides = (
+        F.struct(
+            F.lit(side).alias("side"),
+            F.call_function("approx_top_k_accumulate", account, F.lit(TRACKED_ACCOUNTS)).alias("sketch"),
+            F.count(account).alias("n_rows"),
+        )
+        for side, account in (("sender", SENDER), ("receiver", RECEIVER))
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(TRACKED_ACCOUNTS))
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_that_pass))
     return (
-        transactions.agg(F.array(summary("sender", SENDER), summary("receiver", RECEIVER)).alias("sides"))
+        _in_lanes(transactions)
+        .groupBy("lane")
+        .agg(F.array(*sides).alias("sides"))
         .select(F.inline("sides"))
-        .select("side", F.inline("leaders").alias("account_number", "approx_rows"), "side_rows")
+        .groupBy("side")
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("side_rows"))
+        .select("side", F.inline(leaders).alias("account_number", "approx_rows"), "side_rows")
         .where(F.isnotnull("account_number") & (F.col("approx_rows") >= cut * F.col("side_rows")))
     )
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)

@@ -39,7 +39,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), *values)
 
     # A row without weight keeps the columns of an empty table in the result.
-    weighted = union_all([rows.withColumn("weight", F.lit(1)), rows.sparkSession.range(1).select(F.lit(0).alias("weight"))])
+    weightless = rows.sparkSession.range(1).select(F.lit(0).alias("weight"))
+    weighted = union_all([rows.withColumn("weight", F.lit(1)), weightless])
     as_text = F.coalesce(*(_as_text(F.col(slot), data_type) for data_type, slot in slots.items()))
     has_value = F.isnotnull("text")
     return (

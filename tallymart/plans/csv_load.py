@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import Day, day_range
+from tallymart.functions.times import Day, day_of, day_range, on_days
 from tallymart.operators.csv_records import check_csv, check_lines, rejected_lines
 from tallymart.operators.frames import labelled, union_all
 from tallymart.operators.load_audit import with_running_total
 from tallymart.operators.rates import new_rates
-from tallymart.operators.records import bad_records, filter_days, good_records, without_good_text
+from tallymart.operators.records import bad_records, good_records, without_good_text
 from tallymart.plans.reports import LoadReport, replace_and_report
 from tallymart.runtime import cached, materialize, side_by_side
 from tallymart.schemas import RATES, TRANSACTIONS, RecordKind
@@ -57,12 +57,14 @@ def csv_to_staging(
     """
     spark, days = warehouse.spark, day_range(first, last)
     csv_files.warn_of_missing_files(spark, folder, expected_files)
+    all_lines = _check_files(csv_files.read_transactions_csv(spark, folder), TRANSACTIONS)
+    is_needed = F.isnotnull("reason") | on_days(day_of(TRANSACTIONS.time_field), days)
     with (
         cached(_check_files(csv_files.read_rates_csv(spark, folder), RATES)) as rates,
-        cached(_check_files(csv_files.read_transactions_csv(spark, folder), TRANSACTIONS)) as transactions,
+        cached(all_lines.where(is_needed)) as transactions,
     ):
         n_new_rates = merge_rates(warehouse, good_records(rates, RATES, "line_no"))
-        loadable = filter_days(good_records(transactions, TRANSACTIONS, "file_name"), TRANSACTIONS, days)
+        loadable = good_records(transactions, TRANSACTIONS, "file_name")
         rows_per_file = materialize(_rows_per_file(loadable))
         staging, rejects = warehouse.staging(TRANSACTIONS), warehouse.table(REJECTED_LINES)
         rows_per_day, _ = side_by_side(
@@ -70,6 +72,9 @@ def csv_to_staging(
             lambda: replace_and_report(staging, loadable, days),
             lambda: rejects.append_absent(rejected_lines(union_all([rates, transactions]))),
         )
+    if log.isEnabledFor(logging.INFO):
+        for row in rows_per_file.orderBy("run_date", "file_no").toLocalIterator():
+            log.info("%s: file %s gave %d transactions, %d so far", *row)
     return CsvLoadReport(n_new_rates, rows_per_day, rows_per_file)
 
 
@@ -79,7 +84,7 @@ def merge_rates(warehouse: Warehouse, incoming: DataFrame) -> int:
     absent = materialize(new_rates(incoming, table.read()))
     count = absent.count()
     if count:
-        table.append(absent)
+        table.append(absent, n_rows=count)
     log.info("%s: %d new rates", table.spec.name, count)
     return count
 

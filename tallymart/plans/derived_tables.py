@@ -24,7 +24,7 @@ RATE_CALENDAR = TableSpec(
 STATUS_HISTORY = TableSpec(
     "operation_status_history",
     {"operation_id": "string", "version_no": "int", "status": "string", "valid_from": TIME, "valid_to": TIME},
-    sort_keys=("operation_id", "version_no"),
+    sort_keys=("operation_id",),
 )
 SENDER_SKETCHES = TableSpec(
     "sender_sketches",
@@ -43,7 +43,7 @@ def write_rate_calendar(warehouse: Warehouse, rates: DataFrame) -> Table:
 def write_status_history(warehouse: Warehouse, transactions: DataFrame) -> Table:
     """Rebuild ``operation_status_history``, which tells each operation's status at any moment."""
     table = warehouse.table(STATUS_HISTORY)
-    table.overwrite(status_history(transactions))
+    table.overwrite(status_history(transactions), keep_tasks=True)
     return table
 
 

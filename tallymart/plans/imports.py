@@ -19,6 +19,12 @@ def import_snapshots(
     The days that a snapshot has are replaced, so importing twice equals importing once. ``clustered``
     spreads rows over files by the table's keys, at the price of a sampling pass.
     """
-    write = Table.clustered_write if clustered else Table.overwrite_days
-    copies = [partial(write, warehouse.table(spec), dataset.read(spec.name)) for spec in specs]
-    side_by_side(warehouse.spark, *copies)
+
+    def copy(table: Table) -> None:
+        rows = dataset.read(table.spec.name)
+        if clustered:
+            table.clustered_write(rows)
+        else:
+            table.overwrite_days(rows, rows.count())
+
+    side_by_side(warehouse.spark, *(partial(copy, warehouse.table(spec)) for spec in specs))

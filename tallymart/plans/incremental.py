@@ -93,7 +93,7 @@ def _finish_run(warehouse: Warehouse, run: Run, target: int, raw: RawLayer | Non
             warehouse.spark,
             lambda: refresh_days(warehouse, days, target),
             lambda: warehouse.table(LOAD_LOG).append_absent(log_rows),
-            lambda: set_aside(warehouse, checked),
+            lambda: set_aside(warehouse, checked, run.covers(F.col("loaded_at"))),
         )
     _note_position(warehouse, run, is_done=True)
 
@@ -109,7 +109,8 @@ def _stage(table: Table, records: DataFrame, run: Run, was_stopped: bool) -> Row
     counts = table.count_by_day(records)
     load_id = f"incremental-{run.run_no}"
     if counts:
-        table.append(table.not_yet_written(records, load_id) if was_stopped else records, load_id)
+        unwritten = table.not_yet_written(records, load_id) if was_stopped else records
+        table.append(unwritten, load_id, sum(counts.values()))
     return counts
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallymart.functions.times import Day, day_range
 from tallymart.operators.frames import union_all
@@ -49,10 +49,10 @@ def quarantine_raw(warehouse: Warehouse, raw: RawLayer | None = None) -> None:
 
 def check_for_load(raw: DataFrame, kind: RecordKind) -> DataFrame:
     """``check_raw``, cut down to what a load has to keep in its cache."""
-    return without_good_text(check_raw(raw.select("id", "raw_json"), kind), "raw_json")
+    return without_good_text(check_raw(raw.select("id", "raw_json", "loaded_at"), kind), "raw_json")
 
 
-def set_aside(warehouse: Warehouse, checked: Mapping[RecordKind, DataFrame]) -> None:
+def set_aside(warehouse: Warehouse, checked: RawLayer, only_among: Column | None = None) -> None:
     """Add the bad records of ``checked`` to the quarantine table, unless they are there already."""
     rejects = union_all(raw_rejects(rows, kind) for kind, rows in checked.items())
-    warehouse.table(RAW_QUARANTINE).append_absent(rejects)
+    warehouse.table(RAW_QUARANTINE).append_absent(rejects, only_among)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.operators import feed_audit, load_audit, reconciliation, staging_audit
 from tallymart.operators.csv_records import parse_csv
 from tallymart.operators.frames import labelled
-from tallymart.operators.messages import good_messages
+from tallymart.operators.messages import good_messages, mentioning
+from tallymart.operators.payments import DONE
 from tallymart.operators.raw_records import parse_raw
 from tallymart.queries.rehearsal import FIRST_RUN_DATE, LAST_RUN_DATE
 from tallymart.schemas import RECORD_KINDS, TRANSACTIONS
@@ -48,7 +49,7 @@ def reconcile_stream_with_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed operations on which the topic and the CSV export disagree."""
     data = Dataset(spark, data_dir)
     return reconciliation.disagreeing_operations(
-        good_messages(data.messages, TRANSACTIONS), parse_csv(data.transaction_lines, TRANSACTIONS)
+        good_messages(mentioning(data.messages, DONE), TRANSACTIONS), parse_csv(data.transaction_lines, TRANSACTIONS)
     )
 
 
@@ -76,7 +77,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of offsets that are missing from each partition of the topic."""
-    return feed_audit.offset_gaps(Dataset(spark, data_dir).messages)
+    return feed_audit.offset_gaps(Dataset(spark, data_dir).read("topic_messages"))
 
 
 def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

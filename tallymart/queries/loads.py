@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators import metrics
 from tallymart.operators.csv_records import check_csv
 from tallymart.operators.frames import union_all
 from tallymart.operators.rates import merge_outcomes
@@ -84,10 +83,11 @@ def direct_route_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mart of a filled warehouse after one day was run again from the raw layer."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    days = warehouse.mart.count_by_day(data.transactions).keys() - {None}
     side_by_side(
         spark,
         lambda: import_snapshots(warehouse, data, STAGING.values()),
-        lambda: warehouse.mart.overwrite_days(metrics.global_metrics(data.transactions, data.rates)),
+        lambda: mart.refresh_days(warehouse, days, staging=data),
     )
     routes.backfill_from_raw(warehouse, RERUN_DATE, raw=data.raw_layer)
     return warehouse.mart.read()
@@ -118,7 +118,7 @@ def quarantine_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after a sweep of both raw tables: every unloadable row, with the reason."""
     warehouse = new_warehouse(spark)
     raw_load.quarantine_raw(warehouse, Dataset(spark, data_dir).raw_layer)
-    return warehouse.table(RAW_QUARANTINE).read()
+    return warehouse.table(RAW_QUARANTINE).read().drop("loaded_at")
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: staged payments
-SELECT *, sum(amount_in - amount_out) OVER (PARTITION BY account_number, currency_code ORDER BY date_update) AS running_net
+SELECT *, sum(amount_in - amount_out) OVER (PARTITION BY account_number, currency_code ORDER BY date_update)
+            AS running_net
 FROM (SELECT account_number, currency_code, date_update, coalesce(sum(received), 0)::DECIMAL(38, 0) AS amount_in,
              coalesce(sum(sent), 0)::DECIMAL(38, 0) AS amount_out
       FROM (SELECT account_number_to AS account_number, currency_code, date_update, amount AS received, 0 AS sent

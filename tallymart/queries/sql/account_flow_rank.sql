@@ -15,7 +15,8 @@ WITH RECURSIVE shares AS (
          0.15 / n + 0.85 * (coalesce(received, 0) + coalesce(sum(s.score) FILTER (NOT s.sends) OVER (), 0) / n)
   FROM scores s
   JOIN accounts a USING (account)
-  LEFT JOIN (SELECT receiver, sum(score * share) AS received FROM scores JOIN shares ON sender = account GROUP BY receiver)
+  LEFT JOIN (SELECT receiver, sum(score * share) AS received
+             FROM scores JOIN shares ON sender = account GROUP BY receiver)
     ON receiver = a.account
   WHERE s.iteration < 20
 )

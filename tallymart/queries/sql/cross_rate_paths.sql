@@ -22,7 +22,8 @@ WITH RECURSIVE steps AS (
   JOIN steps s ON s.rate_date = c.rate_date AND s.target = codes[1]
   JOIN distances d ON d.rate_date = s.rate_date AND d.currency = s.source AND d.n_steps = len(codes)
 )
-SELECT s.rate_date, source AS currency_code, array_to_string(codes, '>') AS path, (len(codes) - 1)::INTEGER AS n_steps, rate
+SELECT s.rate_date, source AS currency_code, array_to_string(codes, '>') AS path,
+       (len(codes) - 1)::INTEGER AS n_steps, rate
 FROM (SELECT DISTINCT rate_date, source FROM steps WHERE source <> 420) s
 LEFT JOIN shortest c ON c.rate_date = s.rate_date AND codes[1] = source
 QUALIFY row_number() OVER (PARTITION BY s.rate_date, source ORDER BY codes) = 1

@@ -1,6 +1,7 @@
 -- uses: raw_texts from_raw typed good_stored loaded
 WITH by_run AS (
-  SELECT CASE WHEN loaded_at >= DATE '2022-10-21' THEN 3 WHEN loaded_at >= DATE '2022-10-11' THEN 2 ELSE 1 END AS run_no,
+  SELECT CASE WHEN loaded_at >= DATE '2022-10-21' THEN 3
+              WHEN loaded_at >= DATE '2022-10-11' THEN 2 ELSE 1 END AS run_no,
          coalesce(date_update, rate_dt::DATE) AS business_day, *
   FROM good
 ), brought AS (

@@ -8,7 +8,8 @@ WITH operations AS (
 SELECT start_day, count(*) AS n_operations, count(duration) AS n_done,
        count(*) FILTER (duration IS NULL AND was_blocked) AS n_blocked,
        count(*) FILTER (duration IS NULL AND NOT was_blocked) AS n_open,
-       min(duration) FILTER (nth * 100 >= n * 50) AS seconds_p50, min(duration) FILTER (nth * 100 >= n * 95) AS seconds_p95
+       min(duration) FILTER (nth * 100 >= n * 50) AS seconds_p50,
+       min(duration) FILTER (nth * 100 >= n * 95) AS seconds_p95
 FROM (SELECT *, row_number() OVER (PARTITION BY start_day ORDER BY duration) AS nth,
              count(duration) OVER (PARTITION BY start_day) AS n
       FROM operations)

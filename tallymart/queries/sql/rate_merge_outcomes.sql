@@ -9,7 +9,8 @@ WITH judged AS (
   WINDOW same_key AS (PARTITION BY rate_dt, currency_code, currency_code_with ORDER BY line_no)
 )
 SELECT line_no,
-       CASE WHEN stored_rates IS NOT NULL THEN 'already_stored' WHEN nth > 1 THEN 'repeated' ELSE 'inserted' END AS outcome,
+       CASE WHEN stored_rates IS NOT NULL THEN 'already_stored'
+            WHEN nth > 1 THEN 'repeated' ELSE 'inserted' END AS outcome,
        rate, coalesce(NOT list_contains(stored_rates, rate), rate <> first_rate) AS conflict
 FROM judged
 UNION ALL

@@ -1,5 +1,6 @@
 -- uses: staged payments distinct_payments
-SELECT transaction_dt::DATE AS business_day, currency_code, count(*) AS n_payments, count(*) FILTER (is_return) AS n_returns,
+SELECT transaction_dt::DATE AS business_day, currency_code, count(*) AS n_payments,
+       count(*) FILTER (is_return) AS n_returns,
        sum(amount)::DECIMAL(38, 0) AS amount_all,
        coalesce(sum(amount) FILTER (is_return), 0)::DECIMAL(38, 0) AS amount_returned
 FROM (SELECT *, account_number_from <> account_number_to AND EXISTS (

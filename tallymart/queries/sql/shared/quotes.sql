@@ -8,5 +8,6 @@ quotes AS (
 closing AS (
   SELECT *, quoted_at::DATE AS rate_date
   FROM quotes
-  QUALIFY row_number() OVER (PARTITION BY currency_code, currency_code_with, quoted_at::DATE ORDER BY quoted_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY currency_code, currency_code_with, quoted_at::DATE
+                             ORDER BY quoted_at DESC) = 1
 )

@@ -1,9 +1,11 @@
 WITH cells AS (
   SELECT 'staging_transactions' AS table_name, *
-  FROM (SELECT COLUMNS(*)::VARCHAR FROM staging_transactions) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+  FROM (SELECT COLUMNS(*)::VARCHAR FROM staging_transactions)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
   UNION ALL
   SELECT 'staging_currencies', *
-  FROM (SELECT COLUMNS(*)::VARCHAR FROM staging_currencies) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+  FROM (SELECT COLUMNS(*)::VARCHAR FROM staging_currencies)
+  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), counted AS (
   SELECT table_name, column_name, cell, count(*) AS n,
          CASE WHEN regexp_matches(column_name, '^(account|currency|amount)') THEN cell::DECIMAL(38, 6) END AS number,

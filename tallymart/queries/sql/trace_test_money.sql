@@ -5,7 +5,8 @@ WITH RECURSIVE moves AS (
 ), arrivals (account_number, arrived_at, is_direct) AS (
   SELECT receiver, transaction_dt, true FROM moves WHERE sender <= 0
   UNION
-  SELECT receiver, transaction_dt, false FROM arrivals JOIN moves ON sender = account_number AND transaction_dt >= arrived_at
+  SELECT receiver, transaction_dt, false
+  FROM arrivals JOIN moves ON sender = account_number AND transaction_dt >= arrived_at
 )
 SELECT account_number, min(arrived_at) AS reached_at, min(arrived_at) FILTER (is_direct) AS first_direct_at
 FROM arrivals

@@ -1,6 +1,7 @@
 -- uses: staged payments pairs
 WITH daily AS (
-  SELECT date_update, currency_code AS currency_from, round(coalesce(sum(converted), 0), 2)::DECIMAL(38, 2) AS amount_total
+  SELECT date_update, currency_code AS currency_from,
+         round(coalesce(sum(converted), 0), 2)::DECIMAL(38, 2) AS amount_total
   FROM pairs
   WHERE date_update IS NOT NULL
   GROUP BY ALL

@@ -78,7 +78,9 @@ def broadcast_if_counted_small(lookup: DataFrame, n_rows: int) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are computed again."""
-    rows.persist()
+    # Compressing the columns costs as much as parsing them did, too much for a cache that is read twice.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -54,8 +54,15 @@ class Dataset:
         rows = self.read(f"staging_{kind.name}")
         return rows if days is None else rows.where(on_days(day_of("date_update"), days))
 
+    def read_for_parsing(self, name: str, spread_key: str) -> DataFrame:
+        """As ``read``. A few megabytes of Parquet hold enough JSON to be worth spreading over all cores."""
+        rows = self.read(name)
+        if Folder(self.spark, self.path(name)).is_small_file():
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_key)
+        return rows
+
     def raw(self, kind: RecordKind) -> DataFrame:
-        return self.read(f"raw_{kind.name}")
+        return self.read_for_parsing(f"raw_{kind.name}", "id")
 
     @property
     def transactions(self) -> DataFrame:
@@ -71,7 +78,7 @@ class Dataset:
 
     @property
     def messages(self) -> DataFrame:
-        return self.read("topic_messages")
+        return self.read_for_parsing("topic_messages", "offset_no")
 
     @property
     def topic(self) -> ArchivedTopic:

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class Folder:
     """A path on any file system that the session can reach. Only names pass through here, never data."""
@@ -23,6 +25,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
+    def is_small_file(self) -> bool:
+        """Whether this is a file that Spark reads in a single task, however costly its rows are."""
+        return self.is_file() and self._system.getFileStatus(self._root).getLen() < _SMALLEST_SPLIT_BYTES
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 

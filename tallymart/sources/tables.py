@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import Days, day_of, on_days
@@ -18,6 +18,9 @@ from tallymart.sources.files import Folder
 
 LOAD_ID = "load_id"
 
+# Up to this many rows, no day of a write is too large for a single task.
+FEW_ROWS = 500_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -92,9 +95,9 @@ class Table:
         """How many of ``rows`` belong to each day of this table."""
         return dict(rows.groupBy(day_of(self.spec.day_source or self.spec.day_column)).count().collect())
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add ``rows``, noting the load that they came with."""
-        self._insert(self._balanced(self._with_storage_columns(rows, load_id)))
+    def append(self, rows: DataFrame, load_id: str | None = None, n_rows: int | None = None) -> None:
+        """Add ``rows``, noting the load that they came with. Knowing ``n_rows`` speeds a small write up."""
+        self._insert(self._balanced(self._with_storage_columns(rows, load_id), n_rows))
 
     def append_unshuffled(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` straight from the tasks that hold them. Suits rows that all fall on one day."""
@@ -111,22 +114,28 @@ class Table:
         written = self.read_stored(days).where(F.col(LOAD_ID) == load_id)
         return rows.exceptAll(written.select(*rows.columns))
 
-    def append_absent(self, rows: DataFrame) -> None:
-        """Add what the table lacks of ``rows``, so that offering the same rows again adds nothing."""
+    def append_absent(self, rows: DataFrame, only_among: Column | None = None) -> None:
+        """Add what the table lacks of ``rows``, so that offering the same rows again adds nothing.
+
+        ``only_among`` is a condition that all of ``rows`` meet; it spares reading the rest of the table.
+        """
         rows = rows.select(*self.spec.columns)
-        self.append(rows.exceptAll(self.read()) if self.has_files() else rows)
+        if self.has_files():
+            rows = rows.exceptAll(self.read() if only_among is None else self.read().where(only_among))
+        self.append(rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._insert(self._balanced(self._with_storage_columns(rows)), overwrite="static")
+    def overwrite(self, rows: DataFrame, keep_tasks: bool = False) -> None:
+        """Make ``rows`` the whole content of the table. ``keep_tasks`` spares evenly spread rows a shuffle."""
+        stored = self._with_storage_columns(rows)
+        self._insert(self._sorted(stored) if keep_tasks else self._balanced(stored), overwrite="static")
 
-    def overwrite_days(self, rows: DataFrame, keep_tasks: bool = False) -> None:
+    def overwrite_days(self, rows: DataFrame, n_rows: int | None = None, keep_tasks: bool = False) -> None:
         """Replace the days that ``rows`` fall on. Old files go only after all new ones are written.
 
         With ``keep_tasks``, each task of ``rows`` writes one file for each of its days.
         """
         stored = self._with_storage_columns(rows)
-        self._insert(self._sorted(stored) if keep_tasks else self._balanced(stored), overwrite="dynamic")
+        self._insert(self._sorted(stored) if keep_tasks else self._balanced(stored, n_rows), overwrite="dynamic")
 
     def replace_days(self, rows: DataFrame, days: Days) -> dict[date | None, int]:
         """Make each of ``days`` hold exactly its share of ``rows``, even if that is none; return the counts.
@@ -136,7 +145,7 @@ class Table:
         rows = self._with_storage_columns(rows).where(on_days(F.col(self.spec.day_column), days))
         counts = self.count_by_day(rows)
         if counts:
-            self.overwrite_days(rows)
+            self.overwrite_days(rows, sum(counts.values()))
         for day in self.days().intersection(days).difference(counts):
             self._clear_day(day)
         return {day: counts.get(day, 0) for day in days}
@@ -204,9 +213,14 @@ class Table:
         columns = self.spec.stored_columns
         return rows.select(*(derived[name].alias(name) if name in derived else name for name in columns))
 
-    def _balanced(self, stored: DataFrame) -> DataFrame:
-        """Gather each day into few tasks, and split a day that is too large for one."""
+    def _balanced(self, stored: DataFrame, n_rows: int | None = None) -> DataFrame:
+        """Gather each day into few tasks, and split a day that is too large for one.
+
+        Rebalancing would hand few rows to a single task, which then opens one day's file after another.
+        """
         day = [self.spec.day_column] if self.spec.day_column else []
+        if day and n_rows is not None and n_rows <= FEW_ROWS:
+            return self._sorted(stored.repartition(self.spark.sparkContext.defaultParallelism, *day))
         return self._sorted(stored.hint("rebalance", *day))
 
     def _sorted(self, stored: DataFrame) -> DataFrame:

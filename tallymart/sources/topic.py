@@ -54,7 +54,9 @@ class KafkaTopic:
         return options
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
+        # minPartitions cuts a busy topic partition into offset ranges for several tasks.
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**self.options()).load())
 
 
 @dataclass(frozen=True)
@@ -68,17 +70,18 @@ class ArchivedTopic:
     max_batch_files: int | None = None
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
+        cores, archive = spark.sparkContext.defaultParallelism, Folder(spark, self.path)
         reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS))
         if self.max_batch_files:
             reader = reader.option("maxFilesPerTrigger", self.max_batch_files)
         else:
-            cores = spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        if Folder(spark, self.path).is_file():
-            # A stream's path must be a folder or a pattern; braces make a pattern of the file's name.
-            parent, slash, name = self.path.rpartition("/")
-            return reader.parquet(f"{parent}{slash}{{{name}}}")
-        return reader.parquet(self.path)
+        if not archive.is_file():
+            return reader.parquet(self.path)
+        # A stream's path must be a folder or a pattern; braces make a pattern of the file's name.
+        parent, slash, name = self.path.rpartition("/")
+        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        return messages.repartition(cores, "offset_no") if archive.is_small_file() else messages
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallymart.schemas import (
     RATES,
     RAW_COLUMNS,
     RECORD_KINDS,
+    TIME,
     TRANSACTION_COLUMNS,
     TRANSACTIONS,
     RecordKind,
@@ -61,7 +62,9 @@ LAYERS = (*RAW.values(), *STAGING.values(), MART)
 
 _FAULT = {"reason": "string", "bad_field": "string"}
 RAW_QUARANTINE = TableSpec(
-    "quarantine_raw", {"source_table": "string", "id": "bigint", **_FAULT, "raw_json": "string"}
+    "quarantine_raw",
+    {"source_table": "string", "id": "bigint", **_FAULT, "raw_json": "string", "loaded_at": TIME},
+    sort_keys=("loaded_at",),
 )
 REJECTED_LINES = TableSpec(
     "rejected_lines", {"file_name": "string", **_FAULT, "line_text": "string"}, tracks_loads=True

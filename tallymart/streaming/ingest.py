@@ -79,13 +79,10 @@ def stream_to_staging(warehouse: Warehouse, source: MessageSource, settings: Str
         with cached(batch.rows) as checked:
             counts = messages.batch_counts(checked).first()
             log.info("Batch %d: %s", batch.number, counts.asDict())
-            appends = [
-                partial(batch.append_once, table, good_records(messages.route_by_type(checked, kind), kind))
-                for kind, table in tables.items()
-                if counts[kind.name]
-            ]
-            if counts["refused"]:
-                appends.append(partial(batch.append_once, dead_letters, messages.dead_letters(checked)))
+            loadable = {kind: good_records(messages.route_by_type(checked, kind), kind) for kind in RECORD_KINDS}
+            parts = [(tables[kind], rows, counts[kind.name]) for kind, rows in loadable.items()]
+            parts.append((dead_letters, messages.dead_letters(checked), counts["refused"]))
+            appends = [partial(batch.append_once, table, rows, n_rows) for table, rows, n_rows in parts if n_rows]
             side_by_side(checked.sparkSession, *appends)
 
     checked_stream = messages.check_messages(source.read_messages(warehouse.spark))

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.functions.money import exact, rate_or_one
 from tallymart.functions.times import day_of, seconds
 from tallymart.operators.frames import union_all
-from tallymart.operators.messages import POSITION, check_messages, good_messages, route_by_type
-from tallymart.operators.payments import payments
-from tallymart.operators.rates import PAIR, attach_rate_in_force, target_rates, usable_quotes
-from tallymart.operators.records import good_records
+from tallymart.operators.messages import POSITION, good_messages, payments_and_quotes, route_by_type
+from tallymart.operators.rates import PAIR, attach_rate_in_force, usable_quotes
+from tallymart.operators.records import conform_staging
 from tallymart.runtime import cached
 from tallymart.schemas import RATE, RATE_COLUMNS, RATES, REPORTING_CURRENCY, TIME, TRANSACTIONS
 from tallymart.sources.tables import TableSpec
@@ -79,18 +78,16 @@ def stream_rate_enrichment(
     enriched, received = warehouse.upsert_table(ENRICHED_PAYMENTS), warehouse.table(RECEIVED_QUOTES)
 
     def write_batch(batch: Batch) -> None:
-        with cached(batch.rows) as checked:
-            new_quotes = target_rates(good_records(route_by_type(checked, RATES), RATES), target)
+        with cached(batch.rows) as records:
+            new_quotes = conform_staging(route_by_type(records, RATES), RATES)
             affected_days = _days_in_force(new_quotes)
             if affected_days:
                 batch.append_once(received, new_quotes)
-            transactions = good_records(route_by_type(checked, TRANSACTIONS), TRANSACTIONS, *POSITION)
+            new_payments = conform_staging(route_by_type(records, TRANSACTIONS), TRANSACTIONS, *POSITION)
             stored = enriched.read(affected_days, before=batch.number)
-            changes = _requoted(payments(transactions), stored, usable_quotes(received.read()))
-            enriched.upsert(changes, batch.number)
+            enriched.upsert(_requoted(new_payments, stored, usable_quotes(received.read())), batch.number)
 
-    stream = check_messages(source.read_messages(warehouse.spark)).where(F.isnull("reason")).drop("message")
-    return run_stream(stream, write_batch, settings)
+    return run_stream(payments_and_quotes(source.read_messages(warehouse.spark), target), write_batch, settings)
 
 
 def _days_in_force(rates: DataFrame) -> list[date]:
@@ -102,7 +99,8 @@ def _days_in_force(rates: DataFrame) -> list[date]:
 def _requoted(new_payments: DataFrame, stored: DataFrame, quotes: DataFrame) -> DataFrame:
     """All new payments with their quote, and those stored ones whose quote is no longer the best."""
     quote = F.struct("quoted_at", "rate")
-    candidates = union_all([new_payments.select(*_PAYMENT_COLUMNS), stored.select(*_PAYMENT_COLUMNS, quote.alias("had"))])
+    earlier = stored.select(*_PAYMENT_COLUMNS, quote.alias("had"))
+    candidates = union_all([new_payments.select(*_PAYMENT_COLUMNS), earlier])
     return (
         attach_rate_in_force(candidates, quotes, "transaction_dt", MAX_QUOTE_AGE_SECONDS)
         .where(~quote.eqNullSafe(F.col("had")))

@@ -54,8 +54,8 @@ class Batch:
         """The part of ``rows`` that no earlier attempt at this batch has put into ``table``."""
         return table.not_yet_written(rows, self.load_id) if self.may_be_replay else rows
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        table.append(self.unwritten(table, rows), self.load_id)
+    def append_once(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> None:
+        table.append(self.unwritten(table, rows), self.load_id, n_rows)
 
 
 def run_stream(

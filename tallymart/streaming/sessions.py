@@ -1,15 +1,15 @@
 """Sessions of account activity, kept exact while payments arrive in any order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymart.functions.times import seconds, time_literal, time_slot
+from tallymart.functions.times import day_of, seconds, time_slot
 from tallymart.operators.frames import union_all
-from tallymart.operators.messages import good_messages
-from tallymart.operators.payments import SENDER, payments, timed
+from tallymart.operators.messages import payment_messages
+from tallymart.operators.payments import SENDER, timed
 from tallymart.runtime import broadcast_if_counted_small, materialize
-from tallymart.schemas import TIME, TRANSACTIONS
+from tallymart.schemas import TIME
 from tallymart.sources.tables import TableSpec
 from tallymart.sources.topic import MessageSource
 from tallymart.sources.upserts import DELETED, UpsertSpec
@@ -41,28 +41,14 @@ def stream_account_sessions(
 
     def write_batch(batch: Batch) -> None:
         pieces = materialize(session_pieces(batch.rows, gap_seconds))
-        n_pieces, earliest = pieces.agg(F.count("*"), F.min("session_start")).first()
-        if not n_pieces:
+        if not table.log.has_files():
+            table.upsert(merge_pieces(pieces, gap_seconds), batch.number)
             return
-        reach = pieces.groupBy(F.col("account_number").alias("sender")).agg(
-            (F.min("session_start") - seconds(gap_seconds)).alias("reach_from"),
-            (F.max("session_end") + seconds(gap_seconds)).alias("reach_to"),
-        )
-        within_reach = [
-            F.col("account_number") == F.col("sender"),
-            F.col("session_end") >= F.col("reach_from"),
-            F.col("session_start") <= F.col("reach_to"),
-        ]
-        entries = (
-            table.entries(before=batch.number)
-            .where(F.col("session_end") >= time_literal(earliest) - seconds(gap_seconds))
-            .join(broadcast_if_counted_small(reach, n_pieces), within_reach, "left_semi")
-        )
-        stored = materialize(table.current(entries))
+        stored = materialize(table.current(_within_reach(table.entries(before=batch.number), pieces, gap_seconds)))
         merged = merge_pieces(union_all([stored, pieces]), gap_seconds)
         table.upsert(_differences(stored, merged), batch.number)
 
-    stream = timed(payments(good_messages(source.read_messages(warehouse.spark), TRANSACTIONS)))
+    stream = timed(payment_messages(source.read_messages(warehouse.spark)))
     return run_stream(stream.select(SENDER, "transaction_dt"), write_batch, settings)
 
 
@@ -99,6 +85,31 @@ def merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The ``sessions`` that may merge with one of ``pieces``.
+
+    The time spans of the batch, one per month so that a stray date does not widen them, reach the files
+    as filters. What they let through is then narrowed down by account.
+    """
+    reach_from = (F.min("session_start") - seconds(gap_seconds)).alias("reach_from")
+    reach_to = (F.max("session_end") + seconds(gap_seconds)).alias("reach_to")
+
+    def overlaps(start: Column, end: Column) -> Column:
+        return (F.col("session_end") >= start) & (F.col("session_start") <= end)
+
+    by_month = pieces.groupBy(F.trunc(day_of("session_start"), "month"))
+    spans = by_month.agg(F.count("*"), reach_from.cast("string"), reach_to.cast("string")).collect()
+    in_a_span = F.lit(False)
+    for _, _, start, end in spans:
+        in_a_span |= overlaps(F.lit(start).cast(TIME), F.lit(end).cast(TIME))
+    accounts = pieces.groupBy(F.col("account_number").alias("sender")).agg(reach_from, reach_to)
+    return sessions.where(in_a_span).join(
+        broadcast_if_counted_small(accounts, sum(span[1] for span in spans)),
+        (F.col("account_number") == F.col("sender")) & overlaps(F.col("reach_from"), F.col("reach_to")),
+        "left_semi",
+    )
+
+
 def _differences(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """The upserts and deletions that turn ``stored`` into ``merged``."""
     before = stored.withColumnRenamed("n_messages", "n_before")

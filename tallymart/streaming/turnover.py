@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.money import MONEY_TOTAL, exact, rate_or_one, rounded
-from tallymart.functions.times import day_of
+from tallymart.functions.times import day_of, on_days
 from tallymart.operators.frames import join_null_safe
-from tallymart.operators.messages import check_messages, good_messages
+from tallymart.operators.messages import payment_messages, payments_and_quotes
 from tallymart.operators.metrics import DAY_AND_CURRENCY, mart_rows
-from tallymart.operators.payments import SENDER, is_payment, payments, timed
+from tallymart.operators.payments import SENDER, timed
 from tallymart.operators.rates import closing_rates
 from tallymart.runtime import materialize
 from tallymart.schemas import RATES, REPORTING_CURRENCY, TIME, TRANSACTIONS
@@ -32,7 +32,6 @@ RUNNING_TOTALS = UpsertSpec(
             "rate_sum": "decimal(28,6)",
             "n_senders": "bigint",
         },
-        day_column="date_update",
     ),
     keys=tuple(DAY_AND_CURRENCY),
 )
@@ -62,28 +61,28 @@ def stream_global_metrics(
         days = mart.count_by_day(changes)
         if not days:
             return
-        senders_before = totals.read(days, before=batch.number).select(*DAY_AND_CURRENCY, "n_senders")
+        senders_before = totals.read(before=batch.number).select(*DAY_AND_CURRENCY, "n_senders")
         n_senders = F.coalesce("n_senders", F.lit(0)) + F.col("n_new_senders")
         updated = join_null_safe(changes, senders_before, DAY_AND_CURRENCY, "left")
         totals.upsert(updated.withColumn("n_senders", n_senders), batch.number)
-        mart.overwrite_days(mart_rows(totals.read(days).where(F.col("n_rows") > 0)))
+        restated = totals.read().where(on_days(F.col("date_update"), days) & (F.col("n_rows") > 0))
+        mart.replace_days(materialize(mart_rows(restated)), days)
 
-    state = _running_state(check_messages(source.read_messages(warehouse.spark)), target)
+    state = _running_state(payments_and_quotes(source.read_messages(warehouse.spark), target))
     return run_stream(state, write_batch, settings, "update")
 
 
-def _running_state(checked: DataFrame, target: int) -> DataFrame:
+def _running_state(records: DataFrame) -> DataFrame:
     """One group per day and currency with its sums (``sender`` is null), and one per sender seen there."""
-    is_quote = (F.col("object_type") == RATES.object_type) & (F.col("currency_code_with") == target)
-    pays = (F.col("object_type") == TRANSACTIONS.object_type) & is_payment()
-    day = F.when(pays, day_of(TRANSACTIONS.time_field)).when(is_quote, day_of(RATES.time_field))
+    is_quote = F.col("object_type") == RATES.object_type
+    day = F.when(is_quote, day_of(RATES.time_field)).otherwise(day_of(TRANSACTIONS.time_field))
     nobody = F.lit(None).cast("bigint")
-    sums_payment = pays & F.isnull("sender")
+    sums_payment = ~is_quote & F.isnull("sender")
     return (
-        with_batch_time(checked.where(F.isnull("reason")))
+        with_batch_time(records)
         .withColumn("date_update", day)
         .where(F.isnotnull("date_update"))
-        .withColumn("sender", F.explode(F.when(pays, F.array(nobody, SENDER)).otherwise(F.array(nobody))))
+        .withColumn("sender", F.explode(F.when(is_quote, F.array(nobody)).otherwise(F.array(nobody, SENDER))))
         .groupBy(*DAY_AND_CURRENCY, "sender")
         .agg(
             is_new_key().alias("is_new"),
@@ -118,7 +117,7 @@ def stream_hourly_turnover(
     """
     table = warehouse.upsert_table(HOURLY_TURNOVER)
     hours = (
-        timed(payments(good_messages(source.read_messages(warehouse.spark), TRANSACTIONS)))
+        timed(payment_messages(source.read_messages(warehouse.spark)))
         .groupBy(F.window("transaction_dt", "1 hour"), *DAY_AND_CURRENCY)
         .agg(F.count("*").alias("cnt_transactions"), F.sum(exact("amount")).alias("amount_sum"))
     )

@@ -16,9 +16,9 @@ from tallymart.schemas import RATES, TRANSACTIONS, RecordKind
 from tests.builders import write_dataset
 
 DAYS = ["2022-09-30", "2022-10-01", "2022-10-01", "2022-10-02", "2022-10-14", "2022-10-31", "2022-11-01", "1969-12-31"]
-SECONDS = [0, 0, 1, 59.999999, 60, 60.000001, 120, 300, 590, 599.5, 600, 650, 1800, 3600, 3600.5, 5400.5, 86_399]
+SECONDS = [0, 0, 1, 59.999999, 60, 60.000001, 120, 300, 590, 599.5, 600, 650, 1800, 3600, 3600.5, 5400.5, 7300, 86_399]
 CURRENCIES = [410, 410, 420, 430, 440, 450, 90]
-MISFITS = ["", " ", "abc", "1.0", "1e3", "0,9", "NaN", "9223372036854775808", "2022-02-30", "2022-10-01 24:00:00", "é" * 51]
+MISFITS = ["", " ", "abc", "1.0", "1e3", "0,9", "NaN", str(2**63), "2022-02-30", "2022-10-01 24:00:00", "é" * 51]
 
 
 class AwkwardRows:
@@ -115,24 +115,27 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
             for nth, record in enumerate(some(kind, count))
         ]
 
-    texts = [rows.message(kind, record) for kind, count in ((TRANSACTIONS, 900), (RATES, 200)) for record in some(kind, count)]
+    def staged(record: dict) -> dict:
+        time = rows.pick([record["transaction_dt"]] * 9 + [rows.time()])
+        return {**record, "date_update": time and time.date()}
+
+    def published(offset: int, text: str | None) -> dict:
+        partition = rows.pick([0, 0, 0, 1, 5], null_share=0)
+        return {"partition_no": partition, "offset_no": offset, "received_at": rows.time(0), "message": text}
+
+    texts = [rows.message(TRANSACTIONS, record) for record in some(TRANSACTIONS, 900)]
+    texts += [rows.message(RATES, record) for record in some(RATES, 200)]
     rows.random.shuffle(texts)
     offsets = rows.random.sample(range(65_000, 66_400), len(texts))
     names = TRANSACTIONS.field_names
-    files = {1: (names, 300), 2: (["memo", *reversed(names)], 200), 9: (names, 0), 10: (names[1:], 50), 12: (names[:-1], 9)}
+    files = {1: (names, 300), 2: (["memo", *names[::-1]], 200), 9: (names, 0), 10: (names[1:], 50), 12: (names[:-1], 9)}
     return write_dataset(
         folder,
-        staging_transactions=[
-            {**record, "date_update": (time := rows.pick([record["transaction_dt"]] * 9 + [rows.time()])) and time.date()}
-            for record in some(TRANSACTIONS, 1500)
-        ],
+        staging_transactions=list(map(staged, some(TRANSACTIONS, 1500))),
         staging_currencies=some(RATES, 300),
         raw_transactions=raw(TRANSACTIONS, 700),
         raw_currencies=raw(RATES, 200),
-        topic_messages=[
-            {"partition_no": rows.pick([0, 0, 0, 1, 5], 0), "offset_no": offset, "received_at": rows.time(0), "message": text}
-            for offset, text in zip(offsets, texts)
-        ],
+        topic_messages=list(map(published, offsets, texts)),
         transaction_csv_lines=[
             {"file_no": file_no, **line}
             for file_no, (header, count) in files.items()

@@ -24,7 +24,9 @@ def test_kafka_login_is_escaped_and_kept_out_of_logs():
 
 
 def test_kafka_records_become_messages(spark):
-    records = spark.sql("SELECT 3 AS partition, 7L AS offset, TIMESTAMP '2022-10-01' AS timestamp, encode('é', 'UTF-8') AS value")
+    records = spark.sql(
+        "SELECT 3 AS partition, 7L AS offset, TIMESTAMP '2022-10-01' AS timestamp, encode('é', 'UTF-8') AS value"
+    )
     messages = from_kafka_records(records)
     assert messages.dtypes == list(MESSAGE_COLUMNS.items())
     assert bag(messages) == bag([(3, 7, at("2022-10-01"), "é")])

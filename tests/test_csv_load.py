@@ -109,9 +109,10 @@ def test_files_in_parts_and_splits_read_like_whole_ones(spark, tmp_path, awkward
         bad = duck(awkward_dir).sql(sql.statement("quarantine_csv_lines")).filter("file_no > 0").select("line_text")
         assert bag(rejected_lines(checked), "line_text") == bag(bad.fetchall())
 
-        from_files = good_records(check_lines(csv_files.read_rates_csv(spark, tmp_path), RATES, "file_name"), RATES, "line_no")
-        from_archive = parse_csv(data.rate_lines, RATES, "line_no")
-        assert bag(first_rate_per_key(from_files).drop("line_no")) == bag(first_rate_per_key(from_archive).drop("line_no"))
+        checked = check_lines(csv_files.read_rates_csv(spark, tmp_path), RATES, "file_name")
+        from_files = first_rate_per_key(good_records(checked, RATES, "line_no"))
+        from_archive = first_rate_per_key(parse_csv(data.rate_lines, RATES, "line_no"))
+        assert bag(from_files.drop("line_no")) == bag(from_archive.drop("line_no"))
 
 
 def test_a_second_quarantine_sweep_adds_nothing(spark, warehouse, awkward_dir):

@@ -57,8 +57,8 @@ def test_quantiles_keep_amounts_that_a_double_cannot(spark):
 def test_heavy_accounts(spark, data_dir):
     result = estimates.approx_heavy_accounts(spark, data_dir).collect()
     for side, column in (("sender", "account_number_from"), ("receiver", "account_number_to")):
-        counts = duck(data_dir).sql(f"SELECT {column} AS a, count(*) FROM staging_transactions GROUP BY 1 HAVING a NOT NULL")
-        counts = dict(counts.fetchall())
+        statement = f"SELECT {column} AS account, count(*) FROM staging_transactions WHERE account NOT NULL GROUP BY 1"
+        counts = dict(duck(data_dir).sql(statement).fetchall())
         total = sum(counts.values())
         reported = {row.account_number: row for row in result if row.side == side}
         assert {account for account, count in counts.items() if count >= 0.005 * total} <= set(reported)
@@ -98,8 +98,8 @@ def test_audit_sample_ignores_order_and_repeats(spark, sample_dir):
 def test_blocking_model_ranks_and_is_calibrated_on_later_operations(spark, request, sample):
     scored = estimates.blocked_operation_model(spark, request.getfixturevalue(sample)).toPandas()
     n_blocked, n_done = scored.is_blocked.sum(), (~scored.is_blocked).sum()
-    area_under_curve = (scored.score.rank()[scored.is_blocked].sum() - n_blocked * (n_blocked + 1) / 2) / n_blocked / n_done
-    print("auc", area_under_curve, scored.score.mean(), scored.is_blocked.mean())
+    rank_sum = scored.score.rank()[scored.is_blocked].sum()
+    area_under_curve = (rank_sum - n_blocked * (n_blocked + 1) / 2) / n_blocked / n_done
     assert scored.operation_id.is_unique
     assert area_under_curve >= 0.78
     assert scored.score.mean() == pytest.approx(scored.is_blocked.mean(), abs=0.03)
@@ -121,22 +121,24 @@ def test_blocking_scores_are_repeatable_and_blind_to_the_outcome(spark, awkward_
 
 def test_forecast_beats_the_four_week_mean(spark, large_sample_dir):
     means = duck(large_sample_dir).sql(
-        f"SELECT currency_code, count(*) / 28 FROM {PAYMENTS} WHERE date_update BETWEEN '2022-10-03' AND '2022-10-30' GROUP BY 1"
+        f"""SELECT currency_code, count(*) / 28 FROM {PAYMENTS}
+            WHERE date_update BETWEEN '2022-10-03' AND '2022-10-30' GROUP BY 1"""
     )
     baseline = dict(means.fetchall())
     result = estimates.daily_volume_forecast(spark, large_sample_dir).collect()
     error = sum(abs(row.forecast - row.actual) for row in result)
-    print("forecast", error / sum(abs(baseline[row.currency_from] - row.actual) for row in result))
     assert error <= 0.6 * sum(abs(baseline[row.currency_from] - row.actual) for row in result)
 
 
 def test_forecast_learns_a_weekly_rhythm_from_the_past_only(spark):
-    rhythm = [transaction(transaction_dt=str(day)) for day in day_range("2022-10-10", "2022-10-30") for _ in range(day.weekday())]
+    history = day_range("2022-10-10", "2022-10-30")
+    rhythm = [transaction(transaction_dt=str(day)) for day in history for _ in range(day.weekday())]
     dormant = transaction(currency_code=430, transaction_dt="1970-01-01")
     future = [transaction(currency_code=code, transaction_dt="2022-10-31") for code in (410, 410, 440)]
     result = forecast.forecast_week(transactions(spark, *rhythm, dormant, *future), "2022-10-31")
     week = day_range("2022-10-31", "2022-11-06")
-    expected = [(410, day, 2 * (day.weekday() == 0), day.weekday()) for day in week] + [(430, day, 0, 0) for day in week]
+    expected = [(410, day, 2 * (day.weekday() == 0), day.weekday()) for day in week]
+    expected += [(430, day, 0, 0) for day in week]
     assert bag(result) == bag(expected)
 
 
@@ -154,7 +156,6 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]
     assert centres.log_rows.is_monotonic_increasing
-    print("segments", (distances.argmin(axis=1) == result.segment).mean(), distances.min(axis=1).mean() / 4)
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
     assert distances[range(len(points)), result.segment].sum() <= 0.6 * ((points - points.mean()) ** 2).values.sum()
 
@@ -186,7 +187,11 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
         for day in day_range("2022-09-01", "2022-10-30")
     ]
     ordinary = {"account_number_from": 3, "account_number_to": 103, "transaction_dt": "2022-10-31 13:00"}
-    oddities = {"amount": {"amount": 10_000}, "hour": {"transaction_dt": "2022-10-31 03:00"}, "receiver": {"account_number_to": 101}}
+    oddities = {
+        "amount": {"amount": 10_000},
+        "hour": {"transaction_dt": "2022-10-31 03:00"},
+        "receiver": {"account_number_to": 101},
+    }
     planted = [transaction(**ordinary | change, operation_id=reason) for reason, change in oddities.items()]
     scored = anomalies.score_payments(transactions(spark, *usual, *planted, *planted))
     assert scored.dropna().count() == len(usual) + 3

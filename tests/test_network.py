@@ -73,5 +73,4 @@ def test_sample_communities_have_high_modularity(spark, sample_dir):
     ends = [(community[a], community[b]) for a, b in links if a != b]
     inside = sum(a == b for a, b in ends) / len(ends)
     by_chance = sum((degree / 2 / len(ends)) ** 2 for degree in Counter(itertools.chain(*ends)).values())
-    print("modularity", inside, by_chance)
     assert inside - by_chance > 0.45

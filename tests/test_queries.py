@@ -1,9 +1,12 @@
 """Every ready-made query against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymart.queries import sql
 from tallymart.queries.catalog import all_queries
+from tallymart.runtime import materialize
 from tests.builders import assert_matches_sql, write_dataset
 
 QUERIES = all_queries()
@@ -11,25 +14,51 @@ QUERIES = all_queries()
 # Even without input, these list every column or every run date.
 ROWS_WITHOUT_INPUT = {"init_warehouse_layers": 28, "staging_column_profile": 14, "load_volume_alerts": 31}
 
+# The awkward data is run in a session whose settings are awkward too. Clocks in this zone skip half an
+# hour on 2 October 2022.
+SESSION_SETTINGS = {
+    "awkward_dir": {
+        "spark.sql.session.timeZone": "Australia/Lord_Howe",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.shuffle.partitions": "3",
+    }
+}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the queries of all selected tests, each in its own session, since one alone idles most cores."""
+
+    def run(name: str, data: str, folder: str):
+        session = spark.newSession()
+        for key, value in SESSION_SETTINGS.get(data, {}).items():
+            session.conf.set(key, value)
+        return materialize(QUERIES[name](session, folder))
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, **case, folder=request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", sql.names())
-def test_matches_sql_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_matches_sql(request, results, name, data):
+    assert_matches_sql(results[name, data].result(), name, request.getfixturevalue(data))
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_without_input(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_runs_without_input(results, name, data):
+    assert results[name, data].result().count() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_query_says_what_it_returns():

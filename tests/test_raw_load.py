@@ -48,14 +48,15 @@ def test_a_day_is_replaced_in_both_tables_even_with_nothing(spark, warehouse):
         assert report == {"staging_transactions": {OCT_1: 2, OCT_2: 0}, "staging_currencies": {OCT_1: 0, OCT_2: 0}}
         assert bag(warehouse.read_staging(TRANSACTIONS), "date_update", "amount") == {(OCT_1, 100): 2, (OCT_3, -1): 1}
         assert bag(warehouse.read_staging(RATES), "date_update") == {(None,): 1}
-        assert bag(warehouse.table(RAW_QUARANTINE).read(), "id", "reason") == bag([(3, "bad_value"), (4, "invalid_json")])
+        quarantined = bag(warehouse.table(RAW_QUARANTINE).read(), "id", "reason")
+        assert quarantined == bag([(3, "bad_value"), (4, "invalid_json")])
     assert untouched < data_files(warehouse.staging(TRANSACTIONS))
 
 
 def test_a_second_quarantine_sweep_adds_nothing(spark, warehouse, awkward_dir):
     for _ in range(2):
         quarantine_raw(warehouse, Dataset(spark, awkward_dir).raw_layer)
-    assert_matches_sql(warehouse.table(RAW_QUARANTINE).read(), "quarantine_raw_records", awkward_dir)
+    assert_matches_sql(warehouse.table(RAW_QUARANTINE).read().drop("loaded_at"), "quarantine_raw_records", awkward_dir)
 
 
 def test_a_stopped_range_equals_its_days_in_any_order(spark, warehouse, tmp_path, awkward_dir, monkeypatch):

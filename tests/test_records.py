@@ -46,7 +46,8 @@ VERDICTS = [
     (transaction_message(amount=True, status="s" * 21), ("bad_value", "status"), ("bad_value", "status")),
     (GOOD.replace("TRANSACTION", "transaction"), ("unknown_type", None), ("wrong_type", None)),
     (rate_message(), LOADED, ("wrong_type", None)),
-    (rate_message(currency_code_with=None, date_update="?"), ("missing_key", "currency_code_with"), ("wrong_type", None)),
+    (rate_message(currency_code=None, date_update="?"), ("missing_key", "currency_code"), ("wrong_type", None)),
+    (rate_message(currency_code_with=ABSENT), ("missing_key", "currency_code_with"), ("wrong_type", None)),
     ("{}", ("unknown_type", None), ("wrong_type", None)),
     *(
         (text, INVALID, INVALID)
@@ -99,7 +100,8 @@ def test_bare_numbers_keep_every_digit(spark):
     messages = frame(spark, "topic_messages", topic_rows(texts))
     expected_rates = ["123456789012.123456", "0.123456", "123456789012.123457"]
     assert bag(good_messages(messages, RATES), "currency_with_div") == bag((Decimal(r),) for r in expected_rates)
-    assert bag(good_messages(messages, TRANSACTIONS), "country") == bag([("1.50",), ("1e3",), ("1e400",), ('a": 1.50',)])
+    countries = bag(good_messages(messages, TRANSACTIONS), "country")
+    assert countries == bag([("1.50",), ("1e3",), ("1e400",), ('a": 1.50',)])
 
 
 def test_skipping_other_days_never_hides_a_record(spark):

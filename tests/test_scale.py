@@ -62,7 +62,10 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, n
 
 def test_a_shuffled_lookup_splits_the_hot_key(spark, sample_dir, nothing_fits_a_broadcast):
     hot = spark.range(200_000, numPartitions=8).withColumns(
-        {"currency_code": F.when(F.col("id") > 10, 410).otherwise(430), "date_update": F.date_add(F.lit(OCT_1), (F.col("id") < 5).cast("int"))}
+        {
+            "currency_code": F.when(F.col("id") > 10, 410).otherwise(430),
+            "date_update": F.date_add(F.lit(OCT_1), (F.col("id") < 5).cast("int")),
+        }
     )
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -82,9 +85,10 @@ def test_offset_blocks_of_any_size_give_the_same_reports(spark, awkward_dir, blo
     assert_matches_sql(losses, "out_of_order_report", awkward_dir)
 
 
-@pytest.mark.parametrize("slot_seconds", [1, 60, 86_400])
-def test_time_slots_of_any_size_give_the_same_history(spark, awkward_dir, slot_seconds):
-    history = operations.status_history(Dataset(spark, awkward_dir).transactions, slot_seconds)
+@pytest.mark.parametrize("crowd, slot_seconds", [(0, 1), (0, 60), (0, 86_400), (100, 300)])
+def test_time_slots_of_any_size_give_the_same_history(spark, awkward_dir, crowd, slot_seconds):
+    history = operations.status_history(Dataset(spark, awkward_dir).transactions, crowd, slot_seconds)
+    assert "slot" in plan_of(history)
     assert_matches_sql(history, "operation_status_history", awkward_dir)
 
 

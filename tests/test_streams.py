@@ -187,7 +187,8 @@ def test_a_late_status_withdraws_an_overdue_flag(warehouse, topic):
     topic.send(transaction_message(status="queued"), transaction_message(operation_id="b", transaction_dt="2022-10-02"))
     topic.run(monitors.stream_operation_progress, warehouse)
     assert bag(monitors.overdue_operations(warehouse)) == bag([("a1", at("2022-10-01 10:00"), None)])
-    topic.send(transaction_message(transaction_dt="2022-10-01 11:00:00")).run(monitors.stream_operation_progress, warehouse)
+    topic.send(transaction_message(transaction_dt="2022-10-01 11:00:00"))
+    topic.run(monitors.stream_operation_progress, warehouse)
     assert monitors.overdue_operations(warehouse).isEmpty()
 
 

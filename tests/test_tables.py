@@ -34,7 +34,8 @@ from tests.builders import (
 
 
 def three_days(spark):
-    return transactions(spark, transaction(), transaction(transaction_dt="2022-10-02"), transaction(transaction_dt=None))
+    times = ("2022-10-01 10:00", "2022-10-02", None)
+    return transactions(spark, *(transaction(transaction_dt=time) for time in times))
 
 
 def test_layers_have_their_declared_types_and_only_a_reset_empties_them(spark, tmp_path, awkward_dir):
