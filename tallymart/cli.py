@@ -10,9 +10,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallymart.functions.times import day_range
-from tallymart.plans import csv_load, imports, incremental, maintenance, mart, raw_load, routes
+from tallymart.plans import csv_load, derived_tables, imports, incremental, maintenance, mart, raw_load, routes
+from tallymart.plans.operation_state import OPERATION_STATE, merge_status_reports
 from tallymart.queries.catalog import all_queries
-from tallymart.schemas import RECORD_KINDS, REPORTING_CURRENCY
+from tallymart.schemas import RATES, RECORD_KINDS, REPORTING_CURRENCY, TRANSACTIONS
 from tallymart.session import build_session
 from tallymart.sources.dataset import Dataset
 from tallymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
@@ -35,10 +36,17 @@ STREAM_JOBS = {
     "velocity-alerts": monitors.stream_velocity_alerts,
     "account-sessions": sessions.stream_account_sessions,
 }
+DERIVED_TABLES = {
+    derived_tables.RATE_CALENDAR.name: (derived_tables.write_rate_calendar, RATES),
+    derived_tables.STATUS_HISTORY.name: (derived_tables.write_status_history, TRANSACTIONS),
+    derived_tables.SENDER_SKETCHES.name: (derived_tables.write_sender_sketches, TRANSACTIONS),
+    OPERATION_STATE.table.name: (merge_status_reports, TRANSACTIONS),
+}
 DAILY_TABLES = {spec.name: spec for spec in (*LAYERS, ingest.FILE_TRANSACTIONS)}
 UPSERT_TABLES = {
     spec.table.name: spec
     for spec in (
+        OPERATION_STATE,
         turnover.RUNNING_TOTALS,
         turnover.HOURLY_TURNOVER,
         rates.LATEST_RATES,
@@ -101,6 +109,21 @@ def load_new(spark: SparkSession, args: Arguments) -> None:
     incremental.load_new_raw_rows(_warehouse(spark, args), args.stored_before, args.target)
 
 
+def derive(spark: SparkSession, args: Arguments) -> None:
+    """Bring a table that is derived from staging up to date."""
+    warehouse = _warehouse(spark, args)
+    write, kind = DERIVED_TABLES[args.table]
+    write(warehouse, warehouse.read_staging(kind))
+
+
+def quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Sweep the raw layer for unloadable rows, and optionally store mended copies of them."""
+    warehouse = _warehouse(spark, args)
+    raw_load.quarantine_raw(warehouse)
+    if args.replay:
+        raw_load.replay_quarantine(warehouse)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a table's small files, and drop the superseded rows of an upsert table."""
     if args.table in UPSERT_TABLES:
@@ -164,6 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh_mart, warehouse, days, target)
     add(backfill, warehouse, days, target)("--folder", help="folder of the CSV export; default: use the raw layer")
     add(load_new, warehouse, target)("--stored-before", type=datetime.fromisoformat, required=True, metavar="TIME")
+    add(derive, warehouse)("table", choices=DERIVED_TABLES)
+    add(quarantine, warehouse)("--replay", action="store_true", help="store what can be mended in the raw layer")
     add(compact, warehouse)("table", choices=[*DAILY_TABLES, *UPSERT_TABLES])
     add(dedupe, warehouse, days)
     option = add(export, warehouse, days)

@@ -24,8 +24,8 @@ def first_lines(lines: DataFrame, *file_columns: str) -> DataFrame:
 def check_lines(lines: DataFrame, kind: RecordKind, file_column: str) -> DataFrame:
     """Type every non-empty line by its file's header, and tell whether it can be loaded.
 
-    Adds the kind's fields, ``reason`` (``bad_value`` or null), ``bad_field`` and ``n_bad_fields``. A
-    field missing from the line or the header is empty, which is fine for text but no number or time.
+    Adds the kind's fields, ``reason`` (``bad_encoding`` or ``bad_value``), ``bad_field`` and ``n_bad_fields``.
+    A field missing from the line or the header is empty, which is fine for text but no number or time.
     Headers are still there, as bad lines; ``header_no`` and ``like_header`` help to tell them.
     """
     places = ((F.array_position("names", name) - 1).cast("int").alias(name) for name in kind.field_names)
@@ -46,7 +46,7 @@ def check_lines(lines: DataFrame, kind: RecordKind, file_column: str) -> DataFra
     return typed.select(
         *lines.columns,
         *kind.field_names,
-        F.when(bad_field.isNotNull(), "bad_value").alias("reason"),
+        F.when(~F.is_valid_utf8("line_text"), "bad_encoding").when(bad_field.isNotNull(), "bad_value").alias("reason"),
         bad_field.alias("bad_field"),
         sum(name.isNotNull().cast("int") for name in bad_fields).alias("n_bad_fields"),
         "header_no",
@@ -67,5 +67,6 @@ def parse_csv(lines: DataFrame, kind: RecordKind, *keep: str) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines of files that ``check_lines`` refused. A header is left out once; a repeat of it is not."""
-    bad = bad_records(checked).select("file_name", "reason", "bad_field", "line_text", "like_header")
+    readable = F.make_valid_utf8("line_text").alias("line_text")
+    bad = bad_records(checked).select("file_name", "reason", "bad_field", readable, "like_header")
     return bad.exceptAll(bad.where("like_header").distinct()).drop("like_header")

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.money import total_or_zero
 from tallymart.functions.times import day_of, time_slot
 from tallymart.operators.frames import crowded_keys, cumulative_histogram, exact_percentile, first_per_key, union_all
-from tallymart.operators.payments import BLOCKED, DONE, identified, is_done, timed
+from tallymart.operators.payments import (
+    BLOCKED,
+    DONE,
+    RECEIVER,
+    REVERSED,
+    SENDER,
+    identified,
+    is_done,
+    is_payment,
+    timed,
+)
 from tallymart.runtime import materialize
 
 # The usual course of an operation, which orders reports that carry the same time.
-STATUS_ORDER = ("queued", "processing", DONE, BLOCKED, "reversed")
+STATUS_ORDER = ("queued", "processing", DONE, BLOCKED, REVERSED)
+
+# What every report of one operation should agree on.
+FIXED_FIELDS = (SENDER, RECEIVER, "currency_code", "amount")
 
 HISTORY_COLUMNS = ["operation_id", "version_no", "status", "valid_from", "valid_to"]
 MIN_CROWD = 100_000
@@ -123,3 +137,48 @@ def completion_funnel(transactions: DataFrame) -> DataFrame:
             *(exact_percentile("seconds", percent).alias(f"seconds_p{percent}") for percent in (50, 95)),
         )
     )
+
+
+def net_of_reversals(transactions: DataFrame) -> DataFrame:
+    """Unconverted turnover per day and currency, before and after taking reversed operations out.
+
+    The mart goes on counting a payment that was reversed. Here each operation counts once, on the day
+    of its first completion, and is reversed if it reported so at or after that time.
+    """
+    at, is_reversal = F.col("transaction_dt"), F.col("status") == REVERSED
+    was_reversed = F.coalesce(F.col("reversed_at") >= at, F.lit(False))
+    return (
+        timed(identified(transactions))
+        .where(is_payment() | is_reversal)
+        .groupBy("operation_id")
+        .agg(
+            F.min(F.when(~is_reversal, F.struct(at, "currency_code", "amount"))).alias("completion"),
+            F.max(F.when(is_reversal, at)).alias("reversed_at"),
+        )
+        .where(F.isnotnull("completion"))
+        .select("completion.*", "reversed_at")
+        .groupBy(day_of("transaction_dt").alias("business_day"), "currency_code")
+        .agg(
+            F.count("*").alias("n_operations"),
+            F.count_if(was_reversed).alias("n_reversed"),
+            total_or_zero("amount").alias("amount_gross"),
+            total_or_zero(F.when(~was_reversed, F.col("amount"))).alias("amount_net"),
+        )
+    )
+
+
+def conflicting_reports(transactions: DataFrame) -> DataFrame:
+    """The operations whose reports disagree on accounts, currency or amount. A null contradicts nothing."""
+    disputed = (F.when(F.min(name) != F.max(name), name) for name in FIXED_FIELDS)
+    return (
+        identified(transactions)
+        .groupBy("operation_id")
+        .agg(
+            F.concat_ws(",", *disputed).alias("disputed_fields"),
+            F.count("*").alias("n_rows"),
+            F.count_if(is_done()).alias("n_done"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+        )
+        .where(F.col("disputed_fields") != "")
+    )

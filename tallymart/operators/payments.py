@@ -8,6 +8,7 @@ RECEIVER = "account_number_to"
 
 DONE = "done"
 BLOCKED = "blocked"
+REVERSED = "reversed"
 
 
 def has_real_accounts() -> Column:

@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import total_or_zero
@@ -66,6 +66,29 @@ def inconsistent_triangles(rates: DataFrame, tolerance_percent: int = 1) -> Data
     )
 
 
+def rate_spikes(rates: DataFrame, max_change_percent: int = 20) -> DataFrame:
+    """The quotes that lie far from the median of their pair's last seven closes, such as a slipped point.
+
+    The mart applies every quote, so one of these distorts a whole day. Unlike the triangle check, this
+    needs no other pair; it does need three earlier closes. Of two middle values, the lower is taken.
+    """
+    quotes = usable_quotes(rates)
+    week_before = Window.partitionBy(*PAIR).orderBy("rate_date").rowsBetween(-7, -1)
+    baselines = (
+        closing_quotes(quotes)
+        .withColumn("closes", F.sort_array(F.collect_list("rate").over(week_before)))
+        .where(F.size("closes") >= 3)
+        .select(*PAIR, "rate_date", F.get("closes", ((F.size("closes") - 1) / 2).cast("int")).alias("usual_rate"))
+    )
+    rate, usual = F.col("rate"), F.col("usual_rate")
+    return (
+        quotes.withColumn("rate_date", day_of("quoted_at"))
+        .join(baselines, [*PAIR, "rate_date"])
+        .where(F.abs(rate - usual) * 100 > usual * max_change_percent)
+        .select(*PAIR, "quoted_at", rate, usual, (rate.cast("double") / usual.cast("double")).alias("factor"))
+    )
+
+
 def cross_rates(rates: DataFrame, target: int = REPORTING_CURRENCY) -> DataFrame:
     """Per day and quoted currency: the shortest chain of conversions into ``target``, and its rate.
 

@@ -1,6 +1,6 @@
 """What staging holds: column profiles, where its rows end up, and samples for checking by hand."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import total_or_zero
@@ -9,6 +9,8 @@ from tallymart.operators.metrics import DAY_AND_CURRENCY
 from tallymart.operators.payments import RECEIVER, SENDER, dated_payments, has_real_accounts, identified, is_done
 from tallymart.schemas import TIME
 
+LABEL_COLUMNS = ("country", "status", "transaction_type")
+
 
 def filled_counts(rows: DataFrame) -> DataFrame:
     """Per column: its position from 1, the table's size, and how many values are not null."""
@@ -64,6 +66,22 @@ def _as_text(value: Column, data_type: str) -> Column:
     return F.substring_index(text, ".", 1) if data_type == TIME else text
 
 
+def spelling_variants(transactions: DataFrame) -> DataFrame:
+    """Texts that differ from a more frequent one only in case, outer spaces or Unicode form.
+
+    Loads never normalise text, so ``Done`` misses the mart and a trailing space makes a new country.
+    """
+    same_word = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    return (
+        transactions.unpivot([], list(LABEL_COLUMNS), "column_name", "spelling")
+        .where(F.isnotnull("spelling"))
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("usual_spelling", F.first("spelling").over(same_word.orderBy(F.desc("n_rows"), "spelling")))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
 def exclusion_funnel(transactions: DataFrame) -> DataFrame:
     """Account for every staging row: ``counted`` in the mart, or left out for the first reason that applies."""
     outcome = (

@@ -1,18 +1,21 @@
-"""The daily load from the raw layer to staging."""
+"""The daily load from the raw layer to staging, and the quarantine for the records that it cannot take."""
 
 from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymart.functions.times import Day, day_range
 from tallymart.operators.frames import union_all
 from tallymart.operators.raw_records import check_raw, raw_rejects, skip_other_days
 from tallymart.operators.records import good_records, without_good_text
+from tallymart.operators.repairs import repair_raw
 from tallymart.plans.reports import LoadReport, replace_and_report
-from tallymart.runtime import cached, side_by_side
-from tallymart.schemas import RecordKind
+from tallymart.runtime import cached, materialize, side_by_side
+from tallymart.schemas import RECORD_KINDS, RecordKind
+from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import RAW_QUARANTINE, Warehouse
 
 RawLayer = Mapping[RecordKind, DataFrame]
@@ -47,6 +50,26 @@ def quarantine_raw(warehouse: Warehouse, raw: RawLayer | None = None) -> None:
     set_aside(warehouse, {kind: check_raw(rows, kind) for kind, rows in layer.items()})
 
 
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Mend what can be mended in the quarantine table and store it in the raw layer again; return those rows.
+
+    A mended copy gets the negated id of its original, which streams never assign, so a second replay
+    adds nothing. The next load of its day, or the next incremental run, takes it to the mart.
+    """
+    quarantined = warehouse.table(RAW_QUARANTINE).read()
+
+    def replay(kind: RecordKind, table: Table) -> DataFrame:
+        replayed = table.read().where(F.col("id") < 0).select((-F.col("id")).alias("id"))
+        waiting = quarantined.where((F.col("source_table") == table.spec.name) & (F.col("id") > 0))
+        mended = materialize(repair_raw(waiting.join(replayed, "id", "left_anti"), kind))
+        stamp = {"id": -F.col("id"), "object_type": F.lit(kind.object_type), "loaded_at": F.localtimestamp()}
+        table.append(mended.withColumns(stamp))
+        return mended.select(F.lit(table.spec.name).alias("source_table"), "*")
+
+    replays = [partial(replay, kind, warehouse.raw(kind)) for kind in RECORD_KINDS]
+    return union_all(side_by_side(warehouse.spark, *replays))
+
+
 def check_for_load(raw: DataFrame, kind: RecordKind) -> DataFrame:
     """``check_raw``, cut down to what a load has to keep in its cache."""
     return without_good_text(check_raw(raw.select("id", "raw_json", "loaded_at"), kind), "raw_json")

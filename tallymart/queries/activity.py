@@ -46,3 +46,13 @@ def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's turnover is money sent back within 24 hours."""
     return payment_patterns.returned_turnover(Dataset(spark, data_dir).transactions)
+
+
+def reversal_adjusted_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's turnover before and after taking out the operations that were reversed later."""
+    return operations.net_of_reversals(Dataset(spark, data_dir).transactions)
+
+
+def conflicting_operation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations whose status reports disagree on accounts, currency or amount."""
+    return operations.conflicting_reports(Dataset(spark, data_dir).transactions)

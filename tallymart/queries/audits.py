@@ -34,6 +34,11 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.ingest_lag(Dataset(spark, data_dir).raw_layer)
 
 
+def raw_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and load hour: how many rows repeat a stored message, which shows replays."""
+    return load_audit.repeats_per_load_hour(Dataset(spark, data_dir).raw_layer)
+
+
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that need a rerun because of late records, and how far their figures move."""
     return load_audit.late_arrivals(Dataset(spark, data_dir).raw(TRANSACTIONS))
@@ -65,6 +70,11 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("table_name", profiles)
 
 
+def text_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of countries, statuses and types, each with the usual one."""
+    return staging_audit.spelling_variants(Dataset(spark, data_dir).transactions)
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random draw of 20 operations behind each mart row."""
     return staging_audit.sample_operations(Dataset(spark, data_dir).transactions)

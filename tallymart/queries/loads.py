@@ -121,6 +121,13 @@ def quarantine_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(RAW_QUARANTINE).read().drop("loaded_at")
 
 
+def replay_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined raw rows that could be mended and were stored again, with the repairs made."""
+    warehouse = new_warehouse(spark)
+    raw_load.quarantine_raw(warehouse, Dataset(spark, data_dir).raw_layer)
+    return raw_load.replay_quarantine(warehouse)
+
+
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after a sweep of all CSV lines: every unloadable one, with its faulty field."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)

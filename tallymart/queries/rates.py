@@ -27,3 +27,8 @@ def rate_triangle_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_rate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's shortest chain of quotes from each currency into the reporting currency."""
     return rate_audit.cross_rates(Dataset(spark, data_dir).rates)
+
+
+def rate_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that are more than 20 percent off their pair's recent closes."""
+    return rate_audit.rate_spikes(Dataset(spark, data_dir).rates)

@@ -4,6 +4,7 @@ All changes are plain ``INSERT`` statements, so Spark's own commit protocol deci
 and go. A table takes one writer per day at a time.
 """
 
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -62,8 +63,7 @@ class Table:
         self.folder = Folder(spark, f"{location}/{spec.name}")
         self._database = database
         self._location = location
-        if not spark.catalog.tableExists(self.name):
-            self._register()
+        self._register()
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The declared columns of all rows, or of ``days`` only; other days' files are not opened."""
@@ -228,11 +228,13 @@ class Table:
         return stored.sortWithinPartitions(*dict.fromkeys(keys)) if keys else stored
 
     def _insert(self, stored: DataFrame, overwrite: str | None = None) -> None:
-        # The mode goes into the statement because DataFrameWriter.insertInto ignores it as an option.
-        target = f"INTO {self.name}"
+        # Options go into the statement because DataFrameWriter.insertInto ignores them. Without an attempt
+        # number of its own, a write would also commit the finished tasks of one that was killed earlier.
+        options = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
         if overwrite:
-            target = f"OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite}')"
-        stored.sparkSession.sql(f"INSERT {target} SELECT * FROM {{rows}}", rows=stored)
+            options += f", 'partitionOverwriteMode' = '{overwrite}'"
+        verb = "OVERWRITE" if overwrite else "INTO"
+        stored.sparkSession.sql(f"INSERT {verb} {self.name} WITH ({options}) SELECT * FROM {{rows}}", rows=stored)
 
     def _clear_day(self, day: date | None) -> None:
         partition = f"PARTITION ({self.spec.day_column} = {sql_string(str(day)) if day else 'NULL'})"

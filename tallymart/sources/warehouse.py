@@ -1,6 +1,7 @@
 """The warehouse: a raw layer, a staging layer and the mart, as tables under one location."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,8 @@ class Warehouse:
         self.database = database or f"tallymart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(self.location)}")
+        if database and Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)).path != self.location:
+            raise ValueError(f"The database {database} already exists at another location")
 
     def table(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:

@@ -85,7 +85,7 @@ def stream_rate_enrichment(
                 batch.append_once(received, new_quotes)
             new_payments = conform_staging(route_by_type(records, TRANSACTIONS), TRANSACTIONS, *POSITION)
             stored = enriched.read(affected_days, before=batch.number)
-            enriched.upsert(_requoted(new_payments, stored, usable_quotes(received.read())), batch.number)
+            batch.upsert(enriched, _requoted(new_payments, stored, usable_quotes(received.read())))
 
     return run_stream(payments_and_quotes(source.read_messages(warehouse.spark), target), write_batch, settings)
 

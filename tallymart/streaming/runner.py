@@ -57,6 +57,12 @@ class Batch:
     def append_once(self, table: Table, rows: DataFrame, n_rows: int | None = None) -> None:
         table.append(self.unwritten(table, rows), self.load_id, n_rows)
 
+    def upsert(self, table: UpsertTable, rows: DataFrame) -> None:
+        """Upsert with the batch's number as the version, refusing a table that is ahead of the checkpoint."""
+        if self.may_be_replay and table.last_version() > self.number:
+            raise RuntimeError(f"{table.log.name} was written under another checkpoint; restore it or use a new table")
+        table.upsert(rows, self.number)
+
 
 def run_stream(
     stream: DataFrame, write_batch: Callable[[Batch], None], settings: StreamSettings, output_mode: str = "append"
@@ -90,7 +96,7 @@ def run_stream(
 
 def upsert_stream(aggregated: DataFrame, table: UpsertTable, settings: StreamSettings) -> StreamingQuery:
     """Start a streaming aggregation whose changed groups are upserted into ``table`` after each batch."""
-    return run_stream(aggregated, lambda batch: table.upsert(batch.rows, batch.number), settings, "update")
+    return run_stream(aggregated, lambda batch: batch.upsert(table, batch.rows), settings, "update")
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

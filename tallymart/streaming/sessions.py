@@ -42,11 +42,11 @@ def stream_account_sessions(
     def write_batch(batch: Batch) -> None:
         pieces = materialize(session_pieces(batch.rows, gap_seconds))
         if not table.log.has_files():
-            table.upsert(merge_pieces(pieces, gap_seconds), batch.number)
+            batch.upsert(table, merge_pieces(pieces, gap_seconds))
             return
         stored = materialize(table.current(_within_reach(table.entries(before=batch.number), pieces, gap_seconds)))
         merged = merge_pieces(union_all([stored, pieces]), gap_seconds)
-        table.upsert(_differences(stored, merged), batch.number)
+        batch.upsert(table, _differences(stored, merged))
 
     stream = timed(payment_messages(source.read_messages(warehouse.spark)))
     return run_stream(stream.select(SENDER, "transaction_dt"), write_batch, settings)

@@ -64,7 +64,7 @@ def stream_global_metrics(
         senders_before = totals.read(before=batch.number).select(*DAY_AND_CURRENCY, "n_senders")
         n_senders = F.coalesce("n_senders", F.lit(0)) + F.col("n_new_senders")
         updated = join_null_safe(changes, senders_before, DAY_AND_CURRENCY, "left")
-        totals.upsert(updated.withColumn("n_senders", n_senders), batch.number)
+        batch.upsert(totals, updated.withColumn("n_senders", n_senders))
         restated = totals.read().where(on_days(F.col("date_update"), days) & (F.col("n_rows") > 0))
         mart.replace_days(materialize(mart_rows(restated)), days)
 
@@ -130,6 +130,6 @@ def stream_hourly_turnover(
             "cnt_transactions",
             rounded(F.col("amount_sum") * rate_or_one("rate")).alias("amount_total"),
         )
-        table.upsert(converted, batch.number)
+        batch.upsert(table, converted)
 
     return run_stream(hours, write_batch, settings, "update")

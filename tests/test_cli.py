@@ -35,6 +35,15 @@ def test_topic_to_mart_to_report_and_export(spark, tmp_path, awkward_dir):
         assert bag(database.read(spark, "staging_transactions")) == bag(warehouse.read_staging(TRANSACTIONS))
 
 
+def test_import_derive_and_repair(spark, tmp_path, awkward_dir):
+    location = ["--warehouse", str(tmp_path / "warehouse"), "--database", "from_command_line"]
+    main(["import-snapshots", *location, "--data-dir", awkward_dir])
+    main(["dedupe", *location, *OCTOBER])
+    main(["derive", "operation_status_history", *location])
+    history = spark.table("from_command_line.operation_status_history")
+    assert_matches_sql(history, "operation_status_history", awkward_dir)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -73,6 +73,12 @@ def test_load_binds_by_header_and_survives_bad_input(spark, warehouse, export, c
     assert "Transaction file 4 to 10 is missing" in caplog.text
 
 
+def test_a_line_that_is_not_utf8_is_set_aside(spark, tmp_path):
+    (tmp_path / "transactions_batch_1.csv").write_text(f"{HEADER}\na,1,2,410,é,done,fee,1,2022-10-01", "latin-1")
+    checked = check_lines(csv_files.read_transactions_csv(spark, tmp_path), TRANSACTIONS, "file_name")
+    assert bag(rejected_lines(checked), "reason") == bag([("bad_encoding",)])
+
+
 def test_a_stopped_range_equals_its_days(spark, warehouse, export, tmp_path, monkeypatch):
     day_by_day = Warehouse(spark, tmp_path / "day by day")
     for day in ("2022-10-05", OCT_1):

@@ -1,12 +1,14 @@
 """From the raw layer to staging and the mart: daily, over ranges and incrementally."""
 
+import json
+
 import pytest
 
 from tallymart.operators.metrics import global_metrics
 from tallymart.operators.raw_records import parse_raw
 from tallymart.plans.imports import import_snapshots
 from tallymart.plans.incremental import LOAD_LOG, load_new_raw_rows
-from tallymart.plans.raw_load import quarantine_raw, raw_to_staging
+from tallymart.plans.raw_load import quarantine_raw, raw_to_staging, replay_quarantine
 from tallymart.plans.routes import backfill_from_raw
 from tallymart.schemas import RATES, RECORD_KINDS, TRANSACTIONS
 from tallymart.sources.dataset import Dataset
@@ -23,10 +25,12 @@ from tests.builders import (
     fail_once,
     frame,
     rate,
+    rate_message,
     rates,
     raw_rows,
     transaction,
     transaction_message,
+    transaction_record,
     transactions,
 )
 
@@ -99,3 +103,26 @@ def test_an_incremental_run_rewrites_only_the_days_it_touches(spark, warehouse):
     load_new_raw_rows(warehouse, at("2022-10-10"))
     assert bag(warehouse.mart.read(), "date_update", "amount_total") == bag([(OCT_1, 105), (OCT_2, 100)])
     assert {file.split("/")[0] for file in files & data_files(warehouse.mart)} == {"date_update=2022-10-02"}
+
+
+def test_replay_mends_what_is_unambiguous_once(spark, warehouse):
+    # These faults are made up for the test.
+    mendable = {
+        "single_quotes,type_case": transaction_message().replace('"', "'").replace("TRANSACTION", "Transaction"),
+        "payload_as_text": json.dumps({"object_type": "TRANSACTION", "payload": json.dumps(transaction_record())}),
+        "day_first_time": transaction_message(transaction_dt="01.10.2022 10:00:00"),
+        "decimal_comma": transaction_message(amount="100,00"),
+    }
+    hopeless = [transaction_message(amount="1,000"), transaction_message(amount="100,50"), "{'cut", None]
+    rate_texts = [rate_message(currency_with_div="0,5"), rate_message(currency_with_div="1,500")]
+    warehouse.raw(TRANSACTIONS).append(frame(spark, "raw_transactions", raw_rows([*mendable.values(), *hopeless])))
+    warehouse.raw(RATES).append(frame(spark, "raw_currencies", raw_rows(rate_texts)))
+    quarantine_raw(warehouse)
+
+    expected = [("raw_transactions", *entry) for entry in enumerate(mendable, 1)]
+    replayed = replay_quarantine(warehouse).drop("raw_json")
+    assert bag(replayed) == bag([*expected, ("raw_currencies", 1, "decimal_comma")])
+    assert replay_quarantine(warehouse).isEmpty()
+    backfill_from_raw(warehouse, OCT_1)
+    assert bag(warehouse.read_staging(TRANSACTIONS)) == bag(transactions(spark, *[transaction()] * 4))
+    assert bag(warehouse.mart.read(), "amount_total") == bag([(200,)])

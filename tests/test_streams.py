@@ -165,6 +165,13 @@ def test_a_batch_without_records_writes_nothing(warehouse, topic, job):
         assert not warehouse.staging(kind).folder.holds("*")
 
 
+def test_a_new_checkpoint_is_refused_for_a_filled_upsert_table(warehouse, topic, tmp_path):
+    topic.send(rate_message()).send(rate_message()).run(rates.stream_latest_rates, warehouse)
+    topic.settings = StreamSettings(str(tmp_path / "new checkpoint"), drain=True)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        topic.run(rates.stream_latest_rates, warehouse)
+
+
 def test_a_late_rate_restates_only_its_own_day(warehouse, topic):
     topic.send(transaction_message(), transaction_message(transaction_dt="2022-10-02"))
     topic.run(turnover.stream_global_metrics, warehouse)

@@ -59,6 +59,21 @@ def test_a_catalog_that_never_saw_the_tables_attaches_their_files(spark, warehou
     assert spark.sql("SELECT * FROM attached_later.staging_transactions").count() == 2
 
 
+def test_a_database_name_cannot_be_taken_over(spark, tmp_path):
+    Warehouse(spark, tmp_path / "first place", "taken")
+    Warehouse(spark, tmp_path / "first place", "taken")
+    with pytest.raises(ValueError, match="another location"):
+        Warehouse(spark, tmp_path / "second place", "taken")
+
+
+def test_the_leftovers_of_a_killed_write_are_never_committed(spark, warehouse):
+    table = warehouse.staging(TRANSACTIONS)
+    finished_task = f"{table.folder.path}/_temporary/0/task_202210010000_0001_m_000000"
+    transactions(spark, transaction(amount=-1)).write.partitionBy("date_update").parquet(finished_task)
+    table.append(transactions(spark, transaction()))
+    assert bag(table.read(), "amount") == bag([(100,)])
+
+
 def test_reports_run_on_a_warehouse_location(spark, warehouse, awkward_dir):
     import_snapshots(warehouse, Dataset(spark, awkward_dir), clustered=True)
     assert_matches_sql(turnover.global_metrics(spark, warehouse.location), "global_metrics", awkward_dir)
