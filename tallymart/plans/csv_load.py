@@ -63,9 +63,12 @@ def csv_to_staging(
         cached(_check_files(csv_files.read_rates_csv(spark, folder), RATES)) as rates,
         cached(all_lines.where(is_needed)) as transactions,
     ):
-        n_new_rates = merge_rates(warehouse, good_records(rates, RATES, "line_no"))
         loadable = good_records(transactions, TRANSACTIONS, "file_name")
-        rows_per_file = materialize(_rows_per_file(loadable))
+        n_new_rates, rows_per_file = side_by_side(
+            spark,
+            lambda: merge_rates(warehouse, good_records(rates, RATES, "line_no")),
+            lambda: materialize(_rows_per_file(loadable)),
+        )
         staging, rejects = warehouse.staging(TRANSACTIONS), warehouse.table(REJECTED_LINES)
         rows_per_day, _ = side_by_side(
             spark,
