@@ -42,7 +42,7 @@ DERIVED_TABLES = {
     derived_tables.SENDER_SKETCHES.name: (derived_tables.write_sender_sketches, TRANSACTIONS),
     OPERATION_STATE.table.name: (merge_status_reports, TRANSACTIONS),
 }
-DAILY_TABLES = {spec.name: spec for spec in (*LAYERS, ingest.FILE_TRANSACTIONS)}
+DAILY_TABLES = {spec.name: spec for spec in (*LAYERS, ingest.FILE_TRANSACTIONS, rates.RECEIVED_QUOTES)}
 UPSERT_TABLES = {
     spec.table.name: spec
     for spec in (

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 Day = date | str
 Days = Collection[date | None]
 
+DAY_SECONDS = 24 * 3600
+
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 

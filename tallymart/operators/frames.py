@@ -45,9 +45,9 @@ def top_per_group(rows: DataFrame, keys: list[str], order: Iterable[Column], lim
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def first_per_key(rows: DataFrame, key: str, order: Iterable[Column]) -> DataFrame:
-    """One row per ``key``: the first in ``order``."""
-    return top_per_group(rows, [key], order, 1, "position").drop("position")
+def first_per_group(rows: DataFrame, keys: list[str], order: Iterable[Column]) -> DataFrame:
+    """One row per group: the first in ``order``."""
+    return top_per_group(rows, keys, order, 1, "position").drop("position")
 
 
 def crowded_keys(rows: DataFrame, key: str, crowd: int) -> Column | None:

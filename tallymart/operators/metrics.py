@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import exact, per_account, rate_or_one, rounded
 from tallymart.functions.times import day_of
-from tallymart.operators.frames import first_per_key
+from tallymart.operators.asof import attach_rate_in_force
+from tallymart.operators.frames import first_per_group
 from tallymart.operators.payments import SENDER, dated_payments, identified
-from tallymart.operators.rates import attach_rate_in_force, closing_rates, target_rates, usable_quotes
+from tallymart.operators.rates import closing_rates, target_rates, usable_quotes
 from tallymart.schemas import MART_COLUMNS, REPORTING_CURRENCY
 
 DAY_AND_CURRENCY = ["date_update", "currency_code"]
@@ -110,7 +111,7 @@ def metrics_without_repeats(
 ) -> DataFrame:
     """The mart with each operation counted once, at its first completion, and one closing rate a day."""
     order = ["transaction_dt", "date_update", "currency_code", "amount", SENDER]
-    once = first_per_key(identified(dated_payments(transactions)), "operation_id", map(F.asc_nulls_last, order))
+    once = first_per_group(identified(dated_payments(transactions)), ["operation_id"], map(F.asc_nulls_last, order))
     one_rate = closing_rates(rates, target).select(
         *DAY_AND_CURRENCY, F.col("rate").alias("rate_sum"), F.lit(1).alias("n_quotes")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import total_or_zero
 from tallymart.functions.times import day_of, time_slot
-from tallymart.operators.frames import crowded_keys, cumulative_histogram, exact_percentile, first_per_key, union_all
+from tallymart.operators.frames import crowded_keys, cumulative_histogram, exact_percentile, first_per_group, union_all
 from tallymart.operators.payments import (
     BLOCKED,
     DONE,
@@ -42,7 +42,7 @@ def latest_reports(transactions: DataFrame) -> DataFrame:
     """Each operation's row with the greatest time; ties go to the smallest status, then amount."""
     reports = timed(identified(transactions)).select("operation_id", "status", "amount", "transaction_dt")
     order = [F.desc("transaction_dt"), F.asc_nulls_last("status"), F.asc_nulls_last("amount")]
-    return first_per_key(reports, "operation_id", order)
+    return first_per_group(reports, ["operation_id"], order)
 
 
 def status_history(transactions: DataFrame, crowd: int = MIN_CROWD, slot_seconds: int = SLOT_SECONDS) -> DataFrame:

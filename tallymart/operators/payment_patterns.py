@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import total_or_zero
-from tallymart.functions.times import day_of, microseconds, seconds
+from tallymart.functions.times import DAY_SECONDS, day_of, microseconds, seconds
 from tallymart.operators.payments import RECEIVER, SENDER, identified, payments
 from tallymart.runtime import broadcast_if_small
 
@@ -17,7 +17,6 @@ PAYMENT = ["operation_id", *TERMS, "transaction_dt"]
 
 _SLOT_WIDTHS = 10
 _MICROSECONDS = 1_000_000
-_DAY_SECONDS = 24 * 3600
 
 
 def complete_payments(transactions: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def returned_turnover(transactions: DataFrame) -> DataFrame:
     at = F.col("transaction_dt")
 
     def follows(direction: str) -> Column:
-        since_yesterday = at - F.col(f"last_{direction}_before") <= seconds(_DAY_SECONDS)
+        since_yesterday = at - F.col(f"last_{direction}_before") <= seconds(DAY_SECONDS)
         return (F.col(f"first_{direction}") < at) | since_yesterday
 
     is_return = F.when(F.col("goes_up"), follows("down")).otherwise(follows("up"))

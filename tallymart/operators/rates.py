@@ -4,11 +4,11 @@ Functions that take ``rates`` expect staging rows. Those that take ``quotes`` ex
 ``usable_quotes``, which has one positive ``rate`` per currency pair and ``quoted_at``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import exact, rate_or_one
-from tallymart.functions.times import day_of, seconds
+from tallymart.functions.times import day_of
 from tallymart.operators.payments import RECEIVER, SENDER, payments
 from tallymart.runtime import broadcast_if_small
 from tallymart.schemas import RATES, REPORTING_CURRENCY
@@ -22,13 +22,16 @@ def target_rates(rates: DataFrame, target: int = REPORTING_CURRENCY) -> DataFram
     return rates.where(F.col("currency_code_with") == target)
 
 
-def usable_quotes(rates: DataFrame) -> DataFrame:
-    """Complete quotes with a rate above 0. Of several for a pair at the same time, the highest wins."""
+def usable_quotes(rates: DataFrame, *aggregates: Column) -> DataFrame:
+    """Complete quotes with a rate above 0. Of several for a pair at the same time, the highest wins.
+
+    ``aggregates`` add further columns, computed over those rows of one pair and time.
+    """
     return (
         rates.dropna(subset=RATE_KEY)
         .where(F.col("currency_with_div") > 0)
         .groupBy(*PAIR, F.col("date_update").alias("quoted_at"))
-        .agg(F.max("currency_with_div").alias("rate"))
+        .agg(F.max("currency_with_div").alias("rate"), *aggregates)
     )
 
 
@@ -93,47 +96,6 @@ def convert_payments(transactions: DataFrame, rates: DataFrame, target: int = RE
     )
 
 
-def attach_rate_in_force(
-    rows: DataFrame, quotes: DataFrame, time: str, max_age_seconds: int | None = None
-) -> DataFrame:
-    """As-of join: add ``quoted_at`` and ``rate`` of the currency's latest quote at or before ``time``.
-
-    ``quotes`` are all into one currency. Both columns are null if there is no such quote, or if it is
-    older than ``max_age_seconds``.
-
-    Each quote is listed under every day on which it is in force, so a row meets only the quotes of its
-    own day in an equi-join, and the large side is neither sorted nor multiplied. Rows later than the
-    last quoted day look under that day.
-    """
-    last_day = quotes.agg(F.max(day_of("quoted_at"))).scalar()
-    replaced_at = F.lead("quoted_at").over(Window.partitionBy("currency_code").orderBy("quoted_at"))
-    spans = (
-        quotes.withColumn("replaced_at", replaced_at)
-        .withColumn("last_day", F.coalesce(day_of("replaced_at"), last_day))
-        .select(
-            F.col("currency_code").alias("span_currency"),
-            F.explode(F.sequence(day_of("quoted_at"), "last_day")).alias("span_day"),
-            "quoted_at",
-            "replaced_at",
-            "rate",
-        )
-    )
-    at = F.col(time)
-    in_force = [
-        F.col("currency_code") == F.col("span_currency"),
-        F.col("lookup_day") == F.col("span_day"),
-        F.col("quoted_at") <= at,
-        F.isnull("replaced_at") | (at < F.col("replaced_at")),
-    ]
-    if max_age_seconds is not None:
-        in_force.append(at - F.col("quoted_at") <= seconds(max_age_seconds))
-    return (
-        rows.withColumn("lookup_day", F.least(day_of(time), last_day))
-        .join(broadcast_if_small(spans), in_force, "left")
-        .select(*rows.columns, "quoted_at", "rate")
-    )
-
-
 def first_rate_per_key(rates: DataFrame) -> DataFrame:
     """Of the rates read from a file, the one with the lowest ``line_no`` per time and pair."""
     return rates.groupBy(*RATE_KEY).agg(

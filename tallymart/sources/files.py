@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Spark reckons opening a file as costly as reading this much, and so splits no file finer.
+FILE_OPEN_COST_BYTES = 4 * 1024 * 1024
 
 
 class Folder:
@@ -27,7 +28,7 @@ class Folder:
 
     def is_small_file(self) -> bool:
         """Whether this is a file that Spark reads in a single task, however costly its rows are."""
-        return self.is_file() and self._system.getFileStatus(self._root).getLen() < _SMALLEST_SPLIT_BYTES
+        return self.is_file() and self._system.getFileStatus(self._root).getLen() < FILE_OPEN_COST_BYTES
 
     def create(self) -> None:
         self._system.mkdirs(self._root)

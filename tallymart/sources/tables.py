@@ -1,7 +1,7 @@
 """Parquet tables in Spark's catalog, partitioned by day, and the few ways in which jobs write them.
 
 All changes are plain ``INSERT`` statements, so Spark's own commit protocol decides when files appear
-and go. A table takes one writer per day at a time.
+and go. A table takes one writing job at a time; only a rewrite of other days may run beside it.
 """
 
 import secrets
@@ -23,6 +23,7 @@ LOAD_ID = "load_id"
 FEW_ROWS = 500_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SAFETY_SUFFIX = "_safety"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,7 @@ class Table:
         self.folder = Folder(spark, f"{location}/{spec.name}")
         self._database = database
         self._location = location
+        self._data_pattern = f"{spec.day_column}=*" if spec.day_column else "part-*"
         self._register()
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ class Table:
         return rows if days is None else rows.where(on_days(F.col(self.spec.day_column), days))
 
     def has_files(self) -> bool:
-        return self.folder.holds(f"{self.spec.day_column}=*" if self.spec.day_column else "part-*")
+        return self.folder.holds(self._data_pattern)
 
     def days(self) -> set[date | None]:
         """The days that have rows, as the catalog lists them."""
@@ -161,8 +163,8 @@ class Table:
 
     def reset(self) -> None:
         """Drop the table with its rows and create it again, empty."""
-        if self._has_safety_table():
-            self._safety_table().clear()
+        if self.was_interrupted():
+            self.safety_table().clear()
         self.clear()
         self.spark.sql(f"DROP TABLE {self.name}")
         self._register()
@@ -172,7 +174,7 @@ class Table:
 
     def was_interrupted(self) -> bool:
         """Whether a rewrite was stopped midway. The next ``rewriting`` takes its days up again."""
-        return self._has_safety_table() and self._safety_table().has_files()
+        return Folder(self.spark, f"{self.folder.path}{_SAFETY_SUFFIX}").holds(self._data_pattern)
 
     @contextmanager
     def rewriting(self, days: Days | None = None) -> Iterator[DataFrame]:
@@ -181,17 +183,14 @@ class Table:
         Swapping a day's files is not atomic, and here the table is the only source of its rows. They are
         therefore copied to a side table first, which is emptied only when the block has succeeded.
         """
-        safety = self._safety_table()
+        safety = self.safety_table()
         rows = self.read_stored(None if days is None else {*days, *safety.days()})
         safety.append(rows.exceptAll(safety.read_stored()) if safety.has_files() else rows)
         yield safety.read_stored()
         safety.clear()
 
-    def _has_safety_table(self) -> bool:
-        return Folder(self.spark, f"{self.folder.path}_safety").exists()
-
-    def _safety_table(self) -> "Table":
-        spec = replace(self.spec, name=f"{self.spec.name}_safety", sort_keys=())
+    def safety_table(self) -> "Table":
+        spec = replace(self.spec, name=f"{self.spec.name}{_SAFETY_SUFFIX}", sort_keys=())
         return Table(self.spark, spec, self._database, self._location)
 
     def _register(self) -> None:

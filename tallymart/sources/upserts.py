@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import Days
+from tallymart.sources.files import FILE_OPEN_COST_BYTES
 from tallymart.sources.tables import Table, TableSpec
 
 VERSION = "version"
@@ -47,23 +48,40 @@ class UpsertTable:
     def entries(self, days: Days | None = None, before: int | None = None) -> DataFrame:
         """Every stored version of every row. Narrow them down by key, then pass them to ``current``."""
         entries = self.log.read(days)
+        if self.log.was_interrupted():
+            entries = entries.unionByName(self.log.safety_table().read(days))
         return entries if before is None else entries.where(F.col(VERSION) < before)
 
     def current(self, entries: DataFrame, *keep: str) -> DataFrame:
         """The newest of ``entries`` per key, unless it is a deletion."""
-        values = [name for name in self.log.spec.columns if name not in self.spec.keys]
-        newest = entries.groupBy(*self.spec.keys).agg(*(F.max_by(name, VERSION).alias(name) for name in values))
-        return newest.where(~F.col(DELETED)).select(*self.spec.table.columns, *keep)
+        return self._newest(entries).where(~F.col(DELETED)).select(*self.spec.table.columns, *keep)
+
+    def is_empty(self) -> bool:
+        return not self.log.has_files() and not self.log.was_interrupted()
 
     def last_version(self) -> int:
         """The highest version written, or -1."""
-        if not self.log.has_files():
-            return -1
-        return self.entries().agg(F.coalesce(F.max(VERSION), F.lit(-1))).first()[0]
+        return -1 if self.is_empty() else self.entries().agg(F.coalesce(F.max(VERSION), F.lit(-1))).first()[0]
+
+    def is_fragmented(self) -> bool:
+        """Whether opening the table's surplus files costs a reader more than all its bytes do.
+
+        Compacting only then keeps the cost per upsert constant, however large the table grows.
+        """
+        surplus_files = F.count("*") - F.count_distinct(F.struct("day"))
+        return bool(self.log.files().agg(surplus_files * FILE_OPEN_COST_BYTES > F.sum("length")).first()[0])
 
     def compact(self) -> None:
-        """Forget superseded rows. The last version stays apart, because a stream may yet replay it."""
+        """Merge the files and forget superseded rows.
+
+        The last version stays apart, because a stream may yet replay it. A deletion outlives the rows
+        that it hides by one compaction, so that no stop midway can bring them back.
+        """
         with self.log.rewriting() as entries:
             is_last = F.col(VERSION) == entries.agg(F.max(VERSION)).scalar()
-            settled = self.current(entries.where(~is_last), VERSION, DELETED)
-            self.log.overwrite(settled.unionByName(entries.where(is_last).distinct()))
+            settled = self._newest(entries.where(~is_last)).where(~F.col(DELETED) | (F.col("n_entries") > 1))
+            self.log.overwrite(settled.drop("n_entries").unionByName(entries.where(is_last).distinct()))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        values = (F.max_by(name, VERSION).alias(name) for name in self.log.spec.columns if name not in self.spec.keys)
+        return entries.groupBy(*self.spec.keys).agg(*values, F.count("*").alias("n_entries"))

@@ -1,5 +1,6 @@
 """Streams that use the rate quotes arriving on the topic itself."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,21 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.money import exact, rate_or_one
-from tallymart.functions.times import day_of, seconds
-from tallymart.operators.frames import union_all
+from tallymart.functions.times import DAY_SECONDS, Days
+from tallymart.operators.asof import attach_rate_in_force
+from tallymart.operators.frames import labelled
 from tallymart.operators.messages import POSITION, good_messages, payments_and_quotes, route_by_type
-from tallymart.operators.rates import PAIR, attach_rate_in_force, usable_quotes
+from tallymart.operators.rates import PAIR, usable_quotes
 from tallymart.operators.records import conform_staging
 from tallymart.runtime import cached
-from tallymart.schemas import RATE, RATE_COLUMNS, RATES, REPORTING_CURRENCY, TIME, TRANSACTIONS
-from tallymart.sources.tables import TableSpec
+from tallymart.schemas import RATE, RATES, REPORTING_CURRENCY, TIME, TRANSACTIONS
+from tallymart.sources.tables import LOAD_ID, TableSpec
 from tallymart.sources.topic import MessageSource
 from tallymart.sources.upserts import UpsertSpec
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import STAGING, Warehouse
 from tallymart.streaming.runner import Batch, StreamSettings, run_stream, upsert_stream
 
-MAX_QUOTE_AGE_SECONDS = 24 * 3600
-
 LATEST_RATES = UpsertSpec(
     TableSpec(
         "latest_rates",
@@ -29,7 +29,7 @@ LATEST_RATES = UpsertSpec(
     ),
     keys=tuple(PAIR),
 )
-RECEIVED_QUOTES = TableSpec("enrichment_quotes", RATE_COLUMNS, tracks_loads=True)
+RECEIVED_QUOTES = replace(STAGING[RATES], name="enrichment_quotes")
 ENRICHED_PAYMENTS = UpsertSpec(
     TableSpec(
         "enriched_payments",
@@ -79,30 +79,40 @@ def stream_rate_enrichment(
 
     def write_batch(batch: Batch) -> None:
         with cached(batch.rows) as records:
-            new_quotes = conform_staging(route_by_type(records, RATES), RATES)
-            affected_days = _days_in_force(new_quotes)
-            if affected_days:
-                batch.append_once(received, new_quotes)
+            new_rates = conform_staging(route_by_type(records, RATES), RATES).dropna()
             new_payments = conform_staging(route_by_type(records, TRANSACTIONS), TRANSACTIONS, *POSITION)
-            stored = enriched.read(affected_days, before=batch.number)
-            batch.upsert(enriched, _requoted(new_payments, stored, usable_quotes(received.read())))
+            rates_per_day = received.count_by_day(new_rates)
+            if rates_per_day:
+                batch.append_once(received, new_rates, sum(rates_per_day.values()))
+            affected_days = _with_neighbours(rates_per_day, +1)
+            needed_days = _with_neighbours({*affected_days, *enriched.log.count_by_day(new_payments)}, -1)
+            quotes = _quotes_marked_new(received.read_stored(needed_days), batch.load_id)
+            stored = enriched.entries(affected_days, before=batch.number)
+            batch.upsert(enriched, _requoted(new_payments, stored, quotes))
 
     return run_stream(payments_and_quotes(source.read_messages(warehouse.spark), target), write_batch, settings)
 
 
-def _days_in_force(rates: DataFrame) -> list[date]:
-    last_day = (F.col("date_update") + seconds(MAX_QUOTE_AGE_SECONDS)).cast("date")
-    days = rates.select(F.explode(F.sequence(day_of("date_update"), last_day))).distinct()
-    return [day for (day,) in days.collect()]
+def _with_neighbours(days: Days, direction: int) -> set[date]:
+    """``days`` and the day after, or before, each of them: as far as a quote can reach."""
+    ordinals = {day.toordinal() + step for day in days if day for step in (0, direction)}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 0 < ordinal <= date.max.toordinal()}
+
+
+def _quotes_marked_new(rates: DataFrame, load_id: str) -> DataFrame:
+    """The usable quotes, with ``is_new`` on those that no load before ``load_id`` had brought."""
+    rate = F.col("currency_with_div")
+    best_before = F.max(F.when(F.col(LOAD_ID) != load_id, rate))
+    return usable_quotes(rates, (~F.max(rate).eqNullSafe(best_before)).alias("is_new"))
 
 
 def _requoted(new_payments: DataFrame, stored: DataFrame, quotes: DataFrame) -> DataFrame:
-    """All new payments with their quote, and those stored ones whose quote is no longer the best."""
-    quote = F.struct("quoted_at", "rate")
-    earlier = stored.select(*_PAYMENT_COLUMNS, quote.alias("had"))
-    candidates = union_all([new_payments.select(*_PAYMENT_COLUMNS), earlier])
+    """All new payments with their quote, and those stored ones whose best quote is a new one."""
+    candidates = labelled("origin", {"batch": new_payments, "table": stored}).select("origin", *_PAYMENT_COLUMNS)
     return (
-        attach_rate_in_force(candidates, quotes, "transaction_dt", MAX_QUOTE_AGE_SECONDS)
-        .where(~quote.eqNullSafe(F.col("had")))
+        attach_rate_in_force(candidates, quotes, "transaction_dt", DAY_SECONDS)
+        .where((F.col("origin") == "batch") | F.col("is_new"))
+        .select(*_PAYMENT_COLUMNS, "quoted_at", "rate")
+        .distinct()
         .withColumn("amount_converted", exact("amount") * rate_or_one("rate"))
     )

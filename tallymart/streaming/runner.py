@@ -23,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BATCHES_PER_TIDYING = 100
+
 _BATCH_TIME = "batch_time"
 
 
@@ -58,10 +60,12 @@ class Batch:
         table.append(self.unwritten(table, rows), self.load_id, n_rows)
 
     def upsert(self, table: UpsertTable, rows: DataFrame) -> None:
-        """Upsert with the batch's number as the version, refusing a table that is ahead of the checkpoint."""
+        """Upsert with the batch's number as the version, and now and then merge the files that piled up."""
         if self.may_be_replay and table.last_version() > self.number:
             raise RuntimeError(f"{table.log.name} was written under another checkpoint; restore it or use a new table")
         table.upsert(rows, self.number)
+        if (self.number + 1) % BATCHES_PER_TIDYING == 0 and table.is_fragmented():
+            table.compact()
 
 
 def run_stream(

@@ -41,7 +41,7 @@ def stream_account_sessions(
 
     def write_batch(batch: Batch) -> None:
         pieces = materialize(session_pieces(batch.rows, gap_seconds))
-        if not table.log.has_files():
+        if table.is_empty():
             batch.upsert(table, merge_pieces(pieces, gap_seconds))
             return
         stored = materialize(table.current(_within_reach(table.entries(before=batch.number), pieces, gap_seconds)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymart import runtime
 from tallymart.operators import feed_audit, operations, payment_patterns
+from tallymart.operators.asof import attach_rate_in_force
 from tallymart.operators.messages import good_messages
 from tallymart.operators.payments import payments
 from tallymart.operators.rates import attach_rates
@@ -108,6 +109,17 @@ def test_a_flood_of_equal_payments_is_counted_without_pairing_them(spark):
     assert tuple(twins.agg(F.count("*"), F.count_if(as_expected)).first()) == (n - 1, n - 1)
 
 
+def test_rates_that_tick_every_second_do_not_multiply_the_as_of_join(spark):
+    def ticks(count: int, step: str, time: str):
+        moment = F.expr(f"TIMESTAMP_NTZ '2022-10-01' + id * INTERVAL {step}").alias(time)
+        return spark.range(count).select(moment, (F.col("id") * 0 + 410).alias("currency_code"), "id")
+
+    quotes = ticks(200_000, "1 SECOND", "quoted_at").withColumnRenamed("id", "rate")
+    joined = attach_rate_in_force(ticks(1_200_000, "400 MILLISECONDS", "paid_at"), quotes, "paid_at")
+    as_expected = F.col("rate") == F.least(F.expr("id * 2 div 5"), F.lit(199_999))
+    assert tuple(joined.agg(F.count("*"), F.count_if(as_expected)).first()) == (1_200_000, 1_200_000)
+
+
 def test_intermediates_go_to_the_shared_folder(spark):
     rows = runtime.materialize_as_table(spark.range(3))
     assert all(runtime.shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())

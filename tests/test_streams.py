@@ -23,7 +23,7 @@ from tallymart.sources.dataset import Dataset
 from tallymart.sources.topic import ArchivedTopic
 from tallymart.sources.upserts import UpsertSpec
 from tallymart.sources.warehouse import DEAD_LETTERS, STAGING, Warehouse
-from tallymart.streaming import ingest, monitors, rates, sessions, turnover
+from tallymart.streaming import ingest, monitors, rates, runner, sessions, turnover
 from tallymart.streaming.runner import StreamSettings
 from tests.builders import (
     OCT_1,
@@ -181,13 +181,15 @@ def test_a_late_rate_restates_only_its_own_day(warehouse, topic):
     assert {file.split("/")[0] for file in files & data_files(warehouse.mart)} == {"date_update=2022-10-02"}
 
 
-def test_a_late_payment_joins_two_sessions(warehouse, topic):
+def test_a_late_payment_joins_two_sessions_in_a_table_that_stays_tidy(warehouse, topic, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_TIDYING", 2)
     table = warehouse.upsert_table(sessions.ACCOUNT_SESSIONS)
     topic.send(*(transaction_message(transaction_dt=time) for time in ("2022-10-01 23:30:00", "2022-10-02 00:30:00")))
     topic.run(sessions.stream_account_sessions, warehouse)
     assert table.read().count() == 2
     topic.send(transaction_message(transaction_dt="2022-10-02")).run(sessions.stream_account_sessions, warehouse)
     assert bag(table.read()) == bag([(1, at("2022-10-01 23:30"), at("2022-10-02 00:30"), 3)])
+    assert len(data_files(table.log)) == 1
 
 
 def test_a_late_status_withdraws_an_overdue_flag(warehouse, topic):

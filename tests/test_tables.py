@@ -181,7 +181,7 @@ def test_dedupe_repairs_staging_in_place(spark, warehouse):
     assert bag(table.read()) == bag(three_days(spark))
 
 
-def test_upserts_deletions_replays_and_compaction(spark, warehouse):
+def test_upserts_deletions_replays_and_compaction(spark, warehouse, monkeypatch):
     table = warehouse.upsert_table(UpsertSpec(TableSpec("notes", {"key": "string", "note": "string"}), ("key",)))
     versions = [
         [("a", "old", False), ("b", "old", False), (None, "old", False)],
@@ -196,6 +196,12 @@ def test_upserts_deletions_replays_and_compaction(spark, warehouse):
         table.compact()
     assert table.entries().count() == 3
 
+    fail_once(monkeypatch, "overwrite", "notes")
+    with pytest.raises(InjectedFailure):
+        table.compact()
+    table.log.clear()
+    assert (table.last_version(), bag(table.read())) == (2, bag([("a", None), (None, "new")]))
+
 
 def test_merging_the_same_reports_again_writes_nothing(spark, warehouse):
     merge_status_reports(warehouse, transactions(spark, transaction(status="queued"), transaction(operation_id="b")))
