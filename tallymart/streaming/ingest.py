@@ -17,7 +17,7 @@ from tallymart.sources import csv_files
 from tallymart.sources.tables import Table
 from tallymart.sources.topic import MessageSource
 from tallymart.sources.warehouse import DEAD_LETTERS, REJECTED_LINES, STAGING, Warehouse
-from tallymart.streaming.runner import Batch, StreamSettings, is_new_key, run_stream, with_batch_time
+from tallymart.streaming.runner import Batch, StreamSettings, first_copies, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -104,20 +104,15 @@ def stream_distinct_transactions(
     Two messages are the same transaction if all their typed fields are equal.
     """
     table = warehouse.staging(TRANSACTIONS)
-    first_copies = (
-        with_batch_time(messages.good_messages(source.read_messages(warehouse.spark), TRANSACTIONS))
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg(is_new_key().alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    transactions = messages.good_messages(source.read_messages(warehouse.spark), TRANSACTIONS)
 
     def write_batch(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            log.info("Batch %d: %d new transactions", batch.number, rows.count())
-            batch.append_once(table, rows)
+            n_rows = rows.count()
+            log.info("Batch %d: %d new transactions", batch.number, n_rows)
+            batch.append_once(table, rows, n_rows)
 
-    return run_stream(first_copies, write_batch, settings, "update")
+    return run_stream(first_copies(transactions), write_batch, settings, "update")
 
 
 def stream_csv_arrivals(

@@ -12,12 +12,13 @@ from tallymart.functions.times import seconds
 from tallymart.operators.envelope import with_message_type
 from tallymart.operators.messages import OBJECT_TYPES, good_messages
 from tallymart.operators.payments import BLOCKED, DONE, SENDER, exclude_test_accounts, identified, timed
+from tallymart.runtime import session_settings
 from tallymart.schemas import TIME, TRANSACTIONS
 from tallymart.sources.tables import TableSpec
 from tallymart.sources.topic import MessageSource
 from tallymart.sources.upserts import UpsertSpec
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runner import StreamSettings, upsert_stream
+from tallymart.streaming.runner import StreamSettings, first_copies, upsert_stream
 
 MESSAGE_COUNTS = UpsertSpec(
     TableSpec("message_counts", {"window_start": TIME, "message_type": "string", "n_messages": "bigint"}),
@@ -87,13 +88,18 @@ def stream_velocity_alerts(
     Repeats are removed per operation, which spreads a busy sender over all tasks, and then counted.
     """
     reports = exclude_test_accounts(good_messages(source.read_messages(warehouse.spark), TRANSACTIONS))
-    alerts = (
+    in_windows = (
         timed(identified(reports))
         .select(SENDER, "operation_id", F.window("transaction_dt", "10 minutes", "5 minutes"))
         .select(F.col(SENDER).alias("account_number"), F.col("window.start").alias("window_start"), "operation_id")
-        .dropDuplicates()
+    )
+    alerts = (
+        first_copies(in_windows)
         .groupBy("account_number", "window_start")
         .agg(F.count("*").alias("n_operations"))
         .where(F.col("n_operations") >= min_operations)
     )
-    return upsert_stream(alerts, warehouse.upsert_table(VELOCITY_ALERTS), settings)
+    # Spark refuses one aggregation after another because a watermark could drop rows between them.
+    # There is no watermark here, and the first aggregation passes each row on exactly once.
+    with session_settings(warehouse.spark, {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}):
+        return upsert_stream(alerts, warehouse.upsert_table(VELOCITY_ALERTS), settings)

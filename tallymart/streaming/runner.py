@@ -109,9 +109,15 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
 
 
 def is_new_key() -> Column:
-    """Aggregate, in update mode: whether the batch that emits a group is the first that had its key.
+    """Aggregate, in update mode: whether the batch that emits a group is the first that had its key."""
+    return F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+
 
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one key
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one row
     does not end up on one task.
     """
-    return F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+    groups = with_batch_time(stream).groupBy(*stream.columns).agg(is_new_key().alias("is_new"))
+    return groups.where("is_new").drop("is_new")

@@ -14,13 +14,15 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tallymart tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
