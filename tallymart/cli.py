@@ -18,7 +18,7 @@ from tallymart.session import build_session
 from tallymart.sources.dataset import Dataset
 from tallymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from tallymart.sources.topic import ArchivedTopic, KafkaTopic, MessageSource
-from tallymart.sources.warehouse import LAYERS, Warehouse, create_layers
+from tallymart.sources.warehouse import LAYERS, RAW, STAGING, Warehouse, create_layers
 from tallymart.streaming import ingest, monitors, rates, sessions, turnover
 from tallymart.streaming.runner import StreamSettings
 
@@ -42,7 +42,7 @@ DERIVED_TABLES = {
     derived_tables.SENDER_SKETCHES.name: (derived_tables.write_sender_sketches, TRANSACTIONS),
     OPERATION_STATE.table.name: (merge_status_reports, TRANSACTIONS),
 }
-DAILY_TABLES = {spec.name: spec for spec in (*LAYERS, ingest.FILE_TRANSACTIONS, rates.RECEIVED_QUOTES)}
+DAILY_TABLES = {spec.name: spec for spec in (*LAYERS, rates.RECEIVED_QUOTES)}
 UPSERT_TABLES = {
     spec.table.name: spec
     for spec in (
@@ -82,8 +82,11 @@ def watch_csv(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_raw(spark: SparkSession, args: Arguments) -> None:
-    """Replace run dates in staging from the raw layer."""
-    raw_load.raw_to_staging(_warehouse(spark, args), args.first, args.last)
+    """Replace run dates in staging from the raw layer, which may also be kept in an SQL database."""
+    raw = None
+    if args.jdbc_url:
+        raw = {kind: _database(args).read_raw(spark, spec.name) for kind, spec in RAW.items()}
+    raw_load.raw_to_staging(_warehouse(spark, args), args.first, args.last, raw)
 
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
@@ -129,7 +132,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     if args.table in UPSERT_TABLES:
         _warehouse(spark, args).upsert_table(UPSERT_TABLES[args.table]).compact()
     else:
-        maintenance.compact(_warehouse(spark, args).table(DAILY_TABLES[args.table]))
+        maintenance.compact(_warehouse(spark, args).table(DAILY_TABLES[args.table]), args.before)
 
 
 def dedupe(spark: SparkSession, args: Arguments) -> None:
@@ -139,14 +142,12 @@ def dedupe(spark: SparkSession, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Append days of the raw layer (by load day) or of staging to the tables of an SQL database."""
-    warehouse, days = _warehouse(spark, args), day_range(args.first, args.last)
-    login = json.loads(args.login_file.read_text()) if args.login_file else {}
-    database = Database(args.jdbc_url, login, args.batch_size)
+    warehouse, database, days = _warehouse(spark, args), _database(args), day_range(args.first, args.last)
     for kind in RECORD_KINDS:
         if args.layer == "raw":
-            database.append_raw(warehouse.raw(kind).read(days), f"raw_{kind.name}")
+            database.append_raw(warehouse.raw(kind).read(days), RAW[kind].name)
         else:
-            database.append(warehouse.read_staging(kind, days), f"staging_{kind.name}")
+            database.append(warehouse.read_staging(kind, days), STAGING[kind].name)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -182,20 +183,18 @@ def build_parser() -> argparse.ArgumentParser:
     option("--clustered", action="store_true", help="spread rows over files by the tables' keys")
     add(stream, warehouse, streaming, topic)("job", choices=STREAM_JOBS)
     add(watch_csv, warehouse, streaming)("--folder", required=True, help="folder that the files land in")
-    add(load_raw, warehouse, days)
+    add(load_raw, warehouse, days, _database_options(required=False))
     add(load_csv, warehouse, days)("--folder", required=True, help="folder of the CSV export")
     add(refresh_mart, warehouse, days, target)
     add(backfill, warehouse, days, target)("--folder", help="folder of the CSV export; default: use the raw layer")
     add(load_new, warehouse, target)("--stored-before", type=datetime.fromisoformat, required=True, metavar="TIME")
     add(derive, warehouse)("table", choices=DERIVED_TABLES)
     add(quarantine, warehouse)("--replay", action="store_true", help="store what can be mended in the raw layer")
-    add(compact, warehouse)("table", choices=[*DAILY_TABLES, *UPSERT_TABLES])
+    option = add(compact, warehouse)
+    option("table", choices=[*DAILY_TABLES, *UPSERT_TABLES])
+    option("--before", type=date.fromisoformat, help="spare this day and later ones, which a stream may be writing")
     add(dedupe, warehouse, days)
-    option = add(export, warehouse, days)
-    option("layer", choices=["raw", "staging"])
-    option("--jdbc-url", required=True)
-    option("--login-file", type=Path, help="JSON object of connection properties, such as user and password")
-    option("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per insert (default: %(default)s)")
+    add(export, warehouse, days, _database_options(required=True))("layer", choices=["raw", "staging"])
     option = add(query)
     option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     option("--data-dir", required=True, help="folder of the snapshots, or a warehouse's location")
@@ -220,6 +219,14 @@ def _option_groups() -> list[argparse.ArgumentParser]:
     return groups
 
 
+def _database_options(required: bool) -> argparse.ArgumentParser:
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument("--jdbc-url", required=required, help="address of the SQL database")
+    group.add_argument("--login-file", type=Path, help="JSON object of connection properties, such as the user")
+    group.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per insert or fetch")
+    return group
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
@@ -229,7 +236,13 @@ def _settings(args: Arguments) -> StreamSettings:
 
 
 def _source(args: Arguments) -> MessageSource:
-    if args.archive:
-        return ArchivedTopic(args.archive)
-    login = json.loads(args.login_file.read_text()) if args.login_file else {}
-    return KafkaTopic(*args.kafka, **login)
+    return ArchivedTopic(args.archive) if args.archive else KafkaTopic(*args.kafka, **_login(args))
+
+
+def _database(args: Arguments) -> Database:
+    return Database(args.jdbc_url, _login(args), args.batch_size)
+
+
+def _login(args: Arguments) -> dict[str, str]:
+    """Logins come from a file, so that they show up neither in the process list nor in a scheduler's log."""
+    return json.loads(args.login_file.read_text()) if args.login_file else {}

@@ -63,7 +63,7 @@ def csv_to_staging(
         cached(_check_files(csv_files.read_rates_csv(spark, folder), RATES)) as rates,
         cached(all_lines.where(is_needed)) as transactions,
     ):
-        loadable = good_records(transactions, TRANSACTIONS, "file_name")
+        loadable = good_records(transactions, TRANSACTIONS, "file_no")
         n_new_rates, rows_per_file = side_by_side(
             spark,
             lambda: merge_rates(warehouse, good_records(rates, RATES, "line_no")),
@@ -104,6 +104,5 @@ def _check_files(lines: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def _rows_per_file(loadable: DataFrame) -> DataFrame:
-    per_part = loadable.groupBy("date_update", "file_name").count()
-    keys = [F.col("date_update").alias("run_date"), csv_files.file_number().alias("file_no")]
-    return with_running_total(per_part.groupBy(*keys).agg(F.sum("count").alias("n_loaded")))
+    per_file = loadable.groupBy(F.col("date_update").alias("run_date"), "file_no")
+    return with_running_total(per_file.agg(F.count("*").alias("n_loaded")))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import Day, day_range
+from tallymart.functions.times import Day, date_literal, day_range
 from tallymart.plans.reports import RowsPerDay
 from tallymart.runtime import broadcast_if_counted_small, materialize
 from tallymart.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
@@ -18,23 +18,32 @@ SMALL_FILE_BYTES = 16 * 1024 * 1024
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    table: Table, before: Day | None = None, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
     """Merge the small files that streams leave, until each day has at most one under ``small_bytes``.
 
+    Only the days ``before`` a date are touched if one is given. The raw stream writes to the current load
+    day alone, so it can keep running while earlier ones are compacted.
+
     Days that are already in shape are not read. Tiny files are mostly overhead and so overstate the size
     of their rows; if the merged files come out small for that reason, a further pass merges those.
     """
     while True:
-        plan = materialize(_files_wanted(table.files(), small_bytes, target_bytes))
+        files = table.files() if before is None else table.files().where(F.col("day") < date_literal(before))
+        plan = materialize(_files_wanted(files, small_bytes, target_bytes))
         wanted = dict(plan.collect())
         if not wanted and not table.was_interrupted():
             return
         log.info("%s: merging %d days into %d files", table.spec.name, len(wanted), sum(wanted.values()))
         day = F.col(table.spec.day_column)
-        file_no = F.pmod(F.xxhash64(*table.spec.sort_keys), F.coalesce("n_wanted", F.lit(1)))
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        new_file = F.pmod("place", F.coalesce("n_wanted", F.lit(1)))
         with table.rewriting(wanted) as rows:
-            planned = rows.join(broadcast_if_counted_small(plan, len(wanted)), day.eqNullSafe(F.col("day")), "left")
-            table.overwrite_days(planned.repartition(sum(wanted.values()) + 1, day, file_no), keep_tasks=True)
+            planned = rows.withColumn("place", place).join(
+                broadcast_if_counted_small(plan, len(wanted)), day.eqNullSafe(F.col("day")), "left"
+            )
+            table.overwrite_days(planned.repartition(sum(wanted.values()) + 1, day, new_file), keep_tasks=True)
 
 
 def _files_wanted(files: DataFrame, small_bytes: int, target_bytes: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.operators.frames import labelled
 from tallymart.queries.rehearsal import both_staging_tables, new_warehouse, play_topic, until_caught_up
 from tallymart.runtime import scratch_folder
-from tallymart.schemas import TRANSACTIONS
+from tallymart.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallymart.sources.csv_files import restore_csv_files
 from tallymart.sources.dataset import Dataset
 from tallymart.sources.warehouse import DEAD_LETTERS
@@ -38,7 +38,7 @@ def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = new_warehouse(spark), scratch_folder(spark, "export")
     restore_csv_files(Dataset(spark, data_dir).transaction_lines, TRANSACTIONS, folder)
     ingest.stream_csv_arrivals(warehouse, folder, until_caught_up(spark)).awaitTermination()
-    return warehouse.table(ingest.FILE_TRANSACTIONS).read()
+    return warehouse.staging(TRANSACTIONS).read_stored().select("file_no", *TRANSACTION_COLUMNS)
 
 
 def stream_global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

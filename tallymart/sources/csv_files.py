@@ -9,7 +9,7 @@ import itertools
 import logging
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.csv_records import first_lines
@@ -34,7 +34,7 @@ _ROWS_PER_TASK = 1 << 33
 
 
 def read_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of all transaction files in ``folder``."""
+    """``file_name``, ``file_no``, ``line_no`` and ``line_text`` of all transaction files in ``folder``."""
     return with_line_order(_with_origin(spark.read.options(**_options(TRANSACTIONS)).text(str(folder))))
 
 
@@ -62,11 +62,6 @@ def with_line_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", 2 * F.col("split_start") + count_in_task).drop("split_start")
 
 
-def file_number() -> Column:
-    """The N of ``transactions_batch_N.csv``, from the column ``file_name``."""
-    return F.regexp_extract("file_name", _FILE_NO, 1).try_cast("bigint")
-
-
 def warn_of_missing_files(spark: SparkSession, folder: str, expected_files: int) -> None:
     """Log the rate history if absent, and every gap in the files up to the highest expected or present."""
     export = Folder(spark, folder)
@@ -128,6 +123,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_extract("_metadata.file_name", _FILE_NO, 1).try_cast("bigint").alias("file_no"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )

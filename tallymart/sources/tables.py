@@ -18,6 +18,8 @@ from tallymart.schemas import ddl
 from tallymart.sources.files import Folder
 
 LOAD_ID = "load_id"
+FILE_NO = "file_no"
+PROVENANCE_TYPES = {LOAD_ID: "string", FILE_NO: "bigint"}
 
 # Up to this many rows, no day of a write is too large for a single task.
 FEW_ROWS = 500_000
@@ -31,7 +33,7 @@ class TableSpec:
     """The declared columns of a table and how its files are laid out.
 
     ``day_column`` partitions the table. It is one of ``columns``, or else a storage column holding the
-    date of ``day_source``. With ``tracks_loads``, a second storage column tells which load wrote a row.
+    date of ``day_source``. ``provenance`` lists further storage columns, which tell where a row came from.
     Files are sorted by ``sort_keys``; a clustered write also keeps rows equal in ``spread_keys`` together.
     """
 
@@ -41,14 +43,13 @@ class TableSpec:
     day_source: str | None = None
     sort_keys: tuple[str, ...] = ()
     spread_keys: tuple[str, ...] = ()
-    tracks_loads: bool = False
+    provenance: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
         """All columns in the catalog's order, which puts the partition column last."""
         columns = {name: data_type for name, data_type in self.columns.items() if name != self.day_column}
-        if self.tracks_loads:
-            columns[LOAD_ID] = "string"
+        columns |= {name: PROVENANCE_TYPES[name] for name in self.provenance}
         if self.day_column:
             columns[self.day_column] = "date"
         return columns
@@ -204,11 +205,13 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _with_storage_columns(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        derived = {}
+        derived = {
+            name: F.lit(load_id if name == LOAD_ID else None).cast(PROVENANCE_TYPES[name])
+            for name in self.spec.provenance
+            if name not in rows.columns
+        }
         if self.spec.day_source:
             derived[self.spec.day_column] = day_of(self.spec.day_source)
-        if self.spec.tracks_loads and LOAD_ID not in rows.columns:
-            derived[LOAD_ID] = F.lit(load_id).cast("string")
         columns = self.spec.stored_columns
         return rows.select(*(derived[name].alias(name) if name in derived else name for name in columns))
 

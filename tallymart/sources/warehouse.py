@@ -18,7 +18,7 @@ from tallymart.schemas import (
     RecordKind,
 )
 from tallymart.sources.files import Folder
-from tallymart.sources.tables import Table, TableSpec, sql_string
+from tallymart.sources.tables import FILE_NO, LOAD_ID, Table, TableSpec, sql_string
 from tallymart.sources.upserts import UpsertSpec, UpsertTable
 
 RAW = {
@@ -29,7 +29,7 @@ RAW = {
         day_source="loaded_at",
         sort_keys=("id",),
         spread_keys=("load_day", "id"),
-        tracks_loads=True,
+        provenance=(LOAD_ID,),
     )
     for kind in RECORD_KINDS
 }
@@ -40,7 +40,7 @@ STAGING = {
         day_column="date_update",
         sort_keys=("date_update", "operation_id"),
         spread_keys=("date_update", "operation_id"),
-        tracks_loads=True,
+        provenance=(LOAD_ID, FILE_NO),
     ),
     RATES: TableSpec(
         "staging_currencies",
@@ -49,7 +49,7 @@ STAGING = {
         day_source="date_update",
         sort_keys=("date_update", "currency_code"),
         spread_keys=("date_update", "currency_code", "currency_code_with"),
-        tracks_loads=True,
+        provenance=(LOAD_ID,),
     ),
 }
 MART = TableSpec(
@@ -68,12 +68,12 @@ RAW_QUARANTINE = TableSpec(
     sort_keys=("loaded_at",),
 )
 REJECTED_LINES = TableSpec(
-    "rejected_lines", {"file_name": "string", **_FAULT, "line_text": "string"}, tracks_loads=True
+    "rejected_lines", {"file_name": "string", **_FAULT, "line_text": "string"}, provenance=(LOAD_ID,)
 )
 DEAD_LETTERS = TableSpec(
     "dead_letters",
     {"partition_no": "bigint", "offset_no": "bigint", **_FAULT, "message": "string"},
-    tracks_loads=True,
+    provenance=(LOAD_ID,),
 )
 
 

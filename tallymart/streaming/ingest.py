@@ -1,7 +1,6 @@
 """Streams that load the warehouse: from the topic to the raw layer or to staging, and from a folder."""
 
 import logging
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,19 +11,15 @@ from tallymart.operators import messages
 from tallymart.operators.csv_records import check_lines, rejected_lines
 from tallymart.operators.records import good_records, without_good_text
 from tallymart.runtime import cached, side_by_side
-from tallymart.schemas import RECORD_KINDS, TIME, TRANSACTION_COLUMNS, TRANSACTIONS
+from tallymart.schemas import RECORD_KINDS, TIME, TRANSACTIONS
 from tallymart.sources import csv_files
 from tallymart.sources.tables import Table
 from tallymart.sources.topic import MessageSource
-from tallymart.sources.warehouse import DEAD_LETTERS, REJECTED_LINES, STAGING, Warehouse
+from tallymart.sources.warehouse import DEAD_LETTERS, REJECTED_LINES, Warehouse
 from tallymart.streaming.runner import Batch, StreamSettings, first_copies, run_stream
 
 log = logging.getLogger(__name__)
 
-FILE_TRANSACTIONS = replace(
-    STAGING[TRANSACTIONS], name="staging_file_transactions", columns={"file_no": "bigint", **TRANSACTION_COLUMNS}
-)
-
 
 class RawAppender:
     """Appends batches to one raw table, giving each row an id above all that the table has used."""
@@ -118,14 +113,14 @@ def stream_distinct_transactions(
 def stream_csv_arrivals(
     warehouse: Warehouse, folder: str, settings: StreamSettings, max_batch_files: int = 1000
 ) -> StreamingQuery:
-    """Load each transaction file once when it lands in ``folder``, into ``staging_file_transactions``.
+    """Append each transaction file to staging once when it lands in ``folder``, noting its ``file_no``.
 
     Files must appear complete, by a rename or an upload. Bad lines go to the table ``rejected_lines``.
     """
-    table, rejects = warehouse.table(FILE_TRANSACTIONS), warehouse.table(REJECTED_LINES)
+    table, rejects = warehouse.staging(TRANSACTIONS), warehouse.table(REJECTED_LINES)
 
     def write_batch(batch: Batch) -> None:
-        lines = csv_files.with_line_order(batch.rows).withColumn("file_no", csv_files.file_number())
+        lines = csv_files.with_line_order(batch.rows)
         with cached(without_good_text(check_lines(lines, TRANSACTIONS, "file_name"), "line_text")) as checked:
             batch.append_once(table, good_records(checked, TRANSACTIONS, "file_no"))
             batch.append_once(rejects, rejected_lines(checked))

@@ -34,6 +34,12 @@ def test_topic_to_mart_to_report_and_export(spark, tmp_path, awkward_dir):
         main(["export", "staging", *location, *OCTOBER, "--jdbc-url", database.url])
         assert bag(database.read(spark, "staging_transactions")) == bag(warehouse.read_staging(TRANSACTIONS))
 
+        elsewhere = Warehouse(spark, tmp_path / "elsewhere")
+        first, last = (str(end(warehouse.raw(TRANSACTIONS).days())) for end in (min, max))
+        main(["export", "raw", *location, "--first", first, "--last", last, "--jdbc-url", database.url])
+        main(["load-raw", "--warehouse", elsewhere.location, *OCTOBER, "--jdbc-url", database.url])
+        assert bag(elsewhere.read_staging(TRANSACTIONS)) == bag(warehouse.read_staging(TRANSACTIONS))
+
 
 def test_import_derive_and_repair(spark, tmp_path, awkward_dir):
     location = ["--warehouse", str(tmp_path / "warehouse"), "--database", "from_command_line"]

@@ -17,7 +17,7 @@ from tallymart.operators.frames import labelled
 from tallymart.plans import routes
 from tallymart.plans.imports import import_snapshots
 from tallymart.queries.rehearsal import both_staging_tables
-from tallymart.schemas import RATES, RECORD_KINDS, TRANSACTIONS
+from tallymart.schemas import RATES, RECORD_KINDS, TRANSACTION_COLUMNS, TRANSACTIONS
 from tallymart.sources.csv_files import restore_csv_files
 from tallymart.sources.dataset import Dataset
 from tallymart.sources.topic import ArchivedTopic
@@ -225,4 +225,5 @@ def test_each_csv_file_is_loaded_once(spark, warehouse, tmp_path, awkward_dir, m
     for file in others:
         shutil.copy(file, watched)
     ingest.stream_csv_arrivals(warehouse, watched, settings, max_batch_files=3).awaitTermination()
-    assert_matches_sql(warehouse.table(ingest.FILE_TRANSACTIONS).read(), "stream_csv_arrivals", awkward_dir)
+    loaded = warehouse.staging(TRANSACTIONS).read_stored().select("file_no", *TRANSACTION_COLUMNS)
+    assert_matches_sql(loaded, "stream_csv_arrivals", awkward_dir)

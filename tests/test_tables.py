@@ -154,6 +154,14 @@ def test_compaction_keeps_every_row_and_skips_tidy_days(fragmented, target_bytes
     assert tidy < data_files(fragmented)
 
 
+def test_compaction_spares_the_days_that_are_still_open(fragmented):
+    files = data_files(fragmented)
+    compact(fragmented, before=OCT_1)
+    assert data_files(fragmented) == files
+    compact(fragmented, before=OCT_2)
+    assert {file.split("/")[0] for file in files - data_files(fragmented)} == {"load_day=2022-10-01"}
+
+
 @pytest.mark.parametrize("stop", ["before the swap", "during the swap", "after the swap"])
 def test_a_stopped_compaction_loses_nothing(spark, fragmented, monkeypatch, stop):
     rows = bag(fragmented.read())
