@@ -29,35 +29,29 @@ def filled_counts(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls, the exact number of distinct values and the most frequent one, from one scan.
 
-    Cells are counted in one slot per data type, so that ties are decided in the column's own type.
+    Each column is a grouping set of its own, so values keep their types and ties are decided in those.
     """
-    slots = {data_type: f"slot_{nth}" for nth, data_type in enumerate(dict.fromkeys(dict(rows.dtypes).values()))}
-
-    def cell(name: str, own_type: str) -> Column:
-        values = (
-            (F.col(name) if data_type == own_type else F.lit(None).cast(data_type)).alias(slot)
-            for data_type, slot in slots.items()
-        )
-        return F.struct(F.lit(name).alias("column_name"), *values)
-
+    names = rows.columns
     # A row without weight keeps the columns of an empty table in the result.
     weightless = rows.sparkSession.range(1).select(F.lit(0).alias("weight"))
     weighted = union_all([rows.withColumn("weight", F.lit(1)), weightless])
-    as_text = F.coalesce(*(_as_text(F.col(slot), data_type) for data_type, slot in slots.items()))
-    has_value = F.isnotnull("text")
+    position = F.coalesce(*(F.when(F.grouping(name) == 0, nth) for nth, name in enumerate(names)))
+    has_value = F.expr(" OR ".join(f"`{name}` IS NOT NULL" for name in names))
+    top_value = F.coalesce(*(_as_text(F.col("top")[name], data_type) for name, data_type in rows.dtypes))
     return (
-        weighted.select("weight", F.inline(F.array(*(cell(*column) for column in rows.dtypes))))
-        .groupBy("column_name", *slots.values())
-        .agg(F.sum("weight").alias("n"))
-        .withColumn("text", as_text)
-        .groupBy("column_name")
+        weighted.groupingSets([[name] for name in names], *names)
+        .agg(position.alias("position"), F.sum("weight").alias("n"))
+        .withColumn("has_value", has_value)
+        .groupBy("position")
         .agg(
             F.sum("n").alias("n_rows"),
-            F.sum(F.when(has_value, 0).otherwise(F.col("n"))).alias("n_null"),
-            F.count("text").alias("n_distinct"),
-            F.min(F.when(has_value, F.struct(-F.col("n"), *slots.values(), "text")))["text"].alias("top_value"),
-            F.max(F.when(has_value, F.col("n")).otherwise(0)).alias("top_count"),
+            F.sum(F.when(F.col("has_value"), 0).otherwise(F.col("n"))).alias("n_null"),
+            F.count_if("has_value").alias("n_distinct"),
+            F.min(F.when(F.col("has_value"), F.struct(-F.col("n"), *names))).alias("top"),
+            F.max(F.when(F.col("has_value"), F.col("n")).otherwise(0)).alias("top_count"),
         )
+        .withColumns({"position": F.get(F.lit(names), "position"), "top": top_value})
+        .withColumnsRenamed({"position": "column_name", "top": "top_value"})
     )
 
 

@@ -1,5 +1,7 @@
 """Turnover beyond one day and currency: longer periods, other dimensions, trends and rate effects."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallymart.operators.payments import SENDER, dated_payments
 from tallymart.operators.rates import closing_rates, target_rates, usable_quotes
 from tallymart.schemas import REPORTING_CURRENCY
 
-CUBE_DIMENSIONS = ["date_update", "country", "transaction_type"]
+CUBE_BITS = {"date_update": 4, "country": 2, "transaction_type": 1}
 
 
 def periods_of(day: str, *grains: str) -> Column:
@@ -41,42 +43,38 @@ def _converted_totals(payments: DataFrame, rates: DataFrame, target: int, keys:
     )
 
 
-def _totals_and_senders(transactions: DataFrame, rates: DataFrame, target: int, keys: list[str]) -> DataFrame:
-    """The least that any roll-up of ``keys`` needs: rows of totals, which add up, and rows of senders.
+def _roll_up(
+    transactions: DataFrame, rates: DataFrame, target: int, keys: list[str], into_groups: Callable[..., DataFrame]
+) -> DataFrame:
+    """The mart's measures for overlapping groups. ``into_groups`` copies a row into each of its groups.
 
-    Roll-ups copy each row once per grouping, so the copies are made of these, not of the payments.
+    Totals simply add up. Senders do not: each sender's rows, at most one per combination of ``keys``, are
+    brought together first, so that the copies for the groups are made and counted without being shuffled.
     """
     payments = dated_payments(transactions)
     totals = _converted_totals(payments, rates, target, list(dict.fromkeys([*DAY_AND_CURRENCY, *keys])))
-    return union_all([totals, payments.select(*keys, SENDER).distinct()])
-
-
-def _rolled_up_measures() -> list[Column]:
-    return [
-        rounded(F.sum("turnover")).alias("amount_total"),
-        F.sum("n_counted").alias("cnt_transactions"),
-        F.count_distinct(SENDER).alias("cnt_accounts_make_transactions"),
-    ]
+    senders = into_groups(payments.select(*keys, SENDER).distinct().repartition(SENDER), SENDER).distinct()
+    group = senders.drop(SENDER).columns
+    return (
+        union_all([into_groups(totals, "turnover", "n_counted"), senders.groupBy(*group).count()])
+        .groupBy(*group)
+        .agg(
+            rounded(F.sum("turnover")).alias("amount_total"),
+            F.sum("n_counted").alias("cnt_transactions"),
+            per_account(F.sum("n_counted"), F.sum("count")).alias("avg_transactions_per_account"),
+            F.sum("count").alias("cnt_accounts_make_transactions"),
+        )
+    )
 
 
 def metrics_per_period(transactions: DataFrame, rates: DataFrame, target: int = REPORTING_CURRENCY) -> DataFrame:
     """The mart's measures per week, month and whole history. Senders are counted afresh for each."""
-    n_transactions, n_senders = F.col("cnt_transactions"), F.col("cnt_accounts_make_transactions")
-    return (
-        _totals_and_senders(transactions, rates, target, DAY_AND_CURRENCY)
-        .select("*", periods_of("date_update", "week", "month", "all"))
-        .groupBy("grain", "period_start", F.col("currency_code").alias("currency_from"))
-        .agg(*_rolled_up_measures())
-        .select(
-            "grain",
-            "period_start",
-            "currency_from",
-            "amount_total",
-            n_transactions,
-            per_account(n_transactions, n_senders).alias("avg_transactions_per_account"),
-            n_senders,
-        )
-    )
+
+    def into_periods(rows: DataFrame, *measures: str) -> DataFrame:
+        currency = F.col("currency_code").alias("currency_from")
+        return rows.select(periods_of("date_update", "week", "month", "all"), currency, *measures)
+
+    return _roll_up(transactions, rates, target, DAY_AND_CURRENCY, into_periods)
 
 
 def cube(transactions: DataFrame, rates: DataFrame, target: int = REPORTING_CURRENCY) -> DataFrame:
@@ -84,12 +82,13 @@ def cube(transactions: DataFrame, rates: DataFrame, target: int = REPORTING_CURR
 
     ``rolled_up`` tells a subtotal from a null value: 4, 2 and 1 mark those columns as left out.
     """
-    return (
-        _totals_and_senders(transactions, rates, target, CUBE_DIMENSIONS)
-        .cube(*CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *_rolled_up_measures())
-        .select("rolled_up", *CUBE_DIMENSIONS, "amount_total", "cnt_transactions", "cnt_accounts_make_transactions")
-    )
+    kept = (F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_BITS.items())
+    columns = ["rolled_up", *kept]
+
+    def into_subsets(rows: DataFrame, *measures: str) -> DataFrame:
+        return rows.withColumn("rolled_up", F.explode(F.lit(list(range(8))))).select(*columns, *measures)
+
+    return _roll_up(transactions, rates, target, list(CUBE_BITS), into_subsets).drop("avg_transactions_per_account")
 
 
 def dynamics(transactions: DataFrame, rates: DataFrame, target: int = REPORTING_CURRENCY) -> DataFrame:
