@@ -73,12 +73,16 @@ def _profiles(rows: DataFrame) -> DataFrame:
 
 
 def _amount_surprise() -> Column:
-    """Half the squared distance, in standard deviations, from the sender's usual log amount."""
+    """Half the squared distance, in standard deviations, from the sender's usual log amount.
+
+    A small amount risks little, so its surprise is damped; otherwise payments of 0 would fill the review list.
+    """
     own, usual_mean = F.col("log_amount"), F.col("usual_mean")
     weight = F.col("n") - 1 + PRIOR_PAYMENTS
     mean = (F.col("log_sum") - own + PRIOR_PAYMENTS * usual_mean) / weight
     squares = F.col("log_squares") - own**2 + PRIOR_PAYMENTS * (F.col("usual_variance") + usual_mean**2)
-    return (own - mean) ** 2 / (2 * F.greatest(squares / weight - mean**2, F.lit(MIN_LOG_VARIANCE)))
+    surprise = (own - mean) ** 2 / (2 * F.greatest(squares / weight - mean**2, F.lit(MIN_LOG_VARIANCE)))
+    return F.when(own < mean, F.log1p(surprise)).otherwise(surprise)
 
 
 def _hour_surprise() -> Column:

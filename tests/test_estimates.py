@@ -199,6 +199,13 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     assert bag(top, "operation_id", "main_reason") == bag((reason, reason) for reason in oddities)
 
 
+def test_a_large_amount_is_more_suspect_than_a_small_one(spark):
+    amounts = [1000] * 20 + [0, 100_000]
+    rows = (transaction(operation_id=str(nth), amount=amount) for nth, amount in enumerate(amounts))
+    scores = dict(anomalies.score_payments(transactions(spark, *rows)).select("amount", "anomaly_score").collect())
+    assert scores[1000] < scores[0] < scores[100_000]
+
+
 def test_every_complete_payment_gets_a_finite_score(spark, awkward_dir):
     scores = [row.anomaly_score for row in estimates.transaction_anomaly_scores(spark, awkward_dir).collect()]
     complete = duck(awkward_dir).sql(
