@@ -1,8 +1,8 @@
 """The as-of join: each row with the quote that was in force at its time.
 
-The large side is neither sorted nor multiplied. Each currency's day is cut into as many slots as it has
-quotes, every quote is listed under the slots in which it is in force, and a row looks up its own slot. It
-meets about two quotes there, whether rates are fixed once a day or tick every second.
+The large side is neither sorted nor multiplied. Every quote is listed under the days on which it is in
+force, and a row looks up its own day. A day with many quotes is cut into slots for this, so that a row
+meets only a handful of them, whether rates are fixed once a day or tick every second.
 """
 
 import math
@@ -14,6 +14,8 @@ from tallymart.functions.times import DAY_SECONDS, day_of, seconds
 from tallymart.operators.frames import first_per_group
 from tallymart.runtime import broadcast_if_counted_small, broadcast_if_small, materialize
 
+QUOTES_PER_SLOT = 8
+
 _DAY = ["currency_code", "lookup_day"]
 
 
@@ -26,22 +28,22 @@ def attach_rate_in_force(
     no such quote, or if it is older than ``max_age_seconds``.
     """
     spans = materialize(_spans(quotes, max_age_seconds))
-    n_spans, last_day = spans.agg(F.count("*"), F.max("lookup_day").cast("string")).first()
-    slots_per_day = spans.select(*_DAY, "n_slots").distinct()
-    keys = {name: f"span_{name}" for name in (*_DAY, "slot")}
-
+    extent = spans.agg(F.count("*"), F.max("n_slots"), F.max("lookup_day").cast("string"))
+    n_spans, most_slots, last_day = extent.first()
     at = F.col(time)
-    in_force = [F.col(own) == F.col(other) for own, other in keys.items()]
+    placed = rows.withColumn("lookup_day", F.least(day_of(time), F.lit(last_day).cast("date")))
+    keys = _DAY
+    if n_spans and most_slots > 1:
+        slots_per_day = broadcast_if_small(spans.select(*_DAY, "n_slots").distinct())
+        placed, keys = placed.join(slots_per_day, _DAY, "left").withColumn("slot", _slot_of(at)), [*_DAY, "slot"]
+
+    lookup = spans.withColumnsRenamed({key: f"span_{key}" for key in keys})
+    in_force = [F.col(key) == F.col(f"span_{key}") for key in keys]
     in_force += [F.col("quoted_at") <= at, F.isnull("replaced_at") | (at < F.col("replaced_at"))]
     if max_age_seconds is not None:
         in_force.append(at - F.col("quoted_at") <= seconds(max_age_seconds))
-    return (
-        rows.withColumn("lookup_day", F.least(day_of(time), F.lit(last_day).cast("date")))
-        .join(broadcast_if_small(slots_per_day), _DAY, "left")
-        .withColumn("slot", _slot_of(at))
-        .join(broadcast_if_counted_small(spans.drop("n_slots").withColumnsRenamed(keys), n_spans), in_force, "left")
-        .select(*rows.columns, *quotes.drop("currency_code").columns)
-    )
+    joined = placed.join(broadcast_if_counted_small(lookup, n_spans), in_force, "left")
+    return joined.select(*rows.columns, *quotes.drop("currency_code").columns)
 
 
 def _spans(quotes: DataFrame, max_age_seconds: int | None) -> DataFrame:
@@ -51,7 +53,7 @@ def _spans(quotes: DataFrame, max_age_seconds: int | None) -> DataFrame:
     return (
         on_own_day.unionByName(_carried_closes(on_own_day, max_age_seconds))
         .withColumn("replaced_at", F.lead("quoted_at").over(one_day.orderBy("quoted_at")))
-        .withColumn("n_slots", F.count("*").over(one_day))
+        .withColumn("n_slots", F.ceil(F.count("*").over(one_day) / QUOTES_PER_SLOT))
         .withColumn("slot", F.explode(F.sequence(_slot_of(F.col("quoted_at")), _slot_of(F.col("replaced_at")))))
     )
 

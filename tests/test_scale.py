@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart import runtime
-from tallymart.operators import feed_audit, operations, payment_patterns
-from tallymart.operators.asof import attach_rate_in_force
+from tallymart.operators import asof, feed_audit, operations, payment_patterns
 from tallymart.operators.messages import good_messages
 from tallymart.operators.payments import payments
 from tallymart.operators.rates import attach_rates
@@ -93,6 +92,11 @@ def test_time_slots_of_any_size_give_the_same_history(spark, awkward_dir, crowd,
     assert_matches_sql(history, "operation_status_history", awkward_dir)
 
 
+def test_slots_of_single_quotes_give_the_same_rates(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(asof, "QUOTES_PER_SLOT", 1)
+    assert_matches_sql(turnover.global_metrics_asof_rates(spark, awkward_dir), "global_metrics_asof_rates", awkward_dir)
+
+
 def test_a_flood_of_equal_payments_is_counted_without_pairing_them(spark):
     n = 200_000
     flood = transactions(spark, transaction()).withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
@@ -115,7 +119,7 @@ def test_rates_that_tick_every_second_do_not_multiply_the_as_of_join(spark):
         return spark.range(count).select(moment, (F.col("id") * 0 + 410).alias("currency_code"), "id")
 
     quotes = ticks(200_000, "1 SECOND", "quoted_at").withColumnRenamed("id", "rate")
-    joined = attach_rate_in_force(ticks(1_200_000, "400 MILLISECONDS", "paid_at"), quotes, "paid_at")
+    joined = asof.attach_rate_in_force(ticks(1_200_000, "400 MILLISECONDS", "paid_at"), quotes, "paid_at")
     as_expected = F.col("rate") == F.least(F.expr("id * 2 div 5"), F.lit(199_999))
     assert tuple(joined.agg(F.count("*"), F.count_if(as_expected)).first()) == (1_200_000, 1_200_000)
 
