@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.csv_records import first_lines
 from tallymart.operators.frames import union_all
 from tallymart.schemas import RATES, TRANSACTIONS, RecordKind
-from tallymart.sources.files import Folder
+from tallymart.sources.files import ANY_FILE_AGE, Folder
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,7 @@ def read_rates_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_transactions_csv(spark: SparkSession, folder: str, max_batch_files: int) -> DataFrame:
     """A stream of the lines of transaction files as they land. Apply ``with_line_order`` to each batch."""
-    # Without maxFileAge, a file is skipped if it lands with a time stamp a week behind the newest one.
-    options = {**_options(TRANSACTIONS), "maxFileAge": "36500d", "maxFilesPerTrigger": max_batch_files}
+    options = {**_options(TRANSACTIONS), **ANY_FILE_AGE, "maxFilesPerTrigger": max_batch_files}
     return _with_origin(spark.readStream.options(**options).text(str(folder)))
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # Spark reckons opening a file as costly as reading this much, and so splits no file finer.
 FILE_OPEN_COST_BYTES = 4 * 1024 * 1024
 
+# By default a file stream skips a file that lands with a time stamp a week behind the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A path on any file system that the session can reach. Only names pass through here, never data."""

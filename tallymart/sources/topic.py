@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.schemas import MESSAGE_COLUMNS, TIME, ddl
-from tallymart.sources.files import Folder
+from tallymart.sources.files import ANY_FILE_AGE, Folder
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -71,7 +71,7 @@ class ArchivedTopic:
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
         cores, archive = spark.sparkContext.defaultParallelism, Folder(spark, self.path)
-        reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS))
+        reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).options(**ANY_FILE_AGE)
         if self.max_batch_files:
             reader = reader.option("maxFilesPerTrigger", self.max_batch_files)
         else:

@@ -22,7 +22,9 @@ class UpsertSpec:
 
     @property
     def log(self) -> TableSpec:
-        return replace(self.table, columns={**self.table.columns, VERSION: "bigint", DELETED: "boolean"})
+        """The stored table, ``<name>_log``, which has every version of every row."""
+        columns = {**self.table.columns, VERSION: "bigint", DELETED: "boolean"}
+        return replace(self.table, name=f"{self.table.name}_log", columns=columns)
 
 
 class UpsertTable:
@@ -36,6 +38,15 @@ class UpsertTable:
         self.log = log
         self.spec = spec
 
+    def create_view(self, name: str) -> None:
+        """Show the current rows to SQL clients as the view ``name``."""
+        newest_first = f"PARTITION BY {', '.join(self.spec.keys)} ORDER BY {VERSION} DESC"
+        self.log.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(self.spec.table.columns)} "
+            f"FROM (SELECT *, row_number() OVER ({newest_first}) AS age FROM {self.log.name}) "
+            f"WHERE age = 1 AND NOT {DELETED}"
+        )
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, one per key. Those with a true ``is_deleted`` column remove their key."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

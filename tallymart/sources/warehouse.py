@@ -99,7 +99,9 @@ class Warehouse:
         return self._tables[spec.name]
 
     def upsert_table(self, spec: UpsertSpec) -> UpsertTable:
-        return UpsertTable(self.table(spec.log), spec)
+        table = UpsertTable(self.table(spec.log), spec)
+        table.create_view(f"`{self.database}`.`{spec.table.name}`")
+        return table
 
     def raw(self, kind: RecordKind) -> Table:
         return self.table(RAW[kind])

@@ -77,7 +77,7 @@ class Case:
 
 
 def upserted(job: Callable, spec: UpsertSpec, *hidden: str) -> Case:
-    return Case(job, lambda warehouse: warehouse.upsert_table(spec).read().drop(*hidden), spec.table.name)
+    return Case(job, lambda warehouse: warehouse.upsert_table(spec).read().drop(*hidden), spec.log.name)
 
 
 def raw_layer(warehouse: Warehouse) -> DataFrame:
@@ -94,11 +94,13 @@ CASES = {
     "stream_dedupe_transactions": Case(
         ingest.stream_distinct_transactions, lambda w: w.read_staging(TRANSACTIONS), "staging_transactions"
     ),
-    "stream_global_metrics": Case(turnover.stream_global_metrics, lambda w: w.mart.read(), "global_metrics_totals"),
+    "stream_global_metrics": Case(
+        turnover.stream_global_metrics, lambda w: w.mart.read(), "global_metrics_totals_log"
+    ),
     "stream_hourly_turnover": upserted(turnover.stream_hourly_turnover, turnover.HOURLY_TURNOVER),
     "stream_message_counts": upserted(monitors.stream_message_counts, monitors.MESSAGE_COUNTS),
     "stream_overdue_operations": Case(
-        monitors.stream_operation_progress, monitors.overdue_operations, "operation_progress"
+        monitors.stream_operation_progress, monitors.overdue_operations, "operation_progress_log"
     ),
     "stream_velocity_alerts": upserted(monitors.stream_velocity_alerts, monitors.VELOCITY_ALERTS),
     "stream_account_sessions": upserted(sessions.stream_account_sessions, sessions.ACCOUNT_SESSIONS),

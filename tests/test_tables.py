@@ -200,11 +200,12 @@ def test_upserts_deletions_replays_and_compaction(spark, warehouse, monkeypatch)
         table.upsert(spark.createDataFrame(versions[version], "key string, note string, is_deleted boolean"), version)
     for _ in range(2):
         assert bag(table.read()) == bag([("a", None), (None, "new")])
+        assert bag(spark.table(f"{warehouse.database}.notes")) == bag(table.read())
         assert bag(table.read(before=2)) == bag([("a", None), (None, "old")])
         table.compact()
     assert table.entries().count() == 3
 
-    fail_once(monkeypatch, "overwrite", "notes")
+    fail_once(monkeypatch, "overwrite", "notes_log")
     with pytest.raises(InjectedFailure):
         table.compact()
     table.log.clear()
