@@ -22,6 +22,8 @@ from tallymart.sources.warehouse import LAYERS, RAW, STAGING, Warehouse, create_
 from tallymart.streaming import ingest, monitors, rates, sessions, turnover
 from tallymart.streaming.runner import StreamSettings
 
+log = logging.getLogger(__name__)
+
 STREAM_JOBS = {
     "raw": ingest.stream_to_raw,
     "staging": ingest.stream_to_staging,
@@ -163,7 +165,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymart").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"tallymart {args.command}"), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(f"tallymart {args.command}"), args)
+    except Exception as error:
+        log.error("ALERT: %s failed with %s", args.command, type(error).__name__)
+        raise
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,12 +3,12 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.money import exact, rate_or_one
-from tallymart.functions.times import DAY_SECONDS, Days
+from tallymart.functions.times import DAY_SECONDS, Days, seconds
 from tallymart.operators.asof import attach_rate_in_force
 from tallymart.operators.frames import labelled
 from tallymart.operators.messages import POSITION, good_messages, payments_and_quotes, route_by_type
@@ -20,6 +20,7 @@ from tallymart.sources.tables import LOAD_ID, TableSpec
 from tallymart.sources.topic import MessageSource
 from tallymart.sources.upserts import UpsertSpec
 from tallymart.sources.warehouse import STAGING, Warehouse
+from tallymart.streaming.reach import may_overlap
 from tallymart.streaming.runner import Batch, StreamSettings, run_stream, upsert_stream
 
 LATEST_RATES = UpsertSpec(
@@ -46,6 +47,7 @@ ENRICHED_PAYMENTS = UpsertSpec(
             "date_update": "date",
         },
         day_column="date_update",
+        sort_keys=("transaction_dt",),
     ),
     keys=POSITION,
 )
@@ -71,8 +73,8 @@ def stream_rate_enrichment(
 ) -> StreamingQuery:
     """Keep ``enriched_payments``: each payment with the latest quote of the 24 hours before it.
 
-    A payment is written at once with the best quote known. When a better one turns up, only the days
-    on which that quote can apply are read again, and only the payments that it changes are rewritten.
+    A payment is written at once with the best quote known. When a better one turns up, only the hours
+    in which that quote can apply are read again, and only the payments that it changes are rewritten.
     A stream-stream outer join could do neither without dropping late rows.
     """
     enriched, received = warehouse.upsert_table(ENRICHED_PAYMENTS), warehouse.table(RECEIVED_QUOTES)
@@ -88,6 +90,8 @@ def stream_rate_enrichment(
             needed_days = _with_neighbours({*affected_days, *enriched.log.count_by_day(new_payments)}, -1)
             quotes = _quotes_marked_new(received.read_stored(needed_days), batch.load_id)
             stored = enriched.entries(affected_days, before=batch.number)
+            if not enriched.is_empty():
+                stored = stored.where(_within_a_day_after(new_rates))
             batch.upsert(enriched, _requoted(new_payments, stored, quotes))
 
     return run_stream(payments_and_quotes(source.read_messages(warehouse.spark), target), write_batch, settings)
@@ -99,6 +103,12 @@ def _with_neighbours(days: Days, direction: int) -> set[date]:
     return {date.fromordinal(ordinal) for ordinal in ordinals if 0 < ordinal <= date.max.toordinal()}
 
 
+def _within_a_day_after(rates: DataFrame) -> Column:
+    quoted_at = F.col("date_update")
+    reach = rates.select(quoted_at.alias("reach_from"), (quoted_at + seconds(DAY_SECONDS)).alias("reach_to"))
+    return may_overlap(reach, "transaction_dt", "transaction_dt")
+
+
 def _quotes_marked_new(rates: DataFrame, load_id: str) -> DataFrame:
     """The usable quotes, with ``is_new`` on those that no load before ``load_id`` had brought."""
     rate = F.col("currency_with_div")

@@ -1,19 +1,20 @@
 """Sessions of account activity, kept exact while payments arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymart.functions.times import day_of, seconds, time_slot
+from tallymart.functions.times import seconds, time_slot
 from tallymart.operators.frames import union_all
 from tallymart.operators.messages import payment_messages
 from tallymart.operators.payments import SENDER, timed
-from tallymart.runtime import broadcast_if_counted_small, materialize
+from tallymart.runtime import broadcast_if_small, materialize
 from tallymart.schemas import TIME
 from tallymart.sources.tables import TableSpec
 from tallymart.sources.topic import MessageSource
 from tallymart.sources.upserts import DELETED, UpsertSpec
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.reach import may_overlap
 from tallymart.streaming.runner import Batch, StreamSettings, run_stream
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -86,28 +87,20 @@ def merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _within_reach(sessions: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """The ``sessions`` that may merge with one of ``pieces``.
-
-    The time spans of the batch, one per month so that a stray date does not widen them, reach the files
-    as filters. What they let through is then narrowed down by account.
-    """
-    reach_from = (F.min("session_start") - seconds(gap_seconds)).alias("reach_from")
-    reach_to = (F.max("session_end") + seconds(gap_seconds)).alias("reach_to")
-
-    def overlaps(start: Column, end: Column) -> Column:
-        return (F.col("session_end") >= start) & (F.col("session_start") <= end)
-
-    by_month = pieces.groupBy(F.trunc(day_of("session_start"), "month"))
-    spans = by_month.agg(F.count("*"), reach_from.cast("string"), reach_to.cast("string")).collect()
-    in_a_span = F.lit(False)
-    for _, _, start, end in spans:
-        in_a_span |= overlaps(F.lit(start).cast(TIME), F.lit(end).cast(TIME))
-    accounts = pieces.groupBy(F.col("account_number").alias("sender")).agg(reach_from, reach_to)
-    return sessions.where(in_a_span).join(
-        broadcast_if_counted_small(accounts, sum(span[1] for span in spans)),
-        (F.col("account_number") == F.col("sender")) & overlaps(F.col("reach_from"), F.col("reach_to")),
-        "left_semi",
+    """The ``sessions`` that may merge with one of ``pieces``: found by time first, then by account."""
+    reach = pieces.select(
+        F.col("account_number").alias("sender"),
+        (F.col("session_start") - seconds(gap_seconds)).alias("reach_from"),
+        (F.col("session_end") + seconds(gap_seconds)).alias("reach_to"),
     )
+    senders = reach.groupBy("sender").agg(F.min("reach_from").alias("earliest"), F.max("reach_to").alias("latest"))
+    of_sender = [
+        F.col("account_number") == F.col("sender"),
+        F.col("session_end") >= F.col("earliest"),
+        F.col("session_start") <= F.col("latest"),
+    ]
+    in_time = sessions.where(may_overlap(reach, "session_start", "session_end"))
+    return in_time.join(broadcast_if_small(senders), of_sender, "left_semi")
 
 
 def _differences(stored: DataFrame, merged: DataFrame) -> DataFrame:

@@ -92,10 +92,10 @@ class AwkwardRows:
         for sent in map(self.as_sent, records):
             cells = [sent.get(name) for name in header]
             lines.append(self.random.choice([cells] * 30 + [cells[:-2], [*cells, "surplus"], [], header]))
-        return [{"line_no": 5 + 2 * nth, "line_text": _csv_line(cells)} for nth, cells in enumerate(lines)]
+        return [{"line_no": 5 + 2 * nth, "line_text": csv_line(cells)} for nth, cells in enumerate(lines)]
 
 
-def _csv_line(cells: list) -> str:
+def csv_line(cells: list) -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator="").writerow(cells)
     return text.getvalue()

@@ -50,6 +50,12 @@ def test_import_derive_and_repair(spark, tmp_path, awkward_dir):
     assert_matches_sql(history, "operation_status_history", awkward_dir)
 
 
+def test_a_failed_job_raises_an_alert(spark, tmp_path, caplog):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        main(["load-csv", "--warehouse", str(tmp_path / "warehouse"), "--folder", str(tmp_path / "absent"), *OCTOBER])
+    assert "ALERT: load-csv failed" in caplog.text
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

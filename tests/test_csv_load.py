@@ -79,6 +79,13 @@ def test_a_line_that_is_not_utf8_is_set_aside(spark, tmp_path):
     assert bag(rejected_lines(checked), "reason") == bag([("bad_encoding",)])
 
 
+def test_an_empty_first_line_is_a_header_without_names(spark, tmp_path):
+    (tmp_path / "transactions_batch_1.csv").write_text(f"\n{HEADER}\na,1,2,410,x,done,fee,1,2022-10-01\n")
+    (tmp_path / "transactions_batch_2.csv").touch()
+    checked = check_lines(csv_files.read_transactions_csv(spark, tmp_path), TRANSACTIONS, "file_name")
+    assert (good_records(checked, TRANSACTIONS).count(), rejected_lines(checked).count()) == (0, 2)
+
+
 def test_a_stopped_range_equals_its_days(spark, warehouse, export, tmp_path, monkeypatch):
     day_by_day = Warehouse(spark, tmp_path / "day by day")
     for day in ("2022-10-05", OCT_1):
