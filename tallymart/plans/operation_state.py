@@ -34,7 +34,7 @@ def merge_status_reports(warehouse: Warehouse, transactions: DataFrame) -> int:
         .where(is_new | (F.col("transaction_dt") > F.col("known_until")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
     )
-    state.upsert(changes, version)
+    state.upsert(changes, version, keep_tasks=True)
     return version
 
 

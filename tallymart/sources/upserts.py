@@ -47,10 +47,14 @@ class UpsertTable:
             f"WHERE age = 1 AND NOT {DELETED}"
         )
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows``, one per key. Those with a true ``is_deleted`` column remove their key."""
+    def upsert(self, rows: DataFrame, version: int, keep_tasks: bool = False) -> None:
+        """Store ``rows``, one per key. Those with a true ``is_deleted`` column remove their key.
+
+        ``keep_tasks`` spares rows that are already spread in well-sized tasks another shuffle.
+        """
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        self.log.append(rows.withColumns({VERSION: F.lit(version).cast("bigint"), DELETED: deleted}))
+        append = self.log.append_unshuffled if keep_tasks else self.log.append
+        append(rows.withColumns({VERSION: F.lit(version).cast("bigint"), DELETED: deleted}))
 
     def read(self, days: Days | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the version ``before`` was written."""
