@@ -15,7 +15,7 @@ from tallymart.network.groups import with_group_names
 from tallymart.network.merging import Merge, final_labels
 from tallymart.operators.frames import union_all
 from tallymart.operators.payments import payments
-from tallymart.runtime import broadcast_if_counted_small, broadcast_if_small, materialize, materialize_as_table
+from tallymart.runtime import Workspace, broadcast_if_counted_small, broadcast_if_small, materialize
 
 MIN_HUB_PARTNERS = 30
 SWEEPS_PER_LEVEL = 4
@@ -56,8 +56,9 @@ def louvain(links: DataFrame) -> DataFrame:
     Levels are added until one brings less than ``MIN_GAIN`` of all weight inside communities. Hashes
     stand in for chance, so the same links always give the same communities.
     """
-    links = materialize(both_ways(links))
-    nodes = materialize(_outside_weights(links).withColumnRenamed("outside", "degree"))
+    workspace = Workspace(links.sparkSession)
+    links = workspace.store(both_ways(links))
+    nodes = workspace.store(_outside_weights(links).withColumnRenamed("outside", "degree"))
     n_nodes, total_degree = nodes.agg(F.count("*"), F.sum("degree")).first()
     if not n_nodes:
         return nodes.select("node", F.col("node").alias("label"))
@@ -65,9 +66,9 @@ def louvain(links: DataFrame) -> DataFrame:
     merges, outside = [], total_degree
     while True:
         merges.append(_move_nodes(links, nodes, n_nodes, total_degree, level=len(merges)))
-        links = materialize_as_table(_weighted(merges[-1].contract(links)))
+        links = workspace.supersede(links, _weighted(merges[-1].contract(links)))
         merged = merges[-1].labels.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
-        nodes = materialize_as_table(merged.join(_outside_weights(links), "node"))
+        nodes = workspace.supersede(nodes, merged.join(_outside_weights(links), "node"))
         outside_before = outside
         n_nodes, outside = nodes.agg(F.count("*"), F.sum("outside")).first()
         if not n_nodes or outside_before - outside < MIN_GAIN * total_degree:

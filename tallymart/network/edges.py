@@ -42,7 +42,7 @@ class Edges:
         Few accounts are broadcast. Many are shuffled to a copy of the edges that was partitioned once,
         in which a hub's edges are split into shards and the hub's row is sent to each of them.
         """
-        if runtime.fits_broadcast(n_accounts):
+        if runtime.fits_broadcast(accounts, n_accounts):
             return self._in_place.join(F.broadcast(accounts), "src")
         shards = F.explode(F.sequence(F.lit(0), F.coalesce("n_shards", F.lit(1)) - 1))
         per_shard = accounts.join(self._hubs, "src", "left").withColumn("shard", shards).drop("n_shards")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.network.edges import as_edges, both_ways, undirected
 from tallymart.network.merging import Merge, final_labels
 from tallymart.operators.payments import payments
-from tallymart.runtime import broadcast_if_small, materialize, materialize_as_table
+from tallymart.runtime import Workspace, broadcast_if_small, materialize
 
 STEPS_PER_RANKING = 3
 
@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of ever cheaper steps. Keeping it for a few steps lets a group that has grown large,
     and so holds a top rank, absorb all its neighbours at once.
     """
-    links = materialize(undirected(edges).distinct())
+    workspace = Workspace(edges.sparkSession)
+    links = workspace.store(undirected(edges).distinct())
     merges = []
     while not merges or not links.isEmpty():
         labels = materialize(_first_ranked_neighbours(links, ranking=len(merges) // STEPS_PER_RANKING))
         merges.append(Merge(labels, labels.count()))
-        links = materialize_as_table(undirected(merges[-1].contract(links)).distinct())
+        links = workspace.supersede(links, undirected(merges[-1].contract(links)).distinct())
     return final_labels(merges)
 
 

@@ -11,8 +11,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup rows are a few fixed-width columns, so this many stay near 100 MB on each executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a broadcast hash table takes for each row, and for each column that holds a number or a short text.
+ENTRY_BYTES = 32
+COLUMN_BYTES = 16
+
+# Spark's own limit on the buckets of a table.
+MAX_BUCKETS = 100_000
 
 Result = TypeVar("Result")
 
@@ -44,35 +49,73 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """As ``materialize``, through Parquet files, from which Spark learns the true size.
+class Workspace:
+    """The intermediate Parquet tables of one job, in the shared folder.
 
-    A checkpoint inherits the size that was estimated for it. In a loop that joins a table with itself,
-    that estimate gains digits exponentially until planning stalls.
+    Spark learns a table's true size from its files. A checkpoint inherits an estimate instead, which in a
+    loop of self-joins gains digits exponentially until planning stalls.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, bucket_by: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` once into a new table, and free the shuffle files that this took.
+
+        A table with ``bucket_by`` is later joined or grouped on that column without being shuffled.
+        """
+        spark, path = self._spark, scratch_folder(self._spark, "step")
+        writer = rows.write.format("parquet").options(path=path, **options or {})
+        with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            if bucket_by is None:
+                writer.save()
+                table = spark.read.schema(rows.schema).parquet(path)
+            else:
+                name = f"step_{uuid.uuid4().hex}"
+                writer.bucketBy(min(shuffle_partitions(spark), MAX_BUCKETS), bucket_by).saveAsTable(name)
+                table = spark.table(name)
+                # The DataFrame now knows the files and their layout, so the catalog can forget them.
+                spark.sql(f"DROP TABLE {name}")
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that this workspace stored and that nothing will read again."""
+        for table in tables:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def supersede(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from ``table``, and then release ``table``."""
+        stored = self.store(rows)
+        self.release(table)
+        return stored
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(n_rows: int) -> bool:
-    return n_rows <= MAX_BROADCAST_ROWS
+def fits_broadcast(lookup: DataFrame, n_rows: int, row_bytes: int | None = None) -> bool:
+    """Whether ``n_rows`` of ``lookup`` may be broadcast. Rows with arrays or long texts need ``row_bytes``."""
+    row_bytes = row_bytes or COLUMN_BYTES * len(lookup.columns)
+    return n_rows * (ENTRY_BYTES + row_bytes) <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, row_bytes: int | None = None) -> DataFrame:
     """Prepare the lookup side of a join with a large table: count it, and broadcast it only if small.
 
     A larger lookup is joined through a shuffle. Being materialized, it then enters the join straight
     from that shuffle, which is the shape adaptive execution needs to split the other side's hot keys.
     """
     lookup = materialize(lookup)
-    return broadcast_if_counted_small(lookup, lookup.count())
+    return broadcast_if_counted_small(lookup, lookup.count(), row_bytes)
 
 
-def broadcast_if_counted_small(lookup: DataFrame, n_rows: int) -> DataFrame:
+def broadcast_if_counted_small(lookup: DataFrame, n_rows: int, row_bytes: int | None = None) -> DataFrame:
     """Broadcast ``lookup``, known to hold at most ``n_rows``, if that is within the limit."""
-    return F.broadcast(lookup) if fits_broadcast(n_rows) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, n_rows, row_bytes) else lookup
 
 
 @contextmanager

@@ -54,6 +54,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def nothing_fits_a_broadcast(spark, monkeypatch):
     """Send every join down the path that it takes when both sides are large."""
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
     with runtime.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -15,6 +15,7 @@ from tallymart.queries import activity, audits, rates, steps, turnover
 from tallymart.queries.catalog import all_queries
 from tallymart.schemas import TRANSACTIONS
 from tallymart.sources.dataset import Dataset
+from tallymart.sources.files import Folder
 from tests.builders import OCT_1, assert_matches_sql, plan_of, transaction, transactions
 
 QUERIES = all_queries()
@@ -125,10 +126,33 @@ def test_rates_that_tick_every_second_do_not_multiply_the_as_of_join(spark):
 
 
 def test_intermediates_go_to_the_shared_folder(spark):
-    rows = runtime.materialize_as_table(spark.range(3))
+    rows = runtime.Workspace(spark).store(spark.range(3))
     assert all(runtime.shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_a_workspace_releases_its_own_superseded_tables_and_no_others(spark):
+    workspace, foreign = runtime.Workspace(spark), runtime.Workspace(spark).store(spark.range(3))
+    first = workspace.store(foreign)
+    second = workspace.supersede(first, first.where("id > 0"))
+    assert not any(Folder(spark, file).exists() for file in first.inputFiles())
+    with pytest.raises(KeyError):
+        workspace.release(foreign)
+    assert (foreign.count(), second.count()) == (3, 2)
+
+
+def test_a_bucketed_intermediate_is_grouped_without_a_shuffle(spark):
+    tables_before = spark.catalog.listTables()
+    counts = runtime.Workspace(spark).store(spark.range(100), bucket_by="id").groupBy("id").count()
+    assert "Exchange" not in plan_of(counts)
+    assert (counts.count(), spark.catalog.listTables()) == (100, tables_before)
+
+
+def test_wide_lookups_are_broadcast_only_with_fewer_rows(spark):
+    assert runtime.fits_broadcast(spark.range(1), 1_000_000)
+    assert not runtime.fits_broadcast(spark.range(1).select(*["id"] * 8), 1_000_000)
+    assert not runtime.fits_broadcast(spark.range(1), 1_000_000, row_bytes=200)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
