@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 from tallymart.llm.arrays import list_sizes, offsets_of
 from tallymart.llm.bpe import BpeCodec
 from tallymart.llm.html_text import extract_text
+from tallymart.llm.jaccard_join import jaccard_groups
+from tallymart.llm.katz import score_documents, train_katz
 from tallymart.llm.mixing import DomainClassifier, plan_mixture, train_domain_classifier
 from tallymart.llm.quality_rules import judge_documents
 from tallymart.llm.sharding import assign_shards, shard_of
 from tallymart.llm.token_files import read_token_files, write_token_files
 from tallymart.llm.tokenizing import tokenizer_path
 from tallymart.llm.top_k import top_k_inner_products
+from tallymart.llm.toxicity import train_toxicity
 from tallymart.runtime import broadcast_if_small, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 N_SHARDS = 24
+TOXIC_FROM = 0.7
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
 
 
@@ -31,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and its group under links of 85 percent similarity."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and line measures, the lines that each rule removed, and whether it is kept."""
     judged = judge_documents(read_table(spark, data_dir, "documents"))
@@ -83,6 +92,14 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the third that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = model.score(docs, score_col="score").select("doc_id", held_out.alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
 
@@ -99,6 +116,21 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", digests(round_trip).alias("digests")).select("doc_id", "digests.*")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under trigrams, and under plain word counts, of nine tenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
+    model = train_katz(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.discounts.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language posteriors, rate and copies in a mixture of the same size with the target weights."""
     docs = read_table(spark, data_dir, "documents")
@@ -113,6 +145,10 @@ def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     return train_domain_classifier(docs.join(good, "doc_id", "left_semi"), list(LANGUAGE_WEIGHTS), domain_col="lang")
 
 
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
 def _as_uint32(id_lists: pa.Array) -> Iterator[np.ndarray]:
     ids = id_lists.flatten().to_numpy().astype("<u4")
     return (ids[start:end] for start, end in pairwise(offsets_of(list_sizes(id_lists)).tolist()))
