@@ -42,8 +42,13 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def python_values(strings: pa.Array) -> list:
+    """As ``strings.to_pylist()``, but ten times as fast."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words.cast(pa.binary()))), np.uint64, len(words))
 
 
 def hash_together(columns: Iterable[np.ndarray], seed: int = 0) -> np.ndarray:
