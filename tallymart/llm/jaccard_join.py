@@ -76,7 +76,8 @@ def jaccard_groups(
         members = search.set_connected_apart(members)
     forest = search.links(members, postings)
 
-    groups = with_group_names(workspace.store(connected_components(forest.select("src", "dst"))))
+    edges = forest.select("src", "dst").union(members.where("cell.connected").select("id", "cell.leader"))
+    groups = with_group_names(workspace.store(connected_components(edges)))
     partners = forest.groupBy(F.col("src").alias("id")).agg(F.sum("n_links").alias("n_links"))
     per_set = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").join(partners, "id", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
