@@ -16,14 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import CHUNK_BYTES, list_array, list_sizes, owners_of, slices_by_size, text_chunks
-from tallymart.llm.tokenizing import (
-    TextEncoder,
-    drops_white_space,
-    load_tokenizer,
-    once_per_worker,
-    remembering,
-    valid_text,
-)
+from tallymart.llm.tokenizing import TextEncoder, load_tokenizer, once_per_worker, remembering, valid_text
 
 # A leaf of the tree is ``rank << _SHIFT | position``, and a pair is looked up as ``left << _SHIFT | right``.
 _SHIFT = 32
@@ -122,8 +115,7 @@ class Vocabulary:
         tokens = {token_id: token for token, token_id in (self._ids | self._added).items()}
         self._tokens = pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.string())
 
-        # What repeats is remembered once: words where texts can be cut into words, and otherwise pieces.
-        self._encode_pieces = self._merge_all if drops_white_space(self._rules) else remembering(self._merge_all)
+        self._encode_pieces = remembering(self._merge_all)
         self._encode_texts = TextEncoder(self._rules, lambda strings: list(map(self._encode_string, strings)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
