@@ -4,6 +4,7 @@ Left to itself, ``from_json`` accepts single quotes and ``NaN``, ignores whateve
 value, and passes fractions through a double. Messages about money can afford none of that.
 """
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -16,6 +17,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_damaged",
 }
 
+# The name of the frame and the value of its end mark. No sender can know it, so no message can imitate either.
+_SECRET = f"_{secrets.token_hex(12)}"
+
 # A quote after a letter closes a string, and a colon after that makes the string a name.
 _NAME_END = r'"(?<=\w")\s*+:\s*+'
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
@@ -23,7 +27,7 @@ _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]
 
 def may_hide_ascii(text: Column) -> Column:
     """Whether JSON text has an escape of the kind that could stand for a plain letter or digit."""
-    return text.contains("\\u00")
+    return text.contains("\\u00") & text.rlike(r"\\u00[0-7]")
 
 
 def may_mention(text: Column, *words: str) -> Column:
@@ -32,7 +36,10 @@ def may_mention(text: Column, *words: str) -> Column:
 
 
 def quote_fractions(text: Column) -> Column:
-    """Put quotes around numbers with a point or an exponent, so that they are read digit for digit."""
+    """Put quotes around numbers with a point or an exponent, so that they are read digit for digit.
+
+    This reaches into nested values too, so take only plain values from the result.
+    """
     return F.regexp_replace(text, f"({_NAME_END})({_FRACTION})", '$1"$2"')
 
 
@@ -41,17 +48,18 @@ def may_be_respelled(value: Column) -> Column:
     return value.contains(".") | value.contains("Infinity")
 
 
-def parse_framed(text: Column, object_schema: str) -> Column:
-    """Parse ``text`` as the only element of an array that is followed by an end mark.
+def parse_framed(text: Column, object_schema: str, mark_member: str) -> Column:
+    """Parse ``text`` as the first element of an array whose second is an end mark.
 
-    The parser has to read past the object to reach the mark, so trailing text cannot go unnoticed.
+    The parser has to read past the object to reach the mark, so trailing text cannot go unnoticed, and text
+    that closes the array itself leaves the mark outside it. ``mark_member`` is any string member of the schema.
     Give the result a column of its own and pass that to ``framed_object``.
     """
-    framed = F.concat(F.lit('{"_framed":['), text, F.lit('],"_ended":true}'))
-    return F.from_json(framed, f"_framed array<{object_schema}>, _ended boolean, _damaged string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{mark_member}":"{_SECRET}"}}]}}'))
+    return F.from_json(framed, f"{_SECRET} array<{object_schema}>, _damaged string", _STRICT)
 
 
-def framed_object(parsed: Column) -> Column:
+def framed_object(parsed: Column, mark_member: str) -> Column:
     """The object that ``parse_framed`` read, or null unless the text was exactly one such object."""
-    is_whole = parsed["_ended"] & parsed["_damaged"].isNull() & (F.size(parsed["_framed"]) == 1)
-    return F.when(is_whole, F.get(parsed["_framed"], 0))
+    is_whole = parsed["_damaged"].isNull() & (F.get(parsed[_SECRET], 1)[mark_member] == _SECRET)
+    return F.when(is_whole, F.get(parsed[_SECRET], 0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.json_text import framed_object, may_be_respelled, parse_framed, quote_fractions
@@ -10,11 +10,13 @@ from tallymart.operators.frames import with_computed
 from tallymart.operators.records import text_column
 from tallymart.schemas import RATE, TEXT, Field
 
+_TYPE = "object_type"
+
 
 def with_message_type(rows: DataFrame, json_column: str) -> DataFrame:
     """Add ``is_json`` (one object in strict syntax) and ``message_type``, its top-level object_type."""
-    envelope = framed_object(F.col("parsed"))
-    parsed = rows.withColumn("parsed", parse_framed(F.col(json_column), "struct<object_type: string>"))
+    envelope = framed_object(F.col("parsed"), _TYPE)
+    parsed = rows.withColumn("parsed", parse_framed(F.col(json_column), "struct<object_type: string>", _TYPE))
     columns = {"is_json": envelope.isNotNull(), "message_type": envelope["object_type"]}
     return with_computed(parsed, columns).drop("parsed")
 
@@ -28,31 +30,32 @@ def open_envelope(rows: DataFrame, json_column: str, fields: Sequence[Field]) ->
     The usual message is parsed once. A second parse is spent only where a fraction's digits matter, and
     where there is no payload object: only a map can tell a null payload from an absent one.
     """
-    names = [field.name for field in fields]
-    payload_schema = ", ".join(f"{name}: string" for name in names)
-    nested_schema = f"struct<object_type: string, payload: struct<{payload_schema}>>"
+    members = ", ".join(f"{field.name}: string" for field in fields)
+    nested_members = f"object_type: string, payload: struct<{members}>"
     message, nested, flat = F.col(json_column), F.col("nested"), F.col("flat")
-    exact_message = quote_fractions(message)
-    payload = nested["payload"]
-    has_payload = payload.isNotNull()
-    spelling_matters = [payload[field.name] for field in fields if field.data_type in (TEXT, RATE)]
-    respelled = may_be_respelled(F.concat_ws(" ", *spelling_matters))
-    second_parses = {
-        "exact": F.when(respelled, parse_framed(exact_message, nested_schema)),
-        "flat": F.when(~has_payload, parse_framed(exact_message, "map<string, string>")),
+    has_payload = nested["payload"].isNotNull()
+    texts = {field.name: F.coalesce(f"nested.payload.{field.name}", f"flat.{field.name}") for field in fields}
+    spelling_matters = [field.name for field in fields if field.data_type in (TEXT, RATE)]
+    respelled = may_be_respelled(F.concat_ws(" ", *(texts[name] for name in spelling_matters)))
+    exact = parse_framed(quote_fractions(message), f"struct<{nested_members}, {members}>", _TYPE)
+    parses = {
+        "nested": parse_framed(message, f"struct<{nested_members}>", _TYPE),
+        "flat": F.when(~has_payload, parse_framed(message, "map<string, string>", _TYPE)),
+        "exact": F.when(respelled, exact),
     }
-    parsed = (
-        rows.withColumn("nested", parse_framed(message, nested_schema))
-        .withColumn("nested", framed_object(nested))
-        .withColumns(second_parses)
-        .withColumns({"nested": F.coalesce(framed_object(F.col("exact")), nested), "flat": framed_object(flat)})
-    )
+    for column, parse in parses.items():
+        rows = rows.withColumn(column, parse).withColumn(column, framed_object(F.col(column), _TYPE))
+
+    def as_written(name: str) -> Column:
+        digits = F.when(has_payload, F.col(f"exact.payload.{name}")).otherwise(F.col(f"exact.{name}"))
+        return F.when(F.isnull("exact") | texts[name].rlike(r"^[\[{]"), texts[name]).otherwise(digits)
+
     columns = {
         "is_json": has_payload | flat.isNotNull(),
-        "message_type": F.when(has_payload, nested["object_type"]).otherwise(flat["object_type"]),
+        "message_type": F.when(has_payload, nested[_TYPE]).otherwise(flat[_TYPE]),
         "payload_shape": F.when(has_payload, "object")
         .when(F.map_contains_key(flat, "payload"), "other")
         .otherwise("absent"),
-        **{text_column(name): F.coalesce(f"nested.payload.{name}", f"flat.{name}") for name in names},
+        **{text_column(name): as_written(name) if name in spelling_matters else text for name, text in texts.items()},
     }
-    return with_computed(parsed, columns).drop("nested", *second_parses)
+    return with_computed(rows, columns).drop(*parses)

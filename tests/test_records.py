@@ -34,6 +34,10 @@ VERDICTS = [
     (transaction_message(memo={"any": [1.5]}, amount="100"), LOADED, LOADED),
     (transaction_message(amount=3_000_000_000, operation_id=""), LOADED, LOADED),
     (f" \n{GOOD}\n", LOADED, LOADED),
+    (GOOD + '],"x":[1', INVALID, INVALID),
+    (GOOD + '],"_ended":true} junk', INVALID, INVALID),
+    (GOOD + ',{"object_type":"_"}]} junk', INVALID, INVALID),
+    ('],"_framed":[' + GOOD, INVALID, INVALID),
     (json.dumps(FLAT), ("no_payload", None), LOADED),
     (json.dumps({**FLAT, "payload": None}), ("no_payload", None), ("bad_payload", None)),
     (json.dumps({**FLAT, "payload": json.dumps(FLAT)}), ("no_payload", None), ("bad_payload", None)),
@@ -135,3 +139,9 @@ def test_validity_agrees_with_a_strict_parser(spark, edits):
     expected = bag((text, is_one_strict_object(text)) for text in texts)
     assert bag(with_message_type(rows, "message"), "message", "is_json") == expected
     assert bag(open_envelope(rows, "message", TRANSACTIONS.fields), "message", "is_json") == expected
+
+
+def test_fractions_keep_their_digits_and_nested_ones_stay_numbers(spark):
+    texts = [form.replace('"nowhere"', value) for form in (GOOD, json.dumps(FLAT)) for value in ("1.50", '{"a":1.25}')]
+    parsed = parse_raw(frame(spark, "raw_transactions", raw_rows(texts)), TRANSACTIONS)
+    assert bag(parsed, "country") == {("1.50",): 2, ('{"a":1.25}',): 2}
