@@ -131,16 +131,17 @@ def repeats_per_load_hour(raw: Mapping[RecordKind, DataFrame]) -> DataFrame:
     """Per raw table and hour of storing: rows, and how many repeat a text that was stored before.
 
     A few repeats are producers' retries; an hour made of them is a replayed topic. Texts are compared by
-    their SHA-256 digests, which is all that gets shuffled.
+    their SHA-256 digests, which is all that gets shuffled. Rows without a time of storing form an hour of
+    their own, which counts as the last, and a null text repeats nothing.
     """
     rows = labelled("source_table", {f"raw_{kind.name}": table for kind, table in raw.items()})
-    is_first_hour = F.row_number().over(Window.partitionBy("source_table", "digest").orderBy("load_hour")) == 1
+    hour = F.timestamp_add("HOUR", F.hour("loaded_at"), day_of("loaded_at").cast("timestamp_ntz"))
+    in_order = Window.partitionBy("source_table", "digest").orderBy(F.asc_nulls_last("load_hour"))
+    n_repeats = F.col("n") - (F.row_number().over(in_order) == 1).cast("int")
     return (
-        rows.dropna(subset=["raw_json", "loaded_at"])
-        .select("source_table", F.unhex(F.sha2("raw_json", 256)).alias("digest"), F.window("loaded_at", "1 hour"))
-        .groupBy("source_table", "digest", F.col("window.start").alias("load_hour"))
+        rows.groupBy("source_table", F.unhex(F.sha2("raw_json", 256)).alias("digest"), hour.alias("load_hour"))
         .agg(F.count("*").alias("n"))
-        .withColumn("n_repeats", F.col("n") - is_first_hour.cast("int"))
+        .withColumn("n_repeats", F.when(F.isnotnull("digest"), n_repeats).otherwise(0))
         .groupBy("source_table", "load_hour")
         .agg(F.sum("n").alias("n_rows"), F.sum("n_repeats").alias("n_repeats"))
     )

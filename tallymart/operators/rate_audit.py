@@ -69,21 +69,27 @@ def inconsistent_triangles(rates: DataFrame, tolerance_percent: int = 1) -> Data
 def rate_spikes(rates: DataFrame, max_change_percent: int = 20) -> DataFrame:
     """The quotes that lie far from the median of their pair's last seven closes, such as a slipped point.
 
-    The mart applies every quote, so one of these distorts a whole day. Unlike the triangle check, this
+    The mart applies every quote, so one of these distorts a whole day. Every complete quote is therefore
+    judged, also a zero or negative one, while only usable quotes make closes. Unlike the triangle check, this
     needs no other pair; it does need three earlier closes. Of two middle values, the lower is taken.
     """
-    quotes = usable_quotes(rates)
-    week_before = Window.partitionBy(*PAIR).orderBy("rate_date").rowsBetween(-7, -1)
+    quotes = rates.dropna().withColumnsRenamed({"date_update": "quoted_at", "currency_with_div": "rate"}).distinct()
+    quotes = quotes.withColumn("rate_date", day_of("quoted_at"))
+    by_day = Window.partitionBy(*PAIR).orderBy("rate_date")
+    week_up_to = F.sort_array(F.collect_list("rate").over(by_day.rowsBetween(-6, 0))).alias("closes")
+    weeks = closing_quotes(usable_quotes(rates)).select(*PAIR, "rate_date", week_up_to)
+    week_before = F.last("closes", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     baselines = (
-        closing_quotes(quotes)
-        .withColumn("closes", F.sort_array(F.collect_list("rate").over(week_before)))
+        quotes.select(*PAIR, "rate_date")
+        .distinct()
+        .join(weeks, [*PAIR, "rate_date"], "left")
+        .withColumn("closes", week_before)
         .where(F.size("closes") >= 3)
         .select(*PAIR, "rate_date", F.get("closes", ((F.size("closes") - 1) / 2).cast("int")).alias("usual_rate"))
     )
     rate, usual = F.col("rate"), F.col("usual_rate")
     return (
-        quotes.withColumn("rate_date", day_of("quoted_at"))
-        .join(baselines, [*PAIR, "rate_date"])
+        quotes.join(baselines, [*PAIR, "rate_date"])
         .where(F.abs(rate - usual) * 100 > usual * max_change_percent)
         .select(*PAIR, "quoted_at", rate, usual, (rate.cast("double") / usual.cast("double")).alias("factor"))
     )
