@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 from tallymart.functions.times import day_range
 from tallymart.plans import csv_load, derived_tables, imports, incremental, maintenance, mart, raw_load, routes
 from tallymart.plans.operation_state import OPERATION_STATE, merge_status_reports
+from tallymart.plans.reports import replace_and_report
 from tallymart.queries.catalog import all_queries
-from tallymart.schemas import RATES, RECORD_KINDS, REPORTING_CURRENCY, TRANSACTIONS
+from tallymart.schemas import RATES, REPORTING_CURRENCY, TRANSACTIONS
 from tallymart.session import build_session
+from tallymart.sources.database_layers import DatabaseLayers
 from tallymart.sources.dataset import Dataset
 from tallymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from tallymart.sources.topic import ArchivedTopic, KafkaTopic, MessageSource
-from tallymart.sources.warehouse import LAYERS, RAW, STAGING, Warehouse, create_layers
+from tallymart.sources.warehouse import LAYERS, MART, RAW, STAGING, Warehouse, create_layers
 from tallymart.streaming import ingest, monitors, rates, sessions, turnover
 from tallymart.streaming.runner import StreamSettings
 
@@ -78,6 +80,12 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     STREAM_JOBS[args.job](_warehouse(spark, args), _source(args), _settings(args)).awaitTermination()
 
 
+def stream_to_database(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topic into the raw or the staging tables of an SQL database."""
+    database = Database(args.jdbc_url, _login(args.database_login_file), args.batch_size)
+    STREAM_JOBS[args.layer](DatabaseLayers(spark, database), _source(args), _settings(args)).awaitTermination()
+
+
 def watch_csv(spark: SparkSession, args: Arguments) -> None:
     """Load transaction files as they land in a folder."""
     ingest.stream_csv_arrivals(_warehouse(spark, args), args.folder, _settings(args)).awaitTermination()
@@ -143,13 +151,15 @@ def dedupe(spark: SparkSession, args: Arguments) -> None:
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
-    """Append days of the raw layer (by load day) or of staging to the tables of an SQL database."""
+    """Copy days of a layer (raw by load day) to an SQL database. Repeating it leaves one copy of each day."""
     warehouse, database, days = _warehouse(spark, args), _database(args), day_range(args.first, args.last)
-    for kind in RECORD_KINDS:
-        if args.layer == "raw":
-            database.append_raw(warehouse.raw(kind).read(days), RAW[kind].name)
-        else:
-            database.append(warehouse.read_staging(kind, days), STAGING[kind].name)
+    if args.layer == "raw":
+        for spec in RAW.values():
+            database.append_raw(warehouse.table(spec).read(days), spec.name)
+        return
+    copies = DatabaseLayers(spark, database)
+    for spec in STAGING.values() if args.layer == "staging" else [MART]:
+        replace_and_report(copies.table(spec), warehouse.table(spec).read(days), days)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -188,6 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--data-dir", required=True, help="folder of the snapshots")
     option("--clustered", action="store_true", help="spread rows over files by the tables' keys")
     add(stream, warehouse, streaming, topic)("job", choices=STREAM_JOBS)
+    second_login = _database_options(required=True, login_option="--database-login-file")
+    add(stream_to_database, streaming, topic, second_login)("layer", choices=["raw", "staging"])
     add(watch_csv, warehouse, streaming)("--folder", required=True, help="folder that the files land in")
     add(load_raw, warehouse, days, _database_options(required=False))
     add(load_csv, warehouse, days)("--folder", required=True, help="folder of the CSV export")
@@ -200,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", choices=[*DAILY_TABLES, *UPSERT_TABLES])
     option("--before", type=date.fromisoformat, help="spare this day and later ones, which a stream may be writing")
     add(dedupe, warehouse, days)
-    add(export, warehouse, days, _database_options(required=True))("layer", choices=["raw", "staging"])
+    add(export, warehouse, days, _database_options(required=True))("layer", choices=["raw", "staging", "mart"])
     option = add(query)
     option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     option("--data-dir", required=True, help="folder of the snapshots, or a warehouse's location")
@@ -225,10 +237,10 @@ def _option_groups() -> list[argparse.ArgumentParser]:
     return groups
 
 
-def _database_options(required: bool) -> argparse.ArgumentParser:
+def _database_options(required: bool, login_option: str = "--login-file") -> argparse.ArgumentParser:
     group = argparse.ArgumentParser(add_help=False)
     group.add_argument("--jdbc-url", required=required, help="address of the SQL database")
-    group.add_argument("--login-file", type=Path, help="JSON object of connection properties, such as the user")
+    group.add_argument(login_option, type=Path, help="JSON object of connection properties, such as the user")
     group.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per insert or fetch")
     return group
 
@@ -242,13 +254,13 @@ def _settings(args: Arguments) -> StreamSettings:
 
 
 def _source(args: Arguments) -> MessageSource:
-    return ArchivedTopic(args.archive) if args.archive else KafkaTopic(*args.kafka, **_login(args))
+    return ArchivedTopic(args.archive) if args.archive else KafkaTopic(*args.kafka, **_login(args.login_file))
 
 
 def _database(args: Arguments) -> Database:
-    return Database(args.jdbc_url, _login(args), args.batch_size)
+    return Database(args.jdbc_url, _login(args.login_file), args.batch_size)
 
 
-def _login(args: Arguments) -> dict[str, str]:
+def _login(file: Path | None) -> dict[str, str]:
     """Logins come from a file, so that they show up neither in the process list nor in a scheduler's log."""
-    return json.loads(args.login_file.read_text()) if args.login_file else {}
+    return json.loads(file.read_text()) if file else {}

@@ -12,11 +12,11 @@ from tallymart.schemas import RATE, TEXT, TIME, Field
 
 WHOLE_NUMBER_FORM = r"\A *[+-]?[0-9]+ *\z"
 RATE_FORM = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = r"Z|[+-][0-9]{2}:[0-9]{2}"
-TIME_FORM = rf"\A({_DATE}(?:\z|[ T]{_CLOCK}))(?:{_ZONE})?\z"
+TIME_FORM = rf"\A({DATE_FORM}(?:\z|[ T]{_CLOCK}))(?:{_ZONE})?\z"
 
 
 def to_whole_number(text: Column, data_type: str) -> Column:

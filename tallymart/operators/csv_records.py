@@ -4,42 +4,56 @@ Lines come as rows of ``line_text`` with a column that tells the file and a ``li
 file's lines. They are never shuffled: only the headers travel, so one huge file costs nothing extra.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.csv_text import split_cells, unquote
+from tallymart.functions.times import Days, day_of, on_days
 from tallymart.operators.frames import with_computed
 from tallymart.operators.records import bad_records, good_records, misfits, text_column, type_fields
 from tallymart.runtime import broadcast_if_small
-from tallymart.schemas import RecordKind
+from tallymart.schemas import Field, RecordKind
 
+# A file's name and the places of its fields take no more than this.
+_LAYOUT_BYTES = 400
 
-def first_lines(lines: DataFrame, *file_columns: str) -> DataFrame:
-    """The first line of each file, as ``header_no`` and ``header``."""
-    return lines.groupBy(*file_columns).agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
 
+def first_lines(lines: DataFrame, file_column: str) -> DataFrame:
+    """The first line of each file, as ``header_no`` and ``header``. Finding its number first spares a sort."""
+    numbers = lines.groupBy(file_column).agg(F.min("line_no").alias("line_no"))
+    first = lines.join(broadcast_if_small(numbers), [file_column, "line_no"])
+    return first.select(file_column, F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
 
-def check_lines(lines: DataFrame, kind: RecordKind, file_column: str) -> DataFrame:
+
+def check_lines(
+    lines: DataFrame, kind: RecordKind, file_column: str, headers: DataFrame | None = None, days: Days | None = None
+) -> DataFrame:
     """Type every non-empty line by its file's header, and tell whether it can be loaded.
 
     Adds the kind's fields, ``reason`` (``bad_encoding`` or ``bad_value``), ``bad_field`` and ``n_bad_fields``.
     A field missing from the line or the header is empty, which is fine for text but no number or time.
-    Headers are still there, as bad lines; ``header_no`` and ``like_header`` help to tell them.
+    Headers are still there, as bad lines that are ``like_header``. Unless ``headers`` gives each file's
+    ``header``, they are searched for among the lines, which also adds ``header_no``.
+
+    With ``days``, the time is typed first, and only the lines of those days or without a real time go on.
     """
+    headers = first_lines(lines, file_column) if headers is None else headers
     places = ((F.array_position("names", name) - 1).cast("int").alias(name) for name in kind.field_names)
     layouts = (
-        first_lines(lines, file_column)
-        .withColumn("names", F.transform(split_cells(F.col("header")), unquote))
-        .select(file_column, "header_no", F.xxhash64("header").alias("header_hash"), F.struct(*places).alias("place"))
+        headers.withColumn("names", F.transform(split_cells(F.col("header")), unquote))
+        .withColumns({"header_hash": F.xxhash64("header"), "place": F.struct(*places)})
+        .drop("header", "names")
     )
-    bound = lines.where(F.col("line_text") != "").join(broadcast_if_small(layouts), file_column)
+    bound = lines.where(F.col("line_text") != "").join(broadcast_if_small(layouts, _LAYOUT_BYTES), file_column)
 
-    cells = with_computed(bound, {"cells": split_cells(F.col("line_text"))})
-    picked = {text_column(name): F.coalesce(F.get("cells", f"place.{name}"), F.lit("")) for name in kind.field_names}
-    texts = {column: unquote(F.col(column)) for column in picked}
-    typed = type_fields(cells.withColumns(picked).withColumns(texts), kind.fields)
+    typed, fields = with_computed(bound, {"cells": split_cells(F.col("line_text"))}), kind.fields
+    if days is not None:
+        timed = _type_cells(typed, [field for field in fields if field.name == kind.time_field])
+        typed = timed.where(on_days(day_of(kind.time_field), [*days, None]))
+        fields = [field for field in fields if field.name != kind.time_field]
+    typed = _type_cells(typed, fields)
 
     bad_fields = misfits(kind)
     bad_field = F.coalesce(*bad_fields)
@@ -49,7 +63,7 @@ def check_lines(lines: DataFrame, kind: RecordKind, file_column: str) -> DataFra
         F.when(~F.is_valid_utf8("line_text"), "bad_encoding").when(bad_field.isNotNull(), "bad_value").alias("reason"),
         bad_field.alias("bad_field"),
         sum(name.isNotNull().cast("int") for name in bad_fields).alias("n_bad_fields"),
-        "header_no",
+        *headers.drop(file_column, "header").columns,
         (F.xxhash64("line_text") == F.col("header_hash")).alias("like_header"),
     )
 
@@ -70,3 +84,9 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     readable = F.make_valid_utf8("line_text").alias("line_text")
     bad = bad_records(checked).select("file_name", "reason", "bad_field", readable, "like_header")
     return bad.exceptAll(bad.where("like_header").distinct()).drop("like_header")
+
+
+def _type_cells(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    picked = {text_column(field.name): F.coalesce(F.get("cells", f"place.{field.name}"), F.lit("")) for field in fields}
+    texts = {column: unquote(F.col(column)) for column in picked}
+    return type_fields(rows.withColumns(picked).withColumns(texts), fields)

@@ -36,6 +36,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def missing_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """As ``rows.exceptAll(stored)`` where ``keys`` tell different rows apart, reading only the keys of ``stored``."""
+    offered = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_offered"))
+    counted = join_null_safe(offered, stored.groupBy(*keys).agg(F.count("*").alias("n_stored")), keys, "left")
+    n_missing = F.col("n_offered") - F.coalesce("n_stored", F.lit(0))
+    copies = F.explode(F.sequence(F.lit(1), n_missing)).alias("copy_no")
+    return counted.where(n_missing > 0).select(*rows.columns, copies).drop("copy_no")
+
+
 def top_per_group(rows: DataFrame, keys: list[str], order: Iterable[Column], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 

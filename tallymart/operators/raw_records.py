@@ -3,15 +3,19 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.json_text import may_hide_ascii
+from tallymart.functions.times import on_days
+from tallymart.functions.values import DATE_FORM
 from tallymart.operators.envelope import open_envelope, with_message_type
 from tallymart.operators.frames import with_computed
 from tallymart.operators.records import bad_records, good_records, misfits, text_of, type_fields
 from tallymart.schemas import RecordKind
 
+RECORD_DAY = "record_day"
+
 
 def scan_raw(raw: DataFrame, kind: RecordKind) -> DataFrame:
     """The raw rows that hold valid JSON of ``kind``. The type inside decides, not the stored column."""
@@ -53,13 +57,28 @@ def raw_rejects(checked: DataFrame, kind: RecordKind) -> DataFrame:
     return bad_records(checked).select(source_table, "id", "reason", "bad_field", "raw_json", "loaded_at")
 
 
+def shown_day(kind: RecordKind) -> Column:
+    """The only day that the record in ``raw_json`` can belong to, found at a fraction of a parse's cost.
+
+    It is null if the text shows no date, several, or an impossible one, or could hide one behind escapes.
+    """
+    text = F.col("raw_json")
+    dates = F.array_distinct(F.regexp_extract_all(text, F.lit(rf'"{kind.time_field}"\s*:\s*"({DATE_FORM})'), 1))
+    return F.when(~may_hide_ascii(text), F.array_join(dates, "&").try_cast("date"))
+
+
 def skip_other_days(raw: DataFrame, kind: RecordKind, days: Collection[date]) -> DataFrame:
-    """Leave out rows that plainly belong before or after ``days``, at a fraction of a parse's cost.
+    """Leave out rows that plainly belong to other days. Those without a ``shown_day`` are for the parser to judge.
 
-    A record may be stored at any time, so a daily load has to look at the whole raw table. Rows whose
-    text shows no date, or could hide one behind escapes, are kept for the parser to judge.
+    The warehouse's raw tables store that day and are sorted by it, so Parquet skips the texts of other days.
+    A raw table from elsewhere has to be scanned.
     """
-    pattern = rf'"{kind.time_field}"\s*:\s*"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})'
-    dated = with_computed(raw, {"dates": F.regexp_extract_all("raw_json", F.lit(pattern), 1)})
-    elsewhere = (F.array_max("dates") < min(days).isoformat()) | (F.array_min("dates") > max(days).isoformat())
-    return dated.where(~F.coalesce(elsewhere, F.lit(False)) | may_hide_ascii(F.col("raw_json"))).drop("dates")
+    if RECORD_DAY not in raw.columns:
+        raw = with_computed(raw, {RECORD_DAY: shown_day(kind)})
+    return raw.where(on_days(F.col(RECORD_DAY), [*days, None]))
+
+
+def assign_raw_id(rows: DataFrame, first_id: int, n_tasks: int) -> DataFrame:
+    """Add a unique ``id`` from ``first_id`` on, without a shuffle: the tasks take the numbers in turns."""
+    count_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    return rows.coalesce(n_tasks).withColumn("id", count_in_task * n_tasks + F.spark_partition_id() + first_id)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import Day, day_of, day_range, on_days
+from tallymart.functions.times import Day, Days, day_range
 from tallymart.operators.csv_records import check_csv, check_lines, rejected_lines
 from tallymart.operators.frames import labelled, union_all
 from tallymart.operators.load_audit import with_running_total
@@ -32,6 +32,7 @@ CSV_QUARANTINE = TableSpec(
         "n_bad_fields": "int",
         "line_text": "string",
     },
+    identity=("source_table", "file_no", "line_no"),
 )
 
 
@@ -54,14 +55,13 @@ def csv_to_staging(
     """Add the unseen rates of the history file, then replace the run dates' transactions from the others.
 
     A missing file is logged and a bad line goes to the table ``rejected_lines``; neither stops the load.
+    The export is read once. A bad transaction line is set aside by the run of its day, or by any run if it has none.
     """
     spark, days = warehouse.spark, day_range(first, last)
     csv_files.warn_of_missing_files(spark, folder, expected_files)
-    all_lines = _check_files(csv_files.read_transactions_csv(spark, folder), TRANSACTIONS)
-    is_needed = F.isnotnull("reason") | on_days(day_of(TRANSACTIONS.time_field), days)
     with (
         cached(_check_files(csv_files.read_rates_csv(spark, folder), RATES)) as rates,
-        cached(all_lines.where(is_needed)) as transactions,
+        cached(_check_files(csv_files.read_transactions_csv(spark, folder), TRANSACTIONS, days)) as transactions,
     ):
         loadable = good_records(transactions, TRANSACTIONS, "file_no")
         n_new_rates, rows_per_file = side_by_side(
@@ -99,8 +99,8 @@ def quarantine_csv(warehouse: Warehouse, archives: Mapping[RecordKind, DataFrame
     warehouse.table(CSV_QUARANTINE).append_absent(bad)
 
 
-def _check_files(lines: DataFrame, kind: RecordKind) -> DataFrame:
-    return without_good_text(check_lines(lines, kind, "file_name"), "line_text")
+def _check_files(lines: DataFrame, kind: RecordKind, days: Days | None = None) -> DataFrame:
+    return without_good_text(check_lines(lines, kind, "file_name", csv_files.read_headers(lines), days), "line_text")
 
 
 def _rows_per_file(loadable: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import Day, date_literal, day_range
 from tallymart.plans.reports import RowsPerDay
 from tallymart.runtime import broadcast_if_counted_small, materialize
 from tallymart.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from tallymart.sources.file_swap import finish_swap, swap_files
 from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import Warehouse
 
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_PLAN_ROW_BYTES = 128
+
 
 def compact(
     table: Table, before: Day | None = None, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
@@ -26,34 +29,36 @@ def compact(
     Only the days ``before`` a date are touched if one is given. The raw stream writes to the current load
     day alone, so it can keep running while earlier ones are compacted.
 
-    Days that are already in shape are not read. Tiny files are mostly overhead and so overstate the size
-    of their rows; if the merged files come out small for that reason, a further pass merges those.
+    Only the small files are read, and their rows are written once. Tiny files are mostly overhead and so
+    overstate the size of their rows; if the merged files come out small for that reason, a further pass merges those.
     """
+    finish_swap(table)
     while True:
         files = table.files() if before is None else table.files().where(F.col("day") < date_literal(before))
-        plan = materialize(_files_wanted(files, small_bytes, target_bytes))
-        wanted = dict(plan.collect())
-        if not wanted and not table.was_interrupted():
+        plan = materialize(_files_to_merge(files, small_bytes, target_bytes))
+        per_day = plan.groupBy("day", "n_wanted").count().collect()
+        if not per_day:
             return
-        log.info("%s: merging %d days into %d files", table.spec.name, len(wanted), sum(wanted.values()))
-        day = F.col(table.spec.day_column)
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        new_file = F.pmod("place", F.coalesce("n_wanted", F.lit(1)))
-        with table.rewriting(wanted) as rows:
-            planned = rows.withColumn("place", place).join(
-                broadcast_if_counted_small(plan, len(wanted)), day.eqNullSafe(F.col("day")), "left"
-            )
-            table.overwrite_days(planned.repartition(sum(wanted.values()) + 1, day, new_file), keep_tasks=True)
-
-
-def _files_wanted(files: DataFrame, small_bytes: int, target_bytes: int) -> DataFrame:
-    """The days with several small files, and into how many, always fewer than now, each should go."""
-    n_wanted = F.greatest(F.least(F.floor(F.sum("length") / target_bytes), F.count("*") - 1), F.lit(1))
+        days, n_wanted, n_small = zip(*per_day)
+        log.info("%s: merging %d files of %d days into %d", table.spec.name, sum(n_small), len(days), sum(n_wanted))
+        small = table.read_stored(days).where(F.col("_metadata.file_size") < small_bytes)
+        planned = small.select("*", "_metadata.file_name", "_metadata.row_index").join(
+            broadcast_if_counted_small(plan, sum(n_small), _PLAN_ROW_BYTES), "file_name"
+        )
+        day, new_file = F.col(table.spec.day_column), F.pmod(F.xxhash64("file_name", "row_index"), "n_wanted")
+        swap_files(table, plan, planned.where(day.eqNullSafe(F.col("day"))).repartition(sum(n_wanted), day, new_file))
+
+
+def _files_to_merge(files: DataFrame, small_bytes: int, target_bytes: int) -> DataFrame:
+    """The small files of days that have several, and into how many, always fewer, those of the day should go."""
+    day = Window.partitionBy("day")
+    n_full = F.floor(F.sum("length").over(day) / target_bytes)
     return (
-        files.groupBy("day")
-        .agg(n_wanted.alias("n_wanted"), F.count_if(F.col("length") < small_bytes).alias("n_small"))
+        files.where(F.col("length") < small_bytes)
+        .withColumn("n_small", F.count("*").over(day))
+        .withColumn("n_wanted", F.greatest(F.least(n_full, F.col("n_small") - 1), F.lit(1)))
         .where(F.col("n_small") > 1)
-        .select("day", "n_wanted")
+        .select("day", F.substring_index("path", "/", -1).alias("file_name"), "n_wanted")
     )
 
 
@@ -85,5 +90,6 @@ def write_without_copies(counted: DataFrame, table: Table) -> RowsPerDay:
 def dedupe_staging(warehouse: Warehouse, first: Day | None = None, last: Day | None = None) -> RowsPerDay:
     """Repair staging after a topic was replayed: keep one copy of each row, on the given days or on all."""
     table = warehouse.staging(TRANSACTIONS)
+    finish_swap(table)
     with table.rewriting(day_range(first, last) if first else None) as rows:
         return write_without_copies(materialize(count_copies(rows)), table)

@@ -9,11 +9,11 @@ from tallymart.plans.reports import LoadReport, replace_and_report
 from tallymart.runtime import materialize
 from tallymart.schemas import RATES, REPORTING_CURRENCY, TRANSACTIONS
 from tallymart.sources.dataset import Dataset
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Layers
 
 
 def refresh_global_metrics(
-    warehouse: Warehouse,
+    warehouse: Layers,
     first: Day,
     last: Day | None = None,
     target: int = REPORTING_CURRENCY,
@@ -27,7 +27,7 @@ def refresh_global_metrics(
 
 
 def refresh_days(
-    warehouse: Warehouse, days: Collection[date], target: int = REPORTING_CURRENCY, staging: Dataset | None = None
+    warehouse: Layers, days: Collection[date], target: int = REPORTING_CURRENCY, staging: Dataset | None = None
 ) -> LoadReport:
     """As ``refresh_global_metrics``, for any set of days.
 

@@ -9,31 +9,31 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import Day, day_range
 from tallymart.operators.frames import union_all
-from tallymart.operators.raw_records import check_raw, raw_rejects, skip_other_days
+from tallymart.operators.raw_records import assign_raw_id, check_raw, raw_rejects, skip_other_days
 from tallymart.operators.records import good_records, without_good_text
 from tallymart.operators.repairs import repair_raw
 from tallymart.plans.reports import LoadReport, replace_and_report
 from tallymart.runtime import cached, materialize, side_by_side
 from tallymart.schemas import RECORD_KINDS, RecordKind
-from tallymart.sources.tables import Table
-from tallymart.sources.warehouse import RAW_QUARANTINE, Warehouse
+from tallymart.sources.tables import REPLAY_OF, Table
+from tallymart.sources.warehouse import RAW_QUARANTINE, Layers, Warehouse
 
 RawLayer = Mapping[RecordKind, DataFrame]
 
 
-def raw_to_staging(
-    warehouse: Warehouse, first: Day, last: Day | None = None, raw: RawLayer | None = None
-) -> LoadReport:
+def raw_to_staging(warehouse: Layers, first: Day, last: Day | None = None, raw: RawLayer | None = None) -> LoadReport:
     """Replace the run dates ``first`` to ``last`` in both staging tables with their good raw records.
 
     ``raw`` defaults to the warehouse's own raw tables. They are read and parsed once however long the
-    range is. A run date without records is cleared; bad records go to the quarantine table.
+    range is. A run date without records is cleared; bad records of the run dates, and those that belong to no
+    real date, go to the quarantine table.
     """
     days = day_range(first, last)
+    raw = raw or {kind: warehouse.raw(kind).read_stored() for kind in RECORD_KINDS}
     with ExitStack() as stack:
         checked = {
             kind: stack.enter_context(cached(check_for_load(skip_other_days(rows, kind, days), kind)))
-            for kind, rows in (raw or warehouse.read_raw_layer()).items()
+            for kind, rows in raw.items()
         }
         loads = [
             partial(replace_and_report, warehouse.staging(kind), good_records(rows, kind), days)
@@ -53,17 +53,21 @@ def quarantine_raw(warehouse: Warehouse, raw: RawLayer | None = None) -> None:
 def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """Mend what can be mended in the quarantine table and store it in the raw layer again; return those rows.
 
-    A mended copy gets the negated id of its original, which streams never assign, so a second replay
-    adds nothing. The next load of its day, or the next incremental run, takes it to the mart.
+    A mended copy notes its original's id in ``replay_of``, so a second replay adds nothing. Its own id lies
+    below zero and below all others, where no stream assigns any. The next load of its day, or the next
+    incremental run, takes it to the mart.
     """
     quarantined = warehouse.table(RAW_QUARANTINE).read()
 
     def replay(kind: RecordKind, table: Table) -> DataFrame:
-        replayed = table.read().where(F.col("id") < 0).select((-F.col("id")).alias("id"))
-        waiting = quarantined.where((F.col("source_table") == table.spec.name) & (F.col("id") > 0))
-        mended = materialize(repair_raw(waiting.join(replayed, "id", "left_anti"), kind))
+        stored, own = table.read_stored(), quarantined.where(F.col("source_table") == table.spec.name)
+        waiting = own.join(stored.select(F.col(REPLAY_OF).alias("id")), "id", "left_anti")
+        mended = materialize(repair_raw(waiting, kind))
+        lowest_id = stored.select("id").union(own.select("id")).agg(F.least(F.min("id"), F.lit(0))).first()[0]
+        n_tasks = warehouse.spark.sparkContext.defaultParallelism
+        numbered = assign_raw_id(mended.withColumnRenamed("id", REPLAY_OF), 1 - lowest_id, n_tasks)
         stamp = {"id": -F.col("id"), "object_type": F.lit(kind.object_type), "loaded_at": F.localtimestamp()}
-        table.append(mended.withColumns(stamp))
+        table.append_unshuffled(numbered.withColumns(stamp))
         return mended.select(F.lit(table.spec.name).alias("source_table"), "*")
 
     replays = [partial(replay, kind, warehouse.raw(kind)) for kind in RECORD_KINDS]
@@ -75,7 +79,7 @@ def check_for_load(raw: DataFrame, kind: RecordKind) -> DataFrame:
     return without_good_text(check_raw(raw.select("id", "raw_json", "loaded_at"), kind), "raw_json")
 
 
-def set_aside(warehouse: Warehouse, checked: RawLayer, only_among: Column | None = None) -> None:
+def set_aside(warehouse: Layers, checked: RawLayer, only_among: Column | None = None) -> None:
     """Add the bad records of ``checked`` to the quarantine table, unless they are there already."""
     rejects = union_all(raw_rejects(rows, kind) for kind, rows in checked.items())
     warehouse.table(RAW_QUARANTINE).append_absent(rejects, only_among)

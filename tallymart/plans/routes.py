@@ -11,13 +11,13 @@ from tallymart.plans.raw_load import RawLayer, raw_to_staging
 from tallymart.plans.reports import LoadReport
 from tallymart.schemas import REPORTING_CURRENCY
 from tallymart.sources.topic import MessageSource
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Layers, Warehouse
 from tallymart.streaming.ingest import stream_to_raw, stream_to_staging
 from tallymart.streaming.runner import StreamSettings
 
 
 def backfill_from_raw(
-    warehouse: Warehouse,
+    warehouse: Layers,
     first: Day,
     last: Day | None = None,
     target: int = REPORTING_CURRENCY,

@@ -5,11 +5,14 @@ and so on, each starting with the header. Files are read as UTF-8 text, so a lar
 tasks and a damaged line harms no other.
 """
 
+import codecs
 import itertools
+import json
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.csv_records import first_lines
@@ -24,9 +27,6 @@ FILE_STEMS = {TRANSACTIONS: "transactions_batch_{file_no}", RATES: "currencies_h
 FILE_PATTERNS = {TRANSACTIONS: "transactions_batch_*.csv", RATES: "currencies_history{.csv,.part*.csv}"}
 USUAL_FILE_COUNT = 10
 
-MIN_PART_LINES = 100_000
-MAX_PART_LINES = 8_000_000
-
 _FILE_NO = r"_(-?[0-9]+)(?:\.part[0-9]+)?\.csv$"
 _PART_NO = r"\.part([0-9]+)\.csv$"
 _LINE_NOS_PER_PART = 1 << 44
@@ -45,6 +45,26 @@ def read_rates_csv(spark: SparkSession, folder: str) -> DataFrame:
     return lines.withColumn("line_no", part_no * _LINE_NOS_PER_PART + F.col("line_no"))
 
 
+def read_headers(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``header`` of each file that ``lines`` is read from. Only a file's first line is fetched."""
+    spark = lines.sparkSession
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+
+    def name_and_header(uri: str) -> tuple[str, str]:
+        path, line = hadoop.fs.Path(spark._jvm.java.net.URI(uri)), hadoop.io.Text()
+        reader = hadoop.util.LineReader(path.getFileSystem(settings).open(path), b"\n")
+        try:
+            reader.readLine(line)
+        finally:
+            reader.close()
+        return path.getName(), bytes(line.copyBytes()).removeprefix(codecs.BOM_UTF8).removesuffix(b"\r").hex()
+
+    with ThreadPoolExecutor() as pool:
+        headers = json.dumps(dict(pool.map(name_and_header, lines.inputFiles())))
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.from_json(F.lit(headers), "map<string, string>")))
+    return listed.select(F.col("key").alias("file_name"), F.unhex("value").cast("string").alias("header"))
+
+
 def watch_transactions_csv(spark: SparkSession, folder: str, max_batch_files: int) -> DataFrame:
     """A stream of the lines of transaction files as they land. Apply ``with_line_order`` to each batch."""
     options = {**_options(TRANSACTIONS), **ANY_FILE_AGE, "maxFilesPerTrigger": max_batch_files}
@@ -78,28 +98,17 @@ def warn_of_missing_files(spark: SparkSession, folder: str, expected_files: int)
 def restore_csv_files(lines: DataFrame, kind: RecordKind, folder: str, part_lines: int | None = None) -> None:
     """Write archived lines (``file_no``, ``line_no``, ``line_text``) back as the files they came from.
 
-    A file longer than ``part_lines`` is written in parts, so that no task has to write all of it. Each
-    file appears under its final name only when it is complete.
+    Each ``file_no`` becomes one file, unless ``part_lines`` asks for a part for every so many line numbers.
+    A file appears under its final name only when it is complete.
     """
-    spark = lines.sparkSession
-    if part_lines is None:
-        even_share = lines.count() // spark.sparkContext.defaultParallelism
-        part_lines = min(max(even_share, MIN_PART_LINES), MAX_PART_LINES)
-    in_parts = lines.withColumn("part", F.expr(f"line_no div {part_lines}"))
-    parts_in_order = Window.partitionBy("file_no").orderBy("part")
-    extra_headers = (
-        first_lines(in_parts, "file_no", "part")
-        .withColumns({"line_text": F.first("header").over(parts_in_order), "nth": F.row_number().over(parts_in_order)})
-        .where(F.col("nth") > 1)
-        .select("file_no", "part", "line_text")
-    )
+    # A literal part would be folded out of the sort order, and the writer would then sort again without line_no.
+    in_parts = lines.withColumn("part", F.col("line_no") * 0) if part_lines is None else _in_parts(lines, part_lines)
     in_order = (
-        union_all([in_parts, extra_headers])
-        .repartition("file_no", "part")
+        in_parts.repartition("file_no", "part")
         .sortWithinPartitions("file_no", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
     )
-    export = Folder(spark, folder)
+    export = Folder(lines.sparkSession, folder)
     with export.work_area() as area:
         in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file_no", "part").text(area.path)
         written = sorted((*_file_and_part(path), path) for path in area.find("file_no=*/part=*/part-*"))
@@ -109,6 +118,19 @@ def restore_csv_files(lines: DataFrame, kind: RecordKind, folder: str, part_line
                 export.publish(path, f"{stem}.part{nth}.csv" if nth else f"{stem}.csv")
 
 
+def _in_parts(lines: DataFrame, part_lines: int) -> DataFrame:
+    """``lines`` with their ``part``, and a copy of the header, without a ``line_no``, for each part but the first."""
+    in_parts = lines.withColumn("part", F.expr(f"line_no div {part_lines}"))
+    extra_headers = (
+        in_parts.select("file_no", "part")
+        .distinct()
+        .join(first_lines(lines, "file_no"), "file_no")
+        .where(F.col("part") > F.expr(f"header_no div {part_lines}"))
+        .select("file_no", "part", F.col("header").alias("line_text"))
+    )
+    return union_all([in_parts, extra_headers])
+
+
 def _file_and_part(path: str) -> tuple[int, int]:
     file_no, part = (int(level.partition("=")[2]) for level in path.split("/")[-3:-1])
     return file_no, part

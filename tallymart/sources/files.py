@@ -1,7 +1,7 @@
 """File names and folders, through the same Hadoop file systems that Spark reads: local, HDFS, S3 and more."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,16 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(self._as_path(finished_file), target):
             raise OSError(f"Cannot create {target.toString()}; it may already exist")
 
+    def data_files(self) -> set[str]:
+        """The names of the files here that Spark reads."""
+        return {path.rpartition("/")[2] for path in self.find("[^._]*")}
+
+    def take(self, source: "Folder", names: Iterable[str]) -> None:
+        """Move the files ``names`` from ``source`` into this folder."""
+        self.create()
+        for name in names:
+            self.publish(f"{source.path}/{name}", name)
+
     @contextmanager
     def work_area(self) -> Iterator["Folder"]:
         """A new subfolder, hidden from Spark's readers by its name, that lasts as long as the block."""

@@ -5,21 +5,24 @@ and go. A table takes one writing job at a time; only a rewrite of other days ma
 """
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import Days, day_of, on_days
+from tallymart.operators.frames import missing_from
 from tallymart.schemas import ddl
 from tallymart.sources.files import Folder
 
 LOAD_ID = "load_id"
 FILE_NO = "file_no"
-PROVENANCE_TYPES = {LOAD_ID: "string", FILE_NO: "bigint"}
+REPLAY_OF = "replay_of"
+PROVENANCE_TYPES = {LOAD_ID: "string", FILE_NO: "bigint", REPLAY_OF: "bigint"}
 
 # Up to this many rows, no day of a write is too large for a single task.
 FEW_ROWS = 500_000
@@ -28,6 +31,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SAFETY_SUFFIX = "_safety"
 
 
+class Derived(NamedTuple):
+    """A narrow storage column that is worked out on writing, so that readers need not open a wide one."""
+
+    name: str
+    data_type: str
+    value: Callable[[], Column]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The declared columns of a table and how its files are laid out.
@@ -35,6 +46,7 @@ class TableSpec:
     ``day_column`` partitions the table. It is one of ``columns``, or else a storage column holding the
     date of ``day_source``. ``provenance`` lists further storage columns, which tell where a row came from.
     Files are sorted by ``sort_keys``; a clustered write also keeps rows equal in ``spread_keys`` together.
+    ``identity`` names stored columns that are enough to tell different rows apart.
     """
 
     name: str
@@ -44,16 +56,23 @@ class TableSpec:
     sort_keys: tuple[str, ...] = ()
     spread_keys: tuple[str, ...] = ()
     provenance: tuple[str, ...] = ()
+    derived: tuple[Derived, ...] = ()
+    identity: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> dict[str, str]:
         """All columns in the catalog's order, which puts the partition column last."""
         columns = {name: data_type for name, data_type in self.columns.items() if name != self.day_column}
         columns |= {name: PROVENANCE_TYPES[name] for name in self.provenance}
+        columns |= {column.name: column.data_type for column in self.derived}
         if self.day_column:
             columns[self.day_column] = "date"
         return columns
 
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        absent = {column.name: column.value() for column in self.derived if column.name not in rows.columns}
+        return rows.withColumns(absent) if absent else rows
+
 
 class Table:
     """One table of a warehouse. Creating the object creates the table, or attaches the files it finds."""
@@ -82,6 +101,12 @@ class Table:
     def has_files(self) -> bool:
         return self.folder.holds(self._data_pattern)
 
+    def is_empty(self) -> bool:
+        return not self.has_files() or self.read().isEmpty()
+
+    def day_folder(self, day: date | None) -> Folder:
+        return Folder(self.spark, f"{self.folder.path}/{self.spec.day_column}={day or _NULL_PARTITION}")
+
     def days(self) -> set[date | None]:
         """The days that have rows, as the catalog lists them."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -124,7 +149,8 @@ class Table:
         """
         rows = rows.select(*self.spec.columns)
         if self.has_files():
-            rows = rows.exceptAll(self.read() if only_among is None else self.read().where(only_among))
+            stored = self.read_stored() if only_among is None else self.read_stored().where(only_among)
+            rows = missing_from(self.spec.with_derived(rows), stored, list(self.spec.identity or self.spec.columns))
         self.append(rows)
 
     def overwrite(self, rows: DataFrame, keep_tasks: bool = False) -> None:
@@ -150,7 +176,8 @@ class Table:
         if counts:
             self.overwrite_days(rows, sum(counts.values()))
         for day in self.days().intersection(days).difference(counts):
-            self._clear_day(day)
+            self.empty_day(day)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition(day)}")
         return {day: counts.get(day, 0) for day in days}
 
     def clustered_write(self, rows: DataFrame) -> None:
@@ -171,7 +198,12 @@ class Table:
         self._register()
 
     def clear(self) -> None:
-        self._insert(self._no_rows(dict(self.spark.table(self.name).dtypes)), overwrite="static")
+        self._insert(no_rows(self.spark, dict(self.spark.table(self.name).dtypes)), overwrite="static")
+
+    def empty_day(self, day: date | None) -> None:
+        """Remove the rows of one day. The catalog goes on listing it."""
+        nothing = no_rows(self.spark, self.spec.stored_columns).drop(self.spec.day_column)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition(day)} SELECT * FROM {{rows}}", rows=nothing)
 
     def was_interrupted(self) -> bool:
         """Whether a rewrite was stopped midway. The next ``rewriting`` takes its days up again."""
@@ -191,9 +223,16 @@ class Table:
         safety.clear()
 
     def safety_table(self) -> "Table":
-        spec = replace(self.spec, name=f"{self.spec.name}{_SAFETY_SUFFIX}", sort_keys=())
+        return self.side_table(_SAFETY_SUFFIX, replace(self.spec, sort_keys=()))
+
+    def side_table(self, suffix: str, spec: TableSpec | None = None) -> "Table":
+        """A table that serves this one and is named after it, by default with the same layout."""
+        spec = replace(spec or self.spec, name=f"{self.spec.name}{suffix}")
         return Table(self.spark, spec, self._database, self._location)
 
+    def has_side_files(self, suffix: str) -> bool:
+        return bool(Folder(self.spark, f"{self.folder.path}{suffix}").data_files())
+
     def _register(self) -> None:
         self.folder.create()
         partitioning = f"PARTITIONED BY ({self.spec.day_column})" if self.spec.day_column else ""
@@ -212,7 +251,7 @@ class Table:
         }
         if self.spec.day_source:
             derived[self.spec.day_column] = day_of(self.spec.day_source)
-        columns = self.spec.stored_columns
+        rows, columns = self.spec.with_derived(rows), self.spec.stored_columns
         return rows.select(*(derived[name].alias(name) if name in derived else name for name in columns))
 
     def _balanced(self, stored: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -238,15 +277,12 @@ class Table:
         verb = "OVERWRITE" if overwrite else "INTO"
         stored.sparkSession.sql(f"INSERT {verb} {self.name} WITH ({options}) SELECT * FROM {{rows}}", rows=stored)
 
-    def _clear_day(self, day: date | None) -> None:
-        partition = f"PARTITION ({self.spec.day_column} = {sql_string(str(day)) if day else 'NULL'})"
-        nothing = self._no_rows(self.spec.stored_columns).drop(self.spec.day_column)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT * FROM {{rows}}", rows=nothing)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+    def _partition(self, day: date | None) -> str:
+        return f"PARTITION ({self.spec.day_column} = {sql_string(str(day)) if day else 'NULL'})"
+
 
-    def _no_rows(self, columns: dict[str, str]) -> DataFrame:
-        nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-        return self.spark.range(0).selectExpr(*nulls)
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items()))
 
 
 def sql_string(text: str) -> str:

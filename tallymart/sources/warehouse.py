@@ -1,11 +1,16 @@
 """The warehouse: a raw layer, a staging layer and the mart, as tables under one location."""
 
 import hashlib
+from abc import ABC, abstractmethod
+from functools import partial
+from typing import Generic, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.times import Days
+from tallymart.operators.raw_records import RECORD_DAY, shown_day
 from tallymart.schemas import (
     MART_COLUMNS,
     RATE_COLUMNS,
@@ -17,8 +22,9 @@ from tallymart.schemas import (
     TRANSACTIONS,
     RecordKind,
 )
+from tallymart.sources.file_swap import finish_swap
 from tallymart.sources.files import Folder
-from tallymart.sources.tables import FILE_NO, LOAD_ID, Table, TableSpec, sql_string
+from tallymart.sources.tables import FILE_NO, LOAD_ID, REPLAY_OF, Derived, Table, TableSpec, sql_string
 from tallymart.sources.upserts import UpsertSpec, UpsertTable
 
 RAW = {
@@ -27,9 +33,10 @@ RAW = {
         RAW_COLUMNS,
         day_column="load_day",
         day_source="loaded_at",
-        sort_keys=("id",),
-        spread_keys=("load_day", "id"),
-        provenance=(LOAD_ID,),
+        sort_keys=(RECORD_DAY, "id"),
+        spread_keys=("load_day", RECORD_DAY, "id"),
+        provenance=(LOAD_ID, REPLAY_OF),
+        derived=(Derived(RECORD_DAY, "date", partial(shown_day, kind)),),
     )
     for kind in RECORD_KINDS
 }
@@ -66,9 +73,14 @@ RAW_QUARANTINE = TableSpec(
     "quarantine_raw",
     {"source_table": "string", "id": "bigint", **_FAULT, "raw_json": "string", "loaded_at": TIME},
     sort_keys=("loaded_at",),
+    identity=("source_table", "id", "loaded_at"),
 )
 REJECTED_LINES = TableSpec(
-    "rejected_lines", {"file_name": "string", **_FAULT, "line_text": "string"}, provenance=(LOAD_ID,)
+    "rejected_lines",
+    {"file_name": "string", **_FAULT, "line_text": "string"},
+    provenance=(LOAD_ID,),
+    derived=(Derived("line_digest", "binary", lambda: F.unhex(F.sha2("line_text", 256))),),
+    identity=("file_name", "line_digest"),
 )
 DEAD_LETTERS = TableSpec(
     "dead_letters",
@@ -76,41 +88,29 @@ DEAD_LETTERS = TableSpec(
     provenance=(LOAD_ID,),
 )
 
+AnyTable = TypeVar("AnyTable")
 
-class Warehouse:
-    """The tables under ``location``, registered in the session's catalog under ``database``.
 
-    Tables are created on first use. With a shared metastore they stay visible to other SQL clients;
-    without one, each new session attaches the files again.
-    """
+class Layers(ABC, Generic[AnyTable]):
+    """The tables that loads write to, wherever they are kept. Each is created on first use."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.location = Folder(spark, location).path
-        self.database = database or f"tallymart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self._tables: dict[str, Table] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(self.location)}")
-        if database and Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)).path != self.location:
-            raise ValueError(f"The database {database} already exists at another location")
+        self._tables: dict[str, AnyTable] = {}
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> AnyTable:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, spec, self.database, self.location)
+            self._tables[spec.name] = self._open(spec)
         return self._tables[spec.name]
 
-    def upsert_table(self, spec: UpsertSpec) -> UpsertTable:
-        table = UpsertTable(self.table(spec.log), spec)
-        table.create_view(f"`{self.database}`.`{spec.table.name}`")
-        return table
-
-    def raw(self, kind: RecordKind) -> Table:
+    def raw(self, kind: RecordKind) -> AnyTable:
         return self.table(RAW[kind])
 
-    def staging(self, kind: RecordKind) -> Table:
+    def staging(self, kind: RecordKind) -> AnyTable:
         return self.table(STAGING[kind])
 
     @property
-    def mart(self) -> Table:
+    def mart(self) -> AnyTable:
         return self.table(MART)
 
     def read_staging(self, kind: RecordKind, days: Days | None = None) -> DataFrame:
@@ -119,6 +119,34 @@ class Warehouse:
     def read_raw_layer(self) -> dict[RecordKind, DataFrame]:
         return {kind: self.raw(kind).read() for kind in RECORD_KINDS}
 
+    @abstractmethod
+    def _open(self, spec: TableSpec) -> AnyTable:
+        """The table ``spec``, created if it is absent."""
+
+
+class Warehouse(Layers[Table]):
+    """The tables under ``location``, registered in the session's catalog under ``database``.
+
+    With a shared metastore they stay visible to other SQL clients; without one, each new session attaches
+    the files again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+        super().__init__(spark)
+        self.location = Folder(spark, location).path
+        self.database = database or f"tallymart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(self.location)}")
+        if database and Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri)).path != self.location:
+            raise ValueError(f"The database {database} already exists at another location")
+
+    def upsert_table(self, spec: UpsertSpec) -> UpsertTable:
+        table = UpsertTable(self.table(spec.log), spec)
+        table.create_view(f"`{self.database}`.`{spec.table.name}`")
+        return table
+
+    def _open(self, spec: TableSpec) -> Table:
+        return Table(self.spark, spec, self.database, self.location)
+
 
 def create_layers(
     spark: SparkSession, location: str, reset: bool = False, database: str | None = None
@@ -128,5 +156,6 @@ def create_layers(
     for spec in LAYERS:
         table = warehouse.table(spec)
         if reset:
+            finish_swap(table)
             table.reset()
     return warehouse

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.operators import messages
 from tallymart.operators.csv_records import check_lines, rejected_lines
+from tallymart.operators.raw_records import assign_raw_id
 from tallymart.operators.records import good_records, without_good_text
 from tallymart.runtime import cached, side_by_side
 from tallymart.schemas import RECORD_KINDS, TIME, TRANSACTIONS
 from tallymart.sources import csv_files
 from tallymart.sources.tables import Table
 from tallymart.sources.topic import MessageSource
-from tallymart.sources.warehouse import DEAD_LETTERS, REJECTED_LINES, Warehouse
+from tallymart.sources.warehouse import DEAD_LETTERS, REJECTED_LINES, Layers, Warehouse
 from tallymart.streaming.runner import Batch, StreamSettings, first_copies, run_stream
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ class RawAppender:
     def __init__(self, table: Table):
         self._table = table
         self._next_id = 1
-        if table.has_files():
+        if not table.is_empty():
             self._next_id += table.read().agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
     def append(self, batch: Batch, rows: DataFrame, n_rows: int) -> None:
@@ -37,13 +38,7 @@ class RawAppender:
         self._next_id += n_rows * n_tasks
 
 
-def assign_raw_id(rows: DataFrame, first_id: int, n_tasks: int) -> DataFrame:
-    """Add a unique ``id`` from ``first_id`` on, without a shuffle: the tasks take the numbers in turns."""
-    count_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return rows.coalesce(n_tasks).withColumn("id", count_in_task * n_tasks + F.spark_partition_id() + first_id)
-
-
-def stream_to_raw(warehouse: Warehouse, source: MessageSource, settings: StreamSettings) -> StreamingQuery:
+def stream_to_raw(warehouse: Layers, source: MessageSource, settings: StreamSettings) -> StreamingQuery:
     """Store every transaction and rate message verbatim in the raw table of its type; drop the others.
 
     Payloads are not looked at here, so a record that staging refuses can still be repaired and replayed.
@@ -65,7 +60,7 @@ def stream_to_raw(warehouse: Warehouse, source: MessageSource, settings: StreamS
     return run_stream(stream, write_batch, settings)
 
 
-def stream_to_staging(warehouse: Warehouse, source: MessageSource, settings: StreamSettings) -> StreamingQuery:
+def stream_to_staging(warehouse: Layers, source: MessageSource, settings: StreamSettings) -> StreamingQuery:
     """Type the topic's messages and append them to staging. Refused ones go to the table ``dead_letters``."""
     tables = {kind: warehouse.staging(kind) for kind in RECORD_KINDS}
     dead_letters = warehouse.table(DEAD_LETTERS)

@@ -162,9 +162,9 @@ class InjectedFailure(Exception):
     """Stands in for a crash."""
 
 
-def fail_once(monkeypatch, method: str, table_name: str, after_writing: bool = False) -> None:
+def fail_once(monkeypatch, method: str, table_name: str, after_writing: bool = False, kind: type = Table) -> None:
     """Make the next call of a ``Table`` method on one table fail, before or after it has done its work."""
-    original, armed = getattr(Table, method), [True]
+    original, armed = getattr(kind, method), [True]
 
     def failing(table: Table, *args, **kwargs):
         if table.spec.name != table_name or not armed:
@@ -174,4 +174,4 @@ def fail_once(monkeypatch, method: str, table_name: str, after_writing: bool = F
             original(table, *args, **kwargs)
         raise InjectedFailure(table_name)
 
-    monkeypatch.setattr(Table, method, failing)
+    monkeypatch.setattr(kind, method, failing)

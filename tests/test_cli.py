@@ -3,7 +3,7 @@
 import pytest
 
 from tallymart.cli import main
-from tallymart.schemas import TRANSACTIONS
+from tallymart.schemas import RATES, TRANSACTIONS
 from tallymart.sources.jdbc import embedded_database
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.rates import LATEST_RATES
@@ -31,7 +31,10 @@ def test_topic_to_mart_to_report_and_export(spark, tmp_path, awkward_dir):
     assert_matches_sql(warehouse.upsert_table(LATEST_RATES).read(), "stream_latest_rates", awkward_dir)
 
     with embedded_database(spark) as database:
-        main(["export", "staging", *location, *OCTOBER, "--jdbc-url", database.url])
+        for layer in ("staging", "mart") * 2:
+            main(["export", layer, *location, *OCTOBER, "--jdbc-url", database.url])
+        assert bag(database.read(spark, "global_metrics")) == bag(warehouse.mart.read())
+        assert bag(database.read(spark, "staging_currencies")) == bag(warehouse.read_staging(RATES))
         assert bag(database.read(spark, "staging_transactions")) == bag(warehouse.read_staging(TRANSACTIONS))
 
         elsewhere = Warehouse(spark, tmp_path / "elsewhere")

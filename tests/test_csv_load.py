@@ -1,11 +1,12 @@
 """Reading, restoring and loading CSV files. The damaged lines are made up for the tests."""
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from tallymart.operators.csv_records import check_lines, parse_csv, rejected_lines
+from tallymart.operators.csv_records import check_lines, first_lines, parse_csv, rejected_lines
 from tallymart.operators.rates import first_rate_per_key
 from tallymart.operators.records import good_records
 from tallymart.plans.csv_load import CSV_QUARANTINE, csv_to_staging, quarantine_csv
@@ -16,7 +17,20 @@ from tallymart.schemas import RATES, TRANSACTIONS
 from tallymart.sources import csv_files
 from tallymart.sources.dataset import Dataset
 from tallymart.sources.warehouse import MART, REJECTED_LINES, STAGING, Warehouse
-from tests.builders import OCT_1, OCT_2, InjectedFailure, assert_matches_sql, at, bag, duck, fail_once, rate, rates
+from tests.builders import (
+    OCT_1,
+    OCT_2,
+    InjectedFailure,
+    assert_matches_sql,
+    at,
+    bag,
+    duck,
+    fail_once,
+    frame,
+    plan_of,
+    rate,
+    rates,
+)
 
 HEADER = ",".join(TRANSACTIONS.field_names)
 
@@ -110,6 +124,27 @@ def test_restored_files_are_the_archived_lines(spark, tmp_path, awkward_dir):
         csv_files.restore_csv_files(lines, TRANSACTIONS, tmp_path)
 
 
+def test_sparse_line_numbers_still_make_one_file(spark, tmp_path):
+    lines = [{"file_no": 4, "line_no": 10**power, "line_text": str(power)} for power in (12, 0, 5, 9, 7)]
+    csv_files.restore_csv_files(frame(spark, "transaction_csv_lines", lines), TRANSACTIONS, tmp_path)
+    assert [file.read_text().split() for file in tmp_path.glob("[!.]*")] == [["0", "5", "7", "9", "12"]]
+
+
+def test_a_daily_load_scans_once_and_types_only_its_day(spark, export):
+    others = ["bad,1,2,410,x,done,fee,many,2022-10-05", "timeless,1,2,410,x,done,fee,1,2022-10-32"]
+    (export / "transactions_batch_4.csv").write_text("\n".join([HEADER, *others]))
+    lines = csv_files.read_transactions_csv(spark, export)
+    headers = csv_files.read_headers(lines)
+    assert bag(headers) == bag(first_lines(lines, "file_name").drop("header_no"))
+    assert "FileScan" not in plan_of(headers) and "Sort" not in plan_of(first_lines(lines, "file_name"))
+
+    for day, ids in [(OCT_2, ["timeless"]), (date(2022, 10, 5), ["timeless", "bad", "later"])]:
+        checked = check_lines(lines, TRANSACTIONS, "file_name", headers, [day])
+        assert plan_of(checked).count("FileScan") == 1
+        assert bag(checked.where("NOT like_header"), "operation_id") == bag(zip(ids))
+    assert bag(rejected_lines(checked).where("file_name LIKE '%4.csv'"), "line_text") == bag(zip(others))
+
+
 def test_files_in_parts_and_splits_read_like_whole_ones(spark, tmp_path, awkward_dir):
     data = Dataset(spark, awkward_dir)
     csv_files.restore_csv_files(data.transaction_lines, TRANSACTIONS, tmp_path, part_lines=250)

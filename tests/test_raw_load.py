@@ -1,7 +1,9 @@
 """From the raw layer to staging and the mart: daily, over ranges and incrementally."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymart.operators.metrics import global_metrics
@@ -12,6 +14,7 @@ from tallymart.plans.raw_load import quarantine_raw, raw_to_staging, replay_quar
 from tallymart.plans.routes import backfill_from_raw
 from tallymart.schemas import RATES, RECORD_KINDS, TRANSACTIONS
 from tallymart.sources.dataset import Dataset
+from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import MART, RAW, RAW_QUARANTINE, STAGING, Warehouse
 from tests.builders import (
     OCT_1,
@@ -39,6 +42,17 @@ def contents(warehouse: Warehouse) -> list:
     return [bag(warehouse.table(spec).read()) for spec in (*STAGING.values(), MART)]
 
 
+def destroy_column(table: Table, name: str) -> None:
+    """Deliberately corrupt one column in the table's files, so that any job that reads it fails."""
+    for path in Path(table.folder.path.removeprefix("file:")).rglob("part-*"):
+        file = pq.ParquetFile(path)
+        column = file.metadata.row_group(0).column(file.schema.names.index(name))
+        with path.open("r+b") as content:
+            content.seek(column.dictionary_page_offset or column.data_page_offset)
+            content.write(bytes(column.total_compressed_size))
+        path.with_name(f".{path.name}.crc").unlink()
+
+
 def test_a_day_is_replaced_in_both_tables_even_with_nothing(spark, warehouse):
     stale = [transaction(amount=-1, transaction_dt=str(day)) for day in (OCT_1, OCT_2, OCT_3)]
     warehouse.staging(TRANSACTIONS).append(transactions(spark, *stale))
@@ -57,6 +71,33 @@ def test_a_day_is_replaced_in_both_tables_even_with_nothing(spark, warehouse):
     assert untouched < data_files(warehouse.staging(TRANSACTIONS))
 
 
+@pytest.mark.parametrize("last, from_snapshot", [(None, False), ("2022-10-31", True)])
+def test_impossible_dates_are_set_aside_by_any_load_once(spark, warehouse, last, from_snapshot):
+    times = ["2022-10-32 10:00:00", "2022-13-01", "0000-00-00 00:00:00", "0000-01-01", "2022-02-30", "2021-01-01 25:00"]
+    raw = frame(spark, "raw_transactions", raw_rows(transaction_message(transaction_dt=time) for time in times))
+    warehouse.raw(TRANSACTIONS).append(raw)
+    for _ in range(2):
+        raw_to_staging(warehouse, OCT_1, last, {TRANSACTIONS: raw} if from_snapshot else None)
+        assert bag(warehouse.table(RAW_QUARANTINE).read(), "id") == bag(zip(range(1, 6)))
+
+
+def test_a_daily_load_reads_neither_other_days_nor_quarantined_texts(spark, warehouse):
+    table, quarantine = warehouse.raw(TRANSACTIONS), warehouse.table(RAW_QUARANTINE)
+    other_day = transaction_message(transaction_dt="2022-10-02")
+    table.append(frame(spark, "raw_transactions", raw_rows([other_day] * 3, "2022-10-02")))
+    destroy_column(table, "raw_json")
+    late = raw_rows([transaction_message(amount=5), other_day, transaction_message(transaction_dt=None)], "2022-12-24", 10)
+    table.append(frame(spark, "raw_transactions", late))
+
+    raw_to_staging(warehouse, OCT_1)
+    destroy_column(quarantine, "raw_json")
+    raw_to_staging(warehouse, OCT_1)
+    assert bag(warehouse.read_staging(TRANSACTIONS), "amount") == bag([(5,)])
+    assert bag(quarantine.read(), "id", "reason") == bag([(12, "no_time")])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        raw_to_staging(warehouse, OCT_2)
+
+
 def test_a_second_quarantine_sweep_adds_nothing(spark, warehouse, awkward_dir):
     for _ in range(2):
         quarantine_raw(warehouse, Dataset(spark, awkward_dir).raw_layer)
@@ -126,3 +167,12 @@ def test_replay_mends_what_is_unambiguous_once(spark, warehouse):
     backfill_from_raw(warehouse, OCT_1)
     assert bag(warehouse.read_staging(TRANSACTIONS)) == bag(transactions(spark, *[transaction()] * 4))
     assert bag(warehouse.mart.read(), "amount_total") == bag([(200,)])
+
+
+def test_replay_takes_rows_with_any_id_and_gives_them_unused_ones(spark, warehouse):
+    mendable, table = transaction_message(amount="100,00"), warehouse.raw(TRANSACTIONS)
+    rows = [row for row_id in (-3, 0, 7) for row in raw_rows([mendable], first_id=row_id)]
+    table.append(frame(spark, "raw_transactions", rows + raw_rows([transaction_message()], first_id=-7)))
+    quarantine_raw(warehouse)
+    assert bag(replay_quarantine(warehouse), "id") == bag([(-3,), (0,), (7,)])
+    assert list(bag(table.read(), "id").values()) == [1] * 7

@@ -1,5 +1,6 @@
 """Creating, writing and rewriting the warehouse's tables."""
 
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -32,6 +33,8 @@ from tests.builders import (
     transactions,
 )
 
+SMALL = 50_000
+
 
 def three_days(spark):
     times = ("2022-10-01 10:00", "2022-10-02", None)
@@ -162,21 +165,54 @@ def test_compaction_spares_the_days_that_are_still_open(fragmented):
     assert {file.split("/")[0] for file in files - data_files(fragmented)} == {"load_day=2022-10-01"}
 
 
-@pytest.mark.parametrize("stop", ["before the swap", "during the swap", "after the swap"])
-def test_a_stopped_compaction_loses_nothing(spark, fragmented, monkeypatch, stop):
+def add_large_file(spark, table: Table) -> set[str]:
+    files = data_files(table)
+    table.append(frame(spark, "raw_transactions", raw_rows([random.Random(1).randbytes(SMALL).hex()], first_id=400)))
+    return data_files(table) - files
+
+
+def test_compaction_neither_reads_nor_writes_large_files(spark, fragmented):
+    [large] = add_large_file(spark, fragmented)
+    path = Path(fragmented.folder.path.removeprefix("file:"), large)
+    rows, before = bag(fragmented.read()), path.stat()
+    compact(fragmented, small_bytes=SMALL)
+    assert (path.stat().st_ino, path.stat().st_mtime_ns) == (before.st_ino, before.st_mtime_ns)
+    assert (bag(fragmented.read()), files_per_day(fragmented)) == (rows, {1, 2})
+
+
+@pytest.mark.parametrize(
+    "method, table_name, after_writing",
+    [
+        ("append_unshuffled", "raw_transactions_superseded", False),
+        ("empty_day", "raw_transactions", False),
+        ("empty_day", "raw_transactions", True),
+        ("clear", "raw_transactions_superseded", False),
+    ],
+    ids=["before the commit", "before the swap", "during the swap", "after the swap"],
+)
+def test_a_stopped_compaction_loses_nothing(spark, fragmented, monkeypatch, method, table_name, after_writing):
+    large = add_large_file(spark, fragmented)
     rows = bag(fragmented.read())
-    fail_once(monkeypatch, "overwrite_days", "raw_transactions", after_writing=stop == "after the swap")
+    fail_once(monkeypatch, method, table_name, after_writing)
     with pytest.raises(InjectedFailure):
-        compact(fragmented)
-    if stop == "during the swap":
-        fragmented.replace_days(frame(spark, "raw_transactions", []), [OCT_1])
+        compact(fragmented, small_bytes=SMALL)
     stored_meanwhile = frame(spark, "raw_transactions", raw_rows(["d"], first_id=300))
     fragmented.append(stored_meanwhile)
 
-    compact(fragmented)
+    compact(fragmented, small_bytes=SMALL)
     assert bag(fragmented.read()) == rows + bag(stored_meanwhile)
-    assert files_per_day(fragmented) == {1}
-    assert not fragmented.was_interrupted()
+    assert large < data_files(fragmented) and len(data_files(fragmented)) == 4
+
+
+def test_a_repair_that_stops_during_the_swap_loses_nothing(spark, warehouse, monkeypatch):
+    table = warehouse.staging(TRANSACTIONS)
+    table.append(three_days(spark).union(three_days(spark)))
+    fail_once(monkeypatch, "overwrite_days", "staging_transactions")
+    with pytest.raises(InjectedFailure):
+        dedupe_staging(warehouse)
+    table.empty_day(OCT_1)
+    dedupe_staging(warehouse)
+    assert bag(table.read()) == bag(three_days(spark)) and not table.was_interrupted()
 
 
 def test_dedupe_repairs_staging_in_place(spark, warehouse):
