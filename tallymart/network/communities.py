@@ -5,7 +5,8 @@ less the share that chance would put there. Nodes move to the neighbouring commu
 then each community becomes one node of a smaller network, and so on.
 """
 
-import math
+import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +16,22 @@ from tallymart.network.groups import with_group_names
 from tallymart.network.merging import Merge, final_labels
 from tallymart.operators.frames import union_all
 from tallymart.operators.payments import payments
-from tallymart.runtime import Workspace, broadcast_if_counted_small, broadcast_if_small, materialize
+from tallymart.runtime import Workspace, broadcast_if_counted_small, materialize
 
-MIN_HUB_PARTNERS = 30
-SWEEPS_PER_LEVEL = 4
-MIN_GAIN = 0.05
+# Modularity, which is at most 1, has stopped rising when a step adds less than this.
+TOLERANCE = 0.001
 
 
 def find_communities(transactions: DataFrame) -> DataFrame:
     """Each paying or paid account with its community, named after the smallest account number in it.
 
-    Merchants and payroll accounts deal with everybody and would glue unrelated circles together. Such
-    hubs, with more partners than the square root of the number of links, stay out of the search and
-    each found a community of their own, which the accounts that deal with hubs only join.
+    Every payment between two accounts takes part; an account that pays only itself stays alone.
     ``internal_share`` is the part of an account's payments with others that stays inside its community.
     """
     links = materialize(_weighted(undirected(as_edges(payments(transactions))).withColumn("weight", F.lit(1))))
-    hubs = broadcast_if_small(_hubs(links))
-    ordinary = links.join(hubs.toDF("src"), "src", "left_anti").join(hubs.toDF("dst"), "dst", "left_anti")
-    found = louvain(ordinary.where(F.col("src") != F.col("dst")))
-
-    label = F.coalesce(F.when(F.col("is_hub"), F.col("node")), "label", "main_hub", "node")
-    labels = materialize(_hub_ties(links, hubs).join(found, "node", "left").withColumn("label", label))
+    found = louvain(links.where(F.col("src") != F.col("dst")))
+    nodes = both_ways(links).select(F.col("src").alias("node")).distinct()
+    labels = materialize(nodes.join(found, "node", "left").withColumn("label", F.coalesce("label", "node")))
     return (
         with_group_names(labels)
         .join(_internal_shares(links, Merge(labels, labels.count())), "node", "left")
@@ -44,7 +39,6 @@ def find_communities(transactions: DataFrame) -> DataFrame:
             F.col("node").alias("account_number"),
             F.col("smallest").alias("community_id"),
             F.col("size").alias("community_size"),
-            "is_hub",
             "internal_share",
         )
     )
@@ -53,95 +47,106 @@ def find_communities(transactions: DataFrame) -> DataFrame:
 def louvain(links: DataFrame) -> DataFrame:
     """A community ``label`` for each ``node`` of undirected ``links`` (``src``, ``dst``, ``weight``).
 
-    Levels are added until one brings less than ``MIN_GAIN`` of all weight inside communities. Hashes
-    stand in for chance, so the same links always give the same communities.
+    Nodes move, and levels are added, until modularity stops rising. Hashes stand in for chance, so the same
+    links always give the same communities.
     """
     workspace = Workspace(links.sparkSession)
     links = workspace.store(both_ways(links))
-    nodes = workspace.store(_outside_weights(links).withColumnRenamed("outside", "degree"))
+    nodes = workspace.store(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
     n_nodes, total_degree = nodes.agg(F.count("*"), F.sum("degree")).first()
     if not n_nodes:
         return nodes.select("node", F.col("node").alias("label"))
 
-    merges, outside = [], total_degree
-    while True:
-        merges.append(_move_nodes(links, nodes, n_nodes, total_degree, level=len(merges)))
-        links = workspace.supersede(links, _weighted(merges[-1].contract(links)))
-        merged = merges[-1].labels.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
-        nodes = workspace.supersede(nodes, merged.join(_outside_weights(links), "node"))
-        outside_before = outside
-        n_nodes, outside = nodes.agg(F.count("*"), F.sum("outside")).first()
-        if not n_nodes or outside_before - outside < MIN_GAIN * total_degree:
-            return final_labels(merges)
-
-
-def _move_nodes(links: DataFrame, nodes: DataFrame, n_nodes: int, total_degree: int, level: int) -> Merge:
-    """One level: every node starts as its own community, and all get their turns to move."""
-    degrees = broadcast_if_counted_small(nodes.select(F.col("node").alias("dst"), "degree"), n_nodes)
-    state = nodes.select("node", "degree", F.col("node").alias("label"))
-    with reusing(materialize(links.join(degrees, "dst"))) as edges:
-        for sweep in range(SWEEPS_PER_LEVEL):
-            state = materialize(_sweep(edges, state, n_nodes, total_degree, level, sweep))
-    return Merge(state, n_nodes)
-
-
-def _sweep(edges: Edges, state: DataFrame, n_nodes: int, total_degree: int, level: int, sweep: int) -> DataFrame:
-    """Let half of the nodes move to their best community; the next sweep takes the other half.
-
-    If all moved at once, neighbours would keep trading places. For the same reason, a node does not join
-    a lone node that is moving too, unless that one has the smaller number.
-    """
-
-    def moves(node: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{level}.{sweep // 2}"), node), F.lit(2)) == sweep % 2
-
-    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = state.join(broadcast_if_counted_small(volumes, n_nodes), "label")
-    is_leaving = (F.col("volume") == F.col("degree")) & moves("node")
-    neighbours = placed.select(F.col("node").alias("src"), "label", "volume", is_leaving.alias("may_leave"))
-    offers = (
-        edges.leaving(neighbours, n_nodes)
-        .where(moves("dst") & ~(F.col("may_leave") & (F.col("src") > F.col("dst"))))
-        .select(F.col("dst").alias("node"), "degree", "label", "volume", "weight")
-    )
-    others_volume = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
-    gain = F.coalesce("weight", F.lit(0)) - F.col("degree") / total_degree * others_volume
-    return (
-        union_all([offers, placed.withColumn("home", F.lit(1))])
-        .groupBy("node", "degree", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), (F.count("home") > 0).alias("is_home"))
-        .groupBy("node", "degree")
-        .agg(F.max_by("label", F.struct(gain, "is_home", -F.col("label"))).alias("label"))
-    )
+    merges = []
+    while n_nodes:
+        degrees = broadcast_if_counted_small(nodes.withColumnRenamed("node", "dst"), n_nodes)
+        to_nodes = workspace.supersede(links, links.join(degrees, "dst"))
+        with reusing(to_nodes) as edges:
+            labels, gain = _Level(workspace, edges, n_nodes, total_degree, len(merges)).settle(nodes)
+        merges.append(Merge(labels, n_nodes))
+        if gain < TOLERANCE:
+            break
+        links = workspace.supersede(to_nodes, _weighted(merges[-1].contract(to_nodes)))
+        merged = labels.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
+        nodes = workspace.supersede(nodes, merged.join(links, F.col("node") == F.col("src"), "left_semi"))
+        n_nodes = nodes.count()
+    return final_labels(merges)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The moves within one network. A state has each ``node`` with its ``degree``, ``label`` and that's ``volume``."""
+
+    workspace: Workspace
+    edges: Edges
+    n_nodes: int
+    total_degree: int
+    number: int
+
+    def settle(self, nodes: DataFrame) -> tuple[DataFrame, float]:
+        """Start with every node alone, and give all their turns until nothing is gained; also return the gain.
+
+        Nodes that move at the same time can spoil each other's gains, so a round that loses is taken back.
+        """
+        state = self.workspace.store(nodes.withColumns({"label": F.col("node"), "volume": F.col("degree")}))
+        start = reached = self._modularity(state)
+        for round_no in itertools.count():
+            halfway = self._sweep(state, round_no, half=0)
+            moved = self._sweep(halfway, round_no, half=1)
+            gain = self._modularity(moved) - reached
+            state, worse = (moved, state) if gain > 0 else (state, moved)
+            self.workspace.release(halfway, worse)
+            reached += max(gain, 0)
+            if gain < TOLERANCE:
+                return state, reached - start
+
+    def _sweep(self, state: DataFrame, round_no: int, half: int) -> DataFrame:
+        """Let one half of the nodes move to their best community.
+
+        If all moved at once, neighbours would keep trading places. For the same reason, a node does not join
+        a lone node that is moving too, unless that one has the smaller number.
+        """
+
+        def moves(node: str) -> Column:
+            return F.pmod(F.xxhash64(F.lit(f"{self.number}.{round_no}"), node), F.lit(2)) == half
+
+        is_leaving = (F.col("volume") == F.col("degree")) & moves("node")
+        neighbours = state.select(F.col("node").alias("src"), "label", "volume", is_leaving.alias("may_leave"))
+        offers = (
+            self.edges.leaving(neighbours, self.n_nodes)
+            .where(moves("dst") & ~(F.col("may_leave") & (F.col("src") > F.col("dst"))))
+            .select(F.col("dst").alias("node"), "degree", "label", "volume", "weight")
+        )
+        others_volume = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
+        gain = F.coalesce("weight", F.lit(0)) - F.col("degree") / self.total_degree * others_volume
+        chosen = self.workspace.store(
+            union_all([offers, state.withColumn("home", F.lit(1))])
+            .groupBy("node", "degree", "label", "volume")
+            .agg(F.sum("weight").alias("weight"), (F.count("home") > 0).alias("is_home"))
+            .groupBy("node", "degree")
+            .agg(F.max_by("label", F.struct(gain, "is_home", -F.col("label"))).alias("label"))
+        )
+        # Both sides come from tables, so adaptive execution can split the join of a giant community.
+        volumes = self.workspace.store(chosen.groupBy("label").agg(F.sum("degree").alias("volume")))
+        placed = self.workspace.store(chosen.join(broadcast_if_counted_small(volumes, self.n_nodes), "label"))
+        self.workspace.release(chosen, volumes)
+        return placed
+
+    def _modularity(self, state: DataFrame) -> float:
+        """The modularity of ``state``, less the constant share of weight that lies inside single nodes."""
+        labels = state.select(F.col("node").alias("src"), "label")
+        inside = self.edges.leaving(labels, self.n_nodes).join(
+            Merge(state, self.n_nodes).lookup("dst", "label"), ["dst", "label"], "left_semi"
+        )
+        by_chance = F.col("degree") / self.total_degree * F.col("volume")
+        terms = inside.select("weight").union(state.select(-by_chance))
+        return round(terms.agg(F.sum("weight")).first()[0] / self.total_degree, 9)
 
 
 def _weighted(links: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _hubs(links: DataFrame) -> DataFrame:
-    most_partners = max(MIN_HUB_PARTNERS, math.isqrt(links.count()))
-    partners = both_ways(links).groupBy(F.col("src").alias("node")).count()
-    return partners.where(F.col("count") > most_partners).select("node")
-
-
-def _hub_ties(links: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Every ``node``, whether it ``is_hub``, and the ``main_hub`` that it has most payments with."""
-    flagged = hubs.withColumn("flag", F.lit(True))
-    return (
-        both_ways(links)
-        .join(flagged.toDF("dst", "to_hub"), "dst", "left")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.max(F.when(F.col("to_hub"), F.struct("weight", "dst")))["dst"].alias("main_hub"))
-        .join(flagged, "node", "left")
-        .select("node", "main_hub", F.isnotnull("flag").alias("is_hub"))
-    )
-
-
-def _outside_weights(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outside"))
-
-
 def _internal_shares(links: DataFrame, communities: Merge) -> DataFrame:
     sides = (
         links.where(F.col("src") != F.col("dst"))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.network.edges import as_edges, reusing
+from tallymart.network.edges import Edges, as_edges, reusing
 from tallymart.operators.frames import union_all
 from tallymart.operators.payments import RECEIVER, completed_transactions, payments, timed
-from tallymart.runtime import materialize
+from tallymart.runtime import Workspace, broadcast_if_counted_small, materialize
+
+# So many steps come before the first pruning of payments. Each later pruning waits twice as long.
+STEPS_BEFORE_PRUNING = 4
 
 
 def flow_rank(transactions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -41,33 +44,79 @@ def reach_of_test_money(transactions: DataFrame) -> DataFrame:
     """The real accounts that money from test accounts could have reached, and the earliest time it could.
 
     Money moves on only by payments made at or after its arrival. Each step follows the payments of just
-    those accounts whose arrival time improved in the step before, until none does.
+    those accounts whose arrival time improved in the step before, until none does. Payments that can no longer
+    improve their receiver are pruned, and shortcuts that double in length cross a long chain in few steps.
     """
     usable = timed(completed_transactions(transactions)).where((F.col("amount") > 0) & (F.col(RECEIVER) > 0))
-    moves = as_edges(usable, "transaction_dt")
+    moves, workspace = as_edges(usable, "transaction_dt"), Workspace(transactions.sparkSession)
     first_direct = moves.where(F.col("src") <= 0).groupBy(F.col("dst").alias("src"))
-    reached = materialize(
+    reached = workspace.store(
         first_direct.agg(
             F.min("transaction_dt").alias("reached_at"),
             F.min("transaction_dt").alias("first_direct_at"),
             F.lit(True).alias("improved"),
         )
     )
-    known, offered = F.min("reached_at"), F.min("offered_at")
-    with reusing(materialize(moves.where(F.col("src") > 0).distinct())) as edges:
-        while n_improved := reached.where("improved").count():
-            offers = (
-                edges.leaving(reached.where("improved").select("src", "reached_at"), n_improved)
-                .where(F.col("transaction_dt") >= F.col("reached_at"))
-                .select(F.col("dst").alias("src"), F.col("transaction_dt").alias("offered_at"))
-            )
-            reached = materialize(
-                union_all([reached, offers])
-                .groupBy("src")
-                .agg(
-                    F.least(known, offered).alias("reached_at"),
-                    F.min("first_direct_at").alias("first_direct_at"),
-                    (known.isNull() | (offered < known)).alias("improved"),
-                )
-            )
-    return reached.select(F.col("src").alias("account_number"), "reached_at", "first_direct_at")
+    moves = workspace.store(moves.where((F.col("src") > 0) & (F.col("src") != F.col("dst"))).distinct())
+    trace, n_steps = _Trace(workspace, reached, _last_payments(moves)), STEPS_BEFORE_PRUNING
+    while True:
+        with reusing(moves) as edges:
+            for _ in range(n_steps):
+                if not trace.step(edges):
+                    return trace.reached.select(F.col("src").alias("account_number"), "reached_at", "first_direct_at")
+        moves, n_steps = workspace.supersede(moves, trace.still_useful(moves)), 2 * n_steps
+
+
+class _Trace:
+    """The accounts ``reached`` so far, and for each account at most one shortcut: a chain that starts there."""
+
+    def __init__(self, workspace: Workspace, reached: DataFrame, shortcuts: DataFrame):
+        self._workspace = workspace
+        self.reached, self._shortcuts = reached, workspace.store(shortcuts)
+        self._n_reached = self._n_improved = reached.count()
+        self._n_shortcuts = self._shortcuts.count()
+
+    def step(self, edges: Edges) -> bool:
+        """Follow one payment and one shortcut, and tell whether any account was reached earlier than before."""
+        paid = edges.leaving(self.reached.where("improved").select("src", "reached_at"), self._n_improved)
+        offers = paid.where(F.col("transaction_dt") >= F.col("reached_at")).select("dst", "transaction_dt")
+        if self._n_shortcuts:
+            taken = self.reached.join(broadcast_if_counted_small(self._shortcuts, self._n_shortcuts), "src")
+            offers = offers.union(taken.where(F.col("starts_at") >= F.col("reached_at")).select("dst", "ends_at"))
+
+        known, offered = F.min("reached_at"), F.min("offered_at")
+        merged = union_all([self.reached, offers.toDF("src", "offered_at")]).groupBy("src")
+        self.reached = self._workspace.supersede(
+            self.reached,
+            merged.agg(
+                F.least(known, offered).alias("reached_at"),
+                F.min("first_direct_at").alias("first_direct_at"),
+                (known.isNull() | (offered < known)).alias("improved"),
+            ),
+        )
+        self._n_reached, self._n_improved = self.reached.agg(F.count("*"), F.count_if("improved")).first()
+        if self._n_improved and self._n_shortcuts:
+            self._double_shortcuts()
+        return self._n_improved > 0
+
+    def still_useful(self, moves: DataFrame) -> DataFrame:
+        """The payments that were made before their receiver is known to be reached."""
+        arrivals = self.reached.select(F.col("src").alias("receiver"), "reached_at")
+        too_late = (F.col("dst") == F.col("receiver")) & (F.col("transaction_dt") >= F.col("reached_at"))
+        return moves.join(broadcast_if_counted_small(arrivals, self._n_reached), too_late, "left_anti")
+
+    def _double_shortcuts(self) -> None:
+        onward = self._shortcuts.toDF("dst", "next_dst", "next_starts_at", "next_ends_at")
+        doubled = (
+            self._shortcuts.join(broadcast_if_counted_small(onward, self._n_shortcuts), "dst")
+            .where(F.col("next_starts_at") >= F.col("ends_at"))
+            .select("src", F.col("next_dst").alias("dst"), "starts_at", F.col("next_ends_at").alias("ends_at"))
+        )
+        self._shortcuts = self._workspace.supersede(self._shortcuts, doubled)
+        self._n_shortcuts = self._shortcuts.count()
+
+
+def _last_payments(moves: DataFrame) -> DataFrame:
+    """Each account's last payment, which is the likeliest to come after money arrived, as a chain of one."""
+    last = moves.groupBy("src").agg(F.max_by("dst", "transaction_dt").alias("dst"), F.max("transaction_dt").alias("at"))
+    return last.select("src", "dst", F.col("at").alias("starts_at"), F.col("at").alias("ends_at"))

@@ -4,10 +4,11 @@ import itertools
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
-from tallymart.network import edges
+from tallymart.network import edges, flow
 from tallymart.network.communities import find_communities
 from tallymart.network.flow import flow_rank, reach_of_test_money
 from tallymart.network.groups import linked_groups
@@ -49,23 +50,38 @@ def test_sharded_hubs_give_the_same_results(spark, awkward_dir, nothing_fits_a_b
     assert_matches_sql(getattr(network, name)(spark, awkward_dir), name, awkward_dir)
 
 
-def test_planted_communities_are_found_behind_a_hub(spark):
+def test_a_long_chain_of_test_money_is_crossed_in_few_steps(spark):
+    def payment(sender, receiver, minute):
+        time = at("2022-10-01") + timedelta(minutes=minute)
+        return transaction(account_number_from=sender, account_number_to=receiver, transaction_dt=str(time))
+
+    chain = [payment(account, account + 1, account // 2) for account in range(500)]
+    too_early, ring = payment(500, 501, 0), [payment(900, 901, 1), payment(901, 900, 1)]
+    with mock.patch.object(flow._Trace, "step", autospec=True, side_effect=flow._Trace.step) as step:
+        reached = reach_of_test_money(transactions(spark, *chain, too_early, *ring))
+    expected = ((row["account_number_to"], row["transaction_dt"]) for row in chain)
+    assert bag(reached, "account_number", "reached_at") == bag(expected)
+    assert step.call_count <= 12
+
+
+def test_planted_communities_are_found_with_their_hubs(spark, nothing_fits_a_broadcast):
     circles = [range(100 * nth, 100 * nth + 8) for nth in range(1, 7)]
     inside = [pair for circle in circles for pair in itertools.combinations(circle, 2)]
     bridges = [(one[0], other[1]) for one, other in itertools.pairwise(circles)]
-    to_merchant = [(account, 9) for account in [*itertools.chain(*circles), 50]] * 5
-    rows = payments_along(spark, [*inside * 2, *bridges, *to_merchant, (60, 60)])
-    found = find_communities(rows)
-    expected = [(account, circle[0], 8, False) for circle in circles for account in circle]
-    expected += [(9, 9, 2, True), (50, 9, 2, False), (60, 60, 1, False)]
+    # These customers have nothing in common but their two merchants.
+    town = [8, 9, *range(1000, 1040)]
+    shopping = list(itertools.product(town[2:], town[:2]))
+    found = find_communities(payments_along(spark, [*inside * 2, *bridges, *shopping, (107, 9), (60, 60)]))
+    expected = [(account, group[0], len(group)) for group in (*circles, town, [60]) for account in group]
     assert bag(found.drop("internal_share")) == bag(expected)
     shares = dict(found.select("account_number", "internal_share").collect())
-    assert (shares[107], shares[50], shares[60]) == (pytest.approx(14 / 19), 1, None)
+    assert (shares[107], shares[1000], shares[60]) == (pytest.approx(14 / 15), 1, None)
 
 
-def test_sample_communities_have_high_modularity(spark, sample_dir):
-    community = dict(network.account_communities(spark, sample_dir).select("account_number", "community_id").collect())
-    links = duck(sample_dir).sql(
+def test_sample_communities_have_high_modularity(spark, large_sample_dir):
+    found = network.account_communities(spark, large_sample_dir)
+    community = dict(found.select("account_number", "community_id").collect())
+    links = duck(large_sample_dir).sql(
         """SELECT account_number_from AS a, account_number_to AS b FROM staging_transactions
            WHERE status = 'done' AND a > 0 AND b > 0"""
     ).fetchall()
@@ -73,4 +89,4 @@ def test_sample_communities_have_high_modularity(spark, sample_dir):
     ends = [(community[a], community[b]) for a, b in links if a != b]
     inside = sum(a == b for a, b in ends) / len(ends)
     by_chance = sum((degree / 2 / len(ends)) ** 2 for degree in Counter(itertools.chain(*ends)).values())
-    assert inside - by_chance > 0.45
+    assert inside - by_chance >= 0.52
