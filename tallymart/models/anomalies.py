@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.payment_patterns import PAYMENT, complete_payments
 from tallymart.operators.payments import RECEIVER, SENDER
-from tallymart.runtime import broadcast_if_small, materialize
+from tallymart.runtime import COLUMN_BYTES, broadcast_if_small, materialize
 
 DAY_PARTS = 8
 # What is usual for everybody weighs as much as this many of the sender's own payments.
@@ -19,6 +19,8 @@ PRIOR_PAYMENTS = 3
 MIN_LOG_VARIANCE = 0.05
 
 _PART_COUNTS = [f"n_in_part_{part}" for part in range(DAY_PARTS)]
+# A profile is nine numbers and its counts per part of the day.
+_PROFILE_BYTES = COLUMN_BYTES * (9 + DAY_PARTS)
 
 
 def score_payments(transactions: DataFrame) -> DataFrame:
@@ -33,31 +35,33 @@ def score_payments(transactions: DataFrame) -> DataFrame:
     repeated_pairs = rows.groupBy(SENDER, RECEIVER).agg(F.count("*").alias("n_to_receiver")).where("n_to_receiver > 1")
     rows = materialize(rows.join(broadcast_if_small(repeated_pairs), [SENDER, RECEIVER], "left"))
 
-    surprises = {"amount": _amount_surprise(), "hour": _hour_surprise(), "receiver": _receiver_surprise()}
+    sums = materialize(_sums(rows))
+    usual_parts = sums.agg(F.array(*(F.sum(name) / F.sum("n") for name in _PART_COUNTS))).scalar()
+    surprises = {"amount": _amount_surprise(), "hour": _hour_surprise(usual_parts), "receiver": _receiver_surprise()}
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
     ranked = (F.struct(part.alias("size"), F.lit(reason).alias("reason")) for reason, part in parts.items())
     return (
-        rows.join(broadcast_if_small(_profiles(rows)), [SENDER, "currency_code"])
+        rows.join(broadcast_if_small(_profiles(sums), _PROFILE_BYTES), [SENDER, "currency_code"])
         .select(*PAYMENT, *(F.round(surprise, 4).alias(f"{reason}_surprise") for reason, surprise in surprises.items()))
         .withColumns({"anomaly_score": F.round(sum(parts.values()), 4), "main_reason": F.greatest(*ranked)["reason"]})
     )
 
 
-def _profiles(rows: DataFrame) -> DataFrame:
-    """Per sender and currency: sums for the amounts there, the sender's overall habits, and the priors."""
-    sums = materialize(
-        rows.groupBy(SENDER, "currency_code").agg(
-            F.count("*").alias("n"),
-            F.sum("log_amount").alias("log_sum"),
-            F.sum(F.col("log_amount") ** 2).alias("log_squares"),
-            F.count("n_to_receiver").alias("n_repeats"),
-            *(F.count_if(F.col("day_part") == part).alias(name) for part, name in enumerate(_PART_COUNTS)),
-        )
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(SENDER, "currency_code").agg(
+        F.count("*").alias("n"),
+        F.sum("log_amount").alias("log_sum"),
+        F.sum(F.col("log_amount") ** 2).alias("log_squares"),
+        F.count("n_to_receiver").alias("n_repeats"),
+        *(F.count_if(F.col("day_part") == part).alias(name) for part, name in enumerate(_PART_COUNTS)),
     )
+
+
+def _profiles(sums: DataFrame) -> DataFrame:
+    """Per sender and currency: sums for the amounts there, the sender's overall habits, and the currency's priors."""
     mean = F.sum("log_sum") / F.sum("n")
     variance = F.greatest(F.sum("log_squares") / F.sum("n") - mean**2, F.lit(MIN_LOG_VARIANCE))
     usual_amounts = sums.groupBy("currency_code").agg(mean.alias("usual_mean"), variance.alias("usual_variance"))
-    usual_parts = sums.agg(F.array(*(F.sum(name) / F.sum("n") for name in _PART_COUNTS))).scalar()
     sender = Window.partitionBy(SENDER)
     return sums.select(
         SENDER,
@@ -68,7 +72,6 @@ def _profiles(rows: DataFrame) -> DataFrame:
         F.sum("n").over(sender).alias("n_sent"),
         F.sum("n_repeats").over(sender).alias("n_repeats"),
         F.array(*(F.sum(name).over(sender) for name in _PART_COUNTS)).alias("own_parts"),
-        usual_parts.alias("usual_parts"),
     ).join(broadcast_if_small(usual_amounts), "currency_code")
 
 
@@ -85,9 +88,9 @@ def _amount_surprise() -> Column:
     return F.when(own < mean, F.log1p(surprise)).otherwise(surprise)
 
 
-def _hour_surprise() -> Column:
+def _hour_surprise(usual_parts: Column) -> Column:
     """How much rarer this part of the day is for the sender than an even spread would make it."""
-    others = F.get("own_parts", "day_part") - 1 + PRIOR_PAYMENTS * F.get("usual_parts", "day_part")
+    others = F.get("own_parts", "day_part") - 1 + PRIOR_PAYMENTS * F.get(usual_parts, "day_part")
     chance = others / (F.col("n_sent") - 1 + PRIOR_PAYMENTS)
     return F.greatest(-F.log(chance * DAY_PARTS), F.lit(0.0))
 

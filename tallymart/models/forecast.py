@@ -13,15 +13,16 @@ from tallymart.functions.times import Day, as_date, date_literal, each_day
 from tallymart.operators.payments import dated_payments
 from tallymart.runtime import materialize
 
-HISTORY_WEEKS = 6
-# However steep the trend, next week is taken to lie within this factor of the recent weeks' mean.
+# A week counts half as much as the one that came this many weeks after it.
+HALF_LIFE_WEEKS = 4
+# However steep the trend, next week is taken to lie within this factor of the weeks' weighted mean.
 MAX_TREND_FACTOR = 1.5
 
 
 def forecast_week(transactions: DataFrame, first_day: Day) -> DataFrame:
     """``forecast`` and ``actual`` payments per known currency for the seven days from ``first_day``.
 
-    Only earlier days are learnt from.
+    All earlier days are learnt from, with weights that fade with age, and no later ones.
     """
     start, last_day = date_literal(first_day), as_date(first_day) + timedelta(days=6)
     volumes = materialize(
@@ -31,15 +32,15 @@ def forecast_week(transactions: DataFrame, first_day: Day) -> DataFrame:
         .agg(F.count("*").alias("volume"))
     )
     past = volumes.where(F.col("day") < start).withColumn("week", F.floor(F.datediff("day", start) / 7))
-    is_recent = F.col("week") >= -HISTORY_WEEKS
-    recent = past.where(is_recent)
-    forecast = F.col("recent_volume") * _next_week_over_recent(recent) * F.col("weekday_share")
+    age = past.agg(F.max("week")).scalar() - F.col("week")
+    past = materialize(past.withColumn("weight", F.pow(F.lit(0.5), age / HALF_LIFE_WEEKS)))
+    forecast = F.col("weighted_volume") * _next_week_over_past(past) * F.col("weekday_share")
     return (
         past.groupBy("currency_from")
-        .agg(F.sum(F.when(is_recent, F.col("volume"))).alias("recent_volume"))
+        .agg(F.sum(F.col("weight") * F.col("volume")).alias("weighted_volume"))
         .withColumn("day", each_day(first_day, last_day))
         .withColumn("weekday", F.weekday("day"))
-        .join(_weekday_shares(recent), "weekday", "left")
+        .join(_weekday_shares(past), "weekday", "left")
         .join(volumes, ["currency_from", "day"], "left")
         .select(
             "currency_from",
@@ -50,22 +51,29 @@ def forecast_week(transactions: DataFrame, first_day: Day) -> DataFrame:
     )
 
 
-def _next_week_over_recent(recent: DataFrame) -> Column:
-    """Scalar: the total that a line through the weekly totals gives week 0, over the sum of those totals."""
-    mean = F.avg("total")
-    on_trend = F.coalesce(F.regr_intercept("total", "week"), mean)
-    bounded = F.least(F.greatest(on_trend, mean / MAX_TREND_FACTOR), mean * MAX_TREND_FACTOR)
-    return recent.groupBy("week").agg(F.sum("volume").alias("total")).agg(bounded / F.sum("total")).scalar()
+def _next_week_over_past(past: DataFrame) -> Column:
+    """Scalar: the total that a weighted line through the weekly totals gives week 0, over their weighted sum."""
+    week, total, weight = F.col("week"), F.col("total"), F.col("weight")
 
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
 
-def _weekday_shares(recent: DataFrame) -> DataFrame:
-    """Each weekday's usual part of a week. The median over weeks keeps a payday from being learnt."""
+    spread = mean(week * week) - mean(week) ** 2
+    slope = F.when(spread > 1e-6, F.try_divide(mean(week * total) - mean(week) * mean(total), spread)).otherwise(0)
+    on_trend = mean(total) - slope * mean(week)
+    bounded = F.least(F.greatest(on_trend, mean(total) / MAX_TREND_FACTOR), mean(total) * MAX_TREND_FACTOR)
+    weeks = past.groupBy("week", "weight").agg(F.sum("volume").alias("total"))
+    return weeks.agg(bounded / F.sum(weight * total)).scalar()
+
+
+def _weekday_shares(past: DataFrame) -> DataFrame:
+    """Each weekday's usual part of a week. The weighted median over weeks keeps a payday from being learnt."""
     share = F.col("total") / F.sum("total").over(Window.partitionBy("week"))
     usual = (
-        recent.groupBy("week", F.weekday("day").alias("weekday"))
+        past.groupBy("week", "weight", F.weekday("day").alias("weekday"))
         .agg(F.sum("volume").alias("total"))
         .withColumn("share", share)
         .groupBy("weekday")
-        .agg(F.median("share").alias("share"))
+        .agg(F.percentile("share", 0.5, F.ceil(F.col("weight") * 1e9)).alias("share"))
     )
     return usual.select("weekday", (F.col("share") / usual.agg(F.sum("share")).scalar()).alias("weekday_share"))
