@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,7 +47,7 @@ ENRICHED_PAYMENTS = UpsertSpec(
             "date_update": "date",
         },
         day_column="date_update",
-        sort_keys=("transaction_dt",),
+        sort_keys=("currency_code", "transaction_dt"),
     ),
     keys=POSITION,
 )
@@ -73,8 +73,8 @@ def stream_rate_enrichment(
 ) -> StreamingQuery:
     """Keep ``enriched_payments``: each payment with the latest quote of the 24 hours before it.
 
-    A payment is written at once with the best quote known. When a better one turns up, only the hours
-    in which that quote can apply are read again, and only the payments that it changes are rewritten.
+    A payment is written at once with the best quote known. When a better one turns up, only the payments
+    in its currency up to the next quote are read again, and only those that it changes are rewritten.
     A stream-stream outer join could do neither without dropping late rows.
     """
     enriched, received = warehouse.upsert_table(ENRICHED_PAYMENTS), warehouse.table(RECEIVED_QUOTES)
@@ -90,8 +90,8 @@ def stream_rate_enrichment(
             needed_days = _with_neighbours({*affected_days, *enriched.log.count_by_day(new_payments)}, -1)
             quotes = _quotes_marked_new(received.read_stored(needed_days), batch.load_id)
             stored = enriched.entries(affected_days, before=batch.number)
-            if not enriched.is_empty():
-                stored = stored.where(_within_a_day_after(new_rates))
+            if rates_per_day and not enriched.is_empty():
+                stored = stored.where(_in_reach_of_new(quotes))
             batch.upsert(enriched, _requoted(new_payments, stored, quotes))
 
     return run_stream(payments_and_quotes(source.read_messages(warehouse.spark), target), write_batch, settings)
@@ -103,10 +103,12 @@ def _with_neighbours(days: Days, direction: int) -> set[date]:
     return {date.fromordinal(ordinal) for ordinal in ordinals if 0 < ordinal <= date.max.toordinal()}
 
 
-def _within_a_day_after(rates: DataFrame) -> Column:
-    quoted_at = F.col("date_update")
-    reach = rates.select(quoted_at.alias("reach_from"), (quoted_at + seconds(DAY_SECONDS)).alias("reach_to"))
-    return may_overlap(reach, "transaction_dt", "transaction_dt")
+def _in_reach_of_new(quotes: DataFrame) -> Column:
+    """Holds for the payments that a new quote can apply to: until the next one of its currency, for a day at most."""
+    next_quote = F.lead("quoted_at").over(Window.partitionBy("currency_code").orderBy("quoted_at"))
+    reach_to = F.least(next_quote, F.col("quoted_at") + seconds(DAY_SECONDS))
+    reach = quotes.withColumns({"reach_from": F.col("quoted_at"), "reach_to": reach_to}).where("is_new")
+    return may_overlap(reach, "transaction_dt", "transaction_dt", "currency_code")
 
 
 def _quotes_marked_new(rates: DataFrame, load_id: str) -> DataFrame:

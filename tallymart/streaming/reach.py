@@ -1,21 +1,34 @@
 """Narrowing a stored table down to the stretches of time that a batch can affect."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import day_of
-from tallymart.schemas import TIME
+from tallymart.functions.times import day_of, microseconds
 
+# A condition leaves out this many gaps at most, the longest ones, so that it stays cheap to plan.
+MAX_GAPS = 64
 
-def may_overlap(reach: DataFrame, start: str, end: str) -> Column:
-    """A condition that holds for all rows whose ``start`` to ``end`` overlaps a row of ``reach``.
 
-    ``reach`` has the times ``reach_from`` and ``reach_to``. They are merged into one span per month, so
-    that a stray date does not widen the others, and turned into constants, by which Parquet skips files.
+def may_overlap(reach: DataFrame, start: str, end: str, *keys: str) -> Column:
+    """A condition that holds for all rows whose ``start`` to ``end`` overlaps a row of ``reach`` with their ``keys``.
+
+    ``reach`` has the times ``reach_from`` and ``reach_to``, and ``keys`` are integer columns with few values.
+    The times are merged into one span per key and day, and turned into constants, by which Parquet skips files.
     """
-    by_month = reach.groupBy(F.trunc(day_of("reach_from"), "month"))
-    spans = by_month.agg(F.min("reach_from").cast("string"), F.max("reach_to").cast("string")).collect()
-    condition = F.lit(False)
-    for _, first, last in spans:
-        condition |= (F.col(end) >= F.lit(first).cast(TIME)) & (F.col(start) <= F.lit(last).cast(TIME))
-    return condition
+    daily = reach.groupBy(*keys, day_of("reach_from")).agg(F.min("reach_from").alias("a"), F.max("reach_to").alias("b"))
+    in_order = Window.partitionBy(*keys).orderBy("a")
+    covered_until = F.max(microseconds("b")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_long = (F.col("gap") > 0) & (F.row_number().over(Window.orderBy(F.desc("gap"))) <= MAX_GAPS)
+    spans = (
+        daily.coalesce(1)
+        .withColumn("gap", microseconds("a") - covered_until)
+        .withColumn("is_long", is_long)
+        .withColumn("span", F.count_if("is_long").over(in_order))
+        .groupBy(*keys, "span")
+        .agg(F.min("a").cast("string"), F.max("b").cast("string"))
+    )
+    terms = ["FALSE"]
+    for *values, _, first, last in spans.collect():
+        in_time = f"{end} >= TIMESTAMP_NTZ '{first}' AND {start} <= TIMESTAMP_NTZ '{last}'"
+        terms.append(" AND ".join([*(f"{key} = {value:d}" for key, value in zip(keys, values)), in_time]))
+    return F.expr(" OR ".join(terms))

@@ -229,3 +229,15 @@ def test_each_csv_file_is_loaded_once(spark, warehouse, tmp_path, awkward_dir, m
     ingest.stream_csv_arrivals(warehouse, watched, settings, max_batch_files=3).awaitTermination()
     loaded = warehouse.staging(TRANSACTIONS).read_stored().select("file_no", *TRANSACTION_COLUMNS)
     assert_matches_sql(loaded, "stream_csv_arrivals", awkward_dir)
+
+
+def test_a_late_quote_rereads_only_its_currency_up_to_the_next_quote(spark):
+    quotes = [(410, "2022-10-01 08:00", True), (410, "2022-10-01 09:00", False), (410, "2022-10-20 12:00", True)]
+    quotes = spark.createDataFrame(
+        [(code, at(time), is_new) for code, time, is_new in [*quotes, (430, "2022-10-01 08:00", False)]],
+        "currency_code int, quoted_at timestamp_ntz, is_new boolean",
+    )
+    reread = [(410, at("2022-10-01 08:30")), (410, at("2022-10-21 12:00"))]
+    spared = [(430, at("2022-10-01 08:30")), (410, at("2022-10-01 09:01")), (410, at("2022-10-10"))]
+    stored = spark.createDataFrame(reread + spared, "currency_code int, transaction_dt timestamp_ntz")
+    assert bag(stored.where(rates._in_reach_of_new(quotes))) == bag(reread)
