@@ -54,17 +54,31 @@ def hash_words(words: pa.Array) -> np.ndarray:
 def hash_together(columns: Iterable[np.ndarray], seed: int = 0) -> np.ndarray:
     """One 64-bit hash per row of equally long integer ``columns``. For a single column it is one to one."""
     # The increment and the multipliers of the SplitMix64 generator.
-    hashes = np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    increment, first, second = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+    hashes = np.uint64((seed + 1) * first % 2**64)
     for column in columns:
-        hashes = hashes + column.astype(np.uint64, copy=False)
-        hashes ^= hashes >> 30
-        hashes *= 0xBF58476D1CE4E5B9
-        hashes ^= hashes >> 27
-        hashes *= 0x94D049BB133111EB
-        hashes ^= hashes >> 31
+        hashes += column.astype(np.uint64, copy=False)
+        hashes *= increment
+    hashes ^= hashes >> 30
+    hashes *= first
+    hashes ^= hashes >> 27
+    hashes *= second
     return hashes
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``hashes`` sorted, and where each came from. Sorting with that place in the lowest bits beats ``argsort``."""
+    bits = len(hashes).bit_length()
+    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (1 << bits) - 1).view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return hashes[mended], order[mended]
+    return hashes, order
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True where a value differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -15,10 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import offsets_of, places_in_runs
+from tallymart.llm.arrays import offsets_of
 from tallymart.llm.packed import (
     MESSAGE,
     PackedTable,
@@ -30,6 +31,7 @@ from tallymart.llm.packed import (
     pack,
     parts_for,
     received,
+    send,
     store_answers,
     store_parts,
     sum_by_key,
@@ -41,6 +43,9 @@ from tallymart.llm.word_blocks import WordBlock, store_word_blocks
 from tallymart.operators.frames import union_all
 from tallymart.runtime import Workspace
 
+# The least counts at which words, bigrams and trigrams get an entry of their own.
+TRIGRAMS = (1, 1, 2)
+
 # The hash of the token that ends every text. That token is also the context of a text's first word.
 _END_HASH = 0
 
@@ -52,9 +57,11 @@ _COUNT, _SPARE, _BACKOFF = range(_N_VALUES)
 # Discounted counts and probabilities are summed as whole numbers of such units, so that order does not matter.
 _COUNT_UNITS = 2**14
 _PROBABILITY_UNITS = 2**52
-# Back-off weights are stored as their log10 in these units, which keeps eight digits.
-_LOG_UNITS = 2**26
+# Back-off weights are stored as their logarithm in these units, which keeps eight digits.
+_LOG_UNITS = 2**25
 
+# A block has each of its words about this often, and sends it once.
+_TOKENS_PER_WORD = 4
 _PART = "part long, data binary"
 # The count that the plain unigram score adds to every word.
 _ADDED_COUNT = 0.1
@@ -93,7 +100,7 @@ class KatzModel:
 
 
 def train_katz(
-    docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), max_discounted: int = 5, text_col: str = "text"
+    docs: DataFrame, min_counts: Sequence[int] = TRIGRAMS, max_discounted: int = 5, text_col: str = "text"
 ) -> KatzModel:
     """Count every n-gram of ``docs``, up to the order ``len(min_counts)``, and weigh every context.
 
@@ -103,20 +110,74 @@ def train_katz(
     and the usual default. Counts above ``max_discounted`` are trusted as they are. A model of no documents
     knows a single, unknown word.
     """
+    texts = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"))
+    workspace = Workspace(docs.sparkSession)
+    blocks, size = store_word_blocks(workspace, texts, "doc_id", "text")
+    model, blocks = _train(workspace, blocks, size, min_counts, max_discounted)
+    workspace.release(blocks)
+    return model
+
+
+def score_documents(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row for each row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
+
+    ``score`` is the model's log10 probability of the whole text with its end token, and is always finite.
+    ``unigram_score`` is the same under plain word counts with 0.1 added to each, for comparison. A null text
+    counts as empty and so has one token. Null and repeated ids pass through, other columns are ignored, and
+    an empty table stays empty.
+    """
+    workspace = Workspace(docs.sparkSession)
+    blocks, _ = store_word_blocks(workspace, docs, id_col, text_col)
+    return _score(workspace, _attach_ids(workspace, blocks, model.vocabulary), model)
+
+
+def train_and_score(
+    docs: DataFrame,
+    learn_from: Column,
+    min_counts: Sequence[int] = TRIGRAMS,
+    max_discounted: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz`` on the rows where ``learn_from`` is true and ``score_documents`` on all, reading texts once."""
+    workspace = Workspace(docs.sparkSession)
+    blocks, size = store_word_blocks(workspace, docs, id_col, text_col, marked=learn_from)
+    model, blocks = _train(workspace, blocks, size, min_counts, max_discounted)
+    return model, _score(workspace, blocks, model)
+
+
+def good_turing_ratios(spectrum: Mapping[int, int], max_discounted: int) -> tuple[float, ...]:
+    """Katz's discount for each count from 0 on, the last standing for all higher counts.
+
+    ``spectrum[c]`` is the number of n-grams seen ``c`` times. The discounts together free as much as the
+    n-grams seen once hold. The highest threshold that gives discounts between 0 and 1 is taken; a corpus too
+    small or too repetitive for any is not discounted, and its contexts use their spare counts.
+    """
+    n = [spectrum.get(count, 0) for count in range(max_discounted + 2)]
+    for k in range(max_discounted, 1, -1):
+        if all(n[1 : k + 2]) and (trusted := (k + 1) * n[k + 1] / n[1]) < 1:
+            ratios = [((c + 1) * n[c + 1] / (c * n[c]) - trusted) / (1 - trusted) for c in range(1, k + 1)]
+            if all(0 < ratio <= 1 for ratio in ratios):
+                return (0.0, *ratios, 1.0)
+    return (0.0, 1.0)
+
+
+def _train(
+    workspace: Workspace, blocks: DataFrame, size: int, min_counts: Sequence[int], max_discounted: int
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the marked documents, and the blocks, which hold ``size`` tokens, with ids in place of hashes."""
     if not min_counts or min_counts[0] != 1 or sorted(min_counts) != list(min_counts):
         raise ValueError("min_counts must start at 1 and never fall")
-    workspace = Workspace(docs.sparkSession)
-    texts = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"))
-    blocks, n_tokens = store_word_blocks(workspace, texts, "doc_id", "text")
-    vocabulary = _number_words(workspace, blocks, n_tokens)
+    vocabulary = _number_words(workspace, blocks, size)
     blocks = _attach_ids(workspace, blocks, vocabulary)
 
     tables, spectra = [], []
     for order, min_count in enumerate(min_counts, 1):
-        table, spectrum = _count_ngrams(workspace, blocks, order, n_tokens, min_count, max_discounted)
+        table, spectrum = _count_ngrams(workspace, blocks, order, size, min_count, max_discounted)
         tables.append(table)
         spectra.append(spectrum)
-    workspace.release(blocks)
+    per_doc = blocks.select(F.inline(F.arrays_zip("marked", "words_per_doc")))
+    n_tokens = per_doc.where("marked").agg(F.sum(F.col("words_per_doc") + 1)).first()[0] or 0
 
     ratios = tuple(good_turing_ratios(spectrum, max_discounted) for spectrum in spectra)
     rare = np.arange(max_discounted + 1)
@@ -124,21 +185,11 @@ def train_katz(
     discounts = Discounts(n_tokens, sum(spectra[0].values()), ratios, float(freed))
     for order in range(2, len(tables) + 1):
         tables[order - 2] = _weigh_contexts(workspace, tables[:order], discounts)
-    return KatzModel(vocabulary, tuple(tables), discounts)
+    return KatzModel(vocabulary, tuple(tables), discounts), blocks
 
 
-def score_documents(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
-
-    ``score`` is the model's log10 probability of the whole text with its end token, and is always finite.
-    ``unigram_score`` is the same under plain word counts with 0.1 added to each, for comparison. A null text
-    counts as empty and so has one token. Null and repeated ids pass through, other columns are ignored, and
-    an empty table stays empty.
-    """
-    workspace, discounts = Workspace(docs.sparkSession), model.discounts
-    blocks, _ = store_word_blocks(workspace, docs, id_col, text_col)
-    blocks = _attach_ids(workspace, blocks, model.vocabulary)
-
+def _score(workspace: Workspace, blocks: DataFrame, model: KatzModel) -> DataFrame:
+    discounts = model.discounts
     # One order is asked at a time, the largest first, so that only its questions take up shuffle space.
     answers = [
         store_answers(workspace, _ask(blocks, partial(_ngrams_of, order=table.n_keys), table))
@@ -154,25 +205,9 @@ def score_documents(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", t
     return scores
 
 
-def good_turing_ratios(spectrum: Mapping[int, int], max_discounted: int) -> tuple[float, ...]:
-    """Katz's discount for each count from 0 on, the last standing for all higher counts.
-
-    ``spectrum[c]`` is the number of n-grams seen ``c`` times. The discounts together free as much as the
-    n-grams seen once hold. The highest threshold that gives discounts between 0 and 1 is taken; a corpus too
-    small or too repetitive for any is not discounted, and its contexts use their spare counts.
-    """
-    n = [spectrum.get(count, 0) for count in range(max_discounted + 2)]
-    for k in range(max_discounted, 1, -1):
-        if all(n[1 : k + 2]) and (trusted := (k + 1) * n[k + 1] / n[1]) < 1:
-            ratios = [((c + 1) * n[c + 1] / (c * n[c]) - trusted) / (1 - trusted) for c in range(1, k + 1)]
-            if all(0 < ratio <= 1 for ratio in ratios):
-                return (0.0, *ratios, 1.0)
-    return (0.0, 1.0)
-
-
 def _discounted(ratios: Sequence[float], counts: np.ndarray) -> np.ndarray:
-    ratio = np.array(ratios)[np.minimum(counts, len(ratios) - 1)]
-    return np.ceil(counts * ratio * _COUNT_UNITS) / _COUNT_UNITS
+    counts = counts.astype(np.int64)
+    return np.ceil(counts * np.multiply(ratios, _COUNT_UNITS).take(counts, mode="clip")) / _COUNT_UNITS
 
 
 def _word_hashes(row: dict) -> np.ndarray:
@@ -181,35 +216,45 @@ def _word_hashes(row: dict) -> np.ndarray:
 
 
 def _token_codes(block: WordBlock) -> np.ndarray:
-    """The block's codes with -1, which stands for the end token, after each text."""
+    """The block's codes with that of the end token, which is the last, after each text."""
     return np.insert(block.codes, offsets_of(block.words_per_doc)[1:], -1)
 
 
-def _ngram_ends(block: WordBlock, order: int) -> np.ndarray:
-    """The tokens that have enough of their text before them to end an n-gram."""
-    return np.flatnonzero(places_in_runs(block.words_per_doc + 1) >= order - 2)
+def _windows(ids: np.ndarray, order: int) -> np.ndarray:
+    """For each token, the ``order`` tokens that end with it. Those that reach across two texts are in no table."""
+    return sliding_window_view(np.append(np.full(order - 1, ids[-1]), ids), order)
 
 
 def _ngrams_of(row: dict, order: int) -> np.ndarray:
-    """A block's n-grams as ids. Counting back from its first word wraps round to its last end token."""
+    """The n-grams, as ids, that scoring a block needs. Of single words, it gives each only once."""
+    word_ids = unpack(row["word_ids"], 1)
+    return word_ids if order == 1 else _windows(word_ids.ravel()[_token_codes(WordBlock.of(row))], order)
+
+
+def _training_ngrams(row: dict, order: int) -> np.ndarray:
+    """The n-grams of a block's marked texts. Only the end token before a text is context from outside it."""
     block = WordBlock.of(row)
-    ids, ends = unpack(row["word_ids"], 1).ravel()[_token_codes(block)], _ngram_ends(block, order)
-    return matrix(*(ids[ends - back] for back in reversed(range(order))))
+    wanted = np.append(np.repeat(block.marked, block.words_per_doc + 1), np.zeros(order, bool))
+    wanted[np.add.outer(offsets_of(block.words_per_doc + 1), np.arange(order - 2))] = False
+    return _windows(unpack(row["word_ids"], 1).ravel()[_token_codes(block)], order).compress(wanted[:-order], axis=0)
+
+
+def _word_counts(row: dict) -> np.ndarray:
+    """How often a block's marked texts have each of its words, and the end token."""
+    block = WordBlock.of(row)
+    return np.append(np.bincount(block.codes, np.repeat(block.marked, block.words_per_doc)), block.marked.sum())
 
 
 def _number_words(workspace: Workspace, blocks: DataFrame, n_tokens: int) -> PackedTable:
     """An id from 1 on for every word's hash. Frequent words get the small ids, which take fewer bytes."""
-    # A block has each of its words about four times, and sends it once.
-    n_parts = parts_for(n_tokens // 4)
-
-    def tokens_of(row: dict) -> np.ndarray:
-        return _word_hashes(row)[_token_codes(WordBlock.of(row))]
+    n_parts = parts_for(n_tokens // _TOKENS_PER_WORD)
 
     def number(part: int, rows: np.ndarray) -> dict:
         ranks = np.argsort(np.argsort(-rows[:, 1].astype(np.int64), kind="stable"))
         return {"part": [part], "data": [pack(matrix(rows[:, 0], 1 + part + ranks * n_parts))]}
 
-    return PackedTable(store_parts(workspace, tally(blocks, tokens_of, 1, n_parts, number, _PART)), n_parts, 1, 1)
+    counted = send(blocks, lambda row: matrix(_word_hashes(row), _word_counts(row)), 1, n_parts)
+    return PackedTable(store_parts(workspace, tally(counted, 1, number, _PART)), n_parts, 1, 1)
 
 
 def _attach_ids(workspace: Workspace, blocks: DataFrame, vocabulary: PackedTable) -> DataFrame:
@@ -230,16 +275,21 @@ def _count_ngrams(
     workspace: Workspace, blocks: DataFrame, order: int, n_tokens: int, min_count: int, max_discounted: int
 ) -> tuple[PackedTable, dict[int, int]]:
     """The table of one order, still without weights, and how many n-grams have each count."""
-    n_parts = parts_for(n_tokens // 4 if order == 1 else n_tokens)
+    if order == 1:
+        n_parts = parts_for(n_tokens // _TOKENS_PER_WORD)
+        counted = send(blocks, lambda row: matrix(_ngrams_of(row, 1), _word_counts(row)), 1, n_parts)
+    else:
+        n_parts = parts_for(n_tokens)
+        counted = send(blocks, partial(_training_ngrams, order=order), order, n_parts, count=True)
 
     def finish(part: int, rows: np.ndarray) -> dict:
-        spectrum = np.bincount(np.minimum(rows[:, order], max_discounted + 2).astype(np.int64))
-        rows = rows[rows[:, order] >= min_count]
+        counts = rows[:, order].astype(np.int64)
+        spectrum = np.bincount(np.minimum(counts[counts > 0], max_discounted + 2))
+        rows = rows.compress(counts >= min_count, axis=0)
         unweighted = matrix(rows, np.zeros((len(rows), _N_VALUES - 1), np.uint64))
         return {"part": [part], "data": [pack(unweighted)], "spectrum": [spectrum]}
 
-    counted = tally(blocks, partial(_ngrams_of, order=order), order, n_parts, finish, f"{_PART}, spectrum array<long>")
-    parts = store_parts(workspace, counted)
+    parts = store_parts(workspace, tally(counted, order, finish, f"{_PART}, spectrum array<long>"))
     spectrum = dict(parts.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect())
     return PackedTable(parts, n_parts, order, _N_VALUES), spectrum
 
@@ -269,7 +319,7 @@ def _weigh_contexts(workspace: Workspace, tables: Sequence[PackedTable], discoun
 
     def weigh(part: pa.Table, masses: pa.Table) -> pa.Table:
         keys, values = np.hsplit(received(part, order - 1 + _N_VALUES), [order - 1])
-        kept, kept_below = values_for(keys, sum_by_key(received(masses, order + 1), order - 1)[1]).T
+        kept, kept_below = values_for(keys, sum_by_key(received(masses, order + 1), order - 1)).T
         freed = (values[:, _COUNT] * _COUNT_UNITS - kept) / _COUNT_UNITS
         values[:, _SPARE] = freed == 0
         weights = (freed + values[:, _SPARE]) / _totals(values) / (1 - kept_below / _PROBABILITY_UNITS)
@@ -284,33 +334,38 @@ def _weigh_contexts(workspace: Workspace, tables: Sequence[PackedTable], discoun
 
 
 def _score_block(row: dict, answers: pa.Table, discounts: Discounts) -> pa.Table:
-    block = WordBlock.of(row)
-    bounds, by_order = offsets_of(block.words_per_doc + 1), []
-    for order in range(1, len(discounts.ratios) + 1):
-        by_order.append(np.zeros((bounds[-1], _N_VALUES), np.uint64))
-        by_order[-1][_ngram_ends(block, order)] = _values(_ngrams_of(row, order), answers)
+    block, word_ids = WordBlock.of(row), unpack(row["word_ids"], 1)
+    codes, words = _token_codes(block), _values(word_ids, answers)
+    ids, longer = word_ids.ravel()[codes], range(2, len(discounts.ratios) + 1)
+    by_order = [words.take(codes, axis=0), *(_values(_windows(ids, order), answers) for order in longer)]
 
-    counts = by_order[0][:, _COUNT]
-    plain = (counts + _ADDED_COUNT) / (discounts.n_tokens + _ADDED_COUNT * (discounts.n_types + 1))
+    plain = (words[:, _COUNT] + _ADDED_COUNT) / (discounts.n_tokens + _ADDED_COUNT * (discounts.n_types + 1))
     per_token = {
-        "n_known": (counts > 0).astype(np.int64),
-        "unigram_score": np.log10(plain),
+        "n_known": (words[:, _COUNT] > 0)[codes].astype(np.int64),
+        "unigram_score": np.log10(plain)[codes],
         "score": np.log10(_probabilities(by_order, discounts)),
     }
-    per_doc = {name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()}
-    return pa.table({"doc_id": block.doc_ids, "n_tokens": np.diff(bounds), **per_doc})
+    starts = offsets_of(block.words_per_doc + 1)[:-1]
+    per_doc = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+    return pa.table({"doc_id": block.doc_ids, "n_tokens": block.words_per_doc + 1, **per_doc})
 
 
 def _probabilities(by_order: Sequence[np.ndarray], discounts: Discounts) -> np.ndarray:
-    """Each token's probability. ``by_order[n - 1]`` has the values of the n-gram that ends at each token."""
+    """Each token's probability. ``by_order[n - 1]`` has the values of the n-gram that ends at each token.
+
+    A token's context is the shorter n-gram that ends just before it; for the very first, that wraps round
+    to the last, which is an end token too.
+    """
     order, counts = len(by_order), by_order[-1][:, _COUNT]
+    seen = np.flatnonzero(counts > 0)
     if order == 1:
-        totals, if_unseen = discounts.word_total, discounts.unknown_word_probability
+        probabilities, totals = np.full(len(counts), discounts.unknown_word_probability), discounts.word_total
     else:
-        contexts = np.roll(by_order[-2], 1, axis=0)
-        totals = _totals(contexts)
-        if_unseen = _weights(contexts[:, _BACKOFF]) * _probabilities(by_order[:-1], discounts)
-    return np.where(counts > 0, discounts.apply(order, counts) / np.maximum(totals, 1), if_unseen)
+        contexts = by_order[-2]
+        probabilities = _weights(np.roll(contexts[:, _BACKOFF], 1)) * _probabilities(by_order[:-1], discounts)
+        totals = _totals(contexts)[seen - 1]
+    probabilities[seen] = discounts.apply(order, counts[seen]) / totals
+    return probabilities
 
 
 def _ask(senders: DataFrame, ngrams_of: Callable[[dict], np.ndarray], table: PackedTable) -> DataFrame:
@@ -327,9 +382,10 @@ def _totals(contexts: np.ndarray) -> np.ndarray:
 
 def _stored_weights(weights: np.ndarray) -> np.ndarray:
     """The sign of the logarithm goes into the lowest bit. A weight of 1, as of an unseen context, becomes 0."""
-    steps = np.rint(np.log10(weights) * _LOG_UNITS).astype(np.int64)
-    return 2 * np.abs(steps) + (steps < 0)
+    steps = np.rint(np.log(weights) * _LOG_UNITS).astype(np.int64)
+    return steps << 1 ^ steps >> 63
 
 
 def _weights(stored: np.ndarray) -> np.ndarray:
-    return 10.0 ** (np.where(stored & 1, -1.0, 1.0) * (stored >> 1) / _LOG_UNITS)
+    stored = stored.view(np.int64)
+    return np.exp((stored >> 1 ^ -(stored & 1)) / _LOG_UNITS)

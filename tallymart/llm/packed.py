@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallymart.llm.arrays import find_sorted, hash_together, offsets_of, run_starts
+from tallymart.llm.arrays import find_sorted, hash_together, offsets_of, run_starts, sort_hashes
 from tallymart.runtime import Workspace
 
 # What one task merges at a time.
@@ -30,6 +30,9 @@ _LONG_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+# Numbers are packed this many at a time, so that the intermediate arrays stay in the processor's cache.
+_STRETCH = 2**14
+
 MESSAGE = "part long, sender long, data binary"
 
 RowsOf = Callable[[dict], np.ndarray]
@@ -47,6 +50,44 @@ class PackedTable:
         return self.n_keys + self.n_values
 
 
+@dataclass(frozen=True)
+class KeyGroups:
+    """Rows grouped by key. Groups are in order of their ``hashes`` and begin at ``starts`` within ``order``."""
+
+    n_keys: int
+    hashes: np.ndarray
+    order: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "KeyGroups":
+        hashes, order = sort_hashes(hash_together(keys.T))
+        starts = np.flatnonzero(run_starts(hashes))
+        return cls(keys.shape[1], hashes[starts], order, starts)
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.order))
+
+    @property
+    def places(self) -> np.ndarray:
+        """The group of each row."""
+        places = np.empty(len(self.order), np.int32)
+        places[self.order] = np.repeat(np.arange(len(self.starts), dtype=np.int32), self.sizes)
+        return places
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        # The running sum may wrap round, which its differences survive.
+        running = np.cumsum(values[self.order])
+        return np.diff(running[self.starts + self.sizes - 1], prepend=np.uint64(0))
+
+    def sums(self, rows: np.ndarray) -> np.ndarray:
+        summed = rows.take(self.order[self.starts], axis=0)
+        for column in range(self.n_keys, rows.shape[1]):
+            summed[:, column] = self.total(rows[:, column])
+        return summed
+
+
 def parts_for(n_keys: int) -> int:
     return n_keys // KEYS_PER_PART + 1
 
@@ -64,33 +105,33 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
 
 
-def messages_from(sender: int, rows: np.ndarray, n_keys: int, n_parts: int) -> pa.RecordBatch:
-    """Messages that carry ``rows``, summed by key, to the parts of their keys."""
-    hashes, rows, _ = sum_by_key(rows, n_keys)
-    parts = ((hashes >> 32) * n_parts >> 32).astype(np.int64)
+def messages_from(sender: int, rows: np.ndarray, n_keys: int, n_parts: int, count: bool = False) -> pa.RecordBatch:
+    """Messages that carry ``rows``, summed by key and optionally with their ``count``, to the parts of their keys."""
+    groups = KeyGroups.of(rows[:, :n_keys])
+    rows = matrix(groups.sums(rows), groups.sizes) if count else groups.sums(rows)
+    parts = ((groups.hashes >> 32) * n_parts >> 32).view(np.int64)
     starts = np.flatnonzero(run_starts(parts))
     data = _pack_runs(rows, np.append(starts, len(rows)))
     return pa.record_batch({"part": parts[starts], "sender": np.full(len(starts), sender), "data": data})
 
 
-def send(senders: DataFrame, rows_of: RowsOf, n_keys: int, n_parts: int) -> DataFrame:
+def send(senders: DataFrame, rows_of: RowsOf, n_keys: int, n_parts: int, count: bool = False) -> DataFrame:
     """The messages of all ``senders``: rows with a unique ``part``, which ``rows_of`` turns into matrices."""
 
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sender in each_row(batches):
-            yield messages_from(sender["part"], rows_of(sender), n_keys, n_parts)
+            yield messages_from(sender["part"], rows_of(sender), n_keys, n_parts, count)
 
     return senders.mapInArrow(messages, MESSAGE)
 
 
-def tally(senders: DataFrame, keys_of: RowsOf, n_keys: int, n_parts: int, finish: Callable, schema: str) -> DataFrame:
-    """Count the keys of all senders. ``finish(part, rows)`` turns a part's keys and counts into one result row."""
+def tally(counted: DataFrame, n_keys: int, finish: Callable[[int, np.ndarray], dict], schema: str) -> DataFrame:
+    """Add up messages of ``counted`` keys. ``finish(part, rows)`` turns a part's keys and totals into one row."""
 
-    def count(key: tuple, messages: pa.Table) -> pa.Table:
-        return pa.table(finish(key[0].as_py(), sum_by_key(received(messages, n_keys + 1), n_keys)[1]))
+    def add_up(key: tuple, messages: pa.Table) -> pa.Table:
+        return pa.table(finish(key[0].as_py(), sum_by_key(received(messages, n_keys + 1), n_keys)))
 
-    counted = send(senders, lambda sender: _counted_once(keys_of(sender)), n_keys, n_parts)
-    return counted.groupBy("part").applyInArrow(count, schema)
+    return counted.groupBy("part").applyInArrow(add_up, schema)
 
 
 def deliver(messages: DataFrame, parts: DataFrame, receive: Callable, schema: StructType | str) -> DataFrame:
@@ -102,10 +143,11 @@ def ask_counts(senders: DataFrame, keys_of: RowsOf, n_keys: int, n_parts: int) -
     """Answers that tell each sender how often its keys occur among all senders."""
 
     def answer(messages: pa.Table) -> pa.Table:
-        _, totals, places = sum_by_key(received(messages, n_keys + 1), n_keys)
-        return _answers(messages, n_keys + 1, totals[places, n_keys:])
+        rows = received(messages, n_keys + 1)
+        groups = KeyGroups.of(rows[:, :n_keys])
+        return _answers(messages, n_keys + 1, matrix(groups.total(rows[:, n_keys])[groups.places]))
 
-    counted = send(senders, lambda sender: _counted_once(keys_of(sender)), n_keys, n_parts)
+    counted = send(senders, keys_of, n_keys, n_parts, count=True)
     return counted.groupBy("part").applyInArrow(answer, MESSAGE)
 
 
@@ -121,32 +163,22 @@ def ask_table(senders: DataFrame, keys_of: RowsOf, table: PackedTable) -> DataFr
 
 def answers_for(keys: np.ndarray, answers: pa.Table, n_values: int) -> np.ndarray:
     """The values for each row of ``keys``, from all the ``answers`` to the sender that asked for those keys."""
-    _, _, places = sum_by_key(keys, keys.shape[1])
-    return received(answers.sort_by("sender"), n_values)[places]
+    return received(answers.sort_by("sender"), n_values).take(KeyGroups.of(keys).places, axis=0)
 
 
-def sum_by_key(rows: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One row per key with its values summed, in order of hash: the hashes, those rows, and where each input went."""
-    hashes = hash_together(rows[:, :n_keys].T)
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    is_first = run_starts(hashes)
-    starts = np.flatnonzero(is_first)
-    summed = rows.take(order[starts], axis=0)
-    for column in range(n_keys, rows.shape[1]):
-        summed[:, column] = np.add.reduceat(rows[order, column], starts)
-    places = np.empty(len(rows), np.int64)
-    places[order] = np.cumsum(is_first) - 1
-    return hashes[starts], summed, places
+def sum_by_key(rows: np.ndarray, n_keys: int) -> np.ndarray:
+    """One row per key, in order of hash, with its values summed."""
+    return KeyGroups.of(rows[:, :n_keys]).sums(rows)
 
 
 def values_for(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The values that ``rows``, which are in order of hash, have for ``keys``; zeros where they have none."""
     n_keys = keys.shape[1]
-    found, places = find_sorted(hash_together(rows[:, :n_keys].T), hash_together(keys.T))
-    values = np.zeros((len(keys), rows.shape[1] - n_keys), np.uint64)
-    values[found] = rows[places, n_keys:]
-    return values
+    hashes, order = sort_hashes(hash_together(keys.T))
+    found, places = find_sorted(hash_together(rows[:, :n_keys].T), hashes)
+    picks = np.full(len(keys), len(rows))
+    picks[order[found]] = places
+    return np.pad(rows[:, n_keys:], ((0, 1), (0, 0))).take(picks, axis=0)
 
 
 def matrix(*columns: np.ndarray) -> np.ndarray:
@@ -160,13 +192,15 @@ def pack(rows: np.ndarray) -> bytes:
 
 def unpack(data: bytes, width: int) -> np.ndarray:
     digits = np.frombuffer(data, np.uint8)
-    at = np.flatnonzero(digits < 128)
-    values, unfinished = digits[at].astype(np.uint64), np.arange(len(at))
-    while len(at):
+    ends = np.flatnonzero(digits < 128)
+    values = digits[ends].astype(np.uint64)
+    for start in range(0, len(ends), _STRETCH):
+        at, stretch = ends[start : start + _STRETCH] - 1, values[start : start + _STRETCH]
+        unfinished = np.arange(len(at))
         # The byte before the very first one is the very last, which ends a number like any other.
-        longer = np.flatnonzero(digits[at - 1] >= 128)
-        at, unfinished = at[longer] - 1, unfinished[longer]
-        values[unfinished] = values[unfinished] << 7 | digits[at] & 127
+        while len(longer := np.flatnonzero((before := digits[at]) >= 128)):
+            at, unfinished = at[longer] - 1, unfinished[longer]
+            stretch[unfinished] = stretch[unfinished] << 7 | before[longer] & 127
     return values.reshape(-1, width)
 
 
@@ -177,23 +211,23 @@ def received(messages: pa.Table, width: int) -> np.ndarray:
 
 def _pack_runs(rows: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
     """The rows between each two ``cuts`` as LEB128 numbers: seven bits to a byte, the eighth set if more follow."""
-    values = rows.ravel()
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    digits, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(at):
-        more = values >= 128
-        digits[at] = values.astype(np.uint8) & 127 | more.view(np.uint8) << 7
-        longer = np.flatnonzero(more)
-        values, at = values[longer] >> 7, at[longer] + 1
-    bounds = offsets[cuts * rows.shape[1]].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(digits)])
-
-
-def _counted_once(keys: np.ndarray) -> np.ndarray:
-    return matrix(keys, np.ones(len(keys), np.uint64))
+    numbers, stretches = rows.ravel(), []
+    sizes = np.ones(len(numbers), np.uint8)
+    for start in range(0, len(numbers), _STRETCH):
+        values, own_sizes = numbers[start : start + _STRETCH], sizes[start : start + _STRETCH]
+        for bits in range(7, int(values.max()).bit_length(), 7):
+            own_sizes += values >= 1 << bits
+        offsets = offsets_of(own_sizes)
+        digits, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+        while len(at):
+            more = values >= 128
+            digits[at] = values.astype(np.uint8) | more.view(np.uint8) * 128
+            longer = np.flatnonzero(more)
+            values, at = values[longer] >> 7, at[longer] + 1
+        stretches.append(digits)
+    bounds = offsets_of(np.add.reduceat(np.append(sizes, np.uint8(0)), cuts[:-1] * rows.shape[1], dtype=np.int64))
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(b"".join(stretches))]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 
 
 def _answers(messages: pa.Table, width: int, values: np.ndarray) -> pa.Table:

@@ -14,7 +14,7 @@ from tallymart.llm.arrays import list_sizes, offsets_of
 from tallymart.llm.bpe import BpeCodec
 from tallymart.llm.html_text import extract_text
 from tallymart.llm.jaccard_join import jaccard_groups
-from tallymart.llm.katz import score_documents, train_katz
+from tallymart.llm.katz import train_and_score
 from tallymart.llm.mixing import DomainClassifier, plan_mixture, train_domain_classifier
 from tallymart.llm.quality_rules import judge_documents
 from tallymart.llm.sharding import assign_shards, shard_of
@@ -119,8 +119,8 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under trigrams, and under plain word counts, of nine tenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
-    model = train_katz(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(docs, learn_from=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

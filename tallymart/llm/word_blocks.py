@@ -7,18 +7,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import hash_words, split_words, text_chunks
+from tallymart.llm.arrays import hash_words, list_array, split_words, text_chunks
 from tallymart.llm.packed import matrix, pack, store_parts, unpack
 from tallymart.runtime import Workspace
 
+_BLOCK = (
+    "part long, size long, doc_ids array<long>, marked array<boolean>, words_per_doc array<long>, "
+    "codes binary, word_hashes binary"
+)
+
 
 class WordBlock(NamedTuple):
     """A few megabytes of documents. ``codes`` gives, for each word in turn, its place in ``word_hashes``."""
 
     doc_ids: pa.Array
+    marked: np.ndarray
     words_per_doc: np.ndarray
     codes: np.ndarray
     word_hashes: np.ndarray
@@ -27,16 +33,20 @@ class WordBlock(NamedTuple):
     def of(cls, row: dict) -> "WordBlock":
         return cls(
             pa.array(row["doc_ids"], pa.int64()),
+            np.array(row["marked"], bool),
             np.array(row["words_per_doc"], np.int64),
             unpack(row["codes"], 1).ravel().view(np.int64),
             np.frombuffer(row.get("word_hashes", b""), np.uint64),
         )
 
 
-def store_word_blocks(workspace: Workspace, docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+def store_word_blocks(
+    workspace: Workspace, docs: DataFrame, id_col: str, text_col: str, marked: Column | bool = True
+) -> tuple[DataFrame, int]:
     """The blocks of ``docs``, each with its own ``part``, and the number of all words and documents together.
 
-    Words are runs between ASCII white space with A to Z lower-cased, identified by a 64-bit hash.
+    Words are runs between ASCII white space with A to Z lower-cased, identified by a 64-bit hash. A block
+    also notes which of its documents are ``marked``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,14 +59,14 @@ def store_word_blocks(workspace: Workspace, docs: DataFrame, id_col: str, text_c
                 {
                     "part": [TaskContext.get().partitionId() << 32 | number],
                     "size": [len(words.codes) + len(chunk)],
-                    "doc_ids": pa.array([chunk["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                    "doc_ids": list_array(chunk["doc_id"], [len(chunk)]),
+                    "marked": list_array(chunk["marked"], [len(chunk)]),
                     "words_per_doc": [words.per_text],
                     "codes": [pack(matrix(np.argsort(by_frequency)[words.codes]))],
                     "word_hashes": [hash_words(words.distinct)[by_frequency].tobytes()],
                 }
             )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = "part long, size long, doc_ids array<long>, words_per_doc array<long>, codes binary, word_hashes binary"
-    blocks = store_parts(workspace, texts.mapInArrow(cut, schema).repartition("part"))
+    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.lit(marked).eqNullSafe(True))
+    blocks = store_parts(workspace, texts.toDF("doc_id", "text", "marked").mapInArrow(cut, _BLOCK).repartition("part"))
     return blocks, blocks.agg(F.sum("size")).first()[0] or 0
