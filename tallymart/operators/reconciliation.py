@@ -1,4 +1,4 @@
-"""Comparing two copies of the same transactions.
+"""Comparing two copies of the same transactions, or of the mart.
 
 Both sides are put into one table and grouped instead of being joined. Nulls then match, and a row that
 is repeated a million times shrinks to a count before the shuffle.
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import day_of
 from tallymart.operators.frames import labelled
+from tallymart.operators.metrics import global_metrics
 from tallymart.operators.payments import RECEIVER, SENDER, completed_transactions, identified
-from tallymart.schemas import TRANSACTIONS
+from tallymart.schemas import MART_COLUMNS, REPORTING_CURRENCY, TRANSACTIONS
 
 VERSION_FIELDS = [SENDER, RECEIVER, "currency_code", "amount", "transaction_dt"]
 
@@ -58,3 +59,31 @@ def disagreeing_operations(from_stream: DataFrame, from_csv: DataFrame) -> DataF
         .where(F.greatest("n_stream_versions", "n_csv_versions") > F.col("n_shared_versions"))
         .select("operation_id", finding.alias("finding"), "n_stream_versions", "n_csv_versions", "n_shared_versions")
     )
+
+
+def mart_drift(
+    stored: DataFrame, transactions: DataFrame, rates: DataFrame, target: int = REPORTING_CURRENCY
+) -> DataFrame:
+    """The days on which a ``stored`` mart is not the bag of rows that its staging tables give now.
+
+    A day is ``missing`` without stored rows, ``orphaned`` without fresh ones, and otherwise ``stale``.
+    ``n_matched`` counts the fresh rows that are stored exactly so.
+    """
+    sides = {"stored": stored.select(*MART_COLUMNS), "fresh": global_metrics(transactions, rates, target)}
+    n_stored, n_fresh = F.col("n_stored"), F.col("n_fresh")
+    totals = {side: F.coalesce(F.sum(F.col("amount_total") * F.col(f"n_{side}")), F.lit(0)) for side in sides}
+    finding = F.when(n_stored == 0, "missing").when(n_fresh == 0, "orphaned").otherwise("stale")
+    return (
+        labelled("side", sides)
+        .groupBy(*MART_COLUMNS)
+        .agg(*(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides))
+        .groupBy("date_update")
+        .agg(
+            F.bool_or(n_stored != n_fresh).alias("differs"),
+            F.sum(F.least(n_stored, n_fresh)).alias("n_matched"),
+            *(total.cast("decimal(38,2)").alias(f"{side}_total") for side, total in totals.items()),
+            *(F.sum(f"n_{side}").alias(f"n_{side}") for side in sides),
+        )
+        .where("differs")
+        .select("date_update", finding.alias("finding"), n_stored, n_fresh, "n_matched", "stored_total", "fresh_total")
+    )

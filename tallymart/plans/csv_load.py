@@ -34,6 +34,7 @@ CSV_QUARANTINE = TableSpec(
     },
     identity=("source_table", "file_no", "line_no"),
 )
+_ARCHIVES = {TRANSACTIONS: "transaction_csv_lines", RATES: "rate_csv_lines"}
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,14 @@ def merge_rates(warehouse: Warehouse, incoming: DataFrame) -> int:
 
 def quarantine_csv(warehouse: Warehouse, archives: Mapping[RecordKind, DataFrame]) -> None:
     """Keep every archived line that cannot be loaded, with its file, line number and faulty field."""
-    transactions, rates = (bad_records(check_csv(archives[kind], kind)) for kind in (TRANSACTIONS, RATES))
-    bad = labelled("source_table", {"transaction_csv_lines": transactions, "rate_csv_lines": rates.drop("file_no")})
-    warehouse.table(CSV_QUARANTINE).append_absent(bad)
+    set_aside_lines(warehouse, {kind: check_csv(lines, kind) for kind, lines in archives.items()})
+
+
+def set_aside_lines(warehouse: Warehouse, checked: Mapping[RecordKind, DataFrame]) -> None:
+    """Add the bad ones among checked archived lines to their quarantine table, unless they are there already."""
+    bad = labelled("source_table", {_ARCHIVES[kind]: bad_records(lines) for kind, lines in checked.items()})
+    file_no = F.when(F.col("source_table") == _ARCHIVES[TRANSACTIONS], F.col("file_no"))
+    warehouse.table(CSV_QUARANTINE).append_absent(bad.withColumn("file_no", file_no))
 
 
 def _check_files(lines: DataFrame, kind: RecordKind, days: Days | None = None) -> DataFrame:

@@ -58,6 +58,12 @@ def reconcile_stream_with_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the archive's stored mart no longer equals a fresh computation from its staging tables."""
+    names = ("archive_global_metrics", "archive_transactions", "archive_currencies")
+    return reconciliation.mart_drift(*map(Dataset(spark, data_dir).read, names))
+
+
 def mart_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows per day and currency, by whether the mart counts them or why it does not."""
     return staging_audit.exclusion_funnel(Dataset(spark, data_dir).transactions)

@@ -5,23 +5,25 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.times import day_of
 from tallymart.operators.csv_records import check_csv
-from tallymart.operators.frames import union_all
+from tallymart.operators.frames import labelled, union_all
 from tallymart.operators.rates import merge_outcomes
 from tallymart.operators.records import good_records
-from tallymart.plans import csv_load, incremental, mart, raw_load, routes
+from tallymart.plans import csv_load, erasure, feed_merge, incremental, mart, raw_load, routes
 from tallymart.plans.imports import import_snapshots
 from tallymart.queries.rehearsal import (
     FIRST_RUN_DATE,
     LAST_RUN_DATE,
     both_staging_tables,
+    filled_warehouse,
     new_warehouse,
     restored_export,
 )
 from tallymart.runtime import materialize, scratch_folder, side_by_side
 from tallymart.schemas import RATES, TRANSACTIONS
 from tallymart.sources.dataset import Dataset
-from tallymart.sources.warehouse import RAW_QUARANTINE, STAGING
+from tallymart.sources.warehouse import RAW, RAW_QUARANTINE, STAGING
 
 RERUN_DATE = "2022-10-14"
 INCREMENT_CUTOFFS = (datetime(2022, 10, 11), datetime(2022, 10, 21))
@@ -82,13 +84,8 @@ def direct_route_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole mart of a filled warehouse after one day was run again from the raw layer."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    days = warehouse.mart.count_by_day(data.transactions).keys() - {None}
-    side_by_side(
-        spark,
-        lambda: import_snapshots(warehouse, data, STAGING.values()),
-        lambda: mart.refresh_days(warehouse, days, staging=data),
-    )
+    data = Dataset(spark, data_dir)
+    warehouse = filled_warehouse(data, *STAGING.values())
     routes.backfill_from_raw(warehouse, RERUN_DATE, raw=data.raw_layer)
     return warehouse.mart.read()
 
@@ -102,6 +99,27 @@ def incremental_raw_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(incremental.LOAD_LOG).read()
 
 
+def merge_feeds_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table that the topic, the raw layer and the CSV export give together, with each feed's copies."""
+    data = Dataset(spark, data_dir)
+    return feed_merge.merge_feeds(new_warehouse(spark), data.messages, data.raw(TRANSACTIONS), data.transaction_lines)
+
+
+def erase_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed and kept per day of raw and staging, and the whole mart, after all requested erasures."""
+    data, layers = Dataset(spark, data_dir), {"raw": RAW[TRANSACTIONS], "staging": STAGING[TRANSACTIONS]}
+    warehouse = filled_warehouse(data, *layers.values(), STAGING[RATES])
+    erasure.erase_accounts(warehouse, data.read("erasure_requests"))
+
+    outcome = {}
+    for layer, spec in layers.items():
+        rows = labelled("state", {"before": data.read(spec.name), "after": warehouse.table(spec).read()})
+        n_before, n_after = (F.count_if(F.col("state") == state) for state in ("before", "after"))
+        by_day = rows.groupBy(day_of(spec.day_source or spec.day_column).alias("layer_day"))
+        outcome[layer] = by_day.agg((n_before - n_after).alias("n_removed"), n_after.alias("n_kept"))
+    return labelled("layer", {**outcome, "mart": warehouse.mart.read().withColumnRenamed("date_update", "layer_day")})
+
+
 def rate_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each line of the rate history when it was merged into the stored rates."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)

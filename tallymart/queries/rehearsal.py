@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.operators.frames import labelled
+from tallymart.plans.imports import import_snapshots
+from tallymart.plans.mart import refresh_days
 from tallymart.runtime import scratch_folder, side_by_side
 from tallymart.schemas import RATES, TRANSACTIONS
 from tallymart.sources.csv_files import restore_csv_files
 from tallymart.sources.dataset import Dataset
+from tallymart.sources.tables import TableSpec
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.runner import StreamSettings
 
@@ -22,6 +25,18 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def filled_warehouse(data: Dataset, *specs: TableSpec) -> Warehouse:
+    """A new warehouse with copies of the snapshots ``specs``, and the mart of the data set's staging tables."""
+    warehouse = new_warehouse(data.spark)
+    days = warehouse.mart.count_by_day(data.transactions).keys() - {None}
+    side_by_side(
+        data.spark,
+        lambda: import_snapshots(warehouse, data, specs),
+        lambda: refresh_days(warehouse, days, staging=data),
+    )
+    return warehouse
+
+
 def until_caught_up(spark: SparkSession) -> StreamSettings:
     """Settings for a new stream that reads all there is and stops, with one state partition per core."""
     cores = spark.sparkContext.defaultParallelism

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import Days, day_of, on_days
 from tallymart.schemas import (
+    MART_COLUMNS,
     MESSAGE_COLUMNS,
     RATE_COLUMNS,
     RATES,
     RAW_COLUMNS,
     RECORD_KINDS,
+    TIME,
     TRANSACTION_COLUMNS,
     TRANSACTIONS,
     RecordKind,
@@ -33,6 +35,10 @@ SNAPSHOTS = {
     "raw_currencies": RAW_COLUMNS,
     "transaction_csv_lines": {"file_no": "bigint", **_LINE_COLUMNS},
     "rate_csv_lines": _LINE_COLUMNS,
+    "archive_transactions": TRANSACTION_COLUMNS,
+    "archive_currencies": RATE_COLUMNS,
+    "archive_global_metrics": MART_COLUMNS,
+    "erasure_requests": {"request_id": "bigint", "account_number": "bigint", "requested_at": TIME},
 }
 
 

@@ -86,6 +86,7 @@ DEAD_LETTERS = TableSpec(
     "dead_letters",
     {"partition_no": "bigint", "offset_no": "bigint", **_FAULT, "message": "string"},
     provenance=(LOAD_ID,),
+    identity=("partition_no", "offset_no"),
 )
 
 AnyTable = TypeVar("AnyTable")

@@ -142,4 +142,10 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
             for line in rows.csv_lines(header, some(TRANSACTIONS, count))
         ],
         rate_csv_lines=rows.csv_lines(RATES.field_names[::-1], some(RATES, 300)),
+        archive_transactions=list(map(staged, some(TRANSACTIONS, 200))),
+        archive_currencies=some(RATES, 100),
+        archive_global_metrics=[{"date_update": staged(record)["date_update"]} for record in some(TRANSACTIONS, 30)],
+        erasure_requests=[
+            {"request_id": nth, "account_number": account} for nth, account in enumerate([2, 2, 2**40, 0, -1, 99, None])
+        ],
     )

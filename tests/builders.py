@@ -26,6 +26,8 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "decimal(18,2)": pa.decimal128(18, 2),
+    "decimal(18,4)": pa.decimal128(18, 4),
     "decimal(18,6)": pa.decimal128(18, 6),
 }
 

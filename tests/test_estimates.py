@@ -145,8 +145,8 @@ def test_forecast_learns_a_weekly_rhythm_from_the_past_only(spark):
 def test_forecast_learns_from_all_weeks_but_less_from_older_ones(spark):
     mondays = day_range("2022-07-11", "2022-10-30")[::7]
     codes = [430] * 4 + [440] * 4 + [410] * 8
-    history = (transaction(currency_code=code, transaction_dt=str(day)) for code, day in zip(codes, mondays, strict=True))
-    result = forecast.forecast_week(transactions(spark, *list(history) * 15), "2022-10-31")
+    history = [transaction(currency_code=code, transaction_dt=str(day)) for code, day in zip(codes, mondays)]
+    result = forecast.forecast_week(transactions(spark, *history * 15), "2022-10-31")
     assert bag(result.where("forecast > 0"), "currency_from", "forecast") == bag([(430, 1), (440, 2), (410, 12)])
 
 

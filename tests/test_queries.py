@@ -1,6 +1,7 @@
 """Every ready-made query against the plain SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,9 @@ from tests.builders import assert_matches_sql, write_dataset
 
 QUERIES = all_queries()
 
+# The column types that readers of each query rely on. DuckDB widens sums, so its types cannot stand in for them.
+RESULT_TYPES = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
+
 # Even without input, these list every column or every run date.
 ROWS_WITHOUT_INPUT = {"init_warehouse_layers": 28, "staging_column_profile": 14, "load_volume_alerts": 31}
 
@@ -52,13 +56,17 @@ def results(request, spark):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", sql.names())
 def test_matches_sql(request, results, name, data):
-    assert_matches_sql(results[name, data].result(), name, request.getfixturevalue(data))
+    result = results[name, data].result()
+    assert [data_type for _, data_type in result.dtypes] == RESULT_TYPES[name].split()
+    assert_matches_sql(result, name, request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_without_input(results, name, data):
-    assert results[name, data].result().count() == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_has_its_column_types_even_without_input(results, name, data):
+    result = results[name, data].result()
+    assert [data_type for _, data_type in result.dtypes] == RESULT_TYPES[name].split()
+    assert result.count() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_query_says_what_it_returns():

@@ -86,8 +86,8 @@ def test_a_daily_load_reads_neither_other_days_nor_quarantined_texts(spark, ware
     other_day = transaction_message(transaction_dt="2022-10-02")
     table.append(frame(spark, "raw_transactions", raw_rows([other_day] * 3, "2022-10-02")))
     destroy_column(table, "raw_json")
-    late = raw_rows([transaction_message(amount=5), other_day, transaction_message(transaction_dt=None)], "2022-12-24", 10)
-    table.append(frame(spark, "raw_transactions", late))
+    late = [transaction_message(amount=5), other_day, transaction_message(transaction_dt=None)]
+    table.append(frame(spark, "raw_transactions", raw_rows(late, "2022-12-24", first_id=10)))
 
     raw_to_staging(warehouse, OCT_1)
     destroy_column(quarantine, "raw_json")
