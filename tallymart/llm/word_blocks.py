@@ -68,5 +68,7 @@ def store_word_blocks(
             )
 
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.lit(marked).eqNullSafe(True))
-    blocks = store_parts(workspace, texts.toDF("doc_id", "text", "marked").mapInArrow(cut, _BLOCK).repartition("part"))
+    # A task that is run again must cut the same blocks, although a shuffle may hand it its rows in another order.
+    texts = texts.toDF("doc_id", "text", "marked").sortWithinPartitions("doc_id", "text", "marked")
+    blocks = store_parts(workspace, texts.mapInArrow(cut, _BLOCK).repartition("part"))
     return blocks, blocks.agg(F.sum("size")).first()[0] or 0
