@@ -8,19 +8,21 @@ Every order is one packed table, partitioned by a hash of the whole n-gram. Noth
 broadcast or brought to the driver.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import offsets_of
 from tallymart.llm.packed import (
+    LONG_ROWS,
     MESSAGE,
     PackedTable,
     answers_for,
@@ -98,6 +100,22 @@ class KatzModel:
     tables: tuple[PackedTable, ...]
     discounts: Discounts
 
+    def save(self, folder: str) -> None:
+        """Copy the model into a new ``folder``, where it outlasts the shared one. The summary is written last."""
+        tables = (self.vocabulary, *self.tables)
+        for number, table in enumerate(tables):
+            table.parts.select("part", "data").write.options(**LONG_ROWS).parquet(f"{folder}/table{number}")
+        shapes = [(table.n_parts, table.n_keys, table.n_values) for table in tables]
+        summary = F.lit(json.dumps({"shapes": shapes, **asdict(self.discounts)}))
+        self.vocabulary.parts.sparkSession.range(1, numPartitions=1).select(summary).write.text(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        summary = json.loads(spark.read.text(f"{folder}/summary").first()[0])
+        shapes = enumerate(summary.pop("shapes"))
+        vocabulary, *tables = (PackedTable(spark.read.parquet(f"{folder}/table{n}"), *shape) for n, shape in shapes)
+        return cls(vocabulary, tuple(tables), Discounts(**summary))
+
 
 def train_katz(
     docs: DataFrame, min_counts: Sequence[int] = TRIGRAMS, max_discounted: int = 5, text_col: str = "text"

@@ -24,7 +24,7 @@ from tallymart.runtime import Workspace
 KEYS_PER_PART = 500_000
 
 # Rows are megabytes long, so a row group has to be closed after a few of them.
-_LONG_ROWS = {
+LONG_ROWS = {
     "compression": "zstd",
     "parquet.block.size": str(8 * 1024 * 1024),
     "parquet.page.size.row.check.min": "1",
@@ -94,11 +94,11 @@ def parts_for(n_keys: int) -> int:
 
 def store_parts(workspace: Workspace, parts: DataFrame) -> DataFrame:
     """Store rows that were just grouped by ``part``, so that what is sent to them later needs no shuffle of theirs."""
-    return workspace.store(parts, bucket_by="part", options=_LONG_ROWS)
+    return workspace.store(parts, bucket_by="part", options=LONG_ROWS)
 
 
 def store_answers(workspace: Workspace, answers: DataFrame) -> DataFrame:
-    return workspace.store(answers, options=_LONG_ROWS)
+    return workspace.store(answers, options=LONG_ROWS)
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

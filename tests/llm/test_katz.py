@@ -11,8 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymart.llm import katz, packed
+from tallymart.llm import arrays, katz, packed
 from tallymart.llm.katz import good_turing_ratios, score_documents, train_and_score, train_katz
+from tallymart.llm.word_blocks import store_word_blocks
+from tallymart.runtime import Workspace
 from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, random_words
 
 END = " "
@@ -86,8 +88,9 @@ def test_stored_probabilities_add_up_to_one_after_any_context(spark):
         assert katz._probabilities(values, model.discounts)[2::3].sum() == pytest.approx(1, abs=1e-7)
 
 
-def test_a_repetitive_corpus_still_leaves_room_for_the_unseen(spark):
-    model = train_katz(documents(spark, ["a b"] * 20), (1, 1))
+def test_a_saved_model_of_a_repetitive_corpus_still_leaves_room_for_the_unseen(spark, tmp_path):
+    train_katz(documents(spark, ["a b"] * 20), (1, 1)).save(str(tmp_path))
+    model = katz.KatzModel.load(spark, str(tmp_path))
     rows = score_documents(documents(spark, ["a b", "a b", "b a new"], ids=[1, 1, None]), model).collect()
     scores = {row.doc_id: row.score for row in rows}
     assert len(rows) == 3
@@ -114,3 +117,11 @@ def test_discounts_free_what_the_singletons_hold():
 def test_packing_round_trips(rows):
     rows = np.array(rows, np.uint64).reshape(-1, 2)
     assert np.array_equal(packed.unpack(packed.pack(rows), 2), rows)
+
+
+def test_blocks_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 50)
+    docs = documents(spark, ODD_TEXTS).coalesce(1)
+    attempts = (docs, documents(spark, ODD_TEXTS[::-1], ids=list(range(len(ODD_TEXTS)))[::-1]).coalesce(1))
+    first, second = (sorted(store_word_blocks(Workspace(spark), rows, *docs.columns)[0].collect()) for rows in attempts)
+    assert len(first) > 1 and first == second
