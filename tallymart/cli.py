@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tallymart.functions.times import day_range
 from tallymart.plans import csv_load, derived_tables, imports, incremental, maintenance, mart, raw_load, routes
+from tallymart.plans.erasure import erase_accounts
 from tallymart.plans.operation_state import OPERATION_STATE, merge_status_reports
 from tallymart.plans.reports import replace_and_report
 from tallymart.queries.catalog import all_queries
@@ -150,6 +151,12 @@ def dedupe(spark: SparkSession, args: Arguments) -> None:
     maintenance.dedupe_staging(_warehouse(spark, args), args.first, args.last)
 
 
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove the transactions of accounts from the warehouse, and restate the mart days that they touched."""
+    requests = spark.read.parquet(args.requests) if args.requests else args.account
+    erase_accounts(_warehouse(spark, args), requests, args.target)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Copy days of a layer (raw by load day) to an SQL database. Repeating it leaves one copy of each day."""
     warehouse, database, days = _warehouse(spark, args), _database(args), day_range(args.first, args.last)
@@ -212,6 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", choices=[*DAILY_TABLES, *UPSERT_TABLES])
     option("--before", type=date.fromisoformat, help="spare this day and later ones, which a stream may be writing")
     add(dedupe, warehouse, days)
+    whose = argparse.ArgumentParser(add_help=False)
+    either = whose.add_mutually_exclusive_group(required=True)
+    either.add_argument("--account", type=int, help="number of the account")
+    either.add_argument("--requests", help="Parquet table of requests, with the column account_number")
+    add(erase, warehouse, target, whose)
     add(export, warehouse, days, _database_options(required=True))("layer", choices=["raw", "staging", "mart"])
     option = add(query)
     option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

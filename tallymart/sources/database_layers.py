@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import Days, day_of, on_days
 from tallymart.operators.frames import missing_from
-from tallymart.runtime import Workspace
+from tallymart.runtime import cached
 from tallymart.schemas import RAW_COLUMNS
 from tallymart.sources.jdbc import Database
 from tallymart.sources.tables import TableSpec, no_rows
@@ -86,22 +86,20 @@ class DatabaseTable:
     @contextmanager
     def _uploaded(self, rows: DataFrame) -> Iterator[str | None]:
         """Hold ``rows`` in a new table for a block, and give it the statement that inserts them, if there are any."""
-        workspace, upload = Workspace(rows.sparkSession), f"upload_{uuid.uuid4().hex}"
-        rows = workspace.store(rows.select(*self.spec.columns))
-        try:
-            if not (n_rows := rows.count()):
+        with cached(rows.select(*self.spec.columns)) as held:
+            if not (n_rows := held.count()):
                 yield None
                 return
-            self._database.append(rows, upload)
-            # A task that is lost just after its commit runs again, and would double its rows.
-            if self._database.read(self.spark, f"(SELECT COUNT(*) AS n FROM {upload}) sizes").first()[0] != n_rows:
-                raise RuntimeError(f"Rows for {self.spec.name} were uploaded twice; nothing was stored, so run again")
-            columns = ", ".join(f'"{name}"' for name in self.spec.columns)
-            yield f"INSERT INTO {self.spec.name} ({columns}) SELECT {columns} FROM {upload}"
-        finally:
-            workspace.release(rows)
-            if self._database.has_table(self.spark, upload):
-                self._database.execute(self.spark, f"DROP TABLE {upload}")
+            upload, columns = f"upload_{uuid.uuid4().hex}", ", ".join(f'"{name}"' for name in self.spec.columns)
+            try:
+                self._database.append(held, upload)
+                # A task that is lost just after its commit runs again, and would double its rows.
+                if self._database.read(self.spark, f"(SELECT COUNT(*) AS n FROM {upload}) sizes").first()[0] != n_rows:
+                    raise RuntimeError(f"Rows for {self.spec.name} were uploaded twice; none were stored, so run again")
+                yield f"INSERT INTO {self.spec.name} ({columns}) SELECT {columns} FROM {upload}"
+            finally:
+                if self._database.has_table(self.spark, upload):
+                    self._database.execute(self.spark, f"DROP TABLE {upload}")
 
     def _on_day(self, day: date | None) -> str:
         column = f'"{self._time_column}"'

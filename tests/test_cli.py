@@ -52,6 +52,11 @@ def test_import_derive_and_repair(spark, tmp_path, awkward_dir):
     history = spark.table("from_command_line.operation_status_history")
     assert_matches_sql(history, "operation_status_history", awkward_dir)
 
+    own_rows = "SELECT * FROM from_command_line.staging_transactions WHERE account_number_to = 7"
+    assert not spark.sql(own_rows).isEmpty()
+    main(["erase", *location, "--account", "7"])
+    assert spark.sql(own_rows).isEmpty()
+
 
 def test_a_failed_job_raises_an_alert(spark, tmp_path, caplog):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
