@@ -8,6 +8,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from tallymart.llm.tokenizing import TextEncoder, load_tokenizer, once_per_worke
 _SHIFT = 32
 _NO_MERGE = 1 << 62
 
+# What is merged by itself: a stretch of text, or the id of an added token, which is already whole.
+Piece = str | tuple[int]
+
 
 class BpeCodec:
     """Column functions that encode and decode as the ``tokenizers`` library does without added special tokens.
@@ -80,7 +84,8 @@ class Merges:
         tree = [_NO_MERGE] * size
         tree += [leaf_of(symbols[at] << _SHIFT | symbols[at + 1], _NO_MERGE) | at for at in range(size)]
         for node in range(size - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            one, other = tree[2 * node], tree[2 * node + 1]
+            tree[node] = one if one < other else other
 
         while tree[1] < _NO_MERGE:
             rank, left = divmod(tree[1], 1 << _SHIFT)
@@ -103,7 +108,8 @@ class Vocabulary:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _require_plain_bpe(spec)
-        model, self._rules = spec["model"], load_tokenizer(definition)
+        model, rules = spec["model"], load_tokenizer(definition)
+        self._normalizer, self._pre_tokenizer, self._decoder = rules.normalizer, rules.pre_tokenizer, rules.decoder
         self._ids: dict[str, int] = model["vocab"]
         self._word_end: str = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -115,8 +121,8 @@ class Vocabulary:
         tokens = {token_id: token for token, token_id in (self._ids | self._added).items()}
         self._tokens = pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.string())
 
-        self._encode_pieces = remembering(self._merge_all)
-        self._encode_texts = TextEncoder(self._rules, lambda strings: list(map(self._encode_string, strings)))
+        self._encode_pieces = remembering(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._encode_texts = TextEncoder(rules, self._encode_strings)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encode_texts(texts)
@@ -128,35 +134,35 @@ class Vocabulary:
         if tokens.null_count:
             known = tokens.is_valid().to_numpy(zero_copy_only=False)
             tokens, sizes = tokens.drop_null(), np.bincount(owners_of(sizes)[known], minlength=len(sizes))
-        if self._rules.decoder is None:
+        if self._decoder is None:
             return pc.binary_join(list_array(tokens, sizes), " ")
-        return pa.array(map(self._rules.decoder.decode, list_array(tokens, sizes).to_pylist()), pa.string())
+        return pa.array(map(self._decoder.decode, list_array(tokens, sizes).to_pylist()), pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
-    def _encode_string(self, string: str) -> bytes:
-        encoded = []
-        for part in self._at_added.split(string):
-            if part in self._added:
-                encoded.append(array("i", [self._added[part]]).tobytes())
-            elif part:
-                encoded += self._encode_pieces(self._pieces(part))
-        return b"".join(encoded)
-
-    def _pieces(self, string: str) -> list[str]:
-        normalizer, pre_tokenizer = self._rules.normalizer, self._rules.pre_tokenizer
-        if normalizer is not None:
-            string = normalizer.normalize_str(string)
-        return [string] if pre_tokenizer is None else [piece for piece, _ in pre_tokenizer.pre_tokenize_str(string)]
-
-    def _merge_all(self, pieces: list[str]) -> list[bytes]:
-        ids, merged = self._ids, []
-        for piece in pieces:
-            symbols = [ids[symbol] for symbol in (*piece[:-1], piece[-1:] + self._word_end) if symbol in ids]
-            merged.append(array("i", self._merges.apply(symbols)).tobytes())
-        return merged
+    def _encode_strings(self, strings: list[str]) -> list[bytes]:
+        pieces = list(map(self._pieces, strings))
+        encoded = iter(self._encode_pieces(list(chain.from_iterable(pieces))))
+        return [b"".join(islice(encoded, len(own))) for own in pieces]
+
+    def _pieces(self, string: str) -> list[Piece]:
+        if string in self._added:
+            return [(self._added[string],)]
+        if self._at_added.search(string):
+            return [piece for part in self._at_added.split(string) for piece in self._pieces(part)]
+        if self._normalizer is not None:
+            string = self._normalizer.normalize_str(string)
+        if self._pre_tokenizer is None or not string:
+            return [string] if string else []
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(string)]
+
+    def _encode_piece(self, piece: Piece) -> bytes:
+        if isinstance(piece, str):
+            symbols = map(self._ids.get, [*piece[:-1], piece[-1:] + self._word_end])
+            piece = self._merges.apply([symbol for symbol in symbols if symbol is not None])
+        return array("i", piece).tobytes()
 
 
 def _require_plain_bpe(spec: dict) -> None:
