@@ -86,13 +86,13 @@ class _Level:
     def settle(self, nodes: DataFrame) -> tuple[DataFrame, float]:
         """Start with every node alone, and give all their turns until nothing is gained; also return the gain.
 
-        Nodes that move at the same time can spoil each other's gains, so a round that loses is taken back.
+        Nodes that move at the same time can spoil each other's gains, so a turn that loses is taken back.
         """
         state = self.workspace.store(nodes.withColumns({"label": F.col("node"), "volume": F.col("degree")}))
         start = reached = self._modularity(state)
-        for round_no in itertools.count():
-            halfway = self._sweep(state, round_no, half=0)
-            moved = self._sweep(halfway, round_no, half=1)
+        for turn in itertools.count():
+            halfway = self._sweep(state, turn, half=0)
+            moved = self._sweep(halfway, turn, half=1)
             gain = self._modularity(moved) - reached
             state, worse = (moved, state) if gain > 0 else (state, moved)
             self.workspace.release(halfway, worse)
@@ -100,7 +100,7 @@ class _Level:
             if gain < TOLERANCE:
                 return state, reached - start
 
-    def _sweep(self, state: DataFrame, round_no: int, half: int) -> DataFrame:
+    def _sweep(self, state: DataFrame, turn: int, half: int) -> DataFrame:
         """Let one half of the nodes move to their best community.
 
         If all moved at once, neighbours would keep trading places. For the same reason, a node does not join
@@ -108,7 +108,7 @@ class _Level:
         """
 
         def moves(node: str) -> Column:
-            return F.pmod(F.xxhash64(F.lit(f"{self.number}.{round_no}"), node), F.lit(2)) == half
+            return F.pmod(F.xxhash64(F.lit(f"{self.number}.{turn}"), node), F.lit(2)) == half
 
         is_leaving = (F.col("volume") == F.col("degree")) & moves("node")
         neighbours = state.select(F.col("node").alias("src"), "label", "volume", is_leaving.alias("may_leave"))
