@@ -99,7 +99,7 @@ def fit_rates(
     starts from equal rates and ends when no total moves by ``tolerance`` of the budget; targets that are out
     of reach are approached as closely as the bounds allow.
 
-    A step is one aggregation over the narrow table and brings one number per domain to the driver.
+    A step is one aggregation over the narrow table and collects one number per domain.
     """
     workspace = Workspace(memberships.sparkSession)
     rated = table = workspace.store(memberships.withColumn("rate", F.lit(float(min(token_share, max_rate)))))

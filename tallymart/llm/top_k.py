@@ -61,7 +61,8 @@ def top_k_inner_products(
     number, workspace = "long" if exact else "double", Workspace(spark)
 
     item_blocks = workspace.store(_blocks(items, id_col, vector_col, number, block_rows))
-    longest = [bytes(row.block) for row in item_blocks.orderBy(F.desc("max_length")).take(1)]
+    is_longest = F.col("max_length") == item_blocks.agg(F.max("max_length")).scalar()
+    longest = [bytes(row.block) for row in item_blocks.where(is_longest).take(1)]
     query_blocks = _blocks(queries, id_col, vector_col, number, block_rows)
     query_blocks = workspace.store(_with_first_floors(query_blocks, longest, depth))
 
