@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import hash_together, list_array, offsets_of, owners_of, places_in_runs, run_starts
 from tallymart.llm.columns import private_name
-from tallymart.llm.packed import answers_for, ask_counts, deliver, matrix, parts_for, store_answers
+from tallymart.llm.packed import answers_for, ask_counts, deliver, matrix, parts_for, row_of, store_answers
 from tallymart.llm.prefix_filters import SetBlock, index_length, link_summary, probe_length
 from tallymart.llm.word_blocks import WordBlock, store_word_blocks
 from tallymart.network.groups import connected_components, with_group_names
@@ -117,7 +117,7 @@ def _shared_shingles(
         return matrix(_shingles(WordBlock.of(row), width)[1] >> spare_bits)
 
     def describe(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = WordBlock.of(rows.to_pylist()[0])
+        block = WordBlock.of(row_of(rows))
         sizes, shingles = _shingles(block, width)
         counts = answers_for(matrix(shingles >> spare_bits), answers, 1).ravel()
         return _describe_sets(block.doc_ids, sizes, shingles, counts, min_percent)

@@ -5,7 +5,7 @@ unseen words, in proportion to their probability after the next shorter context;
 factor that makes each context's probabilities add up to 1.
 
 Every order is one packed table, partitioned by a hash of the whole n-gram. Nothing but the discounts is
-broadcast or brought to the driver.
+broadcast or collected.
 """
 
 import json
@@ -33,6 +33,7 @@ from tallymart.llm.packed import (
     pack,
     parts_for,
     received,
+    row_of,
     send,
     store_answers,
     store_parts,
@@ -191,7 +192,13 @@ def _train(
 
     tables, spectra = [], []
     for order, min_count in enumerate(min_counts, 1):
-        table, spectrum = _count_ngrams(workspace, blocks, order, size, min_count, max_discounted)
+        if order == 1:
+            n_parts = vocabulary.n_parts
+            counted = send(vocabulary.parts, lambda row: unpack(row["counts"], 2), 1, n_parts)
+        else:
+            n_parts = parts_for(size)
+            counted = send(blocks, partial(_training_ngrams, order=order), order, n_parts, count=True)
+        table, spectrum = _store_counts(workspace, counted, order, n_parts, min_count, max_discounted)
         tables.append(table)
         spectra.append(spectrum)
     per_doc = blocks.select(F.inline(F.arrays_zip("marked", "words_per_doc")))
@@ -215,7 +222,7 @@ def _score(workspace: Workspace, blocks: DataFrame, model: KatzModel) -> DataFra
     ]
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return _score_block(block.to_pylist()[0], answered, discounts)
+        return _score_block(row_of(block), answered, discounts)
 
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     scores = workspace.store(deliver(union_all(answers), blocks, score, schema))
@@ -264,22 +271,26 @@ def _word_counts(row: dict) -> np.ndarray:
 
 
 def _number_words(workspace: Workspace, blocks: DataFrame, n_tokens: int) -> PackedTable:
-    """An id from 1 on for every word's hash. Frequent words get the small ids, which take fewer bytes."""
+    """An id from 1 on for every word's hash, and beside them the ``counts`` by id.
+
+    Frequent words get the small ids, which take fewer bytes.
+    """
     n_parts = parts_for(n_tokens // _TOKENS_PER_WORD)
 
     def number(part: int, rows: np.ndarray) -> dict:
         ranks = np.argsort(np.argsort(-rows[:, 1].astype(np.int64), kind="stable"))
-        return {"part": [part], "data": [pack(matrix(rows[:, 0], 1 + part + ranks * n_parts))]}
+        ids = 1 + part + ranks * n_parts
+        return {"part": [part], "data": [pack(matrix(rows[:, 0], ids))], "counts": [pack(matrix(ids, rows[:, 1]))]}
 
     counted = send(blocks, lambda row: matrix(_word_hashes(row), _word_counts(row)), 1, n_parts)
-    return PackedTable(store_parts(workspace, tally(counted, 1, number, _PART)), n_parts, 1, 1)
+    return PackedTable(store_parts(workspace, tally(counted, 1, number, f"{_PART}, counts binary")), n_parts, 1, 1)
 
 
 def _attach_ids(workspace: Workspace, blocks: DataFrame, vocabulary: PackedTable) -> DataFrame:
     """Replace ``blocks`` by blocks with ``word_ids`` in place of their hashes. An unknown word's id is 0."""
 
     def attach(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = answers_for(_word_hashes(block.select(["word_hashes"]).to_pylist()[0]), answers, 1)
+        ids = answers_for(_word_hashes(row_of(block)), answers, 1)
         return block.drop_columns("word_hashes").append_column("word_ids", pa.array([pack(ids)]))
 
     answers = store_answers(workspace, ask_table(blocks.select("part", "word_hashes"), _word_hashes, vocabulary))
@@ -289,16 +300,10 @@ def _attach_ids(workspace: Workspace, blocks: DataFrame, vocabulary: PackedTable
     return attached
 
 
-def _count_ngrams(
-    workspace: Workspace, blocks: DataFrame, order: int, n_tokens: int, min_count: int, max_discounted: int
+def _store_counts(
+    workspace: Workspace, counted: DataFrame, order: int, n_parts: int, min_count: int, max_discounted: int
 ) -> tuple[PackedTable, dict[int, int]]:
     """The table of one order, still without weights, and how many n-grams have each count."""
-    if order == 1:
-        n_parts = parts_for(n_tokens // _TOKENS_PER_WORD)
-        counted = send(blocks, lambda row: matrix(_ngrams_of(row, 1), _word_counts(row)), 1, n_parts)
-    else:
-        n_parts = parts_for(n_tokens)
-        counted = send(blocks, partial(_training_ngrams, order=order), order, n_parts, count=True)
 
     def finish(part: int, rows: np.ndarray) -> dict:
         counts = rows[:, order].astype(np.int64)

@@ -2,8 +2,8 @@
 
 As Spark rows, such keys take several times the corpus in shuffle space. Here a task reduces its keys to the
 different ones and sends all that belong to one part as a single value of variable-length integers. Parts are
-ranges of a hash of the whole key, so a frequent key costs one entry per sender and no part is hot. With very
-many parts a value holds a single key, and the exchange becomes an ordinary shuffle.
+ranges of a hash of the whole key, so even the most frequent key costs its part only one entry per sender. With
+very many parts a value holds a single key, and the exchange becomes an ordinary shuffle.
 
 A packed table has one row per ``part``, whose ``data`` is a matrix of non-negative integers: the key columns,
 then the value columns. Keys of several columns are told apart by their 64-bit hash.
@@ -26,6 +26,7 @@ KEYS_PER_PART = 500_000
 # Rows are megabytes long, so a row group has to be closed after a few of them.
 LONG_ROWS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(8 * 1024 * 1024),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
@@ -58,16 +59,13 @@ class KeyGroups:
     hashes: np.ndarray
     order: np.ndarray
     starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray) -> "KeyGroups":
         hashes, order = sort_hashes(hash_together(keys.T))
         starts = np.flatnonzero(run_starts(hashes))
-        return cls(keys.shape[1], hashes[starts], order, starts)
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.starts, append=len(self.order))
+        return cls(keys.shape[1], hashes[starts], order, starts, np.diff(starts, append=len(order)))
 
     @property
     def places(self) -> np.ndarray:
@@ -101,8 +99,10 @@ def store_answers(workspace: Workspace, answers: DataFrame) -> DataFrame:
     return workspace.store(answers, options=LONG_ROWS)
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+def row_of(rows: pa.Table | pa.RecordBatch, place: int = 0) -> dict:
+    """One row by column name. Lists stay Arrow arrays, which spares a Python object per element."""
+    cells = {name: rows[name][place] for name in rows.schema.names}
+    return {name: cell.values if isinstance(cell, pa.ListScalar) else cell.as_py() for name, cell in cells.items()}
 
 
 def messages_from(sender: int, rows: np.ndarray, n_keys: int, n_parts: int, count: bool = False) -> pa.RecordBatch:
@@ -119,7 +119,7 @@ def send(senders: DataFrame, rows_of: RowsOf, n_keys: int, n_parts: int, count:
     """The messages of all ``senders``: rows with a unique ``part``, which ``rows_of`` turns into matrices."""
 
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sender in each_row(batches):
+        for sender in (row_of(batch, place) for batch in batches for place in range(len(batch))):
             yield messages_from(sender["part"], rows_of(sender), n_keys, n_parts, count)
 
     return senders.mapInArrow(messages, MESSAGE)

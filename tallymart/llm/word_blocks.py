@@ -32,9 +32,9 @@ class WordBlock(NamedTuple):
     @classmethod
     def of(cls, row: dict) -> "WordBlock":
         return cls(
-            pa.array(row["doc_ids"], pa.int64()),
-            np.array(row["marked"], bool),
-            np.array(row["words_per_doc"], np.int64),
+            row["doc_ids"],
+            row["marked"].to_numpy(zero_copy_only=False),
+            row["words_per_doc"].to_numpy(),
             unpack(row["codes"], 1).ravel().view(np.int64),
             np.frombuffer(row.get("word_hashes", b""), np.uint64),
         )
