@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import list_array, list_sizes, offsets_of, owners_of, text_chunks
-from tallymart.llm.tokenizing import TextEncoder, load_tokenizer, once_per_worker, valid_text
+from tallymart.llm.tokenizing import TextEncoder, drops_white_space, load_tokenizer, once_per_worker, valid_text
 from tallymart.sources.files import Folder
 
+# Words are handed to the library this many at a time, with a rare word between them to tell their ids apart.
+_WORDS_PER_CALL = 64
+_SEPARATOR = " ~ "
+
 
 def write_token_files(
     docs: DataFrame,
@@ -177,12 +181,21 @@ def _documents(stream: pa.RecordBatchReader, start: int, n_tokens: int) -> Itera
 def _library_encoder(definition: str) -> tuple[TextEncoder, int]:
     tokenizer = load_tokenizer(definition)
 
-    def encode(strings: list[str]) -> list[bytes]:
-        # The library's result objects are large, so only a few exist at a time.
-        batches = (strings[start : start + 1024] for start in range(0, len(strings), 1024))
-        results = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return [array("i", encoding.ids).tobytes() for result in results for encoding in result]
+    def one_by_one(strings: list[str]) -> list[bytes]:
+        encodings = (tokenizer.encode_batch_fast([string], add_special_tokens=False)[0] for string in strings)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+
+    [separator] = one_by_one([_SEPARATOR])
+
+    def in_groups(words: list[str]) -> list[bytes]:
+        encoded = []
+        for group in (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)):
+            parts = one_by_one([_SEPARATOR.join(group)])[0].split(separator)
+            only_separators_split = len(parts) == len(group) and not any(len(part) % 4 for part in parts)
+            encoded += parts if only_separators_split else one_by_one(group)
+        return encoded
 
+    encode = in_groups if separator and drops_white_space(tokenizer) else one_by_one
     return TextEncoder(tokenizer, encode), max(tokenizer.get_vocab().values())
 
 

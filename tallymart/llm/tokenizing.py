@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymart.llm.arrays import Words, list_array, offsets_of, split_words
+from tallymart.llm.arrays import Words, list_array, list_sizes, offsets_of, python_values, split_words
 
 # A worker remembers the ids of this many short strings, in about 100 MB. Others are encoded each time they occur.
 _MEMO_ENTRIES = 600_000
@@ -29,7 +29,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Built]) -> Callable[[], Built]:
     """Broadcast the tokenizer file at ``path``, and return a getter for what ``build`` makes of its text.
 
-    Only the driver needs the file. A Python worker keeps a broadcast's value from task to task, so what is
+    Executors do not need the file. A Python worker keeps a broadcast's value from task to task, so what is
     built on its first task, and all that it remembers, serves its later tasks too.
     """
     shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
@@ -58,6 +58,13 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
+def id_bytes(id_lists: pa.Array) -> pa.BinaryArray:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    bounds, ids = 4 * offsets_of(list_sizes(id_lists)), id_lists.flatten().to_numpy().astype("<u4")
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(id_lists), buffers)
+
+
 def remembering(encode: Encode) -> Encode:
     """``encode``, which turns strings into the bytes of their ids, called only for strings that are new to it."""
     memo: dict[str, bytes] = {}
@@ -90,7 +97,7 @@ class TextEncoder:
             units = split_words(texts)
         else:
             units = Words(texts.fill_null(""), np.arange(len(texts)), np.ones(len(texts), np.int64))
-        encoded = self._encode(units.distinct.to_pylist())
+        encoded = self._encode(python_values(units.distinct))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         ids = list_array(np.frombuffer(b"".join(encoded), np.int32), sizes).take(units.codes)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(units.per_text)), ids.values)
