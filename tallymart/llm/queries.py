@@ -1,16 +1,13 @@
 """Each corpus operator applied, with production settings, to the tables of a data folder."""
 
 import hashlib
-import zlib
 from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import list_sizes, offsets_of
+from tallymart.llm.arrays import list_sizes, python_values
 from tallymart.llm.bpe import BpeCodec
 from tallymart.llm.html_text import extract_text
 from tallymart.llm.jaccard_join import jaccard_groups
@@ -19,7 +16,7 @@ from tallymart.llm.mixing import DomainClassifier, plan_mixture, train_domain_cl
 from tallymart.llm.quality_rules import judge_documents
 from tallymart.llm.sharding import assign_shards, shard_of
 from tallymart.llm.token_files import read_token_files, write_token_files
-from tallymart.llm.tokenizing import tokenizer_path
+from tallymart.llm.tokenizing import id_bytes, tokenizer_path
 from tallymart.llm.top_k import top_k_inner_products
 from tallymart.llm.toxicity import train_toxicity
 from tallymart.runtime import broadcast_if_small, scratch_folder
@@ -80,15 +77,10 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and give each one's place, length and checksum as read back."""
-
-    @F.arrow_udf("long")
-    def checksum(id_lists: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.crc32, _as_uint32(id_lists)), pa.int64())
-
     folder = scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path(TOKENIZER), END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), checksum("token_ids").alias("ids_crc32")
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
@@ -106,7 +98,7 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists, decoded in (batch.flatten() for batch in batches):
-            contents = (_as_uint32(id_lists), decoded.cast(pa.binary()).to_pylist())
+            contents = map(python_values, (id_bytes(id_lists), decoded.cast(pa.binary())))
             hashes = (pa.array([hashlib.sha256(one).hexdigest() for one in content]) for content in contents)
             sizes = pa.array(list_sizes(id_lists), pa.int64())
             yield pa.StructArray.from_arrays([sizes, *hashes], ["n_tokens", "ids_sha256", "decoded_sha256"])
@@ -147,8 +139,3 @@ def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
 
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
-
-
-def _as_uint32(id_lists: pa.Array) -> Iterator[np.ndarray]:
-    ids = id_lists.flatten().to_numpy().astype("<u4")
-    return (ids[start:end] for start, end in pairwise(offsets_of(list_sizes(id_lists)).tolist()))

@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import list_array, list_sizes, offsets_of, owners_of, text_chunks
-from tallymart.llm.tokenizing import TextEncoder, drops_white_space, load_tokenizer, once_per_worker, valid_text
+from tallymart.llm.tokenizing import (
+    TextEncoder,
+    drops_white_space,
+    id_bytes,
+    load_tokenizer,
+    once_per_worker,
+    valid_text,
+)
 from tallymart.sources.files import Folder
 
 # Words are handed to the library this many at a time, with a rare word between them to tell their ids apart.
@@ -83,8 +90,11 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of the files: ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Each document of the files: ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``.
+
+    The ids are an array, or ``as_bytes`` one value of little-endian 32-bit integers, which is cheaper to pass on.
+    """
     folder = Folder(spark, folder).path
     manifest = spark.read.parquet(f"{folder}/manifest")
 
@@ -92,10 +102,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         files, path = _locate(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_stream(f"{path}/{entry['file']}") as source:
-                yield from _documents(pa.ipc.open_stream(source), entry["start"], entry["n_tokens"])
+                for docs in _documents(pa.ipc.open_stream(source), entry["start"], entry["n_tokens"]):
+                    yield docs.set_column(2, "token_ids", id_bytes(docs["token_ids"])) if as_bytes else docs
 
-    one_file_each = manifest.repartition(max(manifest.count(), 1))
-    return one_file_each.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    schema = f"doc_id long, start long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, schema)
 
 
 class MappedSequences:
