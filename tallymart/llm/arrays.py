@@ -11,6 +11,8 @@ import xxhash
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of Spark's batches.
 CHUNK_BYTES = 4 * 1024 * 1024
+# Where an operator runs a job itself, it can also keep Spark from buffering much more than that.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}
 
 
 class Words(NamedTuple):
@@ -32,8 +34,15 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts with about ``CHUNK_BYTES`` each."""
-    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+    """Consecutive runs of whole texts with about ``CHUNK_BYTES`` each. After the last, freed memory is returned."""
+    yield from slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise keep the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:

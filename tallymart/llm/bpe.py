@@ -23,6 +23,10 @@ from tallymart.llm.tokenizing import TextEncoder, load_tokenizer, once_per_worke
 _SHIFT = 32
 _NO_MERGE = 1 << 62
 
+# Merging costs more than cutting a word into pieces, so pieces get most of a worker's memory.
+_REMEMBERED_WORDS = 170_000
+_REMEMBERED_PIECES = 340_000
+
 # What is merged by itself: a stretch of text, or the id of an added token, which is already whole.
 Piece = str | tuple[int]
 
@@ -121,8 +125,8 @@ class Vocabulary:
         tokens = {token_id: token for token, token_id in (self._ids | self._added).items()}
         self._tokens = pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.string())
 
-        self._encode_pieces = remembering(lambda pieces: list(map(self._encode_piece, pieces)))
-        self._encode_texts = TextEncoder(rules, self._encode_strings)
+        self._encode_pieces = remembering(lambda pieces: list(map(self._encode_piece, pieces)), _REMEMBERED_PIECES)
+        self._encode_texts = TextEncoder(rules, self._encode_strings, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encode_texts(texts)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
 from typing import TypeVar
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from tallymart.llm.arrays import Words, list_array, list_sizes, offsets_of, python_values, split_words
 
 # A worker remembers the ids of this many short strings, in about 100 MB. Others are encoded each time they occur.
-_MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 600_000
 _MEMO_CHARS = 32
 
 Built = TypeVar("Built")
@@ -65,7 +66,7 @@ def id_bytes(id_lists: pa.Array) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(id_lists), buffers)
 
 
-def remembering(encode: Encode) -> Encode:
+def remembering(encode: Encode, n_entries: int) -> Encode:
     """``encode``, which turns strings into the bytes of their ids, called only for strings that are new to it."""
     memo: dict[str, bytes] = {}
 
@@ -73,8 +74,7 @@ def remembering(encode: Encode) -> Encode:
         known = list(map(memo.get, strings))
         new = list(dict.fromkeys(string for string, ids in zip(strings, known) if ids is None))
         encoded = dict(zip(new, encode(new)))
-        if len(memo) < _MEMO_ENTRIES:
-            memo.update(entry for entry in encoded.items() if len(entry[0]) <= _MEMO_CHARS)
+        memo.update(islice((entry for entry in encoded.items() if len(entry[0]) <= _MEMO_CHARS), n_entries - len(memo)))
         return [encoded[string] if ids is None else ids for string, ids in zip(strings, known)]
 
     return recall
@@ -87,9 +87,9 @@ class TextEncoder:
     corpus are repeats, so only the different ones are encoded, and the rest is one gather in Arrow.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Encode):
+    def __init__(self, tokenizer: Tokenizer, encode: Encode, n_remembered: int = MEMO_ENTRIES):
         self._by_word = drops_white_space(tokenizer)
-        self._encode = remembering(encode) if self._by_word else encode
+        self._encode = remembering(encode, n_remembered) if self._by_word else encode
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""

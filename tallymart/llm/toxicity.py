@@ -4,6 +4,7 @@ A feature says whether a text has some hashed word n-gram or skip-gram. Each wei
 rate, so a rare insult is learnt from few examples, and the L1 term keeps all but a few weights at exactly 0.
 """
 
+import gc
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,9 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import hash_together, hash_words, owners_of, sorted_distinct, split_words, text_chunks
+from tallymart.llm.arrays import (
+    SMALL_BATCHES,
+    hash_together,
+    hash_words,
+    owners_of,
+    return_free_memory,
+    run_starts,
+    sorted_distinct,
+    split_words,
+    text_chunks,
+)
 from tallymart.llm.tokenizing import valid_text
-from tallymart.runtime import broadcast_if_counted_small
+from tallymart.runtime import broadcast_if_counted_small, session_settings
 
 _EDGE_MARKS = r"^[^\pL\pN]+|[^\pL\pN\pM]+$"
 
@@ -65,9 +76,12 @@ class Features:
 
 
 class Example(NamedTuple):
+    """A text's features. Each of ``values`` holds for ``repeats`` indices in a row, which halves the memory."""
+
     indices: np.ndarray
     values: np.ndarray
     is_toxic: bool
+    repeats: np.ndarray | int = 1
 
 
 @dataclass(frozen=True)
@@ -87,7 +101,8 @@ class Ftrl:
         shuffler = np.random.default_rng(0)
         for _ in range(min(math.ceil(self.min_updates / max(len(examples), 1)), self.max_passes)):
             for example in map(examples.__getitem__, shuffler.permutation(len(examples))):
-                at, values = np.append(example.indices, n_features), np.append(example.values, np.float32(1))
+                at = np.append(example.indices, n_features)
+                values = np.append(np.repeat(example.values, example.repeats), np.float32(1))
                 pull, before = pulls[at], squares[at]
                 weights = self._weights(pull, before)
                 gradient = (_sigmoid((weights * values).sum()) - example.is_toxic) * values
@@ -158,6 +173,9 @@ def train_toxicity(
     sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), F.xxhash64("text"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This task needs much memory, so what earlier jobs left in its worker goes first.
+        gc.collect()
+        return_free_memory()
         examples, n_held = [], 0
         for chunk in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
             if n_held < max_example_features:
@@ -166,7 +184,8 @@ def train_toxicity(
         indices, weights = learner.fit(examples, 1 << features.bits)
         yield pa.record_batch({"index": indices, "weight": weights})
 
-    weights = dict(sample.mapInArrow(learn, "index long, weight float").collect())
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        weights = dict(sample.mapInArrow(learn, "index long, weight float").collect())
     intercept = weights.pop(1 << features.bits, 0.0)
     return ToxicityModel(features, weights, intercept)
 
@@ -175,8 +194,11 @@ def _examples(rows: pa.RecordBatch, features: Features) -> list[Example]:
     in_text, indices, values = features.of(rows["text"])
     order = np.argsort(in_text, kind="stable")
     cuts = np.searchsorted(in_text[order], np.arange(1, len(rows)))
-    per_text = (np.split(column[order], cuts) for column in (indices, values))
-    return list(map(Example, *per_text, rows["is_toxic"].to_pylist()))
+    examples = []
+    for own, is_toxic in zip(np.split(order, cuts), rows["is_toxic"].to_pylist()):
+        starts = np.flatnonzero(run_starts(values[own]))
+        examples.append(Example(indices[own], values[own[starts]], is_toxic, np.diff(starts, append=len(own))))
+    return examples
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
