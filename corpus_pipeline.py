@@ -1,12 +1,13 @@
 """From raw documents to a clean, deduplicated, mixed and tokenized training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` table, and all
-but the last return the columns of ``docs``.
+but the last return the columns of ``docs``. Stages that run Python lower the session's Arrow batch size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.llm.arrays import SMALL_BATCHES
 from tallymart.llm.bpe import BpeCodec
 from tallymart.llm.jaccard_join import drop_near_duplicates
 from tallymart.llm.mixing import draw_mixture, plan_mixture
@@ -14,7 +15,7 @@ from tallymart.llm.quality_rules import judge_documents
 from tallymart.llm.queries import LANGUAGE_WEIGHTS, TOKENIZER, TOXIC_FROM, language_classifier, read_table
 from tallymart.llm.tokenizing import tokenizer_path
 from tallymart.llm.toxicity import train_toxicity
-from tallymart.runtime import Workspace
+from tallymart.runtime import Workspace, session_settings
 
 # The share of the cleaned corpus's tokens that the mixture keeps.
 MIXTURE_SHARE = 0.6
@@ -22,6 +23,7 @@ MIXTURE_SHARE = 0.6
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model of the labelled ones finds toxic."""
+    _use_small_batches(spark)
     scored = train_toxicity(docs, read_table(spark, sf_dir, "labels")).score(_wrapped(docs))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
@@ -36,6 +38,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
@@ -48,6 +51,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and a digest of the text that they decode to. Null has no ids."""
+    _use_small_batches(spark)
     coded = docs.select("doc_id", BpeCodec(spark, tokenizer_path(TOKENIZER)).round_trip("text").alias("coded"))
     return coded.select(
         "doc_id",
@@ -69,13 +73,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass ``documents`` through all stages. Each result is written to the shared folder and read by the next."""
     workspace, docs, stored = Workspace(spark), read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = workspace.store(stage(spark, docs, sf_dir))
-        workspace.release(*stored)
-        stored = [docs]
+    with session_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = workspace.store(stage(spark, docs, sf_dir))
+            workspace.release(*stored)
+            stored = [docs]
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Keep Arrow's buffers, which lie outside the executors' heap, small. A stage runs after it has returned."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text beside the whole ``row``, in which no column that an operator adds can replace another."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
