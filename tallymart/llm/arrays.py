@@ -129,5 +129,10 @@ def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def join_lists(lists: pa.ListArray, sizes: np.ndarray) -> pa.ListArray:
+    """One list for each of consecutive runs of ``lists`` with these ``sizes``, without a copy of their items."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(sizes)), lists.values)
+
+
 def list_sizes(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -1,34 +1,46 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizers`` file.
 
-Merges are applied here, with a segment tree. Only normalising and cutting text into pieces is left to the
-rules that the file declares, so that every script is treated as the vocabulary's makers treated it.
+Merges are applied here, with a segment tree for each piece of text. Normalising and cutting text into pieces
+follows the rules that the file declares, so that every script is treated as the vocabulary's makers treated it.
+A task codes the different words of a few megabytes at a time, and keeps nothing of them afterwards.
 """
 
 import json
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import CHUNK_BYTES, list_array, list_sizes, owners_of, slices_by_size, text_chunks
-from tallymart.llm.tokenizing import TextEncoder, load_tokenizer, once_per_worker, remembering, valid_text
+from tallymart.llm.arrays import (
+    CHUNK_BYTES,
+    find_sorted,
+    join_lists,
+    list_array,
+    list_sizes,
+    offsets_of,
+    owners_of,
+    python_values,
+    slices_by_size,
+    split_words,
+    text_chunks,
+)
+from tallymart.llm.tokenizing import drops_white_space, load_tokenizer, once_per_worker, valid_text
 
 # A leaf of the tree is ``rank << _SHIFT | position``, and a pair is looked up as ``left << _SHIFT | right``.
 _SHIFT = 32
 _NO_MERGE = 1 << 62
 
-# Merging costs more than cutting a word into pieces, so pieces get most of a worker's memory.
-_REMEMBERED_WORDS = 170_000
-_REMEMBERED_PIECES = 340_000
+# Trees of these widths are worked on together, with so many leaves in all that they fit a processor's cache.
+_FOREST_WIDTHS = (4, 8, 16, 32, 64, 128, 256)
+_FOREST_LEAVES = 2**16
 
 # What is merged by itself: a stretch of text, or the id of an added token, which is already whole.
-Piece = str | tuple[int]
+Piece = str | int
 
 
 class BpeCodec:
@@ -71,7 +83,19 @@ class Merges:
 
     def __init__(self, rules: list[tuple[int, int, int]]):
         self._leaves = {left << _SHIFT | right: rank << _SHIFT for rank, (left, right, _) in enumerate(rules)}
-        self._made = [made for _, _, made in rules]
+        self._made = np.array([made for _, _, made in rules], np.int64)
+        self._pairs, self._pair_leaves = np.array(sorted(self._leaves.items()), np.int64).reshape(-1, 2).T.copy()
+
+    def apply_to_all(self, pieces: pa.ListArray) -> pa.ListArray:
+        """``apply`` for each list of 32-bit symbols. The many short ones take their steps together."""
+        kinds = np.searchsorted(_FOREST_WIDTHS, list_sizes(pieces), side="right")
+        merged = []
+        for kind, width in enumerate(_FOREST_WIDTHS):
+            alike, n_trees = pieces.filter(kinds == kind), _FOREST_LEAVES // width
+            merged += [self._apply_together(alike[at : at + n_trees], width) for at in range(0, len(alike), n_trees)]
+        long_ones = pieces.filter(kinds == len(_FOREST_WIDTHS))
+        merged.append(pa.array((self.apply(piece.values.to_numpy().tolist()) for piece in long_ones), pieces.type))
+        return pa.concat_arrays(merged).take(np.argsort(np.argsort(kinds, kind="stable")))
 
     def apply(self, symbols: list[int]) -> list[int]:
         """Merge the leftmost pair of the lowest rank until no pair has a rank, in O(n log n).
@@ -94,7 +118,7 @@ class Merges:
         while tree[1] < _NO_MERGE:
             rank, left = divmod(tree[1], 1 << _SHIFT)
             right = after[left]
-            symbols[left], symbols[right] = self._made[rank], -1
+            symbols[left], symbols[right] = self._made.item(rank), -1
             after[left], before[after[right]] = after[right], left
             for at in (right, left, before[left]) if left else (right, left):
                 node, least = size + at, leaf_of(symbols[at] << _SHIFT | symbols[after[at]], _NO_MERGE) | at
@@ -105,6 +129,41 @@ class Merges:
                     node >>= 1
         return [symbol for symbol in symbols if symbol >= 0]
 
+    def _apply_together(self, pieces: pa.ListArray, width: int) -> pa.ListArray:
+        """``apply`` on trees that lie side by side: each level is one array, and the last holds all the roots.
+
+        Every piece is shorter than ``width``, so at least one -1 parts it from the next.
+        """
+        n_leaves = len(pieces) * width
+        filled = np.flatnonzero(np.arange(width) < list_sizes(pieces)[:, None])
+        symbols = np.full(n_leaves, -1, np.int64)
+        symbols[filled] = pieces.flatten().to_numpy()
+        before, after = np.arange(n_leaves) - 1, np.roll(np.arange(n_leaves), -1)
+        leaves = np.full(n_leaves, _NO_MERGE, np.int64)
+
+        def rank_pairs(starts: np.ndarray) -> None:
+            has_rank, rules = find_sorted(self._pairs, symbols[starts] << _SHIFT | symbols[after[starts]])
+            leaves[starts] = _NO_MERGE
+            leaves[starts[has_rank]] = self._pair_leaves[rules] | starts[has_rank]
+
+        rank_pairs(filled)
+        levels = [leaves]
+        while len(levels[-1]) > len(pieces):
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+
+        while len(roots := levels[-1][levels[-1] < _NO_MERGE]):
+            left = roots & (1 << _SHIFT) - 1
+            right = after[left]
+            symbols[left], symbols[right], leaves[right] = self._made[roots >> _SHIFT], -1, _NO_MERGE
+            after[left], before[after[right]] = after[right], left
+            rank_pairs(np.concatenate([before[left], left]))
+            nodes = np.concatenate([before[left], left, right])
+            for lower, upper in zip(levels, levels[1:]):
+                upper[nodes >> 1] = np.minimum(lower[nodes], lower[nodes ^ 1])
+                nodes >>= 1
+        remains = symbols >= 0
+        return list_array(symbols[remains].astype(np.int32), remains.reshape(-1, width).sum(axis=1))
+
 
 class Vocabulary:
     """A tokenizer file's tokens and merges, as a task uses them."""
@@ -114,22 +173,32 @@ class Vocabulary:
         _require_plain_bpe(spec)
         model, rules = spec["model"], load_tokenizer(definition)
         self._normalizer, self._pre_tokenizer, self._decoder = rules.normalizer, rules.pre_tokenizer, rules.decoder
-        self._ids: dict[str, int] = model["vocab"]
-        self._word_end: str = model.get("end_of_word_suffix") or ""
+        self._by_word = drops_white_space(rules)
+        self._cut_ascii = _ascii_cutter(spec) if self._by_word else None
+
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = Merges([(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in pairs])
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        # A letter's key is twice its code point, and one more at the end of a piece.
+        letters = sorted(
+            (2 * ord(token[0]) + is_last, token_id)
+            for is_last, suffix in enumerate(("", word_end))
+            for token, token_id in ids.items()
+            if token and token[1:] == suffix
+        )
+        self._letters, self._letter_ids = np.array(letters, np.int32).reshape(-1, 2).T.copy()
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        tokens = {token_id: token for token, token_id in (self._ids | self._added).items()}
+        tokens = {token_id: token for token, token_id in (ids | self._added).items()}
         self._tokens = pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.string())
 
-        self._encode_pieces = remembering(lambda pieces: list(map(self._encode_piece, pieces)), _REMEMBERED_PIECES)
-        self._encode_texts = TextEncoder(rules, self._encode_strings, _REMEMBERED_WORDS)
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode_texts(texts)
+        if not self._by_word:
+            return self._encode_strings(texts.fill_null(""))
+        words = split_words(texts)
+        return join_lists(self._encode_strings(words.distinct).take(words.codes), words.per_text)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -146,27 +215,63 @@ class Vocabulary:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
-    def _encode_strings(self, strings: list[str]) -> list[bytes]:
-        pieces = list(map(self._pieces, strings))
-        encoded = iter(self._encode_pieces(list(chain.from_iterable(pieces))))
-        return [b"".join(islice(encoded, len(own))) for own in pieces]
+    def _encode_strings(self, strings: pa.Array) -> pa.ListArray:
+        """Cut the strings into pieces, and merge each different piece once."""
+        numbers: dict[Piece, int] = {token_id: number for number, token_id in enumerate(self._added.values())}
+        added = pa.array([[token_id] for token_id in numbers], pa.list_(pa.int32()))
+        codes, per_string = [], []
+        for pieces in map(self._pieces, python_values(strings)):
+            codes += [numbers.setdefault(piece, len(numbers)) for piece in pieces]
+            per_string.append(len(pieces))
+        merged = self._merges.apply_to_all(self._spell(list(numbers)[len(added) :]))
+        return join_lists(pa.concat_arrays([added, merged]).take(np.array(codes, np.int64)), np.array(per_string))
 
     def _pieces(self, string: str) -> list[Piece]:
         if string in self._added:
-            return [(self._added[string],)]
+            return [self._added[string]]
         if self._at_added.search(string):
             return [piece for part in self._at_added.split(string) for piece in self._pieces(part)]
+        if self._cut_ascii and string.isascii() and string.isprintable():
+            return self._cut_ascii(string)
         if self._normalizer is not None:
             string = self._normalizer.normalize_str(string)
         if self._pre_tokenizer is None or not string:
             return [string] if string else []
         return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(string)]
 
-    def _encode_piece(self, piece: Piece) -> bytes:
-        if isinstance(piece, str):
-            symbols = map(self._ids.get, [*piece[:-1], piece[-1:] + self._word_end])
-            piece = self._merges.apply([symbol for symbol in symbols if symbol is not None])
-        return array("i", piece).tobytes()
+    def _spell(self, pieces: list[str]) -> pa.ListArray:
+        """The ids of each piece's letters, without those that the vocabulary lacks."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        keys = 2 * np.frombuffer("".join(pieces).encode("utf-32-le"), "<i4")
+        keys[offsets_of(sizes)[1:][sizes > 0] - 1] += 1
+        is_known, places = find_sorted(self._letters, keys)
+        return list_array(self._letter_ids[places], np.bincount(owners_of(sizes)[is_known], minlength=len(pieces)))
+
+
+def _ascii_cutter(spec: dict) -> Callable[[str], list[str]] | None:
+    """A quick way to the pieces of a word of visible ASCII characters, or None if the file's rules allow none.
+
+    Unicode forms, the joining of white space and the mapping of bytes all leave such a word as it is. Where
+    the file has no other rules than those, lower-casing and one pattern, only the last two need to be applied.
+    """
+    normalizer, pre_tokenizer = spec["normalizer"] or {"normalizers": []}, spec["pre_tokenizer"] or {}
+    lowers = False
+    for step in normalizer.get("normalizers", [normalizer]):
+        match step:
+            case {"type": "Lowercase"}:
+                lowers = True
+            case {"type": "NFC" | "NFD" | "NFKC" | "NFKD"} | {"type": "Replace", "pattern": {"Regex": r"\s+"}}:
+                pass
+            case _:
+                return None
+    match pre_tokenizer.get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if "(" not in pattern:
+            find_all = regex.compile(pattern).findall
+            return (lambda word: find_all(word.lower())) if lowers else find_all
+    return None
 
 
 def _require_plain_bpe(spec: dict) -> None:

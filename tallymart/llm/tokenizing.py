@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymart.llm.arrays import Words, list_array, list_sizes, offsets_of, python_values, split_words
+from tallymart.llm.arrays import Words, join_lists, list_array, list_sizes, offsets_of, python_values, split_words
 
 # A worker remembers the ids of this many short strings, in about 100 MB. Others are encoded each time they occur.
 MEMO_ENTRIES = 600_000
@@ -87,9 +87,9 @@ class TextEncoder:
     corpus are repeats, so only the different ones are encoded, and the rest is one gather in Arrow.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Encode, n_remembered: int = MEMO_ENTRIES):
+    def __init__(self, tokenizer: Tokenizer, encode: Encode):
         self._by_word = drops_white_space(tokenizer)
-        self._encode = remembering(encode, n_remembered) if self._by_word else encode
+        self._encode = remembering(encode, MEMO_ENTRIES) if self._by_word else encode
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
@@ -100,7 +100,7 @@ class TextEncoder:
         encoded = self._encode(python_values(units.distinct))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         ids = list_array(np.frombuffer(b"".join(encoded), np.int32), sizes).take(units.codes)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(units.per_text)), ids.values)
+        return join_lists(ids, units.per_text)
 
 
 def drops_white_space(tokenizer: Tokenizer) -> bool:

@@ -40,6 +40,28 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(symbols, pairs):
     assert Merges(rules).apply(symbols) == expected
 
 
+@pytest.mark.parametrize("n_rules", [0, 3, 12, 25])
+def test_trees_side_by_side_merge_as_each_does_alone(n_rules):
+    chance = random.Random(n_rules)
+    pairs = chance.sample(list(itertools.product(range(5), repeat=2)), n_rules)
+    merges = Merges([(left, right, chance.randrange(5)) for left, right in pairs])
+    sizes = [*range(300), *[200] * 300, *range(20, -1, -1)]
+    pieces = [chance.choices(range(5), k=size) for size in sizes]
+    merged = merges.apply_to_all(pa.array(pieces, pa.list_(pa.int32())))
+    assert merged.to_pylist() == [merges.apply(piece) for piece in pieces]
+
+
+@pytest.mark.parametrize(
+    "changes", [{}, {"normalizer": None}, {"normalizer": {"type": "Replace", "pattern": {"String": "e"}, "content": "o"}}]
+)
+def test_ascii_words_are_cut_as_by_the_library(changes):
+    definition = json.dumps(json.loads(Path(WORD_BPE).read_text(encoding="utf-8")) | changes)
+    chance, parts = random.Random(0), [*map(chr, range(128)), "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert Vocabulary(definition).encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("path", [WORD_BPE, BYTE_BPE])
 def test_any_text_is_coded_as_by_the_library(path):
     vocabulary, library = Vocabulary(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
