@@ -11,6 +11,8 @@ import xxhash
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of Spark's batches.
 CHUNK_BYTES = 4 * 1024 * 1024
+# Work that needs tens of bytes for each byte of text takes less at a time.
+SMALL_CHUNK_BYTES = 1024 * 1024
 # Where an operator runs a job itself, it can also keep Spark from buffering much more than that.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}
 
@@ -33,9 +35,9 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), per_text)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts with about ``CHUNK_BYTES`` each. After the last, freed memory is returned."""
-    yield from slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+def text_chunks(texts: pa.Array, n_bytes: int | None = None) -> Iterator[slice]:
+    """Runs of whole texts with about ``n_bytes`` or ``CHUNK_BYTES`` each. After the last, freed memory is returned."""
+    yield from slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), n_bytes or CHUNK_BYTES)
     return_free_memory()
 
 

@@ -2,7 +2,7 @@
 
 Merges are applied here, with a segment tree for each piece of text. Normalising and cutting text into pieces
 follows the rules that the file declares, so that every script is treated as the vocabulary's makers treated it.
-A task codes the different words of a few megabytes at a time, and keeps nothing of them afterwards.
+A task codes the different words of a megabyte of text at a time, and keeps nothing of them afterwards.
 """
 
 import json
@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import (
-    CHUNK_BYTES,
+    SMALL_CHUNK_BYTES,
     find_sorted,
     join_lists,
     list_array,
@@ -55,7 +55,7 @@ class BpeCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of ``text``. A null text counts as empty and has none."""
-        return self._per_chunk(Vocabulary.encode, text_chunks, "array<int>")(valid_text(text))
+        return self._per_chunk(Vocabulary.encode, _text_chunks, "array<int>")(valid_text(text))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of ``token_ids``, special tokens included. Null and unknown ids are skipped; null gives ''."""
@@ -64,7 +64,7 @@ class BpeCodec:
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the ``token_ids`` of ``text`` and the text ``decoded`` from them, made in one pass."""
         both = "struct<token_ids: array<int>, decoded: string>"
-        return self._per_chunk(Vocabulary.round_trip, text_chunks, both)(valid_text(text))
+        return self._per_chunk(Vocabulary.round_trip, _text_chunks, both)(valid_text(text))
 
     def _per_chunk(self, method: Callable, chunks: Callable, result_type: str) -> Callable[[Column], Column]:
         vocabulary = self._vocabulary
@@ -283,5 +283,9 @@ def _require_plain_bpe(spec: dict) -> None:
         raise ValueError(f"Only plain BPE is supported, not {spec['model']['type']} with the options {used}")
 
 
+def _text_chunks(texts: pa.Array) -> Iterator[slice]:
+    return text_chunks(texts, SMALL_CHUNK_BYTES)
+
+
 def _id_chunks(id_lists: pa.Array) -> Iterator[slice]:
-    return slices_by_size(list_sizes(id_lists), CHUNK_BYTES // 4)
+    return slices_by_size(list_sizes(id_lists), SMALL_CHUNK_BYTES // 4)

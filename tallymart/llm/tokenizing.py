@@ -12,7 +12,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymart.llm.arrays import Words, join_lists, list_array, list_sizes, offsets_of, python_values, split_words
+from tallymart.llm.arrays import (
+    Words,
+    join_lists,
+    list_array,
+    list_sizes,
+    offsets_of,
+    python_values,
+    return_free_memory,
+    split_words,
+)
 
 # A worker remembers the ids of this many short strings, in about 100 MB. Others are encoded each time they occur.
 MEMO_ENTRIES = 600_000
@@ -39,6 +48,7 @@ def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Built
         held = shipped.value
         if "built" not in held:
             held["built"] = build(held["definition"])
+            return_free_memory()
         return held["built"]
 
     return built

@@ -52,7 +52,8 @@ def test_trees_side_by_side_merge_as_each_does_alone(n_rules):
 
 
 @pytest.mark.parametrize(
-    "changes", [{}, {"normalizer": None}, {"normalizer": {"type": "Replace", "pattern": {"String": "e"}, "content": "o"}}]
+    "changes",
+    [{}, {"normalizer": None}, {"normalizer": {"type": "Replace", "pattern": {"String": "e"}, "content": "o"}}],
 )
 def test_ascii_words_are_cut_as_by_the_library(changes):
     definition = json.dumps(json.loads(Path(WORD_BPE).read_text(encoding="utf-8")) | changes)
