@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import (
     SMALL_BATCHES,
+    SMALL_CHUNK_BYTES,
     hash_together,
     hash_words,
     owners_of,
@@ -97,12 +98,16 @@ class Ftrl:
 
     def fit(self, examples: Sequence[Example], n_features: int) -> tuple[np.ndarray, np.ndarray]:
         """The indices and values of the weights that are not 0. The index ``n_features`` is the intercept."""
-        pulls, squares = np.zeros((2, n_features + 1), np.float32)
+        n_passes = min(math.ceil(self.min_updates / max(len(examples), 1)), self.max_passes)
+        may_move = self._may_move(examples, n_features, n_passes)
+        tracked = np.append(np.flatnonzero(may_move), n_features)
+        pulls, squares = np.zeros((2, len(tracked)), np.float32)
         shuffler = np.random.default_rng(0)
-        for _ in range(min(math.ceil(self.min_updates / max(len(examples), 1)), self.max_passes)):
+        for _ in range(n_passes):
             for example in map(examples.__getitem__, shuffler.permutation(len(examples))):
-                at = np.append(example.indices, n_features)
-                values = np.append(np.repeat(example.values, example.repeats), np.float32(1))
+                is_tracked = may_move[example.indices]
+                at = np.searchsorted(tracked, np.append(example.indices[is_tracked], n_features))
+                values = np.append(np.repeat(example.values, example.repeats)[is_tracked], np.float32(1))
                 pull, before = pulls[at], squares[at]
                 weights = self._weights(pull, before)
                 gradient = (_sigmoid((weights * values).sum()) - example.is_toxic) * values
@@ -110,7 +115,21 @@ class Ftrl:
                 pulls[at] = pull + gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
                 squares[at] = after
         used = np.flatnonzero((pulls > self.l1) | (pulls < -self.l1))
-        return used, self._weights(pulls[used], squares[used])
+        return tracked[used], self._weights(pulls[used], squares[used])
+
+    def _may_move(self, examples: Sequence[Example], n_features: int, n_passes: int) -> np.ndarray:
+        """Which weights can ever leave 0. The others, most of all, need no state and change no prediction.
+
+        While a weight is 0 its pull is a sum of gradients, none larger than the feature's value. So it stays 0
+        unless those values, added over all passes, exceed ``l1``. The sums are rounded up to fit one byte each.
+        """
+        if self.l1 <= 0:
+            return np.ones(n_features, bool)
+        sums, full = np.zeros(n_features, np.uint8), np.iinfo(np.uint8).max
+        for example in examples:
+            shares = np.repeat(np.ceil(np.abs(example.values) * (n_passes * full / self.l1)), example.repeats)
+            sums[example.indices] = np.minimum(sums[example.indices] + shares, full)
+        return sums == full
 
     def _weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
         return (pulls.clip(-self.l1, self.l1) - pulls) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
@@ -177,7 +196,7 @@ def train_toxicity(
         gc.collect()
         return_free_memory()
         examples, n_held = [], 0
-        for chunk in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
+        for chunk in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], SMALL_CHUNK_BYTES)):
             if n_held < max_example_features:
                 examples += (more := _examples(chunk, features))
                 n_held += sum(len(example.indices) for example in more)

@@ -75,3 +75,17 @@ def test_one_update_follows_the_published_rule():
     indices, weights = Ftrl(alpha=0.5, beta=1, l1=0.2, l2=3, min_updates=1).fit([example], n_features=2)
     assert indices.tolist() == [0, 2]
     assert weights.tolist() == pytest.approx([(1 - 0.2) / ((1 + 1) / 0.5 + 3), (0.5 - 0.2) / ((1 + 0.5) / 0.5 + 3)])
+
+
+@pytest.mark.parametrize("l1", [0.0, 0.4, 2.0])
+def test_leaving_out_weights_that_cannot_move_changes_no_weight(monkeypatch, l1):
+    rng, n_features = np.random.default_rng(0), 5000
+    index_sets = [np.unique(rng.zipf(1.3, 30) % n_features) for _ in range(300)]
+    rows = [Example(own, rng.uniform(0, 1, len(own)).astype(np.float32), 9 in own) for own in index_sets]
+    learner = Ftrl(l1=l1, min_updates=600)
+    indices, weights = learner.fit(rows, n_features)
+
+    monkeypatch.setattr(Ftrl, "_may_move", lambda *_: np.ones(n_features, bool))
+    all_indices, all_weights = learner.fit(rows, n_features)
+    assert 9 in indices and indices.tolist() == all_indices.tolist()
+    assert weights == pytest.approx(all_weights, abs=1e-3)
