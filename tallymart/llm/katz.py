@@ -47,7 +47,7 @@ from tallymart.operators.frames import union_all
 from tallymart.runtime import Workspace
 
 # The least counts at which words, bigrams and trigrams get an entry of their own.
-TRIGRAMS = (1, 1, 2)
+TRIGRAMS = (1, 1, 1)
 
 # The hash of the token that ends every text. That token is also the context of a text's first word.
 _END_HASH = 0
@@ -124,9 +124,9 @@ def train_katz(
     """Count every n-gram of ``docs``, up to the order ``len(min_counts)``, and weigh every context.
 
     Tokens are words between ASCII white space with A to Z lower-cased, and one end token per text; a null text
-    counts as empty, and repeated rows count each time. An n-gram below its order's ``min_counts`` is
-    discounted to nothing, so that all its mass backs off. Doing so for trigrams seen once is Katz's own advice
-    and the usual default. Counts above ``max_discounted`` are trusted as they are. A model of no documents
+    counts as empty, and repeated rows count each time. By default every n-gram is kept, with its discounted
+    count. Where a caller raises an order's ``min_counts``, an n-gram below it is discounted to nothing, so that
+    all its mass backs off. Counts above ``max_discounted`` are trusted as they are. A model of no documents
     knows a single, unknown word.
     """
     texts = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"))

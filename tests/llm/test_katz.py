@@ -75,6 +75,18 @@ def test_scores_equal_the_textbook_across_many_parts(spark, monkeypatch, min_cou
         assert (row.n_tokens, row.n_known, row.unigram_score) == (len(own), np.count_nonzero(own), pytest.approx(plain))
 
 
+def test_trigrams_seen_once_keep_their_discounted_counts_by_default(spark):
+    rng = random.Random(1)
+    training = [" ".join(random_words(rng, 200)) for _ in range(150)]
+    # The last text is a held-out copy of one that training saw once.
+    texts, textbook = [*training, training[0]], TextbookKatz(training, (1, 1, 1))
+    model, scores = train_and_score(documents(spark, texts), F.col("doc_id") < len(training))
+    trigrams = {gram for text in training for gram in textbook.grams(text) if len(gram) == 3}
+    assert len(packed.received(model.tables[2].parts.toArrow(), model.tables[2].width)) == len(trigrams)
+    assert 0 < model.discounts.ratios[2][1] < 1
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(textbook.score, texts)), rel=2e-4)
+
+
 def test_stored_probabilities_add_up_to_one_after_any_context(spark):
     rng = random.Random(2)
     model = train_katz(documents(spark, [" ".join(random_words(rng, 30)) for _ in range(100)] + ["x y z"] * 9))
