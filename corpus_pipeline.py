@@ -17,9 +17,6 @@ from tallymart.llm.tokenizing import tokenizer_path
 from tallymart.llm.toxicity import train_toxicity
 from tallymart.runtime import Workspace, session_settings
 
-# The share of the cleaned corpus's tokens that the mixture keeps.
-MIXTURE_SHARE = 0.6
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model of the labelled ones finds toxic."""
@@ -43,9 +40,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target weights of their languages. None is repeated, as copies were just removed."""
+    """Sample the documents to the target weights of their languages. None is repeated, as copies were just removed.
+
+    As many are kept as the scarcest language allows, and all of them if no language can be learnt.
+    """
     classifier = language_classifier(docs, read_table(spark, sf_dir, "labels"))
-    planned = plan_mixture(_wrapped(docs), classifier, LANGUAGE_WEIGHTS, MIXTURE_SHARE, max_rate=1.0)
+    planned = plan_mixture(_wrapped(docs), classifier, LANGUAGE_WEIGHTS, token_share=None, max_rate=1.0)
     return draw_mixture(planned).select("row.*")
 
 

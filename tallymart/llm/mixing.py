@@ -86,7 +86,7 @@ def train_domain_classifier(
 def fit_rates(
     memberships: DataFrame,
     weights: Sequence[float],
-    token_share: float = 1.0,
+    token_share: float | None = 1.0,
     max_rate: float = math.inf,
     tolerance: float = 1e-5,
     max_steps: int = 200,
@@ -97,18 +97,23 @@ def fit_rates(
     descent minimises the squared gaps between expected and target tokens, each over its domain's size.
     Measured per token, that objective has a curvature of at most 1, so full steps never overshoot. Descent
     starts from equal rates and ends when no total moves by ``tolerance`` of the budget; targets that are out
-    of reach are approached as closely as the bounds allow.
+    of reach are approached as closely as the bounds allow. A ``token_share`` of None stands for the largest
+    at which no domain's target exceeds its size, which is 1 if no domain has a weight.
 
     A step is one aggregation over the narrow table and collects one number per domain.
     """
     workspace = Workspace(memberships.sparkSession)
-    rated = table = workspace.store(memberships.withColumn("rate", F.lit(float(min(token_share, max_rate)))))
+    share = 1.0 if token_share is None else token_share
+    rated = table = workspace.store(memberships.withColumn("rate", F.lit(float(min(share, max_rate)))))
     if not any(weights):
         return table
     sizes = _expected_tokens(table, F.lit(1.0), len(weights))
-    budget = token_share * sum(sizes)
+    if token_share is None:
+        share = _share_without_repeats(sizes, weights)
+        rated = table.withColumn("rate", F.lit(float(min(share, max_rate))))
+    budget = share * sum(sizes)
     targets = [budget * weight / sum(weights) for weight in weights]
-    totals = [min(token_share, max_rate) * size for size in sizes]
+    totals = [min(share, max_rate) * size for size in sizes]
     for step in range(1, max_steps + 1):
         gaps = [(total - target) / max(size, 1.0) for total, target, size in zip(totals, targets, sizes)]
         gradient = reduce(operator.add, (F.col("posteriors")[k] * gap for k, gap in enumerate(gaps)))
@@ -125,7 +130,7 @@ def plan_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
-    token_share: float = 1.0,
+    token_share: float | None = 1.0,
     max_rate: float = math.inf,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -135,13 +140,14 @@ def plan_mixture(
 
     The mixture is to hold ``token_share`` of the corpus's tokens, divided among the classifier's domains in
     proportion to ``weights``; a domain without a weight is to have none. ``n_copies`` is the rate rounded up
-    or down by a hash of the id and ``seed``, so reruns and retried tasks draw alike.
+    or down by a hash of the id and ``seed``, so reruns and retried tasks draw alike. With a ``token_share`` of
+    None, the mixture is as large as its scarcest domain allows without repeats.
 
     Rows that share an id, or have none, are one document: their tokens add up, and all get its rate and
     copies. A null or empty text has no tokens and equal posteriors. If no known domain has a weight, all
     documents get the same rate. An empty table stays empty, and columns with the four names are replaced.
     """
-    if min([token_share, max_rate, *weights.values()]) < 0:
+    if min([token_share or 0.0, max_rate, *weights.values()]) < 0:
         raise ValueError("Weights, token_share and max_rate cannot be negative")
     domains, fitted = classifier.domains, private_name()
     memberships = classifier.memberships(docs, id_col, text_col)
@@ -170,6 +176,13 @@ def _feature(word: Column, n_features: int) -> Column:
     return F.when(word.isNotNull(), F.pmod(F.xxhash64(word), F.lit(n_features)))
 
 
+def _share_without_repeats(sizes: Sequence[float], weights: Sequence[float]) -> float:
+    """The smallest ratio of a domain's share of the tokens to its share of the weights, and at most 1."""
+    if not any(sizes):
+        return 1.0
+    return min(1.0, *(size / sum(sizes) * sum(weights) / weight for size, weight in zip(sizes, weights) if weight))
+
+
 def _expected_tokens(rated: DataFrame, rate: Column, n_domains: int) -> list[float]:
     totals = rated.agg(*(F.sum(rate * F.col("n_tokens") * F.col("posteriors")[k]) for k in range(n_domains))).first()
     return [total or 0.0 for total in totals]

@@ -118,12 +118,32 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     assert (clean[312].text, clean[312].n_chars) == (texts[312][12:], len(texts[312]) - 12)
     assert clean.keys() - distinct.keys() == {310, 311}
     assert all(row == distinct[doc_id] and row.kept == "mine" for doc_id, row in mixed.items())
-    expected = {"en": 0.6 * len(distinct) * 45 / 65, "de": 0.6 * len(distinct) * 20 / 65}
+    n_german = sum(row.lang == "de" for row in distinct.values())
+    expected = {"en": n_german * 45 / 20, "de": n_german}
     assert Counter(row.lang for row in mixed.values()) == pytest.approx(expected, rel=0.15)
     expected = {doc_id: tokenizer.encode(row.text, add_special_tokens=False).ids for doc_id, row in mixed.items()}
     assert {doc_id: row.token_ids for doc_id, row in encoded.items()} == expected
 
 
+@pytest.mark.parametrize(
+    "given, quality, expected",
+    [
+        ({"en": 180, "de": 80, "fr": 80, "es": 60}, 1, {"en": 180, "de": 80, "fr": 80, "es": 60}),
+        ({"en": 360, "de": 40}, 0, {"en": 360, "de": 40}),
+        ({"en": 900, "de": 100}, 1, {"en": pytest.approx(225, rel=0.15), "de": 100}),
+    ],
+    ids=["on target", "no language learnt", "one language scarce"],
+)
+def test_mixing_drops_only_what_the_balance_requires(spark, tmp_path, given, quality, expected):
+    rng, languages = random.Random(1), list(Counter(given).elements())
+    ids, texts = range(len(languages)), [" ".join(random_words(rng, 60, language)) for language in languages]
+    pq.write_table(pa.table({"doc_id": ids, "quality": [quality] * len(ids)}), tmp_path / "labels.parquet")
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, "lang": languages})).coalesce(2)
+    mixed = corpus_pipeline.mix_languages(spark, docs, str(tmp_path)).collect()
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+    assert dict(Counter(row.lang for row in mixed)) == expected
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path, sample_dir):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}").empty_table(), tmp_path / table)
