@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import hash_together, list_array, offsets_of, owners_of, places_in_runs, run_starts
 from tallymart.llm.columns import private_name
-from tallymart.llm.packed import answers_for, ask_counts, deliver, matrix, parts_for, row_of, store_answers
+from tallymart.llm.key_counts import count_keys, look_up, store_rows, values_for, with_blocks
+from tallymart.llm.packed import matrix, row_of
 from tallymart.llm.prefix_filters import SetBlock, index_length, link_summary, probe_length
 from tallymart.llm.word_blocks import WordBlock, store_word_blocks
 from tallymart.network.groups import connected_components, with_group_names
@@ -116,14 +117,17 @@ def _shared_shingles(
     def keys_of(row: dict) -> np.ndarray:
         return matrix(_shingles(WordBlock.of(row), width)[1] >> spare_bits)
 
-    def describe(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def describe(rows: pa.Table, found: pa.Table) -> pa.Table:
         block = WordBlock.of(row_of(rows))
         sizes, shingles = _shingles(block, width)
-        counts = answers_for(matrix(shingles >> spare_bits), answers, 1).ravel()
+        counts = values_for(matrix(shingles >> spare_bits), found, ["count"], missing=1).ravel()
         return _describe_sets(block.doc_ids, sizes, shingles, counts, min_percent)
 
-    counts = store_answers(workspace, ask_counts(blocks, keys_of, 1, parts_for(n_words)))
-    per_doc = workspace.store(deliver(counts, blocks, describe, _SETS))
+    # A shingle that is not among the repeated ones occurs exactly once.
+    repeated = store_rows(workspace, count_keys(blocks, keys_of, 1).where(F.col("count") > 1))
+    counts = store_rows(workspace, look_up(blocks, keys_of, 1, repeated))
+    workspace.release(repeated)
+    per_doc = workspace.store(with_blocks(counts, blocks, describe, _SETS))
     workspace.release(blocks, counts)
     return per_doc
 

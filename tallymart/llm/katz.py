@@ -4,13 +4,12 @@ A seen n-gram gets its discounted count over the count of its context. What the
 unseen words, in proportion to their probability after the next shorter context; the back-off weight is the
 factor that makes each context's probabilities add up to 1.
 
-Every order is one packed table, partitioned by a hash of the whole n-gram. Nothing but the discounts is
-broadcast or collected.
+Every order is one table with a row per n-gram. Nothing but the discounts is collected.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -21,27 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import offsets_of
-from tallymart.llm.packed import (
-    LONG_ROWS,
-    MESSAGE,
-    PackedTable,
-    answers_for,
-    ask_table,
-    deliver,
-    matrix,
-    messages_from,
-    pack,
-    parts_for,
-    received,
-    row_of,
-    send,
-    store_answers,
-    store_parts,
-    sum_by_key,
-    tally,
-    unpack,
-    values_for,
-)
+from tallymart.llm.key_counts import count_keys, key_columns, look_up, store_rows, values_for, with_blocks
+from tallymart.llm.packed import matrix, pack, row_of, store_parts, unpack
 from tallymart.llm.word_blocks import WordBlock, store_word_blocks
 from tallymart.operators.frames import union_all
 from tallymart.runtime import Workspace
@@ -54,18 +34,12 @@ _END_HASH = 0
 
 # A table's values for an n-gram: how often it occurs, and, as a context, its spare count and back-off weight.
 # A context from which the discounts take nothing has one spare count for the unseen words.
-_N_VALUES = 3
-_COUNT, _SPARE, _BACKOFF = range(_N_VALUES)
+_VALUES = ("count", "spare", "log_backoff")
+_COUNT, _SPARE, _BACKOFF = range(len(_VALUES))
 
-# Discounted counts and probabilities are summed as whole numbers of such units, so that order does not matter.
+# Discounted counts are summed as whole numbers of such units, so that order does not matter.
 _COUNT_UNITS = 2**14
-_PROBABILITY_UNITS = 2**52
-# Back-off weights are stored as their logarithm in these units, which keeps eight digits.
-_LOG_UNITS = 2**25
 
-# A block has each of its words about this often, and sends it once.
-_TOKENS_PER_WORD = 4
-_PART = "part long, data binary"
 # The count that the plain unigram score adds to every word.
 _ADDED_COUNT = 0.1
 
@@ -97,25 +71,22 @@ class Discounts:
 class KatzModel:
     """Tables in the shared folder: ``vocabulary`` gives each word's hash an id, ``tables[n - 1]`` has the n-grams."""
 
-    vocabulary: PackedTable
-    tables: tuple[PackedTable, ...]
+    vocabulary: DataFrame
+    tables: tuple[DataFrame, ...]
     discounts: Discounts
 
     def save(self, folder: str) -> None:
         """Copy the model into a new ``folder``, where it outlasts the shared one. The summary is written last."""
-        tables = (self.vocabulary, *self.tables)
-        for number, table in enumerate(tables):
-            table.parts.select("part", "data").write.options(**LONG_ROWS).parquet(f"{folder}/table{number}")
-        shapes = [(table.n_parts, table.n_keys, table.n_values) for table in tables]
-        summary = F.lit(json.dumps({"shapes": shapes, **asdict(self.discounts)}))
-        self.vocabulary.parts.sparkSession.range(1, numPartitions=1).select(summary).write.text(f"{folder}/summary")
+        for number, table in enumerate((self.vocabulary, *self.tables)):
+            table.write.parquet(f"{folder}/table{number}", compression="zstd")
+        summary = F.lit(json.dumps(asdict(self.discounts)))
+        self.vocabulary.sparkSession.range(1, numPartitions=1).select(summary).write.text(f"{folder}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        summary = json.loads(spark.read.text(f"{folder}/summary").first()[0])
-        shapes = enumerate(summary.pop("shapes"))
-        vocabulary, *tables = (PackedTable(spark.read.parquet(f"{folder}/table{n}"), *shape) for n, shape in shapes)
-        return cls(vocabulary, tuple(tables), Discounts(**summary))
+        discounts = Discounts(**json.loads(spark.read.text(f"{folder}/summary").first()[0]))
+        vocabulary, *tables = (spark.read.parquet(f"{folder}/table{n}") for n in range(len(discounts.ratios) + 1))
+        return cls(vocabulary, tuple(tables), discounts)
 
 
 def train_katz(
@@ -131,8 +102,8 @@ def train_katz(
     """
     texts = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"))
     workspace = Workspace(docs.sparkSession)
-    blocks, size = store_word_blocks(workspace, texts, "doc_id", "text")
-    model, blocks = _train(workspace, blocks, size, min_counts, max_discounted)
+    blocks, _ = store_word_blocks(workspace, texts, "doc_id", "text")
+    model, blocks = _train(workspace, blocks, min_counts, max_discounted)
     workspace.release(blocks)
     return model
 
@@ -160,8 +131,8 @@ def train_and_score(
 ) -> tuple[KatzModel, DataFrame]:
     """``train_katz`` on the rows where ``learn_from`` is true and ``score_documents`` on all, reading texts once."""
     workspace = Workspace(docs.sparkSession)
-    blocks, size = store_word_blocks(workspace, docs, id_col, text_col, marked=learn_from)
-    model, blocks = _train(workspace, blocks, size, min_counts, max_discounted)
+    blocks, _ = store_word_blocks(workspace, docs, id_col, text_col, marked=learn_from)
+    model, blocks = _train(workspace, blocks, min_counts, max_discounted)
     return model, _score(workspace, blocks, model)
 
 
@@ -182,23 +153,21 @@ def good_turing_ratios(spectrum: Mapping[int, int], max_discounted: int) -> tupl
 
 
 def _train(
-    workspace: Workspace, blocks: DataFrame, size: int, min_counts: Sequence[int], max_discounted: int
+    workspace: Workspace, blocks: DataFrame, min_counts: Sequence[int], max_discounted: int
 ) -> tuple[KatzModel, DataFrame]:
-    """The model of the marked documents, and the blocks, which hold ``size`` tokens, with ids in place of hashes."""
+    """The model of the marked documents, and the blocks with ids in place of hashes."""
     if not min_counts or min_counts[0] != 1 or sorted(min_counts) != list(min_counts):
         raise ValueError("min_counts must start at 1 and never fall")
-    vocabulary = _number_words(workspace, blocks, size)
+    vocabulary = _number_words(workspace, blocks)
     blocks = _attach_ids(workspace, blocks, vocabulary)
 
     tables, spectra = [], []
     for order, min_count in enumerate(min_counts, 1):
         if order == 1:
-            n_parts = vocabulary.n_parts
-            counted = send(vocabulary.parts, lambda row: unpack(row["counts"], 2), 1, n_parts)
+            counted = vocabulary.select(F.col("id").alias("k0"), "count")
         else:
-            n_parts = parts_for(size)
-            counted = send(blocks, partial(_training_ngrams, order=order), order, n_parts, count=True)
-        table, spectrum = _store_counts(workspace, counted, order, n_parts, min_count, max_discounted)
+            counted = count_keys(blocks, partial(_training_ngrams, order=order), order)
+        table, spectrum = _store_counts(workspace, counted, min_count, max_discounted)
         tables.append(table)
         spectra.append(spectrum)
     per_doc = blocks.select(F.inline(F.arrays_zip("marked", "words_per_doc")))
@@ -215,18 +184,18 @@ def _train(
 
 def _score(workspace: Workspace, blocks: DataFrame, model: KatzModel) -> DataFrame:
     discounts = model.discounts
-    # One order is asked at a time, the largest first, so that only its questions take up shuffle space.
-    answers = [
-        store_answers(workspace, _ask(blocks, partial(_ngrams_of, order=table.n_keys), table))
-        for table in reversed(model.tables)
-    ]
+    # One order is looked up at a time, the largest first, so that only its join takes up shuffle space.
+    found = []
+    for order, table in reversed(list(enumerate(model.tables, 1))):
+        rows = look_up(blocks, partial(_ngrams_of, order=order), order, table)
+        found.append(store_rows(workspace, rows.withColumn("order", F.lit(order))))
 
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return _score_block(row_of(block), answered, discounts)
+    def score(block: pa.Table, rows: pa.Table) -> pa.Table:
+        return _score_block(row_of(block), rows, discounts)
 
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-    scores = workspace.store(deliver(union_all(answers), blocks, score, schema))
-    workspace.release(blocks, *answers)
+    scores = workspace.store(with_blocks(union_all(found), blocks, score, schema))
+    workspace.release(blocks, *found)
     return scores
 
 
@@ -235,6 +204,12 @@ def _discounted(ratios: Sequence[float], counts: np.ndarray) -> np.ndarray:
     return np.ceil(counts * np.multiply(ratios, _COUNT_UNITS).take(counts, mode="clip")) / _COUNT_UNITS
 
 
+def _discounted_units(ratios: Sequence[float]) -> Column:
+    """``_discounted`` of the column ``count``, in whole units."""
+    units = F.lit([ratio * _COUNT_UNITS for ratio in ratios])
+    return F.ceil(F.col("count") * units[F.least("count", F.lit(len(ratios) - 1))])
+
+
 def _word_hashes(row: dict) -> np.ndarray:
     """The hashes of a block's different words, and last that of the end token."""
     return matrix(np.append(np.frombuffer(row["word_hashes"], np.uint64), np.uint64(_END_HASH)))
@@ -264,103 +239,82 @@ def _training_ngrams(row: dict, order: int) -> np.ndarray:
     return _windows(unpack(row["word_ids"], 1).ravel()[_token_codes(block)], order).compress(wanted[:-order], axis=0)
 
 
-def _word_counts(row: dict) -> np.ndarray:
-    """How often a block's marked texts have each of its words, and the end token."""
+def _training_words(row: dict) -> np.ndarray:
+    """The hash of each token of a block's marked texts."""
     block = WordBlock.of(row)
-    return np.append(np.bincount(block.codes, np.repeat(block.marked, block.words_per_doc)), block.marked.sum())
+    return _word_hashes(row)[_token_codes(block)[np.repeat(block.marked, block.words_per_doc + 1)]]
 
 
-def _number_words(workspace: Workspace, blocks: DataFrame, n_tokens: int) -> PackedTable:
-    """An id from 1 on for every word's hash, and beside them the ``counts`` by id.
+def _number_words(workspace: Workspace, blocks: DataFrame) -> DataFrame:
+    """Every training word's hash, with its ``count`` and a positive ``id``.
 
     Frequent words get the small ids, which take fewer bytes.
     """
-    n_parts = parts_for(n_tokens // _TOKENS_PER_WORD)
-
-    def number(part: int, rows: np.ndarray) -> dict:
-        ranks = np.argsort(np.argsort(-rows[:, 1].astype(np.int64), kind="stable"))
-        ids = 1 + part + ranks * n_parts
-        return {"part": [part], "data": [pack(matrix(rows[:, 0], ids))], "counts": [pack(matrix(ids, rows[:, 1]))]}
-
-    counted = send(blocks, lambda row: matrix(_word_hashes(row), _word_counts(row)), 1, n_parts)
-    return PackedTable(store_parts(workspace, tally(counted, 1, number, f"{_PART}, counts binary")), n_parts, 1, 1)
+    ranked = count_keys(blocks, _training_words, 1).orderBy(F.desc("count"), "k0")
+    return store_rows(workspace, ranked.withColumn("id", F.monotonically_increasing_id() + 1))
 
 
-def _attach_ids(workspace: Workspace, blocks: DataFrame, vocabulary: PackedTable) -> DataFrame:
+def _attach_ids(workspace: Workspace, blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace ``blocks`` by blocks with ``word_ids`` in place of their hashes. An unknown word's id is 0."""
 
-    def attach(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = answers_for(_word_hashes(row_of(block)), answers, 1)
+    def attach(block: pa.Table, rows: pa.Table) -> pa.Table:
+        ids = matrix(values_for(_word_hashes(row_of(block)), rows, ["id"]))
         return block.drop_columns("word_hashes").append_column("word_ids", pa.array([pack(ids)]))
 
-    answers = store_answers(workspace, ask_table(blocks.select("part", "word_hashes"), _word_hashes, vocabulary))
+    found = store_rows(workspace, look_up(blocks.select("part", "word_hashes"), _word_hashes, 1, vocabulary))
     schema = blocks.withColumnRenamed("word_hashes", "word_ids").schema
-    attached = store_parts(workspace, deliver(answers, blocks, attach, schema))
-    workspace.release(blocks, answers)
+    attached = store_parts(workspace, with_blocks(found.drop("count"), blocks, attach, schema))
+    workspace.release(blocks, found)
     return attached
 
 
 def _store_counts(
-    workspace: Workspace, counted: DataFrame, order: int, n_parts: int, min_count: int, max_discounted: int
-) -> tuple[PackedTable, dict[int, int]]:
+    workspace: Workspace, counted: DataFrame, min_count: int, max_discounted: int
+) -> tuple[DataFrame, dict[int, int]]:
     """The table of one order, still without weights, and how many n-grams have each count."""
+    table = store_rows(workspace, counted.withColumns({"spare": F.lit(0), "log_backoff": F.lit(0.0)}))
+    spectrum = dict(table.groupBy(F.least("count", F.lit(max_discounted + 2)).alias("times")).count().collect())
+    if min_count > 1:
+        table = workspace.supersede(table, table.where(F.col("count") >= min_count))
+    return table, spectrum
 
-    def finish(part: int, rows: np.ndarray) -> dict:
-        counts = rows[:, order].astype(np.int64)
-        spectrum = np.bincount(np.minimum(counts[counts > 0], max_discounted + 2))
-        rows = rows.compress(counts >= min_count, axis=0)
-        unweighted = matrix(rows, np.zeros((len(rows), _N_VALUES - 1), np.uint64))
-        return {"part": [part], "data": [pack(unweighted)], "spectrum": [spectrum]}
 
-    parts = store_parts(workspace, tally(counted, order, finish, f"{_PART}, spectrum array<long>"))
-    spectrum = dict(parts.select(F.posexplode("spectrum")).groupBy("pos").sum("col").collect())
-    return PackedTable(parts, n_parts, order, _N_VALUES), spectrum
-
-
-def _weigh_contexts(workspace: Workspace, tables: Sequence[PackedTable], discounts: Discounts) -> PackedTable:
+def _weigh_contexts(workspace: Workspace, tables: Sequence[DataFrame], discounts: Discounts) -> DataFrame:
     """Replace the last table but one by a table with the weights that the n-grams of the last one leave it.
 
     A context's weight is the probability that its seen words leave over, divided by what those same words
-    leave over after the shorter context. Both are sums over its n-grams, added up in each part before they meet.
+    leave over after the shorter context. Both come from sums of discounted counts over its n-grams.
     """
     order, grams, contexts = len(tables), tables[-1], tables[-2]
-    n_context_parts = contexts.n_parts
-
-    def after_first_word(row: dict, n_words: int) -> np.ndarray:
-        return unpack(row["data"], order + _N_VALUES)[:, 1 : 1 + n_words]
-
-    def send_masses(part: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = received(part, order + _N_VALUES)
-        shorter = _values(rows[:, 1:order], answers)
-        totals = _totals(_values(rows[:, 1 : order - 1], answers)) if order > 2 else discounts.word_total
-        masses = matrix(
-            rows[:, : order - 1],
-            discounts.apply(order, rows[:, order + _COUNT]) * _COUNT_UNITS,
-            discounts.apply(order - 1, shorter[:, _COUNT]) / totals * _PROBABILITY_UNITS,
-        )
-        return pa.table(messages_from(part["part"][0].as_py(), masses, order - 1, n_context_parts))
-
-    def weigh(part: pa.Table, masses: pa.Table) -> pa.Table:
-        keys, values = np.hsplit(received(part, order - 1 + _N_VALUES), [order - 1])
-        kept, kept_below = values_for(keys, sum_by_key(received(masses, order + 1), order - 1)).T
-        freed = (values[:, _COUNT] * _COUNT_UNITS - kept) / _COUNT_UNITS
-        values[:, _SPARE] = freed == 0
-        weights = (freed + values[:, _SPARE]) / _totals(values) / (1 - kept_below / _PROBABILITY_UNITS)
-        values[:, _BACKOFF] = _stored_weights(weights)
-        return pa.table({"part": part["part"], "data": [pack(matrix(keys, values))]})
-
-    answers = [_ask(grams.parts, partial(after_first_word, n_words=table.n_keys), table) for table in tables[-3:-1]]
-    masses = deliver(union_all(answers), grams.parts, send_masses, MESSAGE)
-    weighted = store_parts(workspace, deliver(masses, contexts.parts, weigh, _PART))
-    workspace.release(contexts.parts)
-    return replace(contexts, parts=weighted)
-
-
-def _score_block(row: dict, answers: pa.Table, discounts: Discounts) -> pa.Table:
+    keys, total = key_columns(order), F.col("count") + F.col("spare")
+
+    def after_first_word(table: DataFrame, n_words: int, value: Column) -> DataFrame:
+        return table.select(*(F.col(keys[place]).alias(keys[place + 1]) for place in range(n_words)), value)
+
+    shorter = after_first_word(contexts, order - 1, _discounted_units(discounts.ratios[order - 2]).alias("below"))
+    followers = store_rows(workspace, grams.join(shorter, keys[1:]).select(*keys[:-1], "count", "below"))
+    masses = followers.groupBy(*keys[:-1]).agg(
+        F.sum(_discounted_units(discounts.ratios[order - 1])).alias("kept"), F.sum("below").alias("kept_below")
+    )
+    if order > 2:
+        masses = masses.join(after_first_word(tables[-3], order - 2, total.alias("total_below")), keys[1:-1])
+    else:
+        masses = masses.withColumn("total_below", F.lit(discounts.word_total))
+
+    freed = F.col("count") - F.coalesce("kept", F.lit(0)) / _COUNT_UNITS
+    left_below = 1 - F.coalesce(F.col("kept_below") / _COUNT_UNITS / F.col("total_below"), F.lit(0.0))
+    weighted = contexts.join(masses, keys[:-1], "left").withColumn("spare", (freed == 0).cast("int"))
+    weighted = weighted.withColumn("log_backoff", F.log((freed + F.col("spare")) / total / left_below))
+    weighted = store_rows(workspace, weighted.select(*keys[:-1], *_VALUES))
+    workspace.release(contexts, followers)
+    return weighted
+
+
+def _score_block(row: dict, found: pa.Table, discounts: Discounts) -> pa.Table:
     block, word_ids = WordBlock.of(row), unpack(row["word_ids"], 1)
-    codes, words = _token_codes(block), _values(word_ids, answers)
+    codes, words = _token_codes(block), _values(word_ids, found)
     ids, longer = word_ids.ravel()[codes], range(2, len(discounts.ratios) + 1)
-    by_order = [words.take(codes, axis=0), *(_values(_windows(ids, order), answers) for order in longer)]
+    by_order = [words.take(codes, axis=0), *(_values(_windows(ids, order), found) for order in longer)]
 
     plain = (words[:, _COUNT] + _ADDED_COUNT) / (discounts.n_tokens + _ADDED_COUNT * (discounts.n_types + 1))
     per_token = {
@@ -385,30 +339,15 @@ def _probabilities(by_order: Sequence[np.ndarray], discounts: Discounts) -> np.n
         probabilities, totals = np.full(len(counts), discounts.unknown_word_probability), discounts.word_total
     else:
         contexts = by_order[-2]
-        probabilities = _weights(np.roll(contexts[:, _BACKOFF], 1)) * _probabilities(by_order[:-1], discounts)
+        probabilities = np.exp(np.roll(contexts[:, _BACKOFF], 1)) * _probabilities(by_order[:-1], discounts)
         totals = _totals(contexts)[seen - 1]
     probabilities[seen] = discounts.apply(order, counts[seen]) / totals
     return probabilities
 
 
-def _ask(senders: DataFrame, ngrams_of: Callable[[dict], np.ndarray], table: PackedTable) -> DataFrame:
-    return ask_table(senders, ngrams_of, table).withColumn("order", F.lit(table.n_keys))
-
-
-def _values(ngrams: np.ndarray, answers: pa.Table) -> np.ndarray:
-    return answers_for(ngrams, answers.filter(pc.equal(answers["order"], ngrams.shape[1])), _N_VALUES)
+def _values(ngrams: np.ndarray, found: pa.Table) -> np.ndarray:
+    return values_for(ngrams, found.filter(pc.equal(found["order"], ngrams.shape[1])), _VALUES)
 
 
 def _totals(contexts: np.ndarray) -> np.ndarray:
     return contexts[:, _COUNT] + contexts[:, _SPARE]
-
-
-def _stored_weights(weights: np.ndarray) -> np.ndarray:
-    """The sign of the logarithm goes into the lowest bit. A weight of 1, as of an unseen context, becomes 0."""
-    steps = np.rint(np.log(weights) * _LOG_UNITS).astype(np.int64)
-    return steps << 1 ^ steps >> 63
-
-
-def _weights(stored: np.ndarray) -> np.ndarray:
-    stored = stored.view(np.int64)
-    return np.exp((stored >> 1 ^ -(stored & 1)) / _LOG_UNITS)

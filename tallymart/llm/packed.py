@@ -1,28 +1,12 @@
-"""Counting and looking up integer keys that are as numerous as the words of a corpus.
-
-As Spark rows, such keys take several times the corpus in shuffle space. Here a task reduces its keys to the
-different ones and sends all that belong to one part as a single value of variable-length integers. Parts are
-ranges of a hash of the whole key, so even the most frequent key costs its part only one entry per sender. With
-very many parts a value holds a single key, and the exchange becomes an ordinary shuffle.
-
-A packed table has one row per ``part``, whose ``data`` is a matrix of non-negative integers: the key columns,
-then the value columns. Keys of several columns are told apart by their 64-bit hash.
-"""
-
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+"""Storing blocks of documents as long rows, with their word codes as variable-length integers."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from tallymart.llm.arrays import find_sorted, hash_together, offsets_of, run_starts, sort_hashes
+from tallymart.llm.arrays import offsets_of
 from tallymart.runtime import Workspace
 
-# What one task merges at a time.
-KEYS_PER_PART = 500_000
-
 # Rows are megabytes long, so a row group has to be closed after a few of them.
 LONG_ROWS = {
     "compression": "zstd",
@@ -34,160 +18,40 @@ LONG_ROWS = {
 # Numbers are packed this many at a time, so that the intermediate arrays stay in the processor's cache.
 _STRETCH = 2**14
 
-MESSAGE = "part long, sender long, data binary"
-
-RowsOf = Callable[[dict], np.ndarray]
-
-
-@dataclass(frozen=True)
-class PackedTable:
-    parts: DataFrame
-    n_parts: int
-    n_keys: int
-    n_values: int
-
-    @property
-    def width(self) -> int:
-        return self.n_keys + self.n_values
-
-
-@dataclass(frozen=True)
-class KeyGroups:
-    """Rows grouped by key. Groups are in order of their ``hashes`` and begin at ``starts`` within ``order``."""
-
-    n_keys: int
-    hashes: np.ndarray
-    order: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> "KeyGroups":
-        hashes, order = sort_hashes(hash_together(keys.T))
-        starts = np.flatnonzero(run_starts(hashes))
-        return cls(keys.shape[1], hashes[starts], order, starts, np.diff(starts, append=len(order)))
-
-    @property
-    def places(self) -> np.ndarray:
-        """The group of each row."""
-        places = np.empty(len(self.order), np.int32)
-        places[self.order] = np.repeat(np.arange(len(self.starts), dtype=np.int32), self.sizes)
-        return places
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        # The running sum may wrap round, which its differences survive.
-        running = np.cumsum(values[self.order])
-        return np.diff(running[self.starts + self.sizes - 1], prepend=np.uint64(0))
-
-    def sums(self, rows: np.ndarray) -> np.ndarray:
-        summed = rows.take(self.order[self.starts], axis=0)
-        for column in range(self.n_keys, rows.shape[1]):
-            summed[:, column] = self.total(rows[:, column])
-        return summed
-
-
-def parts_for(n_keys: int) -> int:
-    return n_keys // KEYS_PER_PART + 1
-
 
 def store_parts(workspace: Workspace, parts: DataFrame) -> DataFrame:
     """Store rows that were just grouped by ``part``, so that what is sent to them later needs no shuffle of theirs."""
     return workspace.store(parts, bucket_by="part", options=LONG_ROWS)
 
 
-def store_answers(workspace: Workspace, answers: DataFrame) -> DataFrame:
-    return workspace.store(answers, options=LONG_ROWS)
-
-
 def row_of(rows: pa.Table | pa.RecordBatch, place: int = 0) -> dict:
     """One row by column name. Lists stay Arrow arrays, which spares a Python object per element."""
     cells = {name: rows[name][place] for name in rows.schema.names}
     return {name: cell.values if isinstance(cell, pa.ListScalar) else cell.as_py() for name, cell in cells.items()}
 
 
-def messages_from(sender: int, rows: np.ndarray, n_keys: int, n_parts: int, count: bool = False) -> pa.RecordBatch:
-    """Messages that carry ``rows``, summed by key and optionally with their ``count``, to the parts of their keys."""
-    groups = KeyGroups.of(rows[:, :n_keys])
-    rows = matrix(groups.sums(rows), groups.sizes) if count else groups.sums(rows)
-    parts = ((groups.hashes >> 32) * n_parts >> 32).view(np.int64)
-    starts = np.flatnonzero(run_starts(parts))
-    data = _pack_runs(rows, np.append(starts, len(rows)))
-    return pa.record_batch({"part": parts[starts], "sender": np.full(len(starts), sender), "data": data})
-
-
-def send(senders: DataFrame, rows_of: RowsOf, n_keys: int, n_parts: int, count: bool = False) -> DataFrame:
-    """The messages of all ``senders``: rows with a unique ``part``, which ``rows_of`` turns into matrices."""
-
-    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sender in (row_of(batch, place) for batch in batches for place in range(len(batch))):
-            yield messages_from(sender["part"], rows_of(sender), n_keys, n_parts, count)
-
-    return senders.mapInArrow(messages, MESSAGE)
-
-
-def tally(counted: DataFrame, n_keys: int, finish: Callable[[int, np.ndarray], dict], schema: str) -> DataFrame:
-    """Add up messages of ``counted`` keys. ``finish(part, rows)`` turns a part's keys and totals into one row."""
-
-    def add_up(key: tuple, messages: pa.Table) -> pa.Table:
-        return pa.table(finish(key[0].as_py(), sum_by_key(received(messages, n_keys + 1), n_keys)))
-
-    return counted.groupBy("part").applyInArrow(add_up, schema)
-
-
-def deliver(messages: DataFrame, parts: DataFrame, receive: Callable, schema: StructType | str) -> DataFrame:
-    """The results of ``receive(part, messages)`` for each row of ``parts`` and all that was sent to it."""
-    return parts.groupBy("part").cogroup(messages.groupBy("part")).applyInArrow(receive, schema)
-
-
-def ask_counts(senders: DataFrame, keys_of: RowsOf, n_keys: int, n_parts: int) -> DataFrame:
-    """Answers that tell each sender how often its keys occur among all senders."""
-
-    def answer(messages: pa.Table) -> pa.Table:
-        rows = received(messages, n_keys + 1)
-        groups = KeyGroups.of(rows[:, :n_keys])
-        return _answers(messages, n_keys + 1, matrix(groups.total(rows[:, n_keys])[groups.places]))
-
-    counted = send(senders, keys_of, n_keys, n_parts, count=True)
-    return counted.groupBy("part").applyInArrow(answer, MESSAGE)
-
-
-def ask_table(senders: DataFrame, keys_of: RowsOf, table: PackedTable) -> DataFrame:
-    """Answers that give each sender the values of its keys in ``table``, and zeros for keys that it lacks."""
-    n_keys, width = table.n_keys, table.width
-
-    def answer(part: pa.Table, messages: pa.Table) -> pa.Table:
-        return _answers(messages, n_keys, values_for(received(messages, n_keys), received(part, width)))
-
-    return deliver(send(senders, keys_of, n_keys, table.n_parts), table.parts, answer, MESSAGE)
-
-
-def answers_for(keys: np.ndarray, answers: pa.Table, n_values: int) -> np.ndarray:
-    """The values for each row of ``keys``, from all the ``answers`` to the sender that asked for those keys."""
-    return received(answers.sort_by("sender"), n_values).take(KeyGroups.of(keys).places, axis=0)
-
-
-def sum_by_key(rows: np.ndarray, n_keys: int) -> np.ndarray:
-    """One row per key, in order of hash, with its values summed."""
-    return KeyGroups.of(rows[:, :n_keys]).sums(rows)
-
-
-def values_for(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The values that ``rows``, which are in order of hash, have for ``keys``; zeros where they have none."""
-    n_keys = keys.shape[1]
-    hashes, order = sort_hashes(hash_together(keys.T))
-    found, places = find_sorted(hash_together(rows[:, :n_keys].T), hashes)
-    picks = np.full(len(keys), len(rows))
-    picks[order[found]] = places
-    return np.pad(rows[:, n_keys:], ((0, 1), (0, 0))).take(picks, axis=0)
-
-
 def matrix(*columns: np.ndarray) -> np.ndarray:
     """Columns and matrices of non-negative integers side by side."""
     return np.column_stack([column.astype(np.uint64, copy=False) for column in columns])
 
 
 def pack(rows: np.ndarray) -> bytes:
-    return _pack_runs(rows, np.array([0, len(rows)]))[0].as_py()
+    """``rows`` as LEB128 numbers: seven bits to a byte, the eighth set if more follow."""
+    numbers, stretches = rows.ravel(), []
+    for start in range(0, len(numbers), _STRETCH):
+        values = numbers[start : start + _STRETCH]
+        sizes = np.ones(len(values), np.uint8)
+        for bits in range(7, int(values.max()).bit_length(), 7):
+            sizes += values >= 1 << bits
+        offsets = offsets_of(sizes)
+        digits, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+        while len(at):
+            more = values >= 128
+            digits[at] = values.astype(np.uint8) | more.view(np.uint8) * 128
+            longer = np.flatnonzero(more)
+            values, at = values[longer] >> 7, at[longer] + 1
+        stretches.append(digits)
+    return b"".join(stretches)
 
 
 def unpack(data: bytes, width: int) -> np.ndarray:
@@ -202,37 +66,3 @@ def unpack(data: bytes, width: int) -> np.ndarray:
             at, unfinished = at[longer] - 1, unfinished[longer]
             stretch[unfinished] = stretch[unfinished] << 7 | before[longer] & 127
     return values.reshape(-1, width)
-
-
-def received(messages: pa.Table, width: int) -> np.ndarray:
-    """The rows in the ``data`` of all ``messages``, in their order."""
-    return unpack(b"".join(messages["data"].to_pylist()), width)
-
-
-def _pack_runs(rows: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
-    """The rows between each two ``cuts`` as LEB128 numbers: seven bits to a byte, the eighth set if more follow."""
-    numbers, stretches = rows.ravel(), []
-    sizes = np.ones(len(numbers), np.uint8)
-    for start in range(0, len(numbers), _STRETCH):
-        values, own_sizes = numbers[start : start + _STRETCH], sizes[start : start + _STRETCH]
-        for bits in range(7, int(values.max()).bit_length(), 7):
-            own_sizes += values >= 1 << bits
-        offsets = offsets_of(own_sizes)
-        digits, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-        while len(at):
-            more = values >= 128
-            digits[at] = values.astype(np.uint8) | more.view(np.uint8) * 128
-            longer = np.flatnonzero(more)
-            values, at = values[longer] >> 7, at[longer] + 1
-        stretches.append(digits)
-    bounds = offsets_of(np.add.reduceat(np.append(sizes, np.uint8(0)), cuts[:-1] * rows.shape[1], dtype=np.int64))
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(b"".join(stretches))]
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-
-
-def _answers(messages: pa.Table, width: int, values: np.ndarray) -> pa.Table:
-    """``values``, which has a row for each row in ``messages``, addressed to their senders."""
-    contents = messages["data"].to_pylist()
-    number_ends = np.flatnonzero(np.frombuffer(b"".join(contents), np.uint8) < 128)
-    cuts = np.searchsorted(number_ends, offsets_of(np.fromiter(map(len, contents), np.int64))) // width
-    return pa.table({"part": messages["sender"], "sender": messages["part"], "data": _pack_runs(values, cuts)})

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymart.llm import arrays, katz, packed
+from tallymart.llm import arrays, katz, key_counts, packed
 from tallymart.llm.katz import good_turing_ratios, score_documents, train_and_score, train_katz
 from tallymart.llm.word_blocks import store_word_blocks
 from tallymart.runtime import Workspace
@@ -53,7 +53,7 @@ class TextbookKatz:
 
 @pytest.mark.parametrize("min_counts, in_one_go", [((1, 1, 2), True), ((1, 1, 1, 1), False)])
 def test_scores_equal_the_textbook_across_many_parts(spark, monkeypatch, min_counts, in_one_go):
-    monkeypatch.setattr(packed, "KEYS_PER_PART", 2000)
+    monkeypatch.setattr(key_counts, "_BATCH_ROWS", 2000)
     rng = random.Random(1)
     texts = [" ".join(random_words(rng, rng.randrange(80))) for _ in range(300)]
     training = [*texts[:250], *texts[:5], *ODD_TEXTS[:7], " ".join(random_words(rng, 20_000))]
@@ -82,21 +82,29 @@ def test_trigrams_seen_once_keep_their_discounted_counts_by_default(spark):
     texts, textbook = [*training, training[0]], TextbookKatz(training, (1, 1, 1))
     model, scores = train_and_score(documents(spark, texts), F.col("doc_id") < len(training))
     trigrams = {gram for text in training for gram in textbook.grams(text) if len(gram) == 3}
-    assert len(packed.received(model.tables[2].parts.toArrow(), model.tables[2].width)) == len(trigrams)
+    assert model.tables[2].count() == len(trigrams)
     assert 0 < model.discounts.ratios[2][1] < 1
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(textbook.score, texts)), rel=2e-4)
 
 
+def test_the_model_has_an_ordinary_row_for_each_ngram(spark):
+    model = train_katz(documents(spark, ["a b", "a b", "a c"]).repartition(3), (1, 1))
+    assert all(kind != "binary" for table in (model.vocabulary, *model.tables) for _, kind in table.dtypes)
+    counts = [sorted(row["count"] for row in table.collect()) for table in model.tables]
+    assert counts == [[1, 2, 3, 3], [1, 1, 2, 2, 3]]
+
+
 def test_stored_probabilities_add_up_to_one_after_any_context(spark):
     rng = random.Random(2)
     model = train_katz(documents(spark, [" ".join(random_words(rng, 30)) for _ in range(100)] + ["x y z"] * 9))
-    tables = [packed.received(table.parts.toArrow(), table.width) for table in model.tables]
+    stored = [table.toArrow() for table in model.tables]
+    tables = [packed.matrix(rows.drop_columns("log_backoff").to_pandas().to_numpy()) for rows in stored]
     # Id 0 stands for each of the unknown words.
     next_words = np.append(tables[0][:, 0], np.zeros(model.discounts.n_types + 1, np.uint64))
     for context in [*tables[1][::7, :2], *tables[1][tables[1][:, 2] > 5, :2], (0, 1), (0, 0)]:
         tokens = packed.matrix(np.tile(context, (len(next_words), 1)), next_words).ravel()
         grams = packed.matrix(np.roll(tokens, 2), np.roll(tokens, 1), tokens)
-        values = [packed.values_for(grams[:, -order:], table) for order, table in enumerate(tables, 1)]
+        values = [key_counts.values_for(grams[:, -order:], rows, katz._VALUES) for order, rows in enumerate(stored, 1)]
         assert katz._probabilities(values, model.discounts)[2::3].sum() == pytest.approx(1, abs=1e-7)
 
 
