@@ -4,27 +4,40 @@ A seen n-gram gets its discounted count over the count of its context. What the
 unseen words, in proportion to their probability after the next shorter context; the back-off weight is the
 factor that makes each context's probabilities add up to 1.
 
-Every order is one table with a row per n-gram. Nothing but the discounts is collected.
+Training groups the tokens by the word before them (see ``stripes``), and counts and weighs within those groups.
+Every order of the model is one table with a row per n-gram. No n-gram of two or more words is collected.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import offsets_of
+from tallymart.llm import stripes
+from tallymart.llm.arrays import (
+    SMALL_BATCHES,
+    find_sorted,
+    hash_together,
+    offsets_of,
+    owners_of,
+    run_starts,
+    sort_hashes,
+)
 from tallymart.llm.key_counts import count_keys, key_columns, look_up, store_rows, values_for, with_blocks
 from tallymart.llm.packed import matrix, pack, row_of, store_parts, unpack
+from tallymart.llm.stripes import NGrams, Tokens, map_rows, ngrams_of, sort_order, store_groups
 from tallymart.llm.word_blocks import WordBlock, store_word_blocks
 from tallymart.operators.frames import union_all
-from tallymart.runtime import Workspace
+from tallymart.runtime import Workspace, session_settings
 
 # The least counts at which words, bigrams and trigrams get an entry of their own.
 TRIGRAMS = (1, 1, 1)
@@ -39,6 +52,14 @@ _COUNT, _SPARE, _BACKOFF = range(len(_VALUES))
 
 # Discounted counts are summed as whole numbers of such units, so that order does not matter.
 _COUNT_UNITS = 2**14
+# The same goes for the log probabilities of a document's tokens.
+_SCORE_UNITS = 2**36
+
+# A context's sums over its n-grams: their counts, their discounted counts, and those without their first word.
+_SUMS = ("count", "kept", "kept_below")
+
+# At most this many words have their ids broadcast, at 16 bytes each.
+_BROADCAST_WORDS = 2**20
 
 # The count that the plain unigram score adds to every word.
 _ADDED_COUNT = 0.1
@@ -102,10 +123,12 @@ def train_katz(
     """
     texts = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"))
     workspace = Workspace(docs.sparkSession)
-    blocks, _ = store_word_blocks(workspace, texts, "doc_id", "text")
-    model, blocks = _train(workspace, blocks, min_counts, max_discounted)
-    workspace.release(blocks)
-    return model
+    blocks, n_tokens = store_word_blocks(workspace, texts, "doc_id", "text")
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        corpus = _train(workspace, blocks, n_tokens, min_counts, max_discounted)
+        tables = tuple(store_rows(workspace, table) for table in _tables(corpus))
+    workspace.release(corpus.docs, *corpus.groups, *corpus.shared_sums)
+    return KatzModel(corpus.vocabulary, tables, corpus.estimator.discounts)
 
 
 def score_documents(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,11 +152,21 @@ def train_and_score(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> tuple[KatzModel, DataFrame]:
-    """``train_katz`` on the rows where ``learn_from`` is true and ``score_documents`` on all, reading texts once."""
+    """``train_katz`` on the rows where ``learn_from`` is true and ``score_documents`` on all, reading texts once.
+
+    This is much cheaper than the two calls, because each token is scored in the group that counts its n-grams.
+    The model's tables are views of those stored groups; ``save`` and ``load`` a model that is to be used often.
+    """
     workspace = Workspace(docs.sparkSession)
-    blocks, _ = store_word_blocks(workspace, docs, id_col, text_col, marked=learn_from)
-    model, blocks = _train(workspace, blocks, min_counts, max_discounted)
-    return model, _score(workspace, blocks, model)
+    blocks, n_tokens = store_word_blocks(workspace, docs, id_col, text_col, marked=learn_from)
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        corpus = _train(workspace, blocks, n_tokens, min_counts, max_discounted)
+        per_token = corpus.map_groups(corpus.estimator.scores, "doc long, score double")
+        # Spark takes the totals to be as small as the groups they come from, and might otherwise broadcast them.
+        totals = per_token.groupBy("doc").agg(F.sum("score").alias("score")).hint("merge")
+        scores = workspace.store(corpus.docs.join(totals, "doc").drop("doc"))
+    workspace.release(corpus.docs)
+    return KatzModel(corpus.vocabulary, _tables(corpus), corpus.estimator.discounts), scores
 
 
 def good_turing_ratios(spectrum: Mapping[int, int], max_discounted: int) -> tuple[float, ...]:
@@ -152,34 +185,224 @@ def good_turing_ratios(spectrum: Mapping[int, int], max_discounted: int) -> tupl
     return (0.0, 1.0)
 
 
+@dataclass(frozen=True)
+class _WordCounts:
+    """Ids go by falling count, so the first id with each count tells the counts of all words.
+
+    ``n_tokens`` is the size of the whole corpus, and ``n_marked`` that of the texts that were counted.
+    """
+
+    first_ids: np.ndarray
+    counts: np.ndarray
+    n_tokens: int
+    n_marked: int
+    n_types: int
+    piece_tokens: int
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+
+    def is_cut(self, ids: np.ndarray) -> np.ndarray:
+        """Whether each word's stripe may have several pieces."""
+        whole = self.first_ids[1:][self.n_pieces(self.first_ids[1:]) == 1]
+        return ids < whole.min(initial=self.n_types + 1)
+
+    def n_pieces(self, ids: np.ndarray) -> np.ndarray:
+        """How many pieces each word's stripe takes. Any token of an unmarked text might be the unknown word."""
+        expected = np.append(self.n_tokens - self.n_marked, self.counts[1:] / max(self.n_marked, 1) * self.n_tokens)
+        pieces = expected.astype(np.int64) // self.piece_tokens + 1
+        changes = run_starts(pieces)
+        return pieces[changes][np.searchsorted(self.first_ids[changes], ids, side="right") - 1]
+
+
+class _Level(NamedTuple):
+    """A group's n-grams of one order, and their different ``contexts`` with the ``_SUMS`` of each.
+
+    For each n-gram, ``context`` is its place in ``contexts``, and ``shorter`` its place in the level below.
+    """
+
+    ngrams: NGrams
+    shorter: np.ndarray
+    context: np.ndarray
+    contexts: np.ndarray
+    sums: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Estimator:
+    """The work on one group of tokens. ``shared`` has the whole sums of its contexts that other groups have too."""
+
+    words: _WordCounts
+    min_counts: tuple[int, ...]
+    discounts: Discounts
+
+    def partial_sums(self, group: dict) -> pa.Table:
+        """What this group adds to each context that ends with a word whose stripe was cut."""
+        tokens = Tokens.of(group)
+        tokens = tokens.take(np.flatnonzero(self.words.is_cut(tokens.words[:, -2])))
+        n_keys, tables = len(self.min_counts) - 1, []
+        for order, level in enumerate(self._levels(tokens), 1):
+            keys = _named_keys(np.pad(level.contexts, [(0, 0), (0, n_keys - order)]))
+            labels = {"part": np.full(len(level.sums), group["part"]), "order": np.full(len(level.sums), order)}
+            tables.append(pa.table({**labels, **keys, **dict(zip(_SUMS, level.sums.T))}))
+        return pa.concat_tables(tables) if tables else pa.table({})
+
+    def counts(self, group: dict, order: int) -> pa.Table:
+        ngrams = ngrams_of(Tokens.of(group), order)
+        table = pa.table({**_named_keys(ngrams.words), "count": ngrams.counts})
+        return table.filter(ngrams.counts >= self.min_counts[order - 1])
+
+    def weights(self, group: dict, shared: pa.Table, order: int) -> pa.Table:
+        """The spare count and back-off weight of each context of ``order`` words."""
+        levels = self._levels(Tokens.of(group))[:order]
+        values = self._weigh(levels, shared)[-1]
+        weights = {"spare": values[:, _SPARE].astype(np.int32), "log_backoff": values[:, _BACKOFF]}
+        return pa.table(_named_keys(levels[-1].contexts) | weights)
+
+    def scores(self, group: dict, shared: pa.Table) -> pa.Table:
+        """The log10 probability of each token, by ``doc``."""
+        tokens = Tokens.of(group)
+        levels = self._levels(tokens)
+        ngrams = levels[0].ngrams if levels else ngrams_of(tokens, 2)
+        probabilities = _word_probabilities(self.words.of(ngrams.words[:, -1]), self.discounts)
+        for order, (level, values) in enumerate(zip(levels, self._weigh(levels, shared)), 2):
+            ngrams, contexts = level.ngrams, values.take(level.context, axis=0)
+            probabilities = _back_off(order, ngrams.counts, contexts, probabilities[level.shorter], self.discounts)
+        scores = np.round(np.log10(probabilities) * _SCORE_UNITS) / _SCORE_UNITS
+        scores = np.repeat(scores, np.diff(ngrams.starts, append=len(tokens.doc)))
+        by_doc = sort_order([tokens.doc])
+        return pa.table({"doc": tokens.doc[by_doc].astype(np.int64), "score": scores[by_doc]})
+
+    def _levels(self, tokens: Tokens) -> list[_Level]:
+        """The orders from 2 on. An n-gram below its order's least count gets the count 0."""
+        levels = []
+        for order, min_count in enumerate(self.min_counts[1:], 2):
+            ngrams = ngrams_of(tokens, order)
+            if levels:
+                below = levels[-1].ngrams
+                shorter = owners_of(np.diff(below.starts, append=len(tokens.doc)))[ngrams.starts]
+                counts_below = below.counts[shorter]
+                contexts, context = _distinct(ngrams.words[:, :-1])
+            else:
+                shorter, counts_below = np.arange(len(ngrams.starts)), self.words.of(ngrams.words[:, -1])
+                is_first = run_starts(ngrams.words[:, 0])
+                contexts, context = ngrams.words[is_first, :1], np.cumsum(is_first) - 1
+            has_entry = ngrams.counts >= min_count
+            counts = ngrams.counts * has_entry
+            kept = self.discounts.apply(order, counts), self.discounts.apply(order - 1, counts_below * has_entry)
+            sums = np.array([np.bincount(context, terms) for terms in (ngrams.counts, *kept)], float).T
+            levels.append(_Level(ngrams._replace(counts=counts), shorter, context, contexts, sums))
+        return levels
+
+    def _weigh(self, levels: Sequence[_Level], shared: pa.Table) -> list[np.ndarray]:
+        """The ``_VALUES`` of each level's contexts.
+
+        A context's weight is the probability that its seen words leave over, divided by what those same words
+        leave over after the shorter context. A context that training never saw has the weight 1.
+        """
+        weighed = []
+        for place, level in enumerate(levels):
+            sums, cut = np.copy(level.sums), np.flatnonzero(self.words.is_cut(level.contexts[:, -1]))
+            sums[cut] = _values(level.contexts[cut], shared, _SUMS)
+            count, kept, kept_below = sums.T
+            total_below = np.full(len(sums), float(self.discounts.word_total))
+            if place:
+                total_below[level.context] = _totals(weighed[-1])[levels[place - 1].context[level.shorter]]
+            spare = count == kept
+            left_below = 1 - kept_below / total_below
+            log_backoff = np.log((count - kept + spare) / (count + spare) / left_below)
+            weighed.append(np.column_stack([count, spare, log_backoff]))
+        return weighed
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """What training stores. ``docs`` numbers the documents; each table of ``groups`` has one of ``shared_sums``."""
+
+    vocabulary: DataFrame
+    docs: DataFrame
+    groups: Sequence[DataFrame]
+    shared_sums: Sequence[DataFrame]
+    estimator: _Estimator
+
+    def map_groups(self, work: Callable[[dict, pa.Table], pa.Table], schema: str) -> DataFrame:
+        def apply(group: pa.Table, shared: pa.Table) -> pa.Table:
+            return work(row_of(group), shared)
+
+        return union_all([with_blocks(*tables, apply, schema) for tables in zip(self.shared_sums, self.groups)])
+
+
 def _train(
-    workspace: Workspace, blocks: DataFrame, min_counts: Sequence[int], max_discounted: int
-) -> tuple[KatzModel, DataFrame]:
-    """The model of the marked documents, and the blocks with ids in place of hashes."""
+    workspace: Workspace, blocks: DataFrame, n_tokens: int, min_counts: Sequence[int], max_discounted: int
+) -> _Corpus:
+    """Replace ``blocks`` by groups of their tokens, and find the discounts of the marked documents."""
     if not min_counts or min_counts[0] != 1 or sorted(min_counts) != list(min_counts):
         raise ValueError("min_counts must start at 1 and never fall")
     vocabulary = _number_words(workspace, blocks)
     blocks = _attach_ids(workspace, blocks, vocabulary)
+    spectrum = dict(vocabulary.groupBy(F.col("count").alias("times")).count().collect())
+    counts, n_marked = sorted(spectrum, reverse=True), sum(count * n for count, n in spectrum.items())
+    first_ids, n_types = offsets_of([1, *map(spectrum.get, counts)])[:-1], sum(spectrum.values())
+    words = _WordCounts(first_ids, np.array([0, *counts]), n_tokens, n_marked, n_types, stripes.PIECE_TOKENS)
+
+    sizes = dict(sorted(blocks.select("part", F.size("doc_ids")).collect()))
+    first_docs = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    schema = "doc long, doc_id long, n_tokens long, n_known long, unigram_score double"
+    docs = workspace.store(map_rows(blocks, partial(_numbered_docs, first_docs=first_docs, words=words), schema))
+    tokens_of = partial(_tokens_of, first_docs=first_docs, width=_width(min_counts))
+    largest_id = max(n_types, sum(sizes.values()))
+    groups = store_groups(workspace, blocks, tokens_of, words.n_pieces, _width(min_counts), n_tokens, largest_id)
+    workspace.release(blocks)
 
-    tables, spectra = [], []
-    for order, min_count in enumerate(min_counts, 1):
-        if order == 1:
-            counted = vocabulary.select(F.col("id").alias("k0"), "count")
-        else:
-            counted = count_keys(blocks, partial(_training_ngrams, order=order), order)
-        table, spectrum = _store_counts(workspace, counted, min_count, max_discounted)
-        tables.append(table)
-        spectra.append(spectrum)
-    per_doc = blocks.select(F.inline(F.arrays_zip("marked", "words_per_doc")))
-    n_tokens = per_doc.where("marked").agg(F.sum(F.col("words_per_doc") + 1)).first()[0] or 0
-
+    spectra = [spectrum, *_spectra(union_all(groups), len(min_counts), max_discounted + 1)]
     ratios = tuple(good_turing_ratios(spectrum, max_discounted) for spectrum in spectra)
     rare = np.arange(max_discounted + 1)
     freed = sum(spectra[0].get(count, 0) * lost for count, lost in enumerate(rare - _discounted(ratios[0], rare)))
-    discounts = Discounts(n_tokens, sum(spectra[0].values()), ratios, float(freed))
-    for order in range(2, len(tables) + 1):
-        tables[order - 2] = _weigh_contexts(workspace, tables[:order], discounts)
-    return KatzModel(vocabulary, tuple(tables), discounts), blocks
+    estimator = _Estimator(words, tuple(min_counts), Discounts(n_marked, words.n_types, ratios, float(freed)))
+    return _Corpus(vocabulary, docs, groups, [_share_sums(workspace, table, estimator) for table in groups], estimator)
+
+
+def _spectra(groups: DataFrame, max_order: int, max_count: int) -> list[dict[int, int]]:
+    """For each order from 2 on, how many n-grams have each count up to ``max_count``."""
+    orders = range(2, max_order + 1)
+
+    def tally(group: dict) -> pa.Table:
+        tokens, rows = Tokens.of(group), []
+        for order in orders:
+            tallies = np.bincount(ngrams_of(tokens, order).counts.clip(max=max_count + 1))[1 : max_count + 1]
+            rows += [{"order": order, "times": times, "n": n} for times, n in enumerate(tallies.tolist(), 1)]
+        return pa.Table.from_pylist(rows)
+
+    totals = map_rows(groups, tally, "order long, times long, n long").groupBy("order", "times").sum("n")
+    found = totals.collect() if orders else []
+    return [{times: n for of_order, times, n in found if of_order == order} for order in orders]
+
+
+def _share_sums(workspace: Workspace, groups: DataFrame, estimator: _Estimator) -> DataFrame:
+    """For each group's ``part``, the whole sums of the contexts that it shares. A context has a row per group."""
+    keys = ["order", *key_columns(len(estimator.min_counts) - 1)]
+    schema = ", ".join([*(f"{name} long" for name in ("part", *keys)), *(f"{name} double" for name in _SUMS)])
+    totals = {name: F.sum(name).over(Window.partitionBy(*keys[::-1])) for name in _SUMS}
+    return store_rows(workspace, map_rows(groups, estimator.partial_sums, schema).withColumns(totals))
+
+
+def _tables(corpus: _Corpus) -> tuple[DataFrame, ...]:
+    """Each order's n-grams with their ``_VALUES``."""
+    estimator, tables = corpus.estimator, []
+    for order in range(1, len(estimator.min_counts) + 1):
+        keys = key_columns(order)
+        schema = ", ".join(f"{name} long" for name in keys)
+        if order == 1:
+            table = corpus.vocabulary.select(F.col("id").alias("k0"), "count")
+        else:
+            table = map_rows(union_all(corpus.groups), partial(estimator.counts, order=order), f"{schema}, count long")
+        if order == len(estimator.min_counts):
+            tables.append(table.withColumns({"spare": F.lit(0), "log_backoff": F.lit(0.0)}))
+        else:
+            schema += ", spare int, log_backoff double"
+            weights = corpus.map_groups(partial(estimator.weights, order=order), schema)
+            tables.append(table.join(weights.dropDuplicates(keys).hint("merge"), keys, "left").fillna(0))
+    return tuple(tables)
 
 
 def _score(workspace: Workspace, blocks: DataFrame, model: KatzModel) -> DataFrame:
@@ -204,10 +427,21 @@ def _discounted(ratios: Sequence[float], counts: np.ndarray) -> np.ndarray:
     return np.ceil(counts * np.multiply(ratios, _COUNT_UNITS).take(counts, mode="clip")) / _COUNT_UNITS
 
 
-def _discounted_units(ratios: Sequence[float]) -> Column:
-    """``_discounted`` of the column ``count``, in whole units."""
-    units = F.lit([ratio * _COUNT_UNITS for ratio in ratios])
-    return F.ceil(F.col("count") * units[F.least("count", F.lit(len(ratios) - 1))])
+def _width(min_counts: Sequence[int]) -> int:
+    """How many word ids a token carries. Even for a model of single words, it is grouped by the one before it."""
+    return max(len(min_counts), 2)
+
+
+def _named_keys(words: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(key_columns(words.shape[1]), words.T.astype(np.int64)))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of ``keys``, and each row's place among them."""
+    hashes, order = sort_hashes(hash_together(keys.T))
+    is_first, places = run_starts(hashes), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return keys[order[is_first]], places
 
 
 def _word_hashes(row: dict) -> np.ndarray:
@@ -231,12 +465,20 @@ def _ngrams_of(row: dict, order: int) -> np.ndarray:
     return word_ids if order == 1 else _windows(word_ids.ravel()[_token_codes(WordBlock.of(row))], order)
 
 
-def _training_ngrams(row: dict, order: int) -> np.ndarray:
-    """The n-grams of a block's marked texts. Only the end token before a text is context from outside it."""
+def _tokens_of(row: dict, first_docs: Mapping[int, int], width: int) -> Tokens:
+    """A block's tokens. Only the end token before a text is context from outside it."""
     block = WordBlock.of(row)
-    wanted = np.append(np.repeat(block.marked, block.words_per_doc + 1), np.zeros(order, bool))
-    wanted[np.add.outer(offsets_of(block.words_per_doc + 1), np.arange(order - 2))] = False
-    return _windows(unpack(row["word_ids"], 1).ravel()[_token_codes(block)], order).compress(wanted[:-order], axis=0)
+    sizes = block.words_per_doc + 1
+    words = _windows(unpack(row["word_ids"], 1).ravel().view(np.int64)[_token_codes(block)], width).copy("F")
+    for place in range(width - 2):
+        words[offsets_of(sizes)[:-1][sizes > place] + place, : width - 2 - place] = 0
+    return Tokens(words, first_docs[row["part"]] + owners_of(sizes), np.repeat(block.marked, sizes))
+
+
+def _numbered_docs(row: dict, first_docs: Mapping[int, int], words: _WordCounts) -> pa.Table:
+    block, counts = WordBlock.of(row), words.of(unpack(row["word_ids"], 1).ravel().view(np.int64))
+    numbers = first_docs[row["part"]] + np.arange(len(block.doc_ids))
+    return pa.table({"doc": numbers, **_unigram_scores(block, counts, words.n_marked, words.n_types)})
 
 
 def _training_words(row: dict) -> np.ndarray:
@@ -246,68 +488,65 @@ def _training_words(row: dict) -> np.ndarray:
 
 
 def _number_words(workspace: Workspace, blocks: DataFrame) -> DataFrame:
-    """Every training word's hash, with its ``count`` and a positive ``id``.
+    """Every training word's hash, with its ``count`` and an ``id``, from 1 on without gaps.
 
     Frequent words get the small ids, which take fewer bytes.
     """
-    ranked = count_keys(blocks, _training_words, 1).orderBy(F.desc("count"), "k0")
-    return store_rows(workspace, ranked.withColumn("id", F.monotonically_increasing_id() + 1))
+    # Most words tie in their counts. With the hash as a fraction, the first sort key decides nearly always.
+    ranked = count_keys(blocks, _training_words, 1).orderBy(F.col("k0") / 2.0**65 - F.col("count"), "k0")
+    ranked = ranked.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+    ranked = store_rows(workspace, ranked)
+    # The ids rise by one within a partition. A row for each partition is enough to close the gaps between them.
+    parts = ranked.groupBy("part").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    shifts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("last")).alias("shift"))
+    numbered = ranked.join(F.broadcast(shifts), "part").withColumn("id", F.col("id") + F.col("shift"))
+    vocabulary = store_rows(workspace, numbered.select("k0", "count", "id"))
+    workspace.release(ranked)
+    return vocabulary
 
 
 def _attach_ids(workspace: Workspace, blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``blocks`` by blocks with ``word_ids`` in place of their hashes. An unknown word's id is 0."""
+    """Replace ``blocks`` by blocks with ``word_ids`` in place of their hashes. An unknown word's id is 0.
+
+    The frequent words, which many blocks have, are broadcast. The others are joined.
+    """
+    is_frequent = (F.col("id") <= _BROADCAST_WORDS) & (F.col("count") > 1)
+    head = vocabulary.where(is_frequent).select("k0", "id").toArrow().sort_by("k0")
+    frequent = blocks.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
+
+    def frequent_ids(hashes: np.ndarray) -> np.ndarray:
+        (known, known_ids), signed = frequent.value, hashes.ravel().view(np.int64)
+        order, ids = np.argsort(signed), np.zeros(len(signed), np.int64)
+        is_known, places = find_sorted(known, signed[order])
+        ids[order[is_known]] = known_ids[places]
+        return ids
+
+    def rare_hashes(row: dict) -> np.ndarray:
+        hashes = _word_hashes(row)
+        return hashes[frequent_ids(hashes) == 0]
 
     def attach(block: pa.Table, rows: pa.Table) -> pa.Table:
-        ids = matrix(values_for(_word_hashes(row_of(block)), rows, ["id"]))
-        return block.drop_columns("word_hashes").append_column("word_ids", pa.array([pack(ids)]))
+        hashes = _word_hashes(row_of(block))
+        ids = frequent_ids(hashes)
+        ids[ids == 0] = values_for(hashes[ids == 0], rows, ["id"]).ravel()
+        return block.drop_columns("word_hashes").append_column("word_ids", pa.array([pack(matrix(ids))]))
 
-    found = store_rows(workspace, look_up(blocks.select("part", "word_hashes"), _word_hashes, 1, vocabulary))
+    rare = vocabulary.where(~is_frequent)
+    found = store_rows(workspace, look_up(blocks.select("part", "word_hashes"), rare_hashes, 1, rare))
     schema = blocks.withColumnRenamed("word_hashes", "word_ids").schema
     attached = store_parts(workspace, with_blocks(found.drop("count"), blocks, attach, schema))
     workspace.release(blocks, found)
+    frequent.destroy()
     return attached
 
 
-def _store_counts(
-    workspace: Workspace, counted: DataFrame, min_count: int, max_discounted: int
-) -> tuple[DataFrame, dict[int, int]]:
-    """The table of one order, still without weights, and how many n-grams have each count."""
-    table = store_rows(workspace, counted.withColumns({"spare": F.lit(0), "log_backoff": F.lit(0.0)}))
-    spectrum = dict(table.groupBy(F.least("count", F.lit(max_discounted + 2)).alias("times")).count().collect())
-    if min_count > 1:
-        table = workspace.supersede(table, table.where(F.col("count") >= min_count))
-    return table, spectrum
-
-
-def _weigh_contexts(workspace: Workspace, tables: Sequence[DataFrame], discounts: Discounts) -> DataFrame:
-    """Replace the last table but one by a table with the weights that the n-grams of the last one leave it.
-
-    A context's weight is the probability that its seen words leave over, divided by what those same words
-    leave over after the shorter context. Both come from sums of discounted counts over its n-grams.
-    """
-    order, grams, contexts = len(tables), tables[-1], tables[-2]
-    keys, total = key_columns(order), F.col("count") + F.col("spare")
-
-    def after_first_word(table: DataFrame, n_words: int, value: Column) -> DataFrame:
-        return table.select(*(F.col(keys[place]).alias(keys[place + 1]) for place in range(n_words)), value)
-
-    shorter = after_first_word(contexts, order - 1, _discounted_units(discounts.ratios[order - 2]).alias("below"))
-    followers = store_rows(workspace, grams.join(shorter, keys[1:]).select(*keys[:-1], "count", "below"))
-    masses = followers.groupBy(*keys[:-1]).agg(
-        F.sum(_discounted_units(discounts.ratios[order - 1])).alias("kept"), F.sum("below").alias("kept_below")
-    )
-    if order > 2:
-        masses = masses.join(after_first_word(tables[-3], order - 2, total.alias("total_below")), keys[1:-1])
-    else:
-        masses = masses.withColumn("total_below", F.lit(discounts.word_total))
-
-    freed = F.col("count") - F.coalesce("kept", F.lit(0)) / _COUNT_UNITS
-    left_below = 1 - F.coalesce(F.col("kept_below") / _COUNT_UNITS / F.col("total_below"), F.lit(0.0))
-    weighted = contexts.join(masses, keys[:-1], "left").withColumn("spare", (freed == 0).cast("int"))
-    weighted = weighted.withColumn("log_backoff", F.log((freed + F.col("spare")) / total / left_below))
-    weighted = store_rows(workspace, weighted.select(*keys[:-1], *_VALUES))
-    workspace.release(contexts, followers)
-    return weighted
+def _unigram_scores(block: WordBlock, counts: np.ndarray, n_tokens: int, n_types: int) -> dict:
+    """The columns that need only the ``counts`` of a block's different words."""
+    codes, starts = _token_codes(block), offsets_of(block.words_per_doc + 1)[:-1]
+    plain = (counts + _ADDED_COUNT) / (n_tokens + _ADDED_COUNT * (n_types + 1))
+    per_word = {"n_known": (counts > 0).astype(np.int64), "unigram_score": np.log10(plain)}
+    per_doc = {name: np.add.reduceat(values[codes], starts) for name, values in per_word.items()}
+    return {"doc_id": block.doc_ids, "n_tokens": block.words_per_doc + 1, **per_doc}
 
 
 def _score_block(row: dict, found: pa.Table, discounts: Discounts) -> pa.Table:
@@ -316,15 +555,9 @@ def _score_block(row: dict, found: pa.Table, discounts: Discounts) -> pa.Table:
     ids, longer = word_ids.ravel()[codes], range(2, len(discounts.ratios) + 1)
     by_order = [words.take(codes, axis=0), *(_values(_windows(ids, order), found) for order in longer)]
 
-    plain = (words[:, _COUNT] + _ADDED_COUNT) / (discounts.n_tokens + _ADDED_COUNT * (discounts.n_types + 1))
-    per_token = {
-        "n_known": (words[:, _COUNT] > 0)[codes].astype(np.int64),
-        "unigram_score": np.log10(plain)[codes],
-        "score": np.log10(_probabilities(by_order, discounts)),
-    }
-    starts = offsets_of(block.words_per_doc + 1)[:-1]
-    per_doc = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-    return pa.table({"doc_id": block.doc_ids, "n_tokens": block.words_per_doc + 1, **per_doc})
+    scores = np.add.reduceat(np.log10(_probabilities(by_order, discounts)), offsets_of(block.words_per_doc + 1)[:-1])
+    plain = _unigram_scores(block, words[:, _COUNT], discounts.n_tokens, discounts.n_types)
+    return pa.table({**plain, "score": scores})
 
 
 def _probabilities(by_order: Sequence[np.ndarray], discounts: Discounts) -> np.ndarray:
@@ -334,19 +567,27 @@ def _probabilities(by_order: Sequence[np.ndarray], discounts: Discounts) -> np.n
     to the last, which is an end token too.
     """
     order, counts = len(by_order), by_order[-1][:, _COUNT]
-    seen = np.flatnonzero(counts > 0)
     if order == 1:
-        probabilities, totals = np.full(len(counts), discounts.unknown_word_probability), discounts.word_total
-    else:
-        contexts = by_order[-2]
-        probabilities = np.exp(np.roll(contexts[:, _BACKOFF], 1)) * _probabilities(by_order[:-1], discounts)
-        totals = _totals(contexts)[seen - 1]
-    probabilities[seen] = discounts.apply(order, counts[seen]) / totals
+        return _word_probabilities(counts, discounts)
+    contexts = np.roll(by_order[-2], 1, axis=0)
+    return _back_off(order, counts, contexts, _probabilities(by_order[:-1], discounts), discounts)
+
+
+def _word_probabilities(counts: np.ndarray, discounts: Discounts) -> np.ndarray:
+    return np.where(counts > 0, discounts.apply(1, counts) / discounts.word_total, discounts.unknown_word_probability)
+
+
+def _back_off(
+    order: int, counts: np.ndarray, contexts: np.ndarray, shorter: np.ndarray, discounts: Discounts
+) -> np.ndarray:
+    """The probabilities of n-grams, from their ``contexts``' values and their probabilities after ``shorter`` ones."""
+    probabilities, seen = np.exp(contexts[:, _BACKOFF]) * shorter, np.flatnonzero(counts > 0)
+    probabilities[seen] = discounts.apply(order, counts[seen]) / _totals(contexts)[seen]
     return probabilities
 
 
-def _values(ngrams: np.ndarray, found: pa.Table) -> np.ndarray:
-    return values_for(ngrams, found.filter(pc.equal(found["order"], ngrams.shape[1])), _VALUES)
+def _values(ngrams: np.ndarray, found: pa.Table, names: Sequence[str] = _VALUES) -> np.ndarray:
+    return values_for(ngrams, found.filter(pc.equal(found["order"], ngrams.shape[1])), names)
 
 
 def _totals(contexts: np.ndarray) -> np.ndarray:

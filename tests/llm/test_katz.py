@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymart.llm import arrays, katz, key_counts, packed
+from tallymart.llm import arrays, katz, key_counts, packed, stripes
 from tallymart.llm.katz import good_turing_ratios, score_documents, train_and_score, train_katz
 from tallymart.llm.word_blocks import store_word_blocks
 from tallymart.runtime import Workspace
@@ -87,6 +88,28 @@ def test_trigrams_seen_once_keep_their_discounted_counts_by_default(spark):
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(textbook.score, texts)), rel=2e-4)
 
 
+def test_scoring_while_training_looks_up_only_single_words(spark):
+    with mock.patch.object(katz, "look_up", wraps=katz.look_up) as look_up:
+        _, scores = train_and_score(documents(spark, ["a b c", "a b d", None], ids=[1, 1, None]), F.lit(True))
+    assert Counter(row.doc_id for row in scores.collect()) == {1: 2, None: 1}
+    assert [call.args[2] for call in look_up.call_args_list] == [1]
+
+
+@pytest.mark.parametrize("min_counts", [(1,), (1, 1, 2, 2)])
+def test_cutting_the_stripes_of_frequent_words_changes_no_score(spark, monkeypatch, min_counts):
+    rng = random.Random(3)
+    texts = [" the ".join(random_words(rng, rng.randrange(40))) for _ in range(200)] + ODD_TEXTS
+    docs, learn_from = documents(spark, texts), F.col("doc_id") < 150
+    _, whole = train_and_score(docs, learn_from, min_counts)
+    monkeypatch.setattr(stripes, "PIECE_TOKENS", 50)
+    monkeypatch.setattr(stripes, "GROUP_TOKENS", 400)
+    monkeypatch.setattr(katz, "_BROADCAST_WORDS", 3)
+    rows = sorted(train_and_score(docs, learn_from, min_counts)[1].collect())
+    assert rows == sorted(whole.collect())
+    textbook = TextbookKatz(texts[:150], min_counts)
+    assert [row.score for row in rows] == pytest.approx(list(map(textbook.score, texts)), rel=2e-4)
+
+
 def test_the_model_has_an_ordinary_row_for_each_ngram(spark):
     model = train_katz(documents(spark, ["a b", "a b", "a c"]).repartition(3), (1, 1))
     assert all(kind != "binary" for table in (model.vocabulary, *model.tables) for _, kind in table.dtypes)
