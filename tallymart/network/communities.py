@@ -16,10 +16,14 @@ from tallymart.network.groups import with_group_names
 from tallymart.network.merging import Merge, final_labels
 from tallymart.operators.frames import union_all
 from tallymart.operators.payments import payments
-from tallymart.runtime import Workspace, broadcast_if_counted_small, materialize
+from tallymart.runtime import Workspace, broadcast_if_counted_small, fits_broadcast, materialize
 
 # Modularity, which is at most 1, has stopped rising when a step adds less than this.
 TOLERANCE = 0.001
+# The links of a node with a higher degree are added up where they lie, instead of meeting in one task.
+HUB_DEGREE = 500_000
+# Nearly all values of a state differ, so building dictionaries of them is wasted work.
+_PLAIN = {"parquet.enable.dictionary": "false"}
 
 
 def find_communities(transactions: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def louvain(links: DataFrame) -> DataFrame:
     workspace = Workspace(links.sparkSession)
     links = workspace.store(both_ways(links))
     nodes = workspace.store(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
-    n_nodes, total_degree = nodes.agg(F.count("*"), F.sum("degree")).first()
+    n_nodes, max_degree, total_degree = nodes.agg(F.count("*"), F.max("degree"), F.sum("degree")).first()
     if not n_nodes:
         return nodes.select("node", F.col("node").alias("label"))
 
@@ -62,24 +66,28 @@ def louvain(links: DataFrame) -> DataFrame:
         degrees = broadcast_if_counted_small(nodes.withColumnRenamed("node", "dst"), n_nodes)
         to_nodes = workspace.supersede(links, links.join(degrees, "dst"))
         with reusing(to_nodes) as edges:
-            labels, gain = _Level(workspace, edges, n_nodes, total_degree, len(merges)).settle(nodes)
+            labels, gain = _Level(workspace, edges, n_nodes, max_degree, total_degree, len(merges)).settle(nodes)
         merges.append(Merge(labels, n_nodes))
         if gain < TOLERANCE:
             break
         links = workspace.supersede(to_nodes, _weighted(merges[-1].contract(to_nodes)))
         merged = labels.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
         nodes = workspace.supersede(nodes, merged.join(links, F.col("node") == F.col("src"), "left_semi"))
-        n_nodes = nodes.count()
+        n_nodes, max_degree = nodes.agg(F.count("*"), F.max("degree")).first()
     return final_labels(merges)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The moves within one network. A state has each ``node`` with its ``degree``, ``label`` and that's ``volume``."""
+    """The moves within one network.
+
+    A state has each ``node`` with its ``degree``, its ``label``, that's ``volume``, and its label ``before`` the turn.
+    """
 
     workspace: Workspace
     edges: Edges
     n_nodes: int
+    max_degree: int
     total_degree: int
     number: int
 
@@ -89,11 +97,14 @@ class _Level:
         Nodes that move at the same time can spoil each other's gains, so a turn that loses is taken back.
         """
         state = self.workspace.store(nodes.withColumns({"label": F.col("node"), "volume": F.col("degree")}))
-        start = reached = self._modularity(state)
+        start = reached = self._modularity(0, state.agg(F.sum(self._by_chance)).first()[0])
+        inside = 0
         for turn in itertools.count():
-            halfway = self._sweep(state, turn, half=0)
+            halfway = self._sweep(state.withColumn("before", F.col("label")), turn, half=0)
             moved = self._sweep(halfway, turn, half=1)
-            gain = self._modularity(moved) - reached
+            drawn_in, by_chance = self._outcome(moved)
+            inside += drawn_in
+            gain = self._modularity(inside, by_chance) - reached
             state, worse = (moved, state) if gain > 0 else (state, moved)
             self.workspace.release(halfway, worse)
             reached += max(gain, 0)
@@ -108,7 +119,8 @@ class _Level:
         """
 
         def moves(node: str) -> Column:
-            return F.pmod(F.xxhash64(F.lit(f"{self.number}.{turn}"), node), F.lit(2)) == half
+            # Unlike a number, an array stays out of the generated code, which all sweeps can therefore share.
+            return F.array_contains(F.lit([half]), F.pmod(F.xxhash64(F.lit(f"{self.number}.{turn}"), node), F.lit(2)))
 
         is_leaving = (F.col("volume") == F.col("degree")) & moves("node")
         neighbours = state.select(F.col("node").alias("src"), "label", "volume", is_leaving.alias("may_leave"))
@@ -117,30 +129,66 @@ class _Level:
             .where(moves("dst") & ~(F.col("may_leave") & (F.col("src") > F.col("dst"))))
             .select(F.col("dst").alias("node"), "degree", "label", "volume", "weight")
         )
+        homes = state.where(moves("node")).withColumn("home", F.lit(1))
+        options, is_hub = union_all([offers, homes]), F.col("degree") > HUB_DEGREE
+        # A node's few offers are scattered, so adding them up before their one shuffle would save nothing.
+        choices = [self._best(options.where(~is_hub).repartition("node"))]
+        if self.max_degree > HUB_DEGREE:
+            choices.append(self._best(options.where(is_hub)))
+        return self._with_volumes(union_all([*choices, state.where(~moves("node")).drop("volume")]))
+
+    def _best(self, options: DataFrame) -> DataFrame:
+        """The label that gains each node most. Ties go to its own, and then to the smallest."""
         others_volume = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
         gain = F.coalesce("weight", F.lit(0)) - F.col("degree") / self.total_degree * others_volume
-        chosen = self.workspace.store(
-            union_all([offers, state.withColumn("home", F.lit(1))])
-            .groupBy("node", "degree", "label", "volume")
-            .agg(F.sum("weight").alias("weight"), (F.count("home") > 0).alias("is_home"))
+        before = F.max("before").alias("before")
+        return (
+            options.groupBy("node", "degree", "label", "volume")
+            .agg(F.sum("weight").alias("weight"), (F.count("home") > 0).alias("is_home"), before)
             .groupBy("node", "degree")
-            .agg(F.max_by("label", F.struct(gain, "is_home", -F.col("label"))).alias("label"))
+            .agg(F.max_by("label", F.struct(gain, "is_home", -F.col("label"))).alias("label"), before)
         )
-        # Both sides come from tables, so adaptive execution can split the join of a giant community.
-        volumes = self.workspace.store(chosen.groupBy("label").agg(F.sum("degree").alias("volume")))
-        placed = self.workspace.store(chosen.join(broadcast_if_counted_small(volumes, self.n_nodes), "label"))
-        self.workspace.release(chosen, volumes)
+
+    def _with_volumes(self, labels: DataFrame) -> DataFrame:
+        chosen = self.workspace.store(labels, options=_PLAIN)
+        volumes, n_labels, spent = chosen.groupBy("label").agg(F.sum("degree").alias("volume")), self.n_nodes, [chosen]
+        if not fits_broadcast(volumes, n_labels):
+            # Both sides come from tables, so adaptive execution can split the join of a giant community.
+            volumes = self.workspace.store(volumes, options=_PLAIN)
+            n_labels, spent = volumes.count(), [chosen, volumes]
+        placed = chosen.join(broadcast_if_counted_small(volumes, n_labels), "label")
+        placed = self.workspace.store(placed, options=_PLAIN)
+        self.workspace.release(*spent)
         return placed
 
-    def _modularity(self, state: DataFrame) -> float:
-        """The modularity of ``state``, less the constant share of weight that lies inside single nodes."""
-        labels = state.select(F.col("node").alias("src"), "label")
-        inside = self.edges.leaving(labels, self.n_nodes).join(
-            Merge(state, self.n_nodes).lookup("dst", "label"), ["dst", "label"], "left_semi"
-        )
-        by_chance = F.col("degree") / self.total_degree * F.col("volume")
-        terms = inside.select("weight").union(state.select(-by_chance))
-        return round(terms.agg(F.sum("weight")).first()[0] / self.total_degree, 9)
+    def _outcome(self, state: DataFrame) -> tuple[int, float]:
+        """The weight that a turn has drawn inside communities, and the weight that chance would now put there.
+
+        Only the links of nodes that changed their label can have come inside or left.
+        """
+
+        def end(name: str) -> DataFrame:
+            return state.select("node", "label", "before").toDF(name, f"{name}_label", f"{name}_before")
+
+        def equal(one: str, other: str) -> Column:
+            return (F.col(one) == F.col(other)).cast("int")
+
+        changed = end("src").where(F.col("src_label") != F.col("src_before"))
+        links = self.edges.leaving(changed, self.n_nodes)
+        links = links.join(broadcast_if_counted_small(end("dst"), self.n_nodes), "dst")
+        # A link counts in both directions, but is found only from its ends that changed.
+        directions = 1 + equal("dst_label", "dst_before")
+        drawn_in = F.col("weight") * directions * (equal("src_label", "dst_label") - equal("src_before", "dst_before"))
+        terms = union_all([links.select(drawn_in.alias("drawn_in")), state.select(self._by_chance.alias("by_chance"))])
+        return terms.agg(F.coalesce(F.sum("drawn_in"), F.lit(0)), F.sum("by_chance")).first()
+
+    @property
+    def _by_chance(self) -> Column:
+        return F.col("degree") / self.total_degree * F.col("volume")
+
+    def _modularity(self, inside: int, by_chance: float) -> float:
+        """Modularity, less the constant share of weight that lies inside single nodes."""
+        return round((inside - by_chance) / self.total_degree, 9)
 
 
 def _weighted(links: DataFrame) -> DataFrame:

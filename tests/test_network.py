@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from tallymart.network import edges, flow
+from tallymart.network import communities, edges, flow
 from tallymart.network.communities import find_communities
 from tallymart.network.flow import flow_rank, reach_of_test_money
 from tallymart.network.groups import linked_groups
@@ -78,6 +78,45 @@ def test_planted_communities_are_found_with_their_hubs(spark, nothing_fits_a_bro
     assert (shares[107], shares[1000], shares[60]) == (pytest.approx(14 / 15), 1, None)
 
 
+def random_links(spark):
+    rng = random.Random(4)
+    pairs = Counter(tuple(sorted(rng.sample(range(40), 2))) for _ in range(70))
+    return spark.createDataFrame([(*pair, n) for pair, n in pairs.items()], "src long, dst long, weight long")
+
+
+def test_modularity_is_followed_from_the_links_of_moved_nodes_alone(spark):
+    links, settle, leaving = random_links(spark), communities._Level.settle, edges.Edges.leaving
+    gains, shares_read = [], []
+
+    def note_gain(level, nodes):
+        labels, gain = settle(level, nodes)
+        gains.append(gain)
+        return labels, gain
+
+    def note_share(cached, accounts, n_accounts):
+        if "volume" not in accounts.columns:
+            shares_read.append(accounts.count() / n_accounts)
+        return leaving(cached, accounts, n_accounts)
+
+    with mock.patch.object(communities._Level, "settle", note_gain):
+        with mock.patch.object(edges.Edges, "leaving", note_share):
+            labels = dict(communities.louvain(links).collect())
+
+    def modularity(label_of):
+        ends = [(label_of(src), label_of(dst)) for src, dst, weight in links.collect() for _ in range(weight)]
+        by_chance = sum((degree / 2 / len(ends)) ** 2 for degree in Counter(itertools.chain(*ends)).values())
+        return sum(a == b for a, b in ends) / len(ends) - by_chance
+
+    assert sum(gains) == pytest.approx(modularity(labels.get) - modularity(int), abs=1e-7)
+    assert max(shares_read) < 1
+
+
+def test_hubs_choose_their_communities_like_other_nodes(spark, monkeypatch):
+    expected = bag(communities.louvain(random_links(spark)))
+    monkeypatch.setattr(communities, "HUB_DEGREE", 3)
+    assert bag(communities.louvain(random_links(spark))) == expected
+
+
 def test_sample_communities_have_high_modularity(spark, large_sample_dir):
     found = network.account_communities(spark, large_sample_dir)
     community = dict(found.select("account_number", "community_id").collect())
