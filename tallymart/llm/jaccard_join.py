Jaccard join: bound the shingles that one task holds

Symptom: near_duplicate_groups spilled to disk while counting shingles, and its largest task grew with the corpus.
Evidence: On 0.51 GB all 97 MB of spill came from the aggregate before the shuffle, which held up to 487 MB in a task to merge 2 % of 122 million rows. The lookup after it sorted the same rows, 226 MB a task.
Fix: Shuffle the shingles first, into a number of partitions that follows the corpus's word count. They are added up there, and the lookup streams them past a bounded share of the repeated ones instead of sorting them.
Effect: at 0.6 GB of input CPU 974 -> 886 s, shuffle 3.89 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 6248 -> 5881 s, shuffle 41.48 -> 40.15 GB, spill 2.41 -> 0.00 GB, read 34.31 -> 35.92 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 0.6 GB of input CPU 559 -> 565 s, shuffle 1.09 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 277 -> 80 MB.

@@ -124,8 +124,9 @@ def _shared_shingles(
         return _describe_sets(block.doc_ids, sizes, shingles, counts, min_percent)
 
     # A shingle that is not among the repeated ones occurs exactly once.
-    repeated = store_rows(workspace, count_keys(blocks, keys_of, 1).where(F.col("count") > 1))
-    counts = store_rows(workspace, look_up(blocks, keys_of, 1, repeated))
+    repeated = store_rows(workspace, count_keys(blocks, keys_of, 1, max_rows=n_words).where(F.col("count") > 1))
+    # Each word starts one shingle at most, and it takes two to make a repeated one.
+    counts = store_rows(workspace, look_up(blocks, keys_of, 1, repeated, max_rows=n_words // 2))
     workspace.release(repeated)
     per_doc = workspace.store(with_blocks(counts, blocks, describe, _SETS))
     workspace.release(blocks, counts)

@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from tallymart.llm.arrays import find_sorted, hash_together, run_starts, sort_hashes
 from tallymart.llm.packed import row_of
-from tallymart.runtime import Workspace
+from tallymart.runtime import Workspace, shuffle_partitions
+
+# Where the number of keys has a known bound, a task's hash table gets about this many at most.
+KEYS_PER_TASK = 2**20
 
 _BATCH_ROWS = 2**16
 # Small row groups let Spark split a file of millions of rows among tasks.
@@ -49,15 +52,31 @@ def block_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
     return blocks.mapInArrow(distinct, ", ".join(f"{name} long" for name in ("part", *names, "count")))
 
 
-def count_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int) -> DataFrame:
-    """One row per key, with its ``count`` in all ``blocks``."""
-    return block_keys(blocks, keys_of, n_keys).groupBy(*key_columns(n_keys)).agg(F.sum("count").alias("count"))
+def count_keys(blocks: DataFrame, keys_of: KeysOf, n_keys: int, max_rows: int | None = None) -> DataFrame:
+    """One row per key, with its ``count`` in all ``blocks``.
+
+    Where few keys recur between blocks, adding up before the shuffle holds them all and saves next to nothing.
+    With ``max_rows``, a bound on the result's size, they are added up only after it, in tasks of bounded size.
+    """
+    keys, names = block_keys(blocks, keys_of, n_keys), key_columns(n_keys)
+    if max_rows is not None:
+        keys = _spread(keys, names, max_rows)
+    return keys.groupBy(*names).agg(F.sum("count").alias("count"))
+
 
+def look_up(
+    blocks: DataFrame, keys_of: KeysOf, n_keys: int, table: DataFrame, max_rows: int | None = None
+) -> DataFrame:
+    """For each block's ``part``, the rows that ``table`` has for the block's keys.
 
-def look_up(blocks: DataFrame, keys_of: KeysOf, n_keys: int, table: DataFrame) -> DataFrame:
-    """For each block's ``part``, the rows that ``table`` has for the block's keys."""
-    # Spark takes the keys to be as small as the blocks they come from, and might otherwise broadcast them.
-    return block_keys(blocks, keys_of, n_keys).drop("count").hint("merge").join(table, key_columns(n_keys))
+    With ``max_rows``, a bound on the size of a ``table`` that has one row per key, a task holds a bounded share
+    of the table and the keys stream past it. Otherwise both sides are sorted.
+    """
+    keys, names = block_keys(blocks, keys_of, n_keys).drop("count"), key_columns(n_keys)
+    # Spark takes the keys to be as small as the blocks they come from, and without a hint might broadcast them.
+    if max_rows is None:
+        return keys.hint("merge").join(table, names)
+    return _spread(keys, names, max_rows).join(_spread(table, names, max_rows).hint("shuffle_hash"), names)
 
 
 def with_blocks(found: DataFrame, blocks: DataFrame, combine: Callable, schema: StructType | str) -> DataFrame:
@@ -73,3 +92,8 @@ def values_for(keys: np.ndarray, rows: pa.Table, names: Sequence[str], missing:
     picks = np.full(len(keys), len(rows))
     picks[order[found]] = known_order[places]
     return np.column_stack([np.append(rows[name].to_numpy(), missing) for name in names]).take(picks, axis=0)
+
+
+def _spread(rows: DataFrame, names: list[str], max_keys: int) -> DataFrame:
+    """Shuffle ``rows`` by the key columns ``names``, into enough tasks for ``max_keys`` different keys."""
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), max_keys // KEYS_PER_TASK + 1), *names)

@@ -2,15 +2,16 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.llm import jaccard_join
+from tallymart.llm import jaccard_join, key_counts
 from tallymart.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tallymart.llm.prefix_filters import SetBlock, candidates, index_length, probe_length
-from tests.builders import bag
+from tests.builders import bag, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, lowered_words, random_words
 
 
@@ -83,6 +84,26 @@ def test_the_threshold_itself_links_and_odd_ids_and_columns_survive(spark):
     assert bag(kept, "doc_id", "component_id") == bag([(5, "mine"), (5, "mine"), (9, "mine"), (None, "mine")])
 
 
+def test_shingles_are_held_only_after_a_shuffle_that_widens_with_the_corpus(spark, monkeypatch):
+    plans = []
+
+    def recording(workspace, rows):
+        plans.append(plan_of(rows))
+        return key_counts.store_rows(workspace, rows)
+
+    monkeypatch.setattr(jaccard_join, "store_rows", recording)
+    monkeypatch.setattr(key_counts, "KEYS_PER_TASK", 100)
+    text = " ".join(f"w{number}" for number in range(250))
+    docs = documents(spark, [text, text, text, text, None, ""], ids=[1, 2, 2, None, 3, 4])
+    expected = [(1, 246, 1), (2, 246, 1), (2, 246, 1), (None, 246, None), (3, 0, 3), (4, 0, 4)]
+    assert bag(jaccard_groups(docs)) == bag(expected)
+
+    counting, lookup = plans
+    assert "Aggregate" not in counting.partition("Exchange")[2]
+    assert "Sort" not in lookup and re.search("ShuffledHashJoin .* BuildRight", lookup)
+    assert [re.findall(r"hashpartitioning\(k0#\w+, (\d+)\)", plan) for plan in plans] == [["11"], ["6", "6"]]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 
