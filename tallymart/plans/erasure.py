erase_account: search each table once and reuse the result

Symptom: An erasure read the raw and staging tables six times each and ran its anti-join twice.
Evidence: On 0.07 GB it read 31.1 million rows for 2.5 million stored. It searched the table, searched the safety copy again, counted its days, and shuffled all rows by their accounts once to count the survivors and once to write them.
Fix: One search now gives the affected days, the rows to remove and the survivors per day, which replace_days accepts instead of counting again. The safety copy is searched only after a stopped rewrite, and staging is joined to the requested accounts directly.
Effect: at 1 GB of input CPU 984 -> 904 s, shuffle 6.57 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.10 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4775 -> 3374 s, shuffle 39.52 -> 30.57 GB, spill 0.00 -> 0.00 GB, read 29.40 -> 24.45 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 840 -> 638 MB; with hot keys, at 1 GB of input CPU 984 -> 830 s, shuffle 7.09 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.08 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,7 @@
 """Erasing the records of accounts from the warehouse."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallymart.functions.times import Days
 from tallymart.operators.payments import RECEIVER, SENDER
 from tallymart.plans.csv_load import CSV_QUARANTINE
 from tallymart.plans.mart import refresh_days
+from tallymart.plans.reports import RowsPerDay
 from tallymart.runtime import broadcast_if_small, materialize
 from tallymart.schemas import REPORTING_CURRENCY, TRANSACTIONS
 from tallymart.sources.file_swap import finish_swap
@@ -19,6 +21,17 @@ from tallymart.sources.warehouse import DEAD_LETTERS, RAW_QUARANTINE, REJECTED_L
 _NAMED_ACCOUNT = rf"""(?:{SENDER}|{RECEIVER})['":+\s]*+([0-9]+)"""
 _NUMBER_CELL = r"""(?<![^,])["+ ]*+([0-9]++)[" ]*+(?![^,])"""
 
+# Where a row names accounts: in an array of any length, or in these columns.
+_Parties = Column | tuple[str, ...]
+
+
+class _Found(NamedTuple):
+    """The ``days`` that lose a row, the rows that stay on every day, and the ``parties`` of the rows that go."""
+
+    days: Days
+    n_kept: RowsPerDay
+    parties: DataFrame
+
 
 def erase_accounts(warehouse: Warehouse, requests: DataFrame | int, target: int = REPORTING_CURRENCY) -> None:
     """Remove every transaction of one account, or of each ``account_number`` above 0 in ``requests``.
@@ -39,14 +52,14 @@ def erase_accounts(warehouse: Warehouse, requests: DataFrame | int, target: int
     _purge(warehouse.table(DEAD_LETTERS), _numbers("message", _NAMED_ACCOUNT), accounts)
     for spec in (REJECTED_LINES, CSV_QUARANTINE):
         _purge(warehouse.table(spec), _numbers("line_text", _NUMBER_CELL), accounts)
-    _purge(warehouse.staging(TRANSACTIONS), F.array(SENDER, RECEIVER), accounts, restate)
+    _purge(warehouse.staging(TRANSACTIONS), (SENDER, RECEIVER), accounts, restate)
 
 
 def _numbers(text: str, pattern: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), lambda digits: digits.try_cast("bigint"))
 
 
-def _purge(table: Table, parties: Column, accounts: DataFrame, then: Callable[[Days], None] = lambda _: None) -> None:
+def _purge(table: Table, parties: _Parties, accounts: DataFrame, then: Callable[[Days], None] = lambda _: None) -> None:
     """Rewrite the days on which a row has one of ``accounts`` among its ``parties``, without those rows.
 
     ``then`` is given those days while the rewrite still counts as unfinished, so a rerun repeats it too.
@@ -56,20 +69,51 @@ def _purge(table: Table, parties: Column, accounts: DataFrame, then: Callable[[D
     if not table.has_files() and not was_stopped:
         return
     day_column = table.spec.day_column
-    involved = table.read_stored().select(F.explode(parties).alias("account_number"), day_column or F.lit(None))
-    days = [day for (day,) in involved.join(accounts, "account_number").drop("account_number").distinct().collect()]
+    found = _search(table.read_stored(), day_column, parties, accounts)
+    days = found.days
     if not days and not was_stopped:
         return
 
     with table.rewriting(days if day_column else None) as rows:
-        # After a stop, these rows include some that the table has already lost, so they are searched afresh.
-        rows = rows.withColumn("parties", parties)
-        named = rows.select("parties", F.explode("parties").alias("account_number"))
-        erased = named.join(accounts, "account_number", "left_semi").select("parties").distinct()
-        kept = rows.join(materialize(erased), "parties", "left_anti")
+        if was_stopped:
+            # These rows include some that the table has already lost, so all their days are searched and written.
+            found = _search(rows, day_column, parties, accounts)
+            days = list(found.n_kept)
+        kept = _without_accounts(rows, parties, accounts, found)
         if day_column:
-            days = list(table.count_by_day(rows))
-            table.replace_days(kept, days)
+            table.replace_days(kept, days, found.n_kept)
             then(days)
         else:
             table.overwrite(kept)
+
+
+def _search(rows: DataFrame, day_column: str | None, parties: _Parties, accounts: DataFrame) -> _Found:
+    """Find the rows that name one of ``accounts``, and count the others, in one pass."""
+    day = F.col(day_column) if day_column else F.lit(None).cast("date")
+    listed = parties if isinstance(parties, Column) else F.array(*parties)
+    per_place = (
+        rows.select(day.alias("day"), listed.alias("parties"))
+        .select("*", F.posexplode_outer("parties").alias("place", "party"))
+        .join(accounts, F.col("party") == F.col("account_number"), "left")
+        .groupBy("day", F.when(F.isnotnull("account_number"), F.col("parties")).alias("parties"), "place")
+        .count()
+    )
+    # Every row is counted at its first place. One that goes shows at each place that names an account, but goes once.
+    n_rows = F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col("count"))).alias("n_rows")
+    n_erased = F.max(F.when(F.isnull("parties"), 0).otherwise(F.col("count"))).alias("n_erased")
+    counted = materialize(per_place.groupBy("day", "parties").agg(n_rows, n_erased))
+    per_day = counted.groupBy("day").sum("n_rows", "n_erased").collect()
+    return _Found(
+        days=[day for day, _, erased in per_day if erased],
+        n_kept={day: total - erased for day, total, erased in per_day},
+        parties=counted.select("parties").dropna(),
+    )
+
+
+def _without_accounts(rows: DataFrame, parties: _Parties, accounts: DataFrame, found: _Found) -> DataFrame:
+    """The rows that stay. Columns meet ``accounts`` directly, which takes no shuffle if those are broadcast."""
+    if isinstance(parties, Column):
+        return rows.withColumn("parties", parties).join(found.parties, "parties", "left_anti")
+    for party in parties:
+        rows = rows.join(accounts.toDF(party), party, "left_anti")
+    return rows

@@ -166,13 +166,16 @@ class Table:
         stored = self._with_storage_columns(rows)
         self._insert(self._sorted(stored) if keep_tasks else self._balanced(stored, n_rows), overwrite="dynamic")
 
-    def replace_days(self, rows: DataFrame, days: Days) -> dict[date | None, int]:
+    def replace_days(
+        self, rows: DataFrame, days: Days, counts: dict[date | None, int] | None = None
+    ) -> dict[date | None, int]:
         """Make each of ``days`` hold exactly its share of ``rows``, even if that is none; return the counts.
 
-        Other days are not touched. ``rows`` is evaluated twice, so cache it if it is costly.
+        Other days are not touched. ``rows`` is evaluated twice, so if it is costly, cache it or give its exact
+        ``counts`` for all of ``days``.
         """
         rows = self._with_storage_columns(rows).where(on_days(F.col(self.spec.day_column), days))
-        counts = self.count_by_day(rows)
+        counts = self.count_by_day(rows) if counts is None else {day: counts[day] for day in days if counts[day]}
         if counts:
             self.overwrite_days(rows, sum(counts.values()))
         for day in self.days().intersection(days).difference(counts):

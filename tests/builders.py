@@ -11,7 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.queries import sql
 from tallymart.sources.dataset import SNAPSHOTS
@@ -160,6 +162,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """``rows``, adding one to ``n_read`` whenever a job reads one of them."""
+
+    def count() -> bool:
+        n_read.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean", useArrow=False).asNondeterministic()())
+
+
 class InjectedFailure(Exception):
     """Stands in for a crash."""
 

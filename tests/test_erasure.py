@@ -8,17 +8,22 @@ import pytest
 from tallymart.plans.erasure import erase_accounts
 from tallymart.plans.routes import backfill_from_raw
 from tallymart.schemas import TRANSACTIONS
+from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import REJECTED_LINES
 from tests.builders import (
     OCT_1,
+    OCT_2,
     OCT_3,
     InjectedFailure,
     bag,
+    counting_reads,
     data_files,
     fail_once,
     frame,
     raw_rows,
+    transaction,
     transaction_message,
+    transactions,
 )
 
 ACCOUNT = 7_654_321_987
@@ -51,3 +56,51 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, warehouse, mon
     assert not any(str(ACCOUNT) in str(pq.ParquetFile(file).read().to_pylist()) for file in files)
     erase_accounts(warehouse, ACCOUNT)
     assert set(location.rglob("part-*")) == files
+
+
+def test_rows_are_read_only_to_search_copy_and_rewrite_them(spark, warehouse, monkeypatch):
+    texts = [transaction_message(account_number_to=ACCOUNT + number) for number in range(10)]
+    warehouse.raw(TRANSACTIONS).append(frame(spark, "raw_transactions", raw_rows(texts)))
+    n_read, read_stored = spark.sparkContext.accumulator(0), Table.read_stored
+    monkeypatch.setattr(Table, "read_stored", lambda *args: counting_reads(read_stored(*args), n_read))
+    erase_accounts(warehouse, ACCOUNT)
+    assert n_read.value == 3 * len(texts)
+    assert bag(warehouse.raw(TRANSACTIONS).read(), "raw_json") == bag(zip(texts[1:]))
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast", "shuffled"])
+def test_null_repeated_and_odd_rows_go_only_if_they_name_an_account(request, spark, warehouse, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_fits_a_broadcast")
+
+    def row(sender, receiver, day):
+        return transaction(account_number_from=sender, account_number_to=receiver, date_update=day)
+
+    kept = [row(None, None, OCT_1), row(0, None, None), row(1, 2, OCT_3), row(1, 2, OCT_3)]
+    erased = [row(ACCOUNT, 5, OCT_1), row(ACCOUNT, None, None), row(None, 5, OCT_2), row(5, 5, OCT_2)] * 2
+    too_long = f"account_number_from: {'9' * 30}"
+    kept_texts = [None, "", "", too_long, "account_number_to: 55"]
+    erased_texts = [f"{too_long} account_number_to: 5", "account_number_to: 1 " * 2 + "account_number_to: 5 " * 3]
+    stored = raw_rows(kept_texts + erased_texts, loaded_at=None) + raw_rows(erased_texts * 2)
+    raw, staging = warehouse.raw(TRANSACTIONS), warehouse.staging(TRANSACTIONS)
+    raw.append(frame(spark, "raw_transactions", stored))
+    staging.append(transactions(spark, *kept, *erased))
+    files = data_files(staging)
+
+    requests = [{"account_number": number} for number in (ACCOUNT, 5, 5, 0, None)]
+    erase_accounts(warehouse, frame(spark, "erasure_requests", requests))
+    assert (bag(raw.read(), "raw_json"), raw.days()) == (bag(zip(kept_texts)), {None})
+    assert (bag(staging.read()), staging.days()) == (bag(transactions(spark, *kept)), {OCT_1, OCT_3, None})
+    assert [file.split("/")[0] for file in files & data_files(staging)] == ["date_update=2022-10-03"]
+
+
+def test_a_day_lost_in_a_stop_comes_back_with_the_erasure_of_another_account(spark, warehouse, monkeypatch):
+    staging = warehouse.staging(TRANSACTIONS)
+    kept = [transaction(), transaction(), transaction(account_number_to=5)]
+    staging.append(transactions(spark, *kept, transaction(account_number_to=ACCOUNT, date_update=OCT_2)))
+    fail_once(monkeypatch, "overwrite_days", "staging_transactions")
+    with pytest.raises(InjectedFailure):
+        erase_accounts(warehouse, 5)
+    staging.empty_day(OCT_1)
+    erase_accounts(warehouse, ACCOUNT)
+    assert bag(staging.read()) == bag(transactions(spark, *kept)) and not staging.was_interrupted()
