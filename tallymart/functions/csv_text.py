@@ -16,6 +16,11 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
+def names_column(line: Column, name: str) -> Column:
+    """Whether the plain word ``name`` stands between commas in a line, as in a header. Far cheaper than splitting."""
+    return line.contains(name) & line.rlike(f'(^|,)"?{name}"?(,|$)')
+
+
 def unquote(cell: Column) -> Column:
     """The text of a cell: enclosing quotes are removed and doubled ones inside them become single."""
     is_quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')

@@ -6,24 +6,37 @@ file's lines. They are never shuffled: only the headers travel, so one huge file
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.csv_text import split_cells, unquote
+from tallymart.functions.csv_text import names_column, split_cells, unquote
 from tallymart.functions.times import Days, day_of, on_days
 from tallymart.operators.frames import with_computed
 from tallymart.operators.records import bad_records, good_records, misfits, text_column, type_fields
-from tallymart.runtime import broadcast_if_small
+from tallymart.runtime import broadcast_if_small, materialize
 from tallymart.schemas import Field, RecordKind
 
 # A file's name and the places of its fields take no more than this.
 _LAYOUT_BYTES = 400
 
 
-def first_lines(lines: DataFrame, file_column: str) -> DataFrame:
-    """The first line of each file, as ``header_no`` and ``header``. Finding its number first spares a sort."""
-    numbers = lines.groupBy(file_column).agg(F.min("line_no").alias("line_no"))
-    first = lines.join(broadcast_if_small(numbers), [file_column, "line_no"])
+def first_lines(lines: DataFrame, file_column: str, likely: Column | bool = False) -> DataFrame:
+    """The first line of each file, as ``header_no`` and ``header``. Finding its number first spares sorting the lines.
+
+    That pass also notes the few lines that are ``likely`` headers. Only if a file starts with anything but a single
+    one of those are the lines read again, for their text.
+    """
+    noted = [F.when(F.lit(likely), F.col(name)).alias(f"noted_{name}") for name in ("line_no", "line_text")]
+    first = materialize(
+        lines.groupBy(file_column, *noted)
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("n_lines"))
+        .withColumn("first_no", F.min("line_no").over(Window.partitionBy(file_column)))
+        .where(F.isnotnull(file_column) & (F.col("line_no") == F.col("first_no")))
+        .select(file_column, "line_no", "n_lines", F.col("noted_line_text").alias("line_text"))
+    )
+    if not first.where(F.isnull("line_text") | (F.col("n_lines") > 1)).isEmpty():
+        numbers = first.select(file_column, "line_no").distinct()
+        first = lines.join(broadcast_if_small(numbers), [file_column, "line_no"])
     return first.select(file_column, F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
 
 
@@ -39,7 +52,9 @@ def check_lines(
 
     With ``days``, the time is typed first, and only the lines of those days or without a real time go on.
     """
-    headers = first_lines(lines, file_column) if headers is None else headers
+    if headers is None:
+        # No line can be loaded without a time, so every usable header names that column.
+        headers = first_lines(lines, file_column, likely=names_column(F.col("line_text"), kind.time_field))
     places = ((F.array_position("names", name) - 1).cast("int").alias(name) for name in kind.field_names)
     layouts = (
         headers.withColumn("names", F.transform(split_cells(F.col("header")), unquote))

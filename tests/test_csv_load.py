@@ -5,11 +5,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymart.functions.csv_text import names_column
 from tallymart.operators.csv_records import check_lines, first_lines, parse_csv, rejected_lines
 from tallymart.operators.rates import first_rate_per_key
 from tallymart.operators.records import good_records
 from tallymart.plans.csv_load import CSV_QUARANTINE, csv_to_staging, quarantine_csv
+from tallymart.plans.feed_merge import merge_feeds
 from tallymart.plans.routes import backfill_from_csv
 from tallymart.queries import sql
 from tallymart.runtime import session_settings
@@ -24,12 +27,16 @@ from tests.builders import (
     assert_matches_sql,
     at,
     bag,
+    counting_reads,
     duck,
     fail_once,
     frame,
     plan_of,
     rate,
     rates,
+    raw_rows,
+    topic_rows,
+    transaction_message,
 )
 
 HEADER = ",".join(TRANSACTIONS.field_names)
@@ -100,6 +107,34 @@ def test_an_empty_first_line_is_a_header_without_names(spark, tmp_path):
     assert (good_records(checked, TRANSACTIONS).count(), rejected_lines(checked).count()) == (0, 2)
 
 
+def test_merging_feeds_reads_the_lines_once_for_headers_and_once_for_records(spark, warehouse):
+    record = "a1,1,2,410,nowhere,done,transfer,100,2022-10-01 10:00:00"
+    quoted = ",".join(f'"{name}"' for name in TRANSACTIONS.field_names)
+    stored = [(1, 9, record), (1, 8, HEADER), (1, 7, HEADER), (2, -4, quoted), (2, 0, record)]
+    lines = spark.createDataFrame(stored, "file_no long, line_no long, line_text string")
+    messages = frame(spark, "topic_messages", topic_rows([transaction_message()]))
+    raw = frame(spark, "raw_transactions", raw_rows([transaction_message()]))
+    n_read = spark.sparkContext.accumulator(0)
+    merged = merge_feeds(warehouse, messages, raw, counting_reads(lines, n_read))
+    assert bag(merged, "operation_id", "n_topic", "n_raw", "n_csv") == bag([("a1", 1, 1, 2)])
+    assert bag(warehouse.table(CSV_QUARANTINE).read(), "line_no") == bag([(8,)])
+    assert n_read.value == 2 * len(stored)
+
+
+@pytest.mark.parametrize(
+    "starts",
+    [[HEADER], [None], [""], ["a,b"], [HEADER, HEADER], [HEADER, f"{HEADER},note"], [HEADER, "a,b"]],
+    ids=["usual", "null", "empty", "without a time", "repeated", "tied with a header", "tied with another line"],
+)
+def test_the_lowest_number_makes_a_line_the_header_whatever_it_says(spark, starts):
+    first = [(1, 5, text) for text in starts] + [(2, 1, HEADER)]
+    others = [(1, 6, HEADER), (1, 7, None), (1, None, HEADER), (None, 1, HEADER), (3, None, HEADER)]
+    lines = spark.createDataFrame(others + first, "file_no long, line_no long, line_text string")
+    likely = names_column(F.col("line_text"), TRANSACTIONS.time_field)
+    assert bag(first_lines(lines, "file_no", likely)) == bag(first)
+    assert first_lines(lines.limit(0), "file_no", likely).isEmpty()
+
+
 def test_a_stopped_range_equals_its_days(spark, warehouse, export, tmp_path, monkeypatch):
     day_by_day = Warehouse(spark, tmp_path / "day by day")
     for day in ("2022-10-05", OCT_1):
